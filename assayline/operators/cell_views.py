@@ -1,0 +1,71 @@
+"""Cells of different types as rows of one type, so that one aggregation serves all columns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from assayline.functions.expressions import any_of
+from assayline.operators.sides import Side, Sides
+
+
+class CellViews:
+    """A view is a set of cells of one row, as a struct.
+
+    Forms that are compared exactly go into its field ``exact``, which has a list per data type.
+    Each cell with a tolerance has an axis of its own, null in the views that leave it out.
+    """
+
+    def __init__(self, sides: Sides):
+        self._keys = sides.keys
+        exact = [index for index, cell in enumerate(sides.cells) if cell.tolerance is None]
+        source, target = [side.rows.select([side.forms[index] for index in exact]) for side in (sides.source, sides.target)]
+        self._types = dict(zip(exact, [field.dataType for field in source.union(target).schema.toNullable()]))
+        self._axes = {index: f"axis{index}" for index in range(len(sides.cells)) if index not in self._types}
+        self.tolerances = {axis: sides.cells[index].tolerance for index, axis in self._axes.items()}
+
+    def view_counts(self, side: Side, cell_sets: Sequence[Sequence[int]], labels: Sequence[str] = ()) -> DataFrame:
+        """The ``copies`` of each distinct view per key and ``labels``; ``view`` numbers the set of cells."""
+        views = [
+            F.struct(F.lit(number).alias("view"), *self._fields(side, cells)) for number, cells in enumerate(cell_sets)
+        ]
+        return _counted(side.rows.select(*self._keys, *labels, F.inline(F.array(*views))))
+
+    def value_counts(self, side: Side) -> DataFrame:
+        """The ``copies`` of each distinct value per key and ``cell``, as its form and its ``text``."""
+        views = [
+            F.struct(F.lit(index).alias("cell"), *self._fields(side, [index]), F.expr(f"string({value}) AS text"))
+            for index, value in enumerate(side.values)
+        ]
+        return _counted(side.rows.select(*self._keys, F.inline(F.array(*views))))
+
+    def differing_values(self, source: DataFrame, target: DataFrame) -> DataFrame:
+        """Parts of both sides' value counts, paired per key and cell where they differ, as ``source`` and ``target``."""
+        on = [*self._keys, "cell"]
+        fields = F.struct("exact", *self.tolerances, "text", "copies")
+        gaps = [
+            F.abs(F.col(f"source.{axis}") - F.col(f"target.{axis}")) > tolerance
+            for axis, tolerance in self.tolerances.items()
+        ]
+        pairs = source.select(*on, fields.alias("source")).join(target.select(*on, fields.alias("target")), on)
+        return pairs.where(any_of([F.col("source.exact") != F.col("target.exact"), *gaps]))
+
+    def _fields(self, side: Side, cells: Sequence[int]) -> list[Column]:
+        lists = [
+            F.array(*[F.col(side.forms[index]).cast(kind) for index in cells if self._types.get(index) == kind])
+            .cast(ArrayType(kind))
+            .alias(f"type{number}")
+            for number, kind in enumerate(dict.fromkeys(self._types.values()))
+        ]
+        axes = [
+            F.expr(f"{side.forms[index] if index in cells else 'double(NULL)'} AS {axis}")
+            for index, axis in self._axes.items()
+        ]
+        return [(F.struct(*lists) if lists else F.lit(0)).alias("exact"), *axes]
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))

@@ -1,0 +1,122 @@
+"""Exact counting of the pairs of points that lie within a tolerance, without listing the pairs.
+
+Points are summarised by bounding boxes. A probe takes or rejects a box as a whole wherever it can,
+and only a box that straddles the edge of its tolerance is cut into smaller ones, as in the tree
+methods for pair counts of Gray and Moore, "N-Body Problems in Statistical Learning" (2001).
+
+The corners of a box are values that occur, and floating-point subtraction is monotonic, so the
+counts equal those from testing ``abs(a - b) > tolerance`` on every pair.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from assayline.functions.expressions import any_of, is_true, pair_count
+from assayline.operators.skew import lookup, stack
+from assayline.runtime import cut_lineage
+
+SLICES_PER_BOX = 16
+
+
+def count_close_pairs(
+    probes: DataFrame, points: DataFrame, group: Sequence[str], labels: Sequence[str], tolerances: Mapping[str, float]
+) -> DataFrame:
+    """Per ``labels`` of the probes, the number of ``close_pairs`` with points of the same ``group``.
+
+    Both frames have a ``copies`` column that weighs each row, and a double column per entry of
+    ``tolerances``. A coordinate that a group does not use is null in all its rows.
+    """
+    probes, points = [side.where(~any_of(map(_not_finite, tolerances))) for side in (probes, points)]
+    probes = probes.withColumn("parent", F.explode(_reachable_strips(tolerances)))
+    points = points.withColumns({"parent": _strip(tolerances, 0), "box": _strip(tolerances, 0)})
+    parent, box = [*group, "parent"], [*group, "box"]
+
+    counted = []
+    while True:
+        boxes = _bounding_boxes(points, group, tolerances)
+        met = lookup(probes, boxes, parent, "inner").where(~_all_far(tolerances))
+        undecided = _some_far(tolerances)
+        if tolerances:
+            met = cut_lineage(met)
+        counted.append(met.where(~undecided).select(*labels, pair_count(F.col("copies"), F.col("size")).alias("pairs")))
+        if not tolerances or met.where(undecided).isEmpty():
+            return stack(*counted).groupBy(*labels).agg(F.sum("pairs").alias("close_pairs"))
+
+        to_cut = met.where(undecided).select(*box, *_corners(tolerances)).distinct()
+        sliced = lookup(points, to_cut, box, "inner").withColumns(
+            {"parent": F.col("box"), "box": F.array_append("box", _slice(tolerances))}
+        )
+        points = cut_lineage(sliced.select(points.columns))
+        probes = met.where(undecided).withColumn("parent", F.col("box")).select(probes.columns)
+
+
+def _not_finite(axis: str) -> Column:
+    """NaN and the infinities are close to nothing, not even to themselves."""
+    return is_true(F.abs(axis) >= float("inf"))
+
+
+def _strip(tolerances: Mapping[str, float], reach: float) -> Column:
+    """The first box: a strip four tolerances wide across the first axis in use, ``reach`` tolerances away.
+
+    A box is named by a list that grows by one number each time it is cut.
+    """
+    positions = [
+        F.rint((F.col(axis) + reach * tolerance) / (4 * tolerance)) if tolerance > 0 else F.col(axis)
+        for axis, tolerance in tolerances.items()
+    ]
+    return F.array(F.coalesce(*positions, F.lit(0.0)) + 0.0)
+
+
+def _reachable_strips(tolerances: Mapping[str, float]) -> Column:
+    return F.array_distinct(F.array(*[_strip(tolerances, reach) for reach in (-1.5, 0, 1.5)]))
+
+
+def _corners(tolerances: Mapping[str, float]) -> list[str]:
+    return [f"{axis}_{end}" for axis in tolerances for end in ("low", "high")]
+
+
+def _bounding_boxes(points: DataFrame, group: Sequence[str], tolerances: Mapping[str, float]) -> DataFrame:
+    lows = [F.min(axis).alias(f"{axis}_low") for axis in tolerances]
+    highs = [F.max(axis).alias(f"{axis}_high") for axis in tolerances]
+    return points.groupBy(*group, "parent", "box").agg(F.sum("copies").alias("size"), *lows, *highs)
+
+
+def _all_far(tolerances: Mapping[str, float]) -> Column:
+    """Even the near side of the box is out of tolerance on some axis."""
+    return any_of(
+        is_true(F.greatest(F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high")) > tolerance)
+        for axis, tolerance in tolerances.items()
+    )
+
+
+def _some_far(tolerances: Mapping[str, float]) -> Column:
+    """The far side of the box is out of tolerance on some axis."""
+    return any_of(
+        is_true(F.greatest(F.col(f"{axis}_high") - F.col(axis), F.col(axis) - F.col(f"{axis}_low")) > tolerance)
+        for axis, tolerance in tolerances.items()
+    )
+
+
+def _slice(tolerances: Mapping[str, float]) -> Column:
+    """The point's slice of its box, along the axis that is widest relative to its tolerance.
+
+    The highest value gets a slice of its own, so every cut makes progress.
+    """
+    options = []
+    for rank, (axis, tolerance) in enumerate(tolerances.items()):
+        value, low, high = F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high")
+        half_width = high / 2 - low / 2
+        position = F.rint(F.coalesce(F.try_divide(value / 2 - low / 2, half_width), F.lit(0.0)) * SLICES_PER_BOX)
+        options.append(
+            F.struct(
+                is_true(high > low).alias("can_be_cut"),
+                (half_width / (tolerance if tolerance > 0 else 1e-300)).alias("width"),
+                F.lit(rank).alias("rank"),
+                F.when(value == high, -1.0).otherwise(position).alias("slice"),
+            )
+        )
+    return F.array_max(F.array(*options))["slice"]

@@ -1,0 +1,180 @@
+"""Exact comparison under keys that repeat too often for their rows to be paired one by one.
+
+A key on m bronze and n silver rows stands for m * n pairs. This module finds the keys where that
+product is large and gives the same counts and samples as a join would, from aggregates whose size
+follows m + n.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assayline.functions.expressions import pair_count
+from assayline.operators.cell_views import CellViews
+from assayline.operators.close_pairs import count_close_pairs
+from assayline.operators.sides import Side, Sides
+from assayline.operators.skew import first_per_group, lookup, spread, stack
+from assayline.runtime import cut_lineage
+
+MAX_BROADCAST_KEYS = 100_000
+ROWS_PER_BLOCK = 1024
+
+
+@dataclass(frozen=True)
+class Crowding:
+    """When a plain join gets too expensive. These settings choose a plan and never change a count.
+
+    A join is used as long as no key has more than ``pairs_per_key`` pairs and all keys together
+    have no more than ``pairs_per_row`` per row. Key sizes are estimated from ``probe_share`` of the rows.
+    """
+
+    pairs_per_key: int = 1_000_000
+    pairs_per_row: int = 64
+    probe_share: float = 1 / 64
+
+
+@dataclass(frozen=True)
+class KeySplit:
+    """All rows of both sides, divided by whether their key is crowded, and their exact numbers."""
+
+    source_count: int
+    target_count: int
+    ordinary: Sides
+    crowded: Sides | None
+
+
+def split_by_crowding(sides: Sides, limits: Crowding) -> KeySplit:
+    """Scan the key columns once, to count the rows and to set crowded keys apart."""
+    both = stack(
+        *[
+            side.rows.selectExpr(*sides.keys, f"rand({seed}) < {limits.probe_share} AS probed", f"'{side.role}' AS role")
+            for seed, side in enumerate((sides.source, sides.target))
+        ]
+    )
+    # Rows that are not probed fold into the null key, so they are counted without being shuffled.
+    sizes = both.groupBy(*[F.expr(f"if(probed, {key}, NULL) AS {key}") for key in sides.keys]).agg(
+        F.expr("count_if(role = 'source') AS source_rows"), F.expr("count_if(role = 'target') AS target_rows")
+    )
+    m, n = [f"greatest({rows} / double({limits.probe_share}), 1)" for rows in ("source_rows", "target_rows")]
+    is_crowded = f"{sides.has_key} AND {m} * {n} > least({limits.pairs_per_key}, {limits.pairs_per_row} * ({m} + {n}))"
+    found = sizes.selectExpr(
+        "coalesce(sum(source_rows), 0) AS source_count",
+        "coalesce(sum(target_rows), 0) AS target_count",
+        f"coalesce(max({m} * {n}) FILTER (WHERE {is_crowded}), 0) AS largest",
+        f"coalesce(sum({m} * {n}) FILTER (WHERE {is_crowded}), 0) AS pairs",
+    ).collect()[0]
+
+    affordable = limits.pairs_per_key + limits.pairs_per_row * (found.source_count + found.target_count)
+    if found.largest <= limits.pairs_per_key and found.pairs <= affordable:
+        return KeySplit(found.source_count, found.target_count, sides, None)
+
+    crowded = cut_lineage(sizes.where(is_crowded).select(sides.keys))
+    if crowded.count() <= MAX_BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
+    return KeySplit(
+        found.source_count,
+        found.target_count,
+        ordinary=sides.narrowed(lambda rows: rows.join(crowded, sides.keys, "left_anti")),
+        crowded=sides.narrowed(lambda rows: rows.join(crowded, sides.keys, "left_semi")),
+    )
+
+
+def tally(sides: Sides, by: Sequence[str]) -> DataFrame:
+    """``pairs``, ``differing_pairs`` and ``mismatches_<cell>`` per group of bronze rows.
+
+    Pairs that agree are counted for several sets of cells: none, all, and each cell alone. That is
+    a sum of products of value counts, and whatever does not agree differs.
+    """
+    cells = range(len(sides.cells))
+    cell_sets = [[], list(cells), *[[index] for index in cells]]
+    views = CellViews(sides)
+    agreeing = count_close_pairs(
+        views.view_counts(sides.source, cell_sets, by),
+        views.view_counts(sides.target, cell_sets),
+        group=[*sides.keys, "view", "exact"],
+        labels=[*by, "view"],
+        tolerances=views.tolerances,
+    )
+    pairs, whole_rows, *per_cell = [f"sum(if(view = {number}, close_pairs, 0))" for number in range(len(cell_sets))]
+    return agreeing.groupBy(*by).agg(
+        F.expr(f"{pairs} AS pairs"),
+        F.expr(f"{pairs} - {whole_rows} AS differing_pairs"),
+        *[F.expr(f"{pairs} - {agree} AS mismatches_{index}") for index, agree in enumerate(per_cell)],
+    )
+
+
+def matched_rows(sides: Sides, by: Sequence[str]) -> DataFrame:
+    """Per group of bronze rows, the ``matched_rows`` that have at least one pair."""
+    sizes = sides.source.rows.groupBy(*sides.keys, *by).agg(F.count("*").alias("copies"))
+    found = lookup(sizes, sides.target.rows.select(sides.keys).distinct(), sides.keys, "left_semi")
+    return found.groupBy(*by).agg(F.sum("copies").alias("matched_rows"))
+
+
+def differing_cells(sides: Sides, limit: int) -> DataFrame:
+    """For each key and cell, at least ``limit`` of its differing pairs, or all if there are fewer.
+
+    In the order of their forms, the rows that differ from any one row lie at the two ends. So it
+    is enough to pair the ``limit`` lowest and highest values of each side.
+    """
+    views = CellViews(sides)
+    order = ["exact", *views.tolerances, "text"]
+
+    def extremes(side: Side) -> DataFrame:
+        values = views.value_counts(side)
+        ends = [first_per_group(values, [*sides.keys, "cell"], list(map(way, order)), limit) for way in (F.asc, F.desc)]
+        return stack(*ends).drop("position").distinct()
+
+    copies = F.least(pair_count(F.col("source.copies"), F.col("target.copies")), F.lit(limit)).cast("int")
+    return views.differing_values(extremes(sides.source), extremes(sides.target)).select(
+        *sides.keys,
+        F.explode(F.array_repeat("cell", copies)).alias("cell"),
+        F.col("source.text").alias("source_value"),
+        F.col("target.text").alias("target_value"),
+    )
+
+
+def weighted_pairs(sides: Sides) -> DataFrame:
+    """Each distinct pair once, with its number of ``copies``, for results that must list pairs.
+
+    Equal rows are merged first. The rest of a key is salted into blocks on both sides, and each
+    combination of blocks is joined on its own, so no task gets a whole key.
+    """
+    merged = {
+        side.role: side.rows.groupBy(side.rows.columns).agg(F.count("*").alias(f"{side.role}_copies"))
+        for side in (sides.source, sides.target)
+    }
+    blocks = (
+        stack(*[rows.select(*sides.keys, f"{role}_copies") for role, rows in merged.items()])
+        .groupBy(sides.keys)
+        .agg(*[F.ceil(F.count(f"{role}_copies") / ROWS_PER_BLOCK).alias(f"{role}_blocks") for role in merged])
+        .where("source_blocks > 0 AND target_blocks > 0")
+    )
+    on = [*sides.keys, "source_block", "target_block"]
+
+    def salted(role: str, other: str) -> DataFrame:
+        salt = F.xxhash64(F.to_json(F.struct(*merged[role].columns)))
+        rows = (
+            lookup(merged[role], blocks, sides.keys, "inner")
+            .withColumn(f"{role}_block", F.pmod(salt, F.col(f"{role}_blocks")))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        )
+        return spread(rows.drop("source_blocks", "target_blocks"), *on)
+
+    pairs = salted("source", "target").join(salted("target", "source"), on)
+    return pairs.withColumn("copies", pair_count(F.col("source_copies"), F.col("target_copies")))
+
+
+def repeated(rows: DataFrame) -> DataFrame:
+    """Each row as many times as its ``copies`` say, with the copies of one row spread over tasks."""
+
+    def in_runs_of(counted: DataFrame, length: int) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.col("copies").cast("bigint") - 1, F.lit(length))
+        runs = counted.withColumn("start", F.explode(starts))
+        return runs.withColumn("copies", F.least(F.col("copies") - F.col("start"), F.lit(length)).cast("bigint"))
+
+    runs = in_runs_of(spread(in_runs_of(rows, ROWS_PER_BLOCK**2)), ROWS_PER_BLOCK)
+    return runs.withColumn("start", F.explode(F.sequence(F.lit(1), "copies"))).drop("start", "copies")

@@ -1,0 +1,123 @@
+"""Bronze and silver reduced to what a comparison needs: keys, values and comparable forms."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from assayline.errors import SpecError
+from assayline.functions.comparable import as_number, normalized, orderable
+from assayline.functions.expressions import enclosed, quoted
+from assayline.spec import BRONZE_ALIAS, ColumnRule, KeyPair
+
+
+@dataclass(frozen=True)
+class Side:
+    """Prepared rows, and the names of the columns that hold each cell's value and form.
+
+    A value is what a person should see: bronze after its transform, silver as stored. A form is
+    what is compared: the value after its normalizer, and as a double if there is a tolerance.
+    """
+
+    role: str
+    rows: DataFrame
+    values: list[str]
+    forms: list[str]
+
+
+@dataclass(frozen=True)
+class Sides:
+    """Both sides and the rules of their cells. The sides share the column names in ``keys`` and no others."""
+
+    source: Side
+    target: Side
+    keys: list[str]
+    cells: list[ColumnRule]
+
+    @property
+    def differs(self) -> list[str]:
+        """Per cell, SQL that is true if it differs in a pair, and never null. A NaN gap exceeds any tolerance."""
+        return [
+            f"(NOT ({source} <=> {target}))"
+            if cell.tolerance is None
+            else f"(abs({source} - {target}) > double('{float(cell.tolerance)}'))"
+            for cell, source, target in zip(self.cells, self.source.forms, self.target.forms)
+        ]
+
+    @property
+    def any_differs(self) -> str:
+        return f"({' OR '.join(self.differs) or 'false'})"
+
+    @property
+    def differences(self) -> str:
+        """SQL for the list of a pair's differing cells, each with its number and both values as text."""
+        entries = ", ".join(
+            f"if({differs}, struct({index}, string({source}), string({target})), NULL)"
+            for index, (differs, source, target) in enumerate(zip(self.differs, self.source.values, self.target.values))
+        )
+        entry_type = "struct<cell: int, source_value: string, target_value: string>"
+        return f"array_compact(CAST(array({entries}) AS array<{entry_type}>))"
+
+    @property
+    def has_key(self) -> str:
+        return " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
+
+    def joined(self) -> DataFrame:
+        return self.source.rows.join(self.target.rows, self.keys)
+
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Sides:
+        """The same sides with ``keep`` applied to the rows of each."""
+        source, target = [replace(side, rows=keep(side.rows)) for side in (self.source, self.target)]
+        return replace(self, source=source, target=target)
+
+
+def prepare_sides(
+    bronze: DataFrame,
+    silver: DataFrame,
+    keys: Sequence[KeyPair],
+    columns: Sequence[ColumnRule],
+    carry: Sequence[str] = (),
+) -> Sides:
+    """Evaluate transforms and normalizers once per row, before any pairing.
+
+    A transform thus sees bronze alone, as it does during ingest. ``carry`` names bronze columns
+    to keep beside the compared ones.
+    """
+    if not keys:
+        raise SpecError("rows cannot be paired without a business key")
+    cells = [rule for rule in columns if rule.compared]
+    names = [f"__key{index}" for index in range(len(keys))]
+    source_keys = [f"{quoted(key.source)} AS {name}" for key, name in zip(keys, names)]
+    target_keys = [f"{quoted(key.target)} AS {name}" for key, name in zip(keys, names)]
+    try:
+        source = _prepare(
+            "source", bronze.alias(BRONZE_ALIAS), [*source_keys, *map(quoted, carry)], cells, lambda rule: rule.sql
+        )
+        target = _prepare("target", silver, target_keys, cells, lambda rule: quoted(rule.target))
+    except AnalysisException as error:
+        raise SpecError(f"cannot compare bronze with silver: {error.getMessage()}") from error
+    return Sides(source, target, names, cells)
+
+
+def _prepare(
+    role: str, rows: DataFrame, fixed: Sequence[str], cells: Sequence[ColumnRule], value_of: Callable[[ColumnRule], str]
+) -> Side:
+    rules = {f"__{role}{index}": rule for index, rule in enumerate(cells)}
+    projected = rows.selectExpr(*fixed, *_aliased({name: enclosed(value_of(rule)) for name, rule in rules.items()}))
+    normal = {name: normalized(name, rule.normalize) for name, rule in rules.items()}
+    types = projected.selectExpr(*_aliased(normal)).schema
+    forms = {
+        name: orderable(normal[name], types[name].dataType) if rule.tolerance is None else as_number(normal[name])
+        for name, rule in rules.items()
+    }
+    # A form that is just the value shares its column, so it is not shuffled twice.
+    derived = {f"{name}_form": sql for name, sql in forms.items() if sql != name}
+    form_names = [name if sql == name else f"{name}_form" for name, sql in forms.items()]
+    return Side(role, projected.selectExpr("*", *_aliased(derived)), list(rules), form_names)
+
+
+def _aliased(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in expressions.items()]
