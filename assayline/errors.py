@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 
 class AssaylineError(Exception):
@@ -41,3 +42,12 @@ class ExpectationError(AssaylineError):
         self.violations = dict(violations)
         listed = ", ".join(f"{rule} ({rows} rows)" for rule, rows in self.violations.items())
         super().__init__(f"refresh of {entity} aborted by fail rules: {listed}")
+
+
+@contextmanager
+def naming_spec(dataflow_id: str) -> Iterator[None]:
+    """Put the spec's id in front of any spec error that is raised inside."""
+    try:
+        yield
+    except SpecError as error:
+        raise SpecError(f"{dataflow_id}: {error}") from error

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import share
 from assayline.operators import crowded_keys
 from assayline.operators.crowded_keys import Crowding, KeySplit
+from assayline.operators.samples import SampleSearch
 from assayline.operators.sides import prepare_sides
-from assayline.operators.skew import first_per_group, stack
+from assayline.operators.skew import stack
 from assayline.spec import ColumnRule, KeyPair
 
 SAMPLES_PER_COLUMN = 25
@@ -71,7 +72,8 @@ class Comparison:
 
         The tallies are ``pairs``, ``differing_pairs`` and ``mismatches``, a list with a count per column.
         """
-        return self._summary(_aggregate(self.split.ordinary.joined(), (), self._tally_sums("1")))
+        ordinary = _aggregate(self.split.ordinary.joined(), (), self._tally_sums("1"))
+        return self._with_row_counts(_added_up([ordinary, *self._crowded_tally()], (), self._tallies))
 
     def breakdown(self, by: Sequence[str]) -> DataFrame:
         """Per group of bronze rows: ``source_count``, ``unmatched_rows``, the tallies and the match rates."""
@@ -99,36 +101,19 @@ class Comparison:
         others = [name for name in summary.columns if name != "mismatches"]
         return summary.select(F.inline(F.arrays_zip(self.column_names.alias("column_name"), "mismatches")), *others)
 
-    def outcomes(self) -> DataFrame:
-        """The pairs of ordinary keys boiled down to their differences, to be cached for :meth:`report`.
-
-        Pairs that agree merge into a single row, so the size follows the number of differences.
-        """
-        shown = {key: key for key in self.sides.keys} | {"differences": self.sides.differences}
-        pairs = self.split.ordinary.joined().withColumn("differs", self.differs)
-        reduced = pairs.selectExpr(*[f"if(differs, {sql}, NULL) AS {name}" for name, sql in shown.items()])
-        return reduced.groupBy(*shown).agg(F.count("*").alias("copies"))
-
-    def report(self, outcomes: DataFrame, limit: int = SAMPLES_PER_COLUMN) -> tuple[DataFrame, DataFrame]:
-        """The summary, and per column ``limit`` differing pairs with the lowest keys, from one join."""
-        tally = outcomes.selectExpr("copies", "differences.cell AS cells").selectExpr(
-            "sum(copies) AS pairs",
-            "sum(if(cells IS NULL, 0, copies)) AS differing_pairs",
-            *[f"sum(if(array_contains(cells, {index}), copies, 0)) AS {name}" for index, name in enumerate(self._per_cell)],
-        )
-
-        keys = self.sides.keys
-        each_copy = F.expr(f"explode(array_repeat(differences, int(least(copies, {limit})))) AS differences")
-        candidates = outcomes.select(*keys, each_copy).select(*keys, F.inline("differences"))
-        if self.split.crowded and self.sides.cells:
-            candidates = stack(candidates, crowded_keys.differing_cells(self.split.crowded, limit))
-        samples = first_per_group(candidates, ["cell"], [*keys, "source_value", "target_value"], limit).select(
-            F.concat_ws("|", *[F.col(key).cast("string") for key in keys]).alias("key_value"),
+    def report(self, limit: int = SAMPLES_PER_COLUMN) -> tuple[Row, DataFrame]:
+        """The summary, computed now, and ``limit`` differing records per column with key and both values."""
+        search = SampleSearch(self.split, limit)
+        per_bucket = [*self._tally_sums("1"), *search.per_bucket]
+        buckets = _aggregate(self.split.ordinary.joined(), [F.expr(search.bucket)], per_bucket)
+        totals = _added_up([buckets, *self._crowded_tally()], (), self._tallies, search.leads)
+        summary = self._with_row_counts(totals, "leads").collect()[0]
+        return summary, search.fetch(summary.leads).select(
+            F.concat_ws("|", *[F.col(key).cast("string") for key in self.sides.keys]).alias("key_value"),
             self.column_names[F.col("cell")].alias("column_name"),
             "source_value",
             "target_value",
         )
-        return self._summary(tally), samples
 
     def pairs(self, columns: Sequence[Column | str], where: Column | None = None) -> DataFrame:
         """``columns`` of every pair, or of the pairs that meet ``where``."""
@@ -157,12 +142,12 @@ class Comparison:
         conditions = ["true", self.sides.any_differs, *self.sides.differs]
         return [f"sum(if({condition}, {weight}, 0)) AS {name}" for name, condition in zip(self._tallies, conditions)]
 
-    def _summary(self, ordinary_tally: DataFrame) -> DataFrame:
-        crowded = [crowded_keys.tally(self.split.crowded, by=())] if self.split.crowded else []
-        totals = _added_up([ordinary_tally, *crowded], (), self._tallies).selectExpr(
-            "*", f"{self.split.source_count}L AS source_count", f"{self.split.target_count}L AS target_count"
-        )
-        return self._with_rates(totals, ["source_count", "target_count"])
+    def _crowded_tally(self) -> list[DataFrame]:
+        return [crowded_keys.tally(self.split.crowded, by=())] if self.split.crowded else []
+
+    def _with_row_counts(self, totals: DataFrame, *kept: str) -> DataFrame:
+        counts = [f"{self.split.source_count}L AS source_count", f"{self.split.target_count}L AS target_count"]
+        return self._with_rates(totals.selectExpr("*", *counts), [*kept, "source_count", "target_count"])
 
     def _with_rates(self, totals: DataFrame, leading: Sequence[Column | str]) -> DataFrame:
         pairs, mismatches = F.col("pairs"), f"array({', '.join(self._per_cell)})"
@@ -183,12 +168,10 @@ class Comparison:
         )
 
 
-def _aggregate(rows: DataFrame, by: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+def _aggregate(rows: DataFrame, by: Sequence[Column | str], aggregates: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by).agg(*map(F.expr, aggregates))
 
 
-def _added_up(parts: Sequence[DataFrame], by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """The sums of the parts' counts per group, 0 where there is nothing."""
-    if len(parts) == 1:
-        return parts[0].selectExpr(*by, *[f"coalesce({name}, 0) AS {name}" for name in counts])
-    return _aggregate(stack(*parts), by, [f"coalesce(sum({name}), 0) AS {name}" for name in counts])
+def _added_up(parts: Sequence[DataFrame], by: Sequence[str], counts: Sequence[str], *further: str) -> DataFrame:
+    """The sums of the parts' counts per group, 0 where there is nothing, and any ``further`` aggregates."""
+    return _aggregate(stack(*parts), by, [*[f"coalesce(sum({name}), 0) AS {name}" for name in counts], *further])

@@ -1,0 +1,72 @@
+"""A few differing records per column, found without sorting all differences.
+
+Samples are the differing pairs whose keys rank lowest. The join that counts mismatches also notes,
+per bucket of keys and column, the lowest rank that differs. That confines the samples to a small
+part of both tables, and only this part is joined again to fetch their values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from assayline.operators import crowded_keys
+from assayline.operators.crowded_keys import KeySplit
+from assayline.operators.skew import first_per_group, stack
+
+# A prime, so that keys in regular steps still fill all buckets.
+_BUCKETS = 1021
+_LOWEST_RANK, _HIGHEST_RANK = -(2**63), 2**63 - 1
+
+
+class SampleSearch:
+    """Finds ``limit`` differing pairs per compared column, or all if there are fewer."""
+
+    def __init__(self, split: KeySplit, limit: int):
+        self._split, self._limit = split, limit
+        sides = split.ordinary
+        key_types = sides.source.rows.select(sides.keys).union(sides.target.rows.select(sides.keys)).schema
+        # An integer key is its own rank, which lets Parquet statistics skip most of the second scan.
+        if len(key_types) == 1 and isinstance(key_types[0].dataType, IntegralType):
+            self._rank = f"bigint({sides.keys[0]})"
+        else:
+            typed = [f"CAST({key.name} AS {key.dataType.simpleString()})" for key in key_types]
+            self._rank = f"xxhash64({', '.join(typed)})"
+        self.bucket = f"pmod({self._rank}, {_BUCKETS})"
+
+    @property
+    def per_bucket(self) -> list[str]:
+        """Aggregates over the pairs of one ``bucket``: per column, the lowest rank that differs."""
+        differs = self._split.ordinary.differs
+        return [f"min(if({cell}, {self._rank}, NULL)) AS lowest_{index}" for index, cell in enumerate(differs)]
+
+    @property
+    def leads(self) -> str:
+        """An aggregate over all buckets: per column, the first ``limit`` of those ranks."""
+        cells = range(len(self._split.ordinary.cells))
+        lists = [f"slice(sort_array(collect_list(lowest_{index})), 1, {self._limit})" for index in cells]
+        return f"array({', '.join(lists)}) AS leads"
+
+    def fetch(self, leads: Sequence[Sequence[int]]) -> DataFrame:
+        """The samples, as the key columns, ``cell``, ``source_value`` and ``target_value``.
+
+        A column's samples lie in the buckets of its leads, and if it has ``limit`` leads, they
+        rank no higher than the last.
+        """
+        ceilings = [_LOWEST_RANK] * _BUCKETS
+        for ranks in leads:
+            ceiling = ranks[-1] if len(ranks) == self._limit else _HIGHEST_RANK
+            for rank in ranks:
+                ceilings[rank % _BUCKETS] = max(ceilings[rank % _BUCKETS], ceiling)
+        by_bucket = f"array({', '.join(f'{ceiling}L' for ceiling in ceilings)})[int({self.bucket})]"
+        may_be_sample = f"{self._rank} <= {max(ceilings)}L AND {self._rank} <= {by_bucket}" if any(leads) else "false"
+
+        near = self._split.ordinary.narrowed(lambda rows: rows.where(may_be_sample))
+        found = near.joined().selectExpr(*near.keys, f"inline({near.differences})")
+        if self._split.crowded and near.cells:
+            found = stack(found, crowded_keys.differing_cells(self._split.crowded, self._limit))
+        order = [F.expr(self._rank), *near.keys, "source_value", "target_value"]
+        return first_per_group(found, ["cell"], order, self._limit)

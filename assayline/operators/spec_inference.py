@@ -150,29 +150,45 @@ def _plainest_good(options: Sequence[ColumnRule], scores: dict[ColumnRule, float
 
 
 def _drop_rules(bronze: DataFrame, silver: DataFrame, key: KeyPair, columns: Sequence[ColumnRule]) -> list[Expectation]:
-    """Per column, the strictest predicate whose failing keys are all but absent from silver."""
+    """Per column, the strictest predicate whose failing keys are all but absent from silver.
+
+    Nulls are judged apart from other values, since a job may have dropped either without the other.
+    """
     published = silver.select(named(key.target).alias(key.source), F.lit(True).alias(_PUBLISHED))
     mapped = map_columns(bronze.join(published, key.source, "left"), [*columns, ColumnRule(_PUBLISHED, _PUBLISHED)])
-    candidates = [(rule.target, option) for rule in columns for option in _predicates(mapped.schema[rule.target])]
-    counts = quality_counts(mapped, [option for _, option in candidates], by=[_PUBLISHED]).collect()
+    present = {rule.target: Expectation(f"has_{rule.target}", f"{quoted(rule.target)} IS NOT NULL", DROP) for rule in columns}
+    on_values = {name: list(_value_predicates(mapped.schema[name])) for name in present}
+    tried = [*present.values(), *[_sparing_nulls(rule, name) for name, rules in on_values.items() for rule in rules]]
+    counts = quality_counts(mapped, tried, by=[_PUBLISHED]).collect()
 
     survival = sum(row.rows_in for row in counts if row[_PUBLISHED]) / sum(row.rows_in for row in counts)
-    chosen = {}
-    for index, (column, option) in enumerate(candidates):
+    in_force = set()
+    for index, rule in enumerate(tried):
         failing = sum(row.failures[index] for row in counts)
         surviving = sum(row.failures[index] for row in counts if row[_PUBLISHED])
         if failing >= MIN_DROPPED_KEYS and surviving <= failing * survival * MAX_RELATIVE_SURVIVAL:
-            if failing > chosen.get(column, (0, None))[0]:
-                chosen[column] = failing, option
-    return [option for _, option in chosen.values()]
+            in_force.add(rule)
+
+    rules = []
+    for name, not_null in present.items():
+        held = [rule for rule in on_values[name] if _sparing_nulls(rule, name) in in_force]
+        if not_null in in_force:
+            rules.append(held[0] if held else not_null)
+        elif held:
+            rules.append(_sparing_nulls(held[0], name))
+    return rules
+
 
+def _sparing_nulls(rule: Expectation, column: str) -> Expectation:
+    return replace(rule, predicate=f"{quoted(column)} IS NULL OR {rule.predicate}")
 
-def _predicates(field: T.StructField) -> Iterator[Expectation]:
+
+def _value_predicates(field: T.StructField) -> Iterator[Expectation]:
+    """The usual drop rules for a column of this type, strictest first."""
     value = quoted(field.name)
-    yield Expectation(f"has_{field.name}", f"{value} IS NOT NULL", DROP)
     if isinstance(field.dataType, T.NumericType):
-        yield Expectation(f"{field.name}_not_negative", f"{value} >= 0", DROP)
         yield Expectation(f"positive_{field.name}", f"{value} > 0", DROP)
+        yield Expectation(f"{field.name}_not_negative", f"{value} >= 0", DROP)
     elif isinstance(field.dataType, T.BooleanType):
         yield Expectation(f"is_{field.name}", value, DROP)
         yield Expectation(f"not_{field.name}", f"NOT {value}", DROP)

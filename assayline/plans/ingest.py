@@ -10,7 +10,7 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from assayline.errors import ExpectationError, MissingTableError, SpecError
+from assayline.errors import ExpectationError, MissingTableError, SpecError, naming_spec
 from assayline.operators import quality
 from assayline.operators.layout import cluster_columns, clustered
 from assayline.operators.mapping import map_columns, select_columns
@@ -83,8 +83,10 @@ def ingest_specs(
 def ingest_entity(
     warehouse: Warehouse, spec: EntitySpec, env: str = DEFAULT_ENV, zone: LandingZone | None = None
 ) -> QualityReport:
-    land_bronze(warehouse, spec, env, zone)
-    return refresh_silver(warehouse, spec, env)
+    """Land one entity's bronze, if the engine owns it, and rebuild its silver."""
+    with naming_spec(spec.dataflow_id):
+        land_bronze(warehouse, spec, env, zone)
+        return refresh_silver(warehouse, spec, env)
 
 
 def land_bronze(warehouse: Warehouse, spec: EntitySpec, env: str = DEFAULT_ENV, zone: LandingZone | None = None) -> None:
@@ -133,7 +135,7 @@ def check_quality(mapped: DataFrame, spec: EntitySpec) -> QualityReport:
     try:
         counts = quality.quality_counts(mapped, spec.expectations)
     except AnalysisException as error:
-        raise SpecError(f"a rule of {spec.dataflow_id} is unusable: {error.getMessage()}") from error
+        raise SpecError(f"a quality rule is unusable: {error.getMessage()}") from error
     found = counts.collect()[0]
     failures = dict(zip(spec.expectations, found.failures))
     for rule, rows in failures.items():

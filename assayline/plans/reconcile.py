@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import functions as F
 
+from assayline.errors import naming_spec
 from assayline.functions.expressions import moment
 from assayline.operators.comparison import Comparison
 from assayline.runtime import CONCURRENT_JOBS, attempt_each, run_together, utc_now
@@ -93,16 +94,11 @@ def reconcile_specs(
 
 
 def reconcile_entity(warehouse: Warehouse, spec: EntitySpec, key_mode: str = "first") -> EntityResult:
-    """Compare one entity's tables. Rates and samples come from a single join."""
-    comparison = compare_entity(warehouse, spec, key_mode)
-    outcomes = comparison.outcomes().persist()
-    try:
-        summary, samples = comparison.report(outcomes)
-        result = EntityResult(
-            spec.entity, summary.select(_RESULT_COLUMNS).collect()[0].asDict(), [row.asDict() for row in samples.collect()]
-        )
-    finally:
-        outcomes.unpersist()
+    """Compare one entity's tables, without recording anything."""
+    summary, samples = compare_entity(warehouse, spec, key_mode).report()
+    result = EntityResult(
+        spec.entity, {name: summary[name] for name in _RESULT_COLUMNS}, [row.asDict() for row in samples.collect()]
+    )
     log.info("%s: %s", spec.dataflow_id, result.summary)
     return result
 
@@ -110,7 +106,8 @@ def reconcile_entity(warehouse: Warehouse, spec: EntitySpec, key_mode: str = "fi
 def compare_entity(warehouse: Warehouse, spec: EntitySpec, key_mode: str = "first") -> Comparison:
     refuse_problems(spec, _FATAL_PROBLEMS)
     bronze, silver = warehouse.read(spec.bronze_table), warehouse.read(spec.silver_table)
-    return Comparison(bronze, silver, matching_keys(spec.keys, key_mode), spec.columns)
+    with naming_spec(spec.dataflow_id):
+        return Comparison(bronze, silver, matching_keys(spec.keys, key_mode), spec.columns)
 
 
 def matching_keys(keys: Sequence[KeyPair], key_mode: str) -> Sequence[KeyPair]:

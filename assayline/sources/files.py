@@ -32,10 +32,9 @@ class Files:
         """Give a file or folder a name that is not taken yet."""
         system, location = self._resolve(path)
         new_location = self._fs.Path(new_path)
-        if system.exists(new_location):
-            raise FileExistsError(new_path)
-        if not system.rename(location, new_location):
-            raise OSError(f"could not rename {path} to {new_path}")
+        if system.exists(new_location) or not system.rename(location, new_location):
+            failure = FileExistsError if system.exists(new_location) else OSError
+            raise failure(f"could not rename {path} to {new_path}")
 
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)

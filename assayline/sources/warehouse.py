@@ -18,6 +18,7 @@ from assayline.runtime import scratch_folder
 from assayline.sources.files import Files
 from assayline.sources.table_folder import TableFolder
 
+_SESSION_CATALOG = "spark_catalog"
 _SUBFOLDERS = "recursiveFileLookup"
 
 
@@ -150,7 +151,8 @@ class Warehouse:
 
     def _name_parts(self, name: str) -> list[str]:
         qualified = name if "." in name else f"{self.database}.{name}"
-        return [part.strip("`") for part in qualified.split(".")]
+        parts = [part.strip("`") for part in qualified.split(".")]
+        return parts[1:] if len(parts) > 2 and parts[0] == _SESSION_CATALOG else parts
 
     def _folder(self, name: str) -> str:
         parts = self._name_parts(name)
