@@ -29,6 +29,13 @@ def as_number(value: str) -> str:
     return f"coalesce(CAST({value} AS DOUBLE), 0D)"
 
 
+def forms_differ(source: str, target: str, tolerance: float | None) -> str:
+    """Whether two compared forms differ; never null. A NaN gap exceeds any tolerance."""
+    if tolerance is None:
+        return f"(NOT ({source} <=> {target}))"
+    return f"(abs({source} - {target}) > double('{float(tolerance)}'))"
+
+
 def orderable(value: str, data_type: DataType, depth: int = 0) -> str:
     """``value`` in a type that Spark can test for equality, at any depth of nesting.
 

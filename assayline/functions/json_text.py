@@ -19,19 +19,22 @@ def read_json(text: Column, data_type: str) -> Column:
     So the text is read inside an envelope whose last field is only reached if all before it is
     sound. The few texts that raise a complaint are read once more for their syntax alone.
     """
-    envelope = F.concat(F.lit('{"$value":'), text, F.lit(',"$complete":true}'))
     parsed = F.from_json(
-        envelope,
+        _enveloped(text),
         f"`$value` {data_type}, `$complete` boolean, `$complaint` string",
         {**_STRICT, "columnNameOfCorruptRecord": "$complaint"},
     )
-    well_formed = F.from_json(envelope, "`$complete` boolean", _STRICT)["$complete"]
     return let(
         parsed,
-        lambda read: F.when(read["$complete"] & (read["$complaint"].isNull() | well_formed), read["$value"]),
+        lambda read: F.when(read["$complete"] & (read["$complaint"].isNull() | is_well_formed(text)), read["$value"]),
     )
 
 
+def is_well_formed(text: Column) -> Column:
+    """True if ``text`` is exactly one JSON value, and null otherwise."""
+    return F.from_json(_enveloped(text), "`$complete` boolean", _STRICT)["$complete"]
+
+
 def read_object_list(text: Column, element_type: str) -> Column:
     """A JSON list of objects. Null or empty text is an empty list; anything else unfit is null."""
     objects = let(
@@ -43,7 +46,7 @@ def read_object_list(text: Column, element_type: str) -> Column:
 
 def object_keys(text: Column) -> Column:
     """The distinct top-level keys of a JSON object; null for any other text."""
-    return F.array_distinct(F.map_keys(read_json(text, "map<string,string>")))
+    return F.when(is_well_formed(text), F.array_distinct(F.json_object_keys(text)))
 
 
 def last_entries(entries: Column) -> Column:
@@ -62,27 +65,33 @@ def flag(value: Column, absent: bool) -> Column:
     return F.when(value.isNull(), absent).otherwise(F.try_variant_get(value, "$", "boolean"))
 
 
-def value_kinds(text: Column) -> Column:
-    """The ``(key, kind)`` of each top-level field of a JSON object; null for any other text.
+def tagged_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as a map of texts; null for any other text.
 
-    Read as text, the string ``"12"`` and the number ``12`` look the same, so each string literal
-    first gets a leading ``s``.
+    Read as text, the string ``"12"`` and the number ``12`` look the same. So every string, keys
+    included, gets a leading ``s`` for :func:`kind_of_tagged` to tell them apart.
     """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        kind = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith("s"), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(~value.rlike("^-?[0-9]+$"), "number")
-            .when(value.try_cast("bigint").isNotNull(), "integer")
-            .when(value.try_cast("decimal(38,0)").isNotNull(), "big_integer")
-            .otherwise("string")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), kind.alias("kind"))
-
-    return F.transform(F.map_entries(read_json(tagged, "map<string,string>")), describe)
+    return read_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+
+
+def untagged(key: Column) -> Column:
+    return F.substr(key, F.lit(2))
+
+
+def kind_of_tagged(value: Column) -> Column:
+    """Which kind of JSON value a field from :func:`tagged_fields` holds."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(~value.rlike("^-?[0-9]+$"), "number")
+        .when(value.try_cast("bigint").isNotNull(), "integer")
+        .when(value.try_cast("decimal(38,0)").isNotNull(), "big_integer")
+        .otherwise("string")
+    )
+
+
+def _enveloped(text: Column) -> Column:
+    return F.concat(F.lit('{"$value":'), text, F.lit(',"$complete":true}'))

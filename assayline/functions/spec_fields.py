@@ -18,6 +18,7 @@ _COLUMN_RULE_JSON = """struct<name: string, target: string, type: string, transf
     compare: struct<enabled: variant, normalize: string, tolerance: string>>"""
 _KEY_PAIR_JSON = "struct<source: string, target: string>"
 _ACTIONS_JSON = f"struct<{spec.WARN}: string, {spec.WARN_ALIAS}: string, {spec.DROP}: string, {spec.FAIL}: string>"
+_EXPECTATIONS = "array<struct<action: string, name: string, predicate: string>>"
 
 
 def is_active() -> Column:
@@ -96,40 +97,36 @@ def key_pairs() -> Column:
     return read_object_list(F.col("primary_keys"), _KEY_PAIR_JSON)
 
 
+def quality_actions() -> Column:
+    """``data_quality_expectations`` as the JSON text under each action; null unless it is a JSON object."""
+    return read_json(F.col("data_quality_expectations"), _ACTIONS_JSON)
+
+
 def expectations() -> Column:
     """The ``(action, name, predicate)`` of the rules in force; null if they are malformed.
 
     Rules under the warn alias count only where the warn action itself has none.
     """
 
-    def rules_of(action: str, text: Column) -> Column:
-        entries = last_entries(F.map_entries(read_json(text, "map<string,string>")))
-        rules = F.transform(
-            entries,
-            lambda rule: F.struct(
-                F.lit(action).alias("action"), rule["key"].alias("name"), rule["value"].alias("predicate")
-            ),
-        )
-        return F.when(has_rules(text), rules).otherwise(F.array())
-
     def has_rules(text: Column) -> Column:
         return ~text.isin("", "{}", "[]")
 
+    def rules_of(action: Column, text: Column) -> Column:
+        entries = last_entries(F.map_entries(read_json(text, "map<string,string>")))
+        rules = F.transform(entries, lambda rule: F.struct(action, rule["key"], rule["value"]))
+        return F.when(has_rules(text), rules.cast(_EXPECTATIONS)).otherwise(F.array())
+
     def all_rules(actions: Column) -> Column:
         warn = F.when(has_rules(actions[spec.WARN]), actions[spec.WARN]).otherwise(actions[spec.WARN_ALIAS])
-        rules = F.concat(
-            rules_of(spec.WARN, warn), rules_of(spec.DROP, actions[spec.DROP]), rules_of(spec.FAIL, actions[spec.FAIL])
-        )
-        return F.when(actions.isNotNull(), rules)
+        texts = F.when(actions.isNotNull(), F.array(warn, actions[spec.DROP], actions[spec.FAIL]))
+        return F.flatten(F.zip_with(F.lit([spec.WARN, spec.DROP, spec.FAIL]), texts, rules_of))
 
-    text = F.col("data_quality_expectations")
-    return F.when(text != "", let(read_json(text, _ACTIONS_JSON), all_rules)).otherwise(F.array())
+    return F.when(F.col("data_quality_expectations") != "", let(quality_actions(), all_rules)).otherwise(F.array())
 
 
-def problems(rules: Column, keys: Column) -> Column:
-    """The names of what is wrong within one row, given its decoded column rules and key pairs."""
+def problems(rules: Column, keys: Column, quality: Column) -> Column:
+    """The names of what is wrong within one row, given its three JSON columns decoded, or null where malformed."""
     selected = F.col("select_columns")
-    quality = F.col("data_quality_expectations")
     targets = F.array_compact(rules["target"])
     unselected = F.array_except(F.array_compact(rules["name"]), selected)
     checks = {
@@ -137,7 +134,7 @@ def problems(rules: Column, keys: Column) -> Column:
         "no_silver_table": target_detail("silver_table").isNull(),
         "bad_transforms": rules.isNull(),
         "bad_keys": keys.isNull(),
-        "bad_expectations": (quality != "") & read_json(quality, _ACTIONS_JSON).isNull(),
+        "bad_expectations": (F.col("data_quality_expectations") != "") & quality.isNull(),
         "no_transforms": F.size(rules) == 0,
         "no_key": F.size(keys) == 0,
         "incomplete_transform": F.exists(rules, lambda rule: rule["name"].isNull() | rule["target"].isNull()),

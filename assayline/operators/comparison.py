@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import share
-from assayline.operators import crowded_keys
-from assayline.operators.crowded_keys import Crowding, KeySplit
-from assayline.operators.samples import SampleSearch
-from assayline.operators.sides import prepare_sides
+from assayline.operators.pairing import crowded_keys
+from assayline.operators.pairing.key_load import KeySplit, LoadLimits, split_keys
+from assayline.operators.pairing.samples import SampleSearch
+from assayline.operators.pairing.sides import prepare_sides
 from assayline.operators.skew import stack
 from assayline.spec import ColumnRule, KeyPair
 
@@ -23,8 +23,8 @@ class Comparison:
     """The pairs of a bronze and a silver frame.
 
     A pair is any bronze row and silver row whose keys are equal and not null, so repeated keys
-    multiply pairs. Ordinary keys go through one join, however many columns are compared. Crowded
-    keys are found by a scan of the key columns on first use, and are counted without pairing.
+    multiply pairs. One join serves any number of compared columns. On first use the key columns
+    are scanned for keys that would overload it; see :mod:`assayline.operators.pairing`.
 
     ``carry`` names bronze columns by which results can be grouped, or that pairs should show.
     """
@@ -36,10 +36,10 @@ class Comparison:
         keys: Sequence[KeyPair],
         columns: Sequence[ColumnRule],
         carry: Sequence[str] = (),
-        crowding: Crowding | None = None,
+        limits: LoadLimits | None = None,
     ):
         self.sides = prepare_sides(bronze, silver, keys, columns, carry)
-        self._crowding = crowding or Crowding()
+        self._limits = limits or LoadLimits()
         self._per_cell = [f"mismatches_{index}" for index in range(len(self.sides.cells))]
         self._tallies = ["pairs", "differing_pairs", *self._per_cell]
 
@@ -65,7 +65,7 @@ class Comparison:
 
     @cached_property
     def split(self) -> KeySplit:
-        return crowded_keys.split_by_crowding(self.sides, self._crowding)
+        return split_keys(self.sides, self._limits)
 
     def summary(self) -> DataFrame:
         """One row with both tables' row counts, the tallies and the match rates.
@@ -78,12 +78,12 @@ class Comparison:
     def breakdown(self, by: Sequence[str]) -> DataFrame:
         """Per group of bronze rows: ``source_count``, ``unmatched_rows``, the tallies and the match rates."""
         ordinary, crowded = self.split.ordinary, self.split.crowded
-        source, target = ordinary.source.rows, ordinary.target.rows.selectExpr("*", "1 AS paired")
-        # Null keys would all meet in one task. They are counted as rows but left out of the join.
-        outer = source.where(ordinary.has_key).join(target, ordinary.keys, "left")
+        # Matched rows are those with a key, less those that the join leaves without a partner.
+        with_key = ["count(*) AS source_count", f"count_if({ordinary.has_key}) AS matched_rows"]
+        unpaired = "-count_if(paired IS NULL) AS matched_rows"
         parts = [
-            _aggregate(source, by, ["count(*) AS source_count", f"count_if({ordinary.has_key}) AS matched_rows"]),
-            _aggregate(outer, by, ["-count_if(paired IS NULL) AS matched_rows", *self._tally_sums("paired")]),
+            _aggregate(ordinary.source.rows, by, with_key),
+            _aggregate(ordinary.left_joined(), by, [unpaired, *self._tally_sums("paired")]),
         ]
         if crowded:
             parts += [
@@ -127,7 +127,7 @@ class Comparison:
         return listed.union(crowded_keys.repeated(shown(crowded_keys.weighted_pairs(self.split.crowded), "copies")))
 
     def diff_relation(self, key_name: str) -> DataFrame:
-        """Per pair its key, and per column a 0 or 1 in ``diff_*`` and the values as text in ``srcv_*`` and ``tgtv_*``."""
+        """Per pair its key, and per column a 0 or 1 in ``diff_*`` and both values in ``srcv_*`` and ``tgtv_*``."""
         sides = self.sides
         columns = [self.key.alias(key_name)]
         for cell, differs, source, target in zip(sides.cells, sides.differs, sides.source.values, sides.target.values):

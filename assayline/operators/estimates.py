@@ -12,7 +12,7 @@ from assayline.functions.comparable import orderable
 from assayline.functions.expressions import any_of, named, pair_count, quoted
 from assayline.operators.comparison import Comparison
 from assayline.operators.key_reports import count_sides
-from assayline.operators.sides import Side, Sides
+from assayline.operators.pairing.sides import Side, Sides
 from assayline.operators.skew import lookup, spread, stack
 from assayline.runtime import cut_lineage
 from assayline.spec import KeyPair

@@ -6,30 +6,34 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from assayline.functions.expressions import named
+from assayline.operators.skew import row_salt
 
 log = logging.getLogger(__name__)
 
 _SALT = "__salt"
+_CHEAP_TO_HASH = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``rows`` arranged so that each written file holds one ascending range of ``columns``.
 
-    Readers can then skip files by their Parquet statistics. The input partition serves as a salt
-    after the columns, so a hot value is spread over adjacent files instead of filling one task.
-    Unlike a random salt, it is the same when a lost task is run again.
+    Readers can then skip files by their Parquet statistics. A salt follows the columns, so a hot
+    value is spread over adjacent files instead of filling one task.
     """
     if not columns:
         return rows
     order = [named(column) for column in columns]
-    ranged = rows.withColumn(_SALT, F.spark_partition_id()).repartitionByRange(*order, _SALT)
+    salt = row_salt([named(field.name) for field in rows.schema if isinstance(field.dataType, _CHEAP_TO_HASH)])
+    ranged = rows.withColumn(_SALT, salt).repartitionByRange(*order, _SALT)
     return ranged.drop(_SALT).sortWithinPartitions(*order)
 
 
-def cluster_columns(wanted: Sequence[str], available: Sequence[str], renames: Iterable[tuple[str, str]] = ()) -> list[str]:
+def cluster_columns(
+    wanted: Sequence[str], available: Sequence[str], renames: Iterable[tuple[str, str]] = ()
+) -> list[str]:
     """What one layer calls the ``wanted`` columns, given ``renames`` from the other layer's names.
 
     One list serves bronze and silver. A column that has no counterpart in this layer is skipped.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from assayline.functions.expressions import any_of
-from assayline.operators.sides import Side, Sides
+from assayline.operators.pairing.sides import Side, Sides
 
 
 class CellViews:

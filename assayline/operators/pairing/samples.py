@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from assayline.operators import crowded_keys
-from assayline.operators.crowded_keys import KeySplit
+from assayline.operators.pairing import crowded_keys
+from assayline.operators.pairing.key_load import KeySplit
 from assayline.operators.skew import first_per_group, stack
 
 # A prime, so that keys in regular steps still fill all buckets.
@@ -61,12 +61,17 @@ class SampleSearch:
             ceiling = ranks[-1] if len(ranks) == self._limit else _HIGHEST_RANK
             for rank in ranks:
                 ceilings[rank % _BUCKETS] = max(ceilings[rank % _BUCKETS], ceiling)
-        by_bucket = f"array({', '.join(f'{ceiling}L' for ceiling in ceilings)})[int({self.bucket})]"
-        may_be_sample = f"{self._rank} <= {max(ceilings)}L AND {self._rank} <= {by_bucket}" if any(leads) else "false"
+        # One text literal plans much faster than a thousand numbers, and is folded to the same array.
+        own_ceiling = f"CAST(split('{','.join(map(str, ceilings))}', ',') AS array<bigint>)[int({self.bucket})]"
+        may_be_sample = f"{self._rank} <= {max(ceilings)}L AND {self._rank} <= {own_ceiling}" if any(leads) else "false"
 
         near = self._split.ordinary.narrowed(lambda rows: rows.where(may_be_sample))
-        found = near.joined().selectExpr(*near.keys, f"inline({near.differences})")
+        pairs, key_order = near.differing_pairs(), [F.expr(self._rank), *near.keys]
+        if near.blocks is not None:
+            # A hot key may rank low. Of pairs that differ in the same columns, only the first can be samples.
+            pattern = F.concat(*[F.expr(f"if({cell}, 'x', '-')") for cell in near.differs])
+            pairs = first_per_group(pairs.withColumn("__pattern", pattern), ["__pattern"], key_order, self._limit)
+        found = near.differing_cells(pairs)
         if self._split.crowded and near.cells:
             found = stack(found, crowded_keys.differing_cells(self._split.crowded, self._limit))
-        order = [F.expr(self._rank), *near.keys, "source_value", "target_value"]
-        return first_per_group(found, ["cell"], order, self._limit)
+        return first_per_group(found, ["cell"], [*key_order, "source_value", "target_value"], self._limit)

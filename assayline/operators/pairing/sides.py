@@ -7,12 +7,17 @@ from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assayline.errors import SpecError
-from assayline.functions.comparable import as_number, normalized, orderable
+from assayline.functions.comparable import as_number, forms_differ, normalized, orderable
 from assayline.functions.expressions import enclosed, quoted
+from assayline.operators.skew import lookup, row_salt
 from assayline.spec import BRONZE_ALIAS, ColumnRule, KeyPair
 
+# The columns that salted sides are joined on, besides their keys.
+BLOCK = ["source_block", "target_block"]
+
 
 @dataclass(frozen=True)
 class Side:
@@ -27,23 +32,41 @@ class Side:
     values: list[str]
     forms: list[str]
 
+    def salted(self, keys: Sequence[str], blocks: DataFrame) -> DataFrame:
+        """The rows, each put in one block of its own side and repeated for every block of the other.
+
+        ``blocks`` lists keys with their numbers of ``source_blocks`` and ``target_blocks``; other
+        keys have one of each. A join on the keys and ``BLOCK`` then finds every pair exactly once.
+        """
+        other = "target" if self.role == "source" else "source"
+        own_blocks, other_blocks = F.col(f"{self.role}_blocks"), F.coalesce(f"{other}_blocks", F.lit(1))
+        own_block = F.when(own_blocks > 1, F.pmod(row_salt(self.forms), own_blocks)).otherwise(0)
+        return (
+            lookup(self.rows, blocks, keys)
+            .withColumn(f"{self.role}_block", own_block)
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+            .drop(f"{self.role}_blocks")
+        )
+
 
 @dataclass(frozen=True)
 class Sides:
-    """Both sides and the rules of their cells. The sides share the column names in ``keys`` and no others."""
+    """Both sides and the rules of their cells. The sides share the column names in ``keys`` and no others.
+
+    ``blocks`` lists the hot keys that a join has to salt, if there are any.
+    """
 
     source: Side
     target: Side
     keys: list[str]
     cells: list[ColumnRule]
+    blocks: DataFrame | None = None
 
     @property
     def differs(self) -> list[str]:
-        """Per cell, SQL that is true if it differs in a pair, and never null. A NaN gap exceeds any tolerance."""
+        """Per cell, SQL that is true if it differs in a pair."""
         return [
-            f"(NOT ({source} <=> {target}))"
-            if cell.tolerance is None
-            else f"(abs({source} - {target}) > double('{float(cell.tolerance)}'))"
+            forms_differ(source, target, cell.tolerance)
             for cell, source, target in zip(self.cells, self.source.forms, self.target.forms)
         ]
 
@@ -51,28 +74,50 @@ class Sides:
     def any_differs(self) -> str:
         return f"({' OR '.join(self.differs) or 'false'})"
 
-    @property
-    def differences(self) -> str:
-        """SQL for the list of a pair's differing cells, each with its number and both values as text."""
-        entries = ", ".join(
-            f"if({differs}, struct({index}, string({source}), string({target})), NULL)"
-            for index, (differs, source, target) in enumerate(zip(self.differs, self.source.values, self.target.values))
-        )
-        entry_type = "struct<cell: int, source_value: string, target_value: string>"
-        return f"array_compact(CAST(array({entries}) AS array<{entry_type}>))"
-
     @property
     def has_key(self) -> str:
         return " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
 
     def joined(self) -> DataFrame:
-        return self.source.rows.join(self.target.rows, self.keys)
+        """One row per pair."""
+        source, target, on = self._join_inputs()
+        return source.join(target, on)
+
+    def left_joined(self) -> DataFrame:
+        """The pairs, in which ``paired`` is 1, and each bronze row that has a key but no pair.
+
+        Rows with a null key are left out, since they would all meet in one task.
+        """
+        source, target, on = self.narrowed(lambda rows: rows.where(self.has_key))._join_inputs()
+        outer = source.join(target.selectExpr("*", "1 AS paired"), on, "left")
+        if self.blocks is None:
+            return outer
+        # A key with several blocks in silver has pairs, even if one of its blocks is empty.
+        return outer.where("paired = 1 OR coalesce(target_blocks, 1) = 1")
+
+    def differing_pairs(self) -> DataFrame:
+        return self.joined().where(self.any_differs)
+
+    def differing_cells(self, pairs: DataFrame) -> DataFrame:
+        """Per cell of ``pairs`` that differs: the keys, the number of the ``cell``, and both values as text."""
+        entries = ", ".join(
+            f"if({differs}, struct({index}, string({source}), string({target})), NULL)"
+            for index, (differs, source, target) in enumerate(zip(self.differs, self.source.values, self.target.values))
+        )
+        cells = f"CAST(array({entries}) AS array<struct<cell: int, source_value: string, target_value: string>>)"
+        return pairs.selectExpr(*self.keys, f"inline(array_compact({cells}))")
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Sides:
         """The same sides with ``keep`` applied to the rows of each."""
         source, target = [replace(side, rows=keep(side.rows)) for side in (self.source, self.target)]
         return replace(self, source=source, target=target)
 
+    def _join_inputs(self) -> tuple[DataFrame, DataFrame, list[str]]:
+        if self.blocks is None:
+            return self.source.rows, self.target.rows, self.keys
+        source, target = [side.salted(self.keys, self.blocks) for side in (self.source, self.target)]
+        return source, target, [*self.keys, *BLOCK]
+
 
 def prepare_sides(
     bronze: DataFrame,

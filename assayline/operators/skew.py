@@ -74,4 +74,17 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     Stating the number keeps adaptive execution from merging partitions because they look small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def row_salt(columns: Sequence[Column | str]) -> Column:
+    """A number by which the rows of one hot key can be sent to different tasks.
+
+    It hashes the given columns and the input partition, so that even exact copies are told apart.
+    Unlike a random number, it is the same when a lost task runs again, so no row is lost or doubled.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)

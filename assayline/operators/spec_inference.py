@@ -1,28 +1,31 @@
 """A draft spec worked out from the contents of an existing bronze and silver table.
 
-Column names are not used as evidence, since silver usually renames them. Each step scores a list
-of candidates in one aggregation, and only the scores leave the cluster.
+Column names are not used as evidence, since silver usually renames them. The tables are joined
+once. Each step then scores a list of candidates in one aggregation over that join, and only the
+scores leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.errors import SpecError
+from assayline.functions.comparable import as_number, forms_differ, normalized, orderable
 from assayline.functions.expressions import named, quoted
-from assayline.operators.comparison import Comparison
 from assayline.operators.estimates import fingerprint
 from assayline.operators.mapping import map_columns
 from assayline.operators.quality import quality_counts
-from assayline.operators.skew import stack
-from assayline.spec import DROP, ColumnRule, Expectation, KeyPair
+from assayline.operators.skew import first_per_group, stack
+from assayline.runtime import run_together
+from assayline.spec import BRONZE_ALIAS, DROP, ColumnRule, Expectation, KeyPair
 
-# A silver column is mapped only if some bronze column agrees with it for this share of the keys.
+# A silver column is mapped only if some bronze column explains this share of its values.
 MIN_AGREEMENT = 0.5
 # A transform, normalizer or tolerance is suggested only if it reconciles this share more.
 MIN_GAIN = 0.005
@@ -33,115 +36,202 @@ MAX_RELATIVE_SURVIVAL = 0.25
 
 # Candidates, from the plainest to the most forgiving.
 TEXT_TRANSFORMS = ["TRIM({})", "UPPER({})", "LOWER({})", "UPPER(TRIM({}))", "LOWER(TRIM({}))"]
-TEXT_NORMALIZERS = ["LOWER(value)", "TRIM(value)", "LOWER(TRIM(value))", "LOWER(TRANSLATE(value, ' -', ''))"]
+TEXT_NORMALIZERS = [
+    "LOWER(value)",
+    "TRIM(value)",
+    "LOWER(TRIM(value))",
+    "LOWER(REPLACE(REPLACE(value, ' ', ''), '-', ''))",
+]
 LIST_NORMALIZERS = ["SORT_ARRAY(value)"]
 TOLERANCES = [0.001, 0.01, 0.1]
 
+_TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_SILVER_ALIAS = "tgt"
+_KEY = "__key"
 _PUBLISHED = "__published"
 
 
 @dataclass(frozen=True)
 class DraftSpec:
+    """Suggested rules with their evidence.
+
+    ``published_share`` is the share of bronze's keys that silver has. ``agreement`` gives, per
+    mapped silver column, the share of those keys on which it matches under its rule.
+    """
+
     key: KeyPair
     columns: list[ColumnRule]
     drop_rules: list[Expectation]
+    published_share: float
+    agreement: dict[str, float]
 
 
-def infer_spec(bronze: DataFrame, silver: DataFrame) -> DraftSpec:
-    """The key, mapping, comparison settings and drop rules that best explain ``silver``."""
-    key = _likeliest_key(bronze, silver)
-    bronze_keys, silver_keys = _one_row_per_key(bronze, key.source).persist(), _one_row_per_key(silver, key.target).persist()
+@dataclass(frozen=True)
+class _Fate:
+    """How many records of some kind bronze has, and how many of them silver has."""
 
-    def agreement(rules: Sequence[ColumnRule]) -> dict[ColumnRule, float]:
-        found = Comparison(bronze_keys, silver_keys, [key], rules).summary().collect()[0]
-        return {rule: 1 - count / max(found.pairs, 1) for rule, count in zip(rules, found.mismatches)}
+    landed: int
+    published: int
 
-    def refined(rules: Sequence[ColumnRule], variants: Callable[[ColumnRule], Iterator[ColumnRule]]) -> list[ColumnRule]:
-        options = [[rule, *variants(rule)] for rule in rules]
-        scores = agreement([option for per_column in options for option in per_column])
-        return [_plainest_good(per_column, scores) for per_column in options]
+    @property
+    def support(self) -> int:
+        """The records that speak for a drop rule, less those that speak against it."""
+        return (self.landed - self.published) - self.published
+
+    @property
+    def share(self) -> float:
+        return self.published / self.landed
 
+    def are_dropped(self, usual: _Fate) -> bool:
+        return self.landed >= MIN_DROPPED_KEYS and self.share <= usual.share * MAX_RELATIVE_SURVIVAL
+
+
+def infer_spec(bronze: DataFrame, silver: DataFrame) -> DraftSpec:
+    """The key, mapping, comparison settings and drop rules that best explain ``silver``."""
+    overlap = _likeliest_key(bronze, silver)
+    key = KeyPair(overlap.source.name, overlap.target.name)
+    source, target = _one_per_key(bronze, key.source, BRONZE_ALIAS), _one_per_key(silver, key.target, _SILVER_ALIAS)
+    records = source.join(target, _KEY, "left").drop(_KEY).persist()
+    evidence = _Evidence(records, bronze.schema, silver.schema)
     try:
-        mapped = _best_sources(agreement(list(_possible_sources(bronze.schema, silver.schema))))
-        transformed = refined(mapped, lambda rule: _transforms(rule, bronze.schema, silver.schema))
-        columns = refined(transformed, lambda rule: _comparisons(rule, silver.schema[rule.target].dataType))
-        drop_rules = _drop_rules(bronze_keys, silver_keys, key, columns)
+        transformed = list(evidence.refined(evidence.best_sources(), evidence.transforms))
+        scores, (drop_rules, overall) = run_together(
+            bronze.sparkSession,
+            lambda: evidence.refined(transformed, evidence.comparisons),
+            lambda: _drop_rules(records, transformed),
+        )
     finally:
-        bronze_keys.unpersist()
-        silver_keys.unpersist()
-    return DraftSpec(key, [replace(rule, compared=rule.target != key.target) for rule in columns], drop_rules)
+        records.unpersist()
 
+    if _Fate(overlap.source.nulls, overlap.target.nulls).are_dropped(overall):
+        drop_rules.insert(0, _is_present(key.target))
+    columns = [replace(rule, compared=rule.target != key.target) for rule in scores]
+    return DraftSpec(key, columns, drop_rules, overall.share, {rule.target: score for rule, score in scores.items()})
 
-def _likeliest_key(bronze: DataFrame, silver: DataFrame) -> KeyPair:
-    """The two integer or text columns that share the most distinct values."""
+
+def _likeliest_key(bronze: DataFrame, silver: DataFrame) -> Row:
+    """The integer or text columns that share the most distinct values, each with its ``name`` and ``nulls``."""
 
     def sketches(rows: DataFrame, role: str) -> DataFrame:
         names = [field.name for field in rows.schema if isinstance(field.dataType, (T.IntegralType, T.StringType))]
-        per_column = [F.struct(F.lit(name), F.theta_sketch_agg(fingerprint(named(name)))) for name in names]
-        return rows.agg(F.array(*per_column).cast("array<struct<name: string, sketch: binary>>").alias(role))
+        per_column = [
+            F.struct(F.lit(name), F.count_if(named(name).isNull()), F.theta_sketch_agg(fingerprint(named(name))))
+            for name in names
+        ]
+        entry = "struct<name: string, nulls: bigint, sketch: binary>"
+        return rows.agg(F.array(*per_column).cast(f"array<{entry}>").alias(role))
 
     both = stack(sketches(bronze, "source"), sketches(silver, "target")).agg(
         F.first("source", ignorenulls=True).alias("source"), F.first("target", ignorenulls=True).alias("target")
     )
-    overlaps = both.withColumn("source", F.explode("source")).withColumn("target", F.explode("target")).select(
+    column_pairs = both.withColumn("source", F.explode("source")).withColumn("target", F.explode("target"))
+    overlaps = column_pairs.select(
         F.theta_sketch_estimate(F.theta_intersection("source.sketch", "target.sketch")).alias("shared"),
-        F.col("source.name").alias("source"),
-        F.col("target.name").alias("target"),
+        *[F.col(role).dropFields("sketch").alias(role) for role in ("source", "target")],
     )
     best = overlaps.orderBy(F.desc("shared"), "source", "target").first()
     if best is None or best.shared == 0:
         raise SpecError("bronze and silver share no values that could be a key")
-    return KeyPair(best.source, best.target)
-
-
-def _one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Gives every key one vote, so that a much repeated record cannot decide the spec alone."""
-    row = F.struct("*")
-    chosen = rows.groupBy(named(key)).agg(F.max_by(row, F.xxhash64(F.to_json(row))).alias("__row"))
-    return chosen.select("__row.*")
-
+    return best
 
-def _possible_sources(bronze: T.StructType, silver: T.StructType) -> Iterator[ColumnRule]:
-    """Each silver column with each bronze column that it might stem from, compared leniently."""
-    for target in silver:
-        for source in bronze:
-            rule = ColumnRule(source.name, target.name)
-            if source.dataType.simpleString() != target.dataType.simpleString():
-                if not _is_convertible(source.dataType, target.dataType):
-                    continue
-                rule = replace(rule, transform=f"TRY_CAST({rule.sql} AS {target.dataType.simpleString().upper()})")
-            yield [rule, *_comparisons(rule, target.dataType)][-1]
 
+def _one_per_key(rows: DataFrame, key: str, alias: str) -> DataFrame:
+    """One row of each key as the struct ``alias``, so that a much repeated record cannot decide the spec alone."""
+    lot = F.xxhash64(*[F.expr(orderable(quoted(field.name), field.dataType)) for field in rows.schema])
+    keyed = rows.select(named(key).alias(_KEY), lot.alias("lot"), F.struct("*").alias(alias))
+    return first_per_group(keyed.dropna(subset=_KEY), [_KEY], ["lot"], 1).select(_KEY, alias)
 
-def _is_convertible(source: T.DataType, target: T.DataType) -> bool:
-    times = (T.DateType, T.TimestampType, T.TimestampNTZType)
-    same_family = any(isinstance(source, family) and isinstance(target, family) for family in (T.NumericType, times))
-    return same_family or (isinstance(source, T.StringType) and isinstance(target, (T.NumericType, T.BooleanType, *times)))
 
-
-def _best_sources(scores: dict[ColumnRule, float]) -> list[ColumnRule]:
-    best: dict[str, ColumnRule] = {}
-    for rule, score in scores.items():
-        if score > scores.get(best.get(rule.target), MIN_AGREEMENT):
-            best[rule.target] = rule
-    return [replace(rule, normalize=None, tolerance=None) for rule in best.values()]
-
-
-def _transforms(rule: ColumnRule, bronze: T.StructType, silver: T.StructType) -> Iterator[ColumnRule]:
-    if all(isinstance(field.dataType, T.StringType) for field in (bronze[rule.name], silver[rule.target])):
-        yield from (replace(rule, transform=template.format(rule.sql)) for template in TEXT_TRANSFORMS)
-
-
-def _comparisons(rule: ColumnRule, data_type: T.DataType) -> Iterator[ColumnRule]:
-    if isinstance(data_type, T.StringType):
-        yield from (replace(rule, normalize=template) for template in TEXT_NORMALIZERS)
-    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.AtomicType):
-        yield from (replace(rule, normalize=template) for template in LIST_NORMALIZERS)
-    elif isinstance(data_type, T.FractionalType):
-        yield from (replace(rule, tolerance=tolerance) for tolerance in TOLERANCES)
-
-
-def _plainest_good(options: Sequence[ColumnRule], scores: dict[ColumnRule, float]) -> ColumnRule:
+@dataclass(frozen=True)
+class _Evidence:
+    """Bronze records beside their silver records, against which candidate rules are scored."""
+
+    records: DataFrame
+    bronze: T.StructType
+    silver: T.StructType
+
+    def best_sources(self) -> list[ColumnRule]:
+        """Per silver column, the bronze column that explains most of its values when compared leniently.
+
+        Nulls are no evidence, as any two columns that are mostly empty agree on them. Casts that fail
+        are slow, so text is parsed only for the columns that nothing of their own kind explains.
+        """
+        best: dict[str, tuple[float, ColumnRule]] = {}
+        for fits in (_is_same_kind, _is_parsable):
+            candidates = [rule for rule in self._possible_sources(fits) if rule.target not in best]
+            scores = self._agreement([*map(self._lenient, candidates)], among=lambda rule: f"{_stored(rule)} IS NOT NULL")
+            for rule, score in zip(candidates, scores.values()):
+                if score > best.get(rule.target, [MIN_AGREEMENT])[0]:
+                    best[rule.target] = score, rule
+        return [best[name][1] for name in self.silver.names if name in best]
+
+    def refined(
+        self, rules: Sequence[ColumnRule], variants: Callable[[ColumnRule], Iterator[ColumnRule]]
+    ) -> dict[ColumnRule, float]:
+        """Each rule, or the plainest of its variants that does clearly better, with its agreement."""
+        options = [[rule, *variants(rule)] for rule in rules]
+        everything = [option for per_column in options for option in per_column]
+        scores = self._agreement(everything, among=lambda _: f"{_SILVER_ALIAS} IS NOT NULL")
+        chosen = [_plainest_good(per_column, scores) for per_column in options]
+        return {rule: scores[rule] for rule in chosen}
+
+    def transforms(self, rule: ColumnRule) -> Iterator[ColumnRule]:
+        if self.bronze[rule.name].dataType == self.silver[rule.target].dataType == T.StringType():
+            yield from (replace(rule, transform=template.format(rule.sql)) for template in TEXT_TRANSFORMS)
+
+    def comparisons(self, rule: ColumnRule) -> Iterator[ColumnRule]:
+        data_type = self.silver[rule.target].dataType
+        if isinstance(data_type, T.StringType):
+            yield from (replace(rule, normalize=template) for template in TEXT_NORMALIZERS)
+        elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, (T.StringType, T.NumericType)):
+            yield from (replace(rule, normalize=template) for template in LIST_NORMALIZERS)
+        elif isinstance(data_type, T.FractionalType):
+            yield from (replace(rule, tolerance=tolerance) for tolerance in TOLERANCES)
+
+    def _possible_sources(self, fits: Callable[[T.DataType, T.DataType], bool]) -> Iterator[ColumnRule]:
+        for target, source in product(self.silver, self.bronze):
+            if fits(source.dataType, target.dataType):
+                rule, wanted = ColumnRule(source.name, target.name), target.dataType.simpleString()
+                same_type = source.dataType.simpleString() == wanted
+                yield rule if same_type else replace(rule, transform=f"TRY_CAST({rule.sql} AS {wanted.upper()})")
+
+    def _lenient(self, rule: ColumnRule) -> ColumnRule:
+        """The most forgiving variant. Numbers meet as doubles, which no cast can overflow."""
+        if isinstance(self.bronze[rule.name].dataType, T.NumericType):
+            return replace(rule, transform=None, tolerance=TOLERANCES[-1])
+        return [rule, *self.comparisons(rule)][-1]
+
+    def _agreement(self, rules: Sequence[ColumnRule], among: Callable[[ColumnRule], str]) -> dict[ColumnRule, float]:
+        """Per rule, the share of the records ``among`` which it is judged that match under it."""
+        if not rules:
+            return {}
+        shares = [
+            f"count_if({self._matches(rule)} AND {among(rule)}) / greatest(count_if({among(rule)}), 1)"
+            for rule in rules
+        ]
+        return dict(zip(rules, self.records.selectExpr(*shares).collect()[0]))
+
+    def _matches(self, rule: ColumnRule) -> str:
+        data_type = self.silver[rule.target].dataType
+        values = [normalized(value, rule.normalize) for value in (rule.sql, _stored(rule))]
+        forms = [orderable(value, data_type) if rule.tolerance is None else as_number(value) for value in values]
+        return f"NOT {forms_differ(*forms, rule.tolerance)}"
+
+
+def _stored(rule: ColumnRule) -> str:
+    return f"{_SILVER_ALIAS}.{quoted(rule.target)}"
+
+
+def _is_same_kind(source: T.DataType, target: T.DataType) -> bool:
+    related = any(isinstance(source, family) and isinstance(target, family) for family in (T.NumericType, _TIMES))
+    return related or source.simpleString() == target.simpleString()
+
+
+def _is_parsable(source: T.DataType, target: T.DataType) -> bool:
+    return isinstance(source, T.StringType) and isinstance(target, (T.NumericType, T.BooleanType, *_TIMES))
+
+
+def _plainest_good(options: Sequence[ColumnRule], scores: Mapping[ColumnRule, float]) -> ColumnRule:
     chosen = options[0]
     for option in options[1:]:
         if scores[option] >= scores[chosen] + MIN_GAIN:
@@ -149,34 +239,58 @@ def _plainest_good(options: Sequence[ColumnRule], scores: dict[ColumnRule, float
     return chosen
 
 
-def _drop_rules(bronze: DataFrame, silver: DataFrame, key: KeyPair, columns: Sequence[ColumnRule]) -> list[Expectation]:
-    """Per column, the strictest predicate whose failing keys are all but absent from silver.
+def _drop_rules(records: DataFrame, columns: Sequence[ColumnRule]) -> tuple[list[Expectation], _Fate]:
+    """Per column the strictest predicate whose failing keys silver lacks, and what became of all keys.
 
     Nulls are judged apart from other values, since a job may have dropped either without the other.
     """
-    published = silver.select(named(key.target).alias(key.source), F.lit(True).alias(_PUBLISHED))
-    mapped = map_columns(bronze.join(published, key.source, "left"), [*columns, ColumnRule(_PUBLISHED, _PUBLISHED)])
-    present = {rule.target: Expectation(f"has_{rule.target}", f"{quoted(rule.target)} IS NOT NULL", DROP) for rule in columns}
-    on_values = {name: list(_value_predicates(mapped.schema[name])) for name in present}
-    tried = [*present.values(), *[_sparing_nulls(rule, name) for name, rules in on_values.items() for rule in rules]]
-    counts = quality_counts(mapped, tried, by=[_PUBLISHED]).collect()
-
-    survival = sum(row.rows_in for row in counts if row[_PUBLISHED]) / sum(row.rows_in for row in counts)
-    in_force = set()
-    for index, rule in enumerate(tried):
-        failing = sum(row.failures[index] for row in counts)
-        surviving = sum(row.failures[index] for row in counts if row[_PUBLISHED])
-        if failing >= MIN_DROPPED_KEYS and surviving <= failing * survival * MAX_RELATIVE_SURVIVAL:
-            in_force.add(rule)
-
-    rules = []
-    for name, not_null in present.items():
-        held = [rule for rule in on_values[name] if _sparing_nulls(rule, name) in in_force]
-        if not_null in in_force:
-            rules.append(held[0] if held else not_null)
-        elif held:
-            rules.append(_sparing_nulls(held[0], name))
-    return rules
+    bronze = records.select(f"{BRONZE_ALIAS}.*", F.col(_SILVER_ALIAS).isNotNull().alias(_PUBLISHED))
+    mapped = map_columns(bronze, [*columns, ColumnRule(_PUBLISHED, _PUBLISHED)])
+    on_values = {rule.target: list(_value_predicates(mapped.schema[rule.target])) for rule in columns}
+    tried = [
+        *map(_is_present, on_values),
+        *[_sparing_nulls(rule, name) for name, rules in on_values.items() for rule in rules],
+    ]
+    overall, fates = _fates(mapped, tried)
+
+    rules = {}
+    for name, candidates in on_values.items():
+        nulls = fates[_is_present(name)]
+        held = [rule for rule in candidates if fates[_sparing_nulls(rule, name)].are_dropped(overall)]
+        if held:
+            sparing = _sparing_nulls(held[0], name)
+            rules[sparing if nulls.published and not nulls.are_dropped(overall) else held[0]] = fates[sparing]
+        elif nulls.are_dropped(overall):
+            rules[_is_present(name)] = nulls
+    return _without_echoes(mapped, sorted(rules, key=lambda rule: -rules[rule].support), overall), overall
+
+
+def _without_echoes(mapped: DataFrame, rules: Sequence[Expectation], overall: _Fate) -> list[Expectation]:
+    """The rules that explain keys which those before them do not.
+
+    Lines without a positive quantity have no positive amount either, but only one of the two is the rule.
+    """
+    if len(rules) < 2:
+        return list(rules)
+    fails = [f"({rule.predicate}) IS NOT TRUE" for rule in rules]
+    alone = [replace(rule, predicate=" OR ".join([rule.predicate, *fails[:rank]])) for rank, rule in enumerate(rules)]
+    _, fates = _fates(mapped, alone)
+    return [rule for rule, own in zip(rules, alone) if fates[own].are_dropped(overall)]
+
+
+def _fates(mapped: DataFrame, rules: Sequence[Expectation]) -> tuple[_Fate, dict[Expectation, _Fate]]:
+    """What became of all keys, and of those that fail each rule."""
+    counts = quality_counts(mapped, rules, by=[_PUBLISHED]).collect()
+
+    def fate(keys: Callable[[Row], int]) -> _Fate:
+        return _Fate(sum(map(keys, counts)), sum(keys(row) for row in counts if row[_PUBLISHED]))
+
+    per_rule = {rule: fate(lambda row, index=index: row.failures[index]) for index, rule in enumerate(rules)}
+    return fate(lambda row: row.rows_in), per_rule
+
+
+def _is_present(column: str) -> Expectation:
+    return Expectation(f"has_{column}", f"{quoted(column)} IS NOT NULL", DROP)
 
 
 def _sparing_nulls(rule: Expectation, column: str) -> Expectation:

@@ -75,7 +75,8 @@ def problems(specs: DataFrame) -> DataFrame:
     """One row per active spec and ``problem`` that would break its ingest or reconciliation."""
     active = active_specs(specs)
     decoded = active.withColumns({"rules": spec_fields.column_rules(), "keys": spec_fields.key_pairs()})
-    own = decoded.select("dataflow_id", F.explode(spec_fields.problems(F.col("rules"), F.col("keys"))).alias("problem"))
+    found = spec_fields.problems(F.col("rules"), F.col("keys"), spec_fields.quality_actions())
+    own = decoded.select("dataflow_id", F.explode(found).alias("problem"))
 
     writers = active.select("dataflow_id", spec_fields.target_detail("silver_table").alias("table")).dropna()
     contested = writers.groupBy("table").count().where("count > 1")

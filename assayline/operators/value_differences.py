@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import is_true, pair_count
-from assayline.operators.cell_views import CellViews
+from assayline.operators.pairing.cell_views import CellViews
 from assayline.operators.comparison import Comparison
-from assayline.operators.sides import Sides
+from assayline.operators.pairing.sides import Sides
 from assayline.operators.skew import first_per_group, lookup, stack
 from assayline.runtime import cut_lineage
 
@@ -18,7 +18,7 @@ _COMBINATION = ["cell", "source_value", "target_value"]
 def top_differences(comparison: Comparison, limit: int) -> DataFrame:
     """Per compared column, the ``limit`` value combinations with the most ``mismatches``, counted exactly."""
     ordinary, crowded = comparison.split.ordinary, comparison.split.crowded
-    cells = ordinary.joined().where(ordinary.any_differs).selectExpr(f"inline({ordinary.differences})")
+    cells = ordinary.differing_cells(ordinary.differing_pairs())
     counts = cells.groupBy(_COMBINATION).agg(F.count("*").alias("mismatches"))
     leaders = _with_crowded_keys(counts, crowded, limit) if crowded else _leaders(counts, limit)
     return leaders.select(

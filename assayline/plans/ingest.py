@@ -14,7 +14,7 @@ from assayline.errors import ExpectationError, MissingTableError, SpecError, nam
 from assayline.operators import quality
 from assayline.operators.layout import cluster_columns, clustered
 from assayline.operators.mapping import map_columns, select_columns
-from assayline.runtime import run_each
+from assayline.runtime import run_each, run_together
 from assayline.sources.feeds import LandingZone
 from assayline.sources.spec_table import SourceSpecs, load_source, refuse_problems
 from assayline.sources.warehouse import Warehouse
@@ -89,7 +89,9 @@ def ingest_entity(
         return refresh_silver(warehouse, spec, env)
 
 
-def land_bronze(warehouse: Warehouse, spec: EntitySpec, env: str = DEFAULT_ENV, zone: LandingZone | None = None) -> None:
+def land_bronze(
+    warehouse: Warehouse, spec: EntitySpec, env: str = DEFAULT_ENV, zone: LandingZone | None = None
+) -> None:
     """Replace a snapshot, or append a feed's new files. External bronze is left alone."""
     table = BronzeTable(
         spec.bronze_table,
@@ -114,9 +116,11 @@ def refresh_silver(
     """
     mapped = map_columns(warehouse.read(spec.bronze_table), spec.columns)
     report = check_quality(mapped, spec)
+    writes = [lambda: publish_silver(warehouse, spec, quality.kept_rows(mapped, spec.expectations), env)]
     if rejected_table:
-        warehouse.replace(rejected_table, quality.rejected_rows(mapped, spec.expectations), table_properties(spec, env))
-    publish_silver(warehouse, spec, quality.kept_rows(mapped, spec.expectations), env)
+        rejected = quality.rejected_rows(mapped, spec.expectations)
+        writes.append(lambda: warehouse.replace(rejected_table, rejected, table_properties(spec, env)))
+    run_together(warehouse.spark, *writes)
     return report
 
 

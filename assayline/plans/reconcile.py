@@ -76,10 +76,8 @@ def reconcile_specs(
     control = ControlTables(warehouse)
     recon_id = recon_id or str(uuid.uuid4())
     run = {"recon_id": recon_id, "run_id": run_id or recon_id, "started_at": utc_now()}
-    first = entities[0]
-    control.record(
-        "recon_run_starts", [{**run, "spec_id": first.dataflow_id, "spec_version": first.spec_version, "status": "running"}]
-    )
+    first_spec = {"spec_id": entities[0].dataflow_id, "spec_version": entities[0].spec_version}
+    control.record("recon_run_starts", [{**run, **first_spec, "status": "running"}])
     summaries, status = [], "failed"
     try:
         for group in batched(entities, CONCURRENT_JOBS):

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from assayline.plans.drift_check import check_drift, halt_on_drift
 from assayline.plans.ingest import DEFAULT_ENV, IngestReport, ingest_specs
 from assayline.plans.reconcile import ReconReport, reconcile_specs
-from assayline.plans.run_log import DEFAULT_TRIGGER, log_specs
+from assayline.plans.run_log import DEFAULT_TRIGGER, error_detail, log_specs
 from assayline.runtime import run_together, utc_now
 from assayline.sources.control import ControlTables
 from assayline.sources.feeds import LandingZone
-from assayline.sources.spec_table import load_source
+from assayline.sources.spec_table import SourceSpecs, load_source
 from assayline.sources.warehouse import Warehouse
 from assayline.spec import SPEC_TABLE
 
@@ -31,18 +33,20 @@ def run_workflow(
     zone: LandingZone | None = None,
     trigger_type: str = DEFAULT_TRIGGER,
 ) -> WorkflowReport:
-    """Check drift, ingest, and then reconcile and log side by side.
+    """Check drift, ingest, and then reconcile and log side by side. ``workflow_runs`` gets the outcome.
 
     A step that fails stops the steps that depend on it, and its error is raised. The log depends
     only on ingest, so it is written even if reconciliation fails. A stopped run can be run again.
     """
-    ingested = gated_ingest(warehouse, source, run_id, spec_table, env, zone)
-    reconciled, *_ = run_together(
-        warehouse.spark,
-        lambda: reconcile_specs(warehouse, ingested.specs.required(), run_id=run_id),
-        lambda: log_specs(warehouse, ingested.specs, run_id, trigger_type),
-        lambda: _record_expectations(warehouse, ingested, run_id),
-    )
+    with _recorded(warehouse, source, run_id):
+        specs = _past_drift_gate(warehouse, source, run_id, spec_table)
+        ingested = ingest_specs(warehouse, specs, env, zone)
+        reconciled, *_ = run_together(
+            warehouse.spark,
+            lambda: reconcile_specs(warehouse, specs.required(), run_id=run_id),
+            lambda: log_specs(warehouse, specs, run_id, trigger_type),
+            lambda: _record_expectations(warehouse, ingested, run_id),
+        )
     return WorkflowReport(ingested, reconciled)
 
 
@@ -54,10 +58,33 @@ def gated_ingest(
     env: str = DEFAULT_ENV,
     zone: LandingZone | None = None,
 ) -> IngestReport:
-    """Record the drift of all entities of a source, then ingest it unless its policy says to halt."""
-    specs = load_source(warehouse.read(spec_table), source)
-    halt_on_drift(check_drift(warehouse, [source], run_id, spec_table))
-    return ingest_specs(warehouse, specs, env, zone)
+    """The first half of a workflow: record a source's drift, then ingest it unless its policy says to halt."""
+    with _recorded(warehouse, source, run_id):
+        return ingest_specs(warehouse, _past_drift_gate(warehouse, source, run_id, spec_table), env, zone)
+
+
+def _past_drift_gate(warehouse: Warehouse, source: str, run_id: str, spec_table: str) -> SourceSpecs:
+    """The source's specs, once the drift of all its entities is recorded and none of it halts the source."""
+    specs, found = run_together(
+        warehouse.spark,
+        lambda: load_source(warehouse.read(spec_table), source),
+        lambda: check_drift(warehouse, [source], run_id, spec_table),
+    )
+    halt_on_drift(found)
+    return specs
+
+
+@contextmanager
+def _recorded(warehouse: Warehouse, source: str, run_id: str) -> Iterator[None]:
+    run = {"run_id": run_id, "source": source, "status": "failed", "started_at": utc_now()}
+    try:
+        yield
+        run["status"] = "succeeded"
+    except Exception as error:
+        run["detail"] = error_detail(error)
+        raise
+    finally:
+        ControlTables(warehouse).record("workflow_runs", [{**run, "finished_at": utc_now()}])
 
 
 def _record_expectations(warehouse: Warehouse, ingested: IngestReport, run_id: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.operators.comparison import Comparison
+from assayline.operators.map_entries import entry_mismatches
 from assayline.operators.skew import stack
 from assayline.operators.value_differences import top_differences
 from assayline.plans.reconcile import KEY_MODES, matching_keys
@@ -55,7 +56,8 @@ def compare_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the mismatches of amounts and of lead scores under six tolerances, all from one join per column."""
 
     def sweep(bronze: DataFrame, silver: DataFrame, key: KeyPair, rule: ColumnRule) -> DataFrame:
-        summary = Comparison(bronze, silver, [key], [replace(rule, tolerance=float(gap)) for gap in GAP_LIMITS]).summary()
+        cells = [replace(rule, tolerance=float(gap)) for gap in GAP_LIMITS]
+        summary = Comparison(bronze, silver, [key], cells).summary()
         per_limit = F.inline(F.arrays_zip(F.lit(GAP_LIMITS).alias("gap_limit"), "mismatches"))
         return summary.select("pairs", per_limit).select(
             F.lit(rule.target).alias("column_name"), "gap_limit", "pairs", "mismatches"
@@ -83,11 +85,8 @@ def reconcile_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_wide_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the contacts' 120 custom fields as 120 columns, still with a single join."""
-    bronze, silver = contacts(spark, data_dir)
-    wide_silver = silver.selectExpr(CONTACT_KEY.target, *[f"extras['{name}'] AS {name}" for name in CUSTOM_FIELDS])
-    rules = [ColumnRule("custom_fields", name, f"src.custom_fields['{name}']") for name in CUSTOM_FIELDS]
-    by_column = Comparison(bronze, wide_silver, [CONTACT_KEY], rules).mismatches_by_column()
-    return by_column.select("column_name", "mismatches", "pairs", "row_match_rate", "attr_match_rate")
+    maps = KeyPair("custom_fields", "extras")
+    return entry_mismatches(*contacts(spark, data_dir), [CONTACT_KEY], maps, CUSTOM_FIELDS)
 
 
 def reconcile_by_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.runtime import run_each, scratch_folder
-from assayline.sources.feed_archive import restore_files
+from assayline.sources.feed_archive import restore_files, restore_records
 from assayline.sources.feeds import LandingZone
 from assayline.sources.table_folder import TableFolder
 from assayline.spec import DROP, ColumnRule, EntitySpec, Expectation, KeyPair
@@ -98,7 +98,11 @@ def restored_zone(spark: SparkSession, data_dir: str, *folders: str) -> LandingZ
     root = scratch_folder(spark, "landing")
 
     def restore(folder: str) -> None:
-        restore_files(lines.where(F.col("folder") == folder), f"{root}/{folder}", header=folder == PAYMENTS_FEED)
+        own = lines.where(F.col("folder") == folder)
+        if folder == USAGE_FEED:
+            restore_records(own, f"{root}/{folder}")
+        else:
+            restore_files(own, f"{root}/{folder}", header=True)
 
     run_each(spark, restore, folders)
     return LandingZone(root, FEED_SCHEMAS)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from assayline.functions.expressions import moment
 from assayline.operators import estimates
 from assayline.operators.comparison import Comparison
+from assayline.operators.pairing.sides import prepare_sides
 from assayline.operators.risk import RiskModel
-from assayline.operators.sides import prepare_sides
 from assayline.operators.skew import stack
 from assayline.operators.spec_inference import infer_spec
 from assayline.queries.entities import CONTACT_KEY, LINE_AMOUNT, LINE_CELLS, LINE_KEY, invoice_lines, read_tables
-from assayline.runtime import run_each
+from assayline.runtime import local_frame, run_each
 from assayline.sources.spec_table import rules_as_json
 
 SAMPLED_KEY_SHARE = 0.1
@@ -29,6 +29,12 @@ LAYERS = {
     "contact": ("bronze_contacts", "silver_contacts"),
 }
 
+_DRAFT_SCHEMA = """
+    entity string, bronze_table string, silver_table string, primary_keys string, column_transforms string,
+    data_quality_expectations string, published_share double,
+    column_agreement array<struct<column_name: string, agreement: double>>, unmapped_columns array<string>
+"""
+
 
 def estimate_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from a tenth of the line keys how many are in silver, and how many are right there."""
@@ -75,27 +81,24 @@ def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_entity_spec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft a spec for each entity from its tables alone, with the match rates that the draft would give.
+    """Draft a spec for each entity from its tables alone, with the evidence by which to review it.
 
-    The three JSON columns can be pasted into the spec table as they are.
+    The three JSON columns can be pasted into the spec table as they are. Beside them stand the share
+    of bronze's keys that silver has, how well each rule fits, and the silver columns left unexplained.
     """
 
-    def suggestion(entity: str) -> DataFrame:
+    def suggestion(entity: str) -> dict:
         bronze_table, silver_table = LAYERS[entity]
         bronze, silver = read_tables(spark, data_dir, bronze_table, silver_table)
         draft = infer_spec(bronze, silver)
-        fields = {
+        return {
             "entity": entity,
             "bronze_table": bronze_table,
             "silver_table": silver_table,
             **rules_as_json([draft.key], draft.columns, draft.drop_rules),
+            "published_share": draft.published_share,
+            "column_agreement": list(draft.agreement.items()),
+            "unmapped_columns": [name for name in silver.columns if name not in draft.agreement],
         }
-        rates = Comparison(bronze, silver, [draft.key], draft.columns).summary()
-        return rates.select(
-            *[F.lit(value).alias(name) for name, value in fields.items()],
-            "key_match_rate",
-            "row_match_rate",
-            "attr_match_rate",
-        )
-
-    return stack(*run_each(spark, suggestion, LAYERS))
+
+    return local_frame(spark, run_each(spark, suggestion, LAYERS), _DRAFT_SCHEMA)

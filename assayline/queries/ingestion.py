@@ -13,6 +13,7 @@ from assayline.operators.quality import null_counts
 from assayline.operators.skew import stack
 from assayline.plans.ingest import ingest_entity, ingest_source, refresh_silver
 from assayline.queries.entities import PAYMENTS_FEED, USAGE_COLUMNS, USAGE_FEED, restored_zone
+from assayline.runtime import local_frame
 from assayline.sources.spec_table import load_source
 from assayline.sources.warehouse import Warehouse
 from assayline.spec import DROP, FAIL, SNAPSHOT, SPEC_TABLE, STREAM, ColumnRule, EntitySpec, Expectation
@@ -224,22 +225,21 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_with_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and then refresh the CRM accounts, and list the properties that the catalog holds for both layers."""
+    """Write and then refresh the CRM accounts, and list the properties stored with both layers."""
     warehouse = Warehouse.scratch(spark, data_dir)
     spec = load_source(warehouse.read(SPEC_TABLE), "crm").required("account")[0]
     for _ in range(2):
         ingest_entity(warehouse, spec)
-    return stack(
-        *[
-            warehouse.properties(table).select(
-                F.lit(layer).alias("layer"),
-                F.col("key").alias("property_name"),
-                F.col("value").alias("property_value"),
-                _row_count(warehouse, table).alias("row_count"),
-            )
-            for layer, table in (("bronze", spec.bronze_table), ("silver", spec.silver_table))
+
+    def stored_properties(layer: str, table: str) -> DataFrame:
+        records = [
+            {"layer": layer, "property_name": name, "property_value": value}
+            for name, value in warehouse.properties(table).items()
         ]
-    )
+        listed = local_frame(spark, records, "layer string, property_name string, property_value string")
+        return listed.withColumn("row_count", _row_count(warehouse, table))
+
+    return stack(stored_properties("bronze", spec.bronze_table), stored_properties("silver", spec.silver_table))
 
 
 def _row_count(warehouse: Warehouse, table: str) -> Column:

@@ -19,7 +19,7 @@ from assayline.sources.feeds import Feed, LandingZone
 from assayline.sources.table_folder import TableFolder
 from assayline.sources.warehouse import Warehouse
 from assayline.spec import SNAPSHOT, STREAM, EntitySpec
-from assayline.streaming.landing import BronzeTable, land_feed
+from assayline.streaming.landing import BronzeTable, land_feed, learnt_schema
 
 BACKFILL_UNTIL = datetime(2025, 4, 1)
 
@@ -74,10 +74,10 @@ def land_feed_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     if not warehouse.has(spec.bronze_table):
         return local_frame(spark, [], "column_name string, value_kind string, non_null_count bigint")
 
-    bronze = warehouse.read(spec.bronze_table)
-    kinds = F.lit([value_kind(field.dataType) for field in bronze.schema])
-    return null_counts(bronze).select(
-        "column_name",
+    fields = learnt_schema(warehouse, spec.bronze_table)
+    kinds = F.lit([value_kind(field.dataType) for field in fields])
+    return null_counts(warehouse.read(spec.bronze_table)).select(
+        F.element_at(F.lit(fields.names), F.col("position")).alias("column_name"),
         F.element_at(kinds, F.col("position")).alias("value_kind"),
         (F.col("row_count") - F.col("null_count")).alias("non_null_count"),
     )

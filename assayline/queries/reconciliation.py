@@ -48,13 +48,13 @@ def reconcile_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: control.import_history("recon_runs", read_table(spark, data_dir, "recon_runs")),
     )
 
-    def whole_ledger() -> None:
+    def attempt(recon_id: str, run_id: str | None = None, entity: str | None = None) -> None:
         try:
-            reconcile_specs(warehouse, ledger.required(), recon_id=RECON_ID, run_id=RUN_ID)
+            reconcile_specs(warehouse, ledger.required(entity), recon_id, run_id)
         except (MissingTableError, SpecError) as error:
-            log.error("reconciliation %s failed: %s", RECON_ID, error)
+            log.error("reconciliation %s failed: %s", recon_id, error)
 
-    run_together(spark, whole_ledger, lambda: reconcile_specs(warehouse, ledger.required("tax_contact"), "rec-2"))
+    run_together(spark, lambda: attempt(RECON_ID, RUN_ID), lambda: attempt("rec-2", entity="tax_contact"))
     runs = control.read("recon_runs").where(F.col("recon_id").isin(RECON_ID, "rec-2"))
     latest = runs.groupBy("recon_id").agg(F.max_by(F.struct("run_id", "status"), "started_at").alias("run"))
     return latest.join(control.read("recon_entity_result"), "recon_id").select(

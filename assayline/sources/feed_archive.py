@@ -1,41 +1,49 @@
-"""Text feeds that are archived as a table of lines, restored to files so they can be landed."""
+"""Text feeds that are archived as a table of lines, restored to files so they can be landed.
+
+An archive has one row per line: ``file_path``, ``line_no`` from 1, and ``line_text``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_PART = 1_000_000
+from assayline.operators.skew import spread
+
+LINES_PER_PART = 100_000
 
 _ORIGIN = "archived_as"
 
 
+def restore_records(lines: DataFrame, folder: str) -> None:
+    """Add archived lines to a feed folder, as one file per task.
+
+    This suits formats such as JSON lines, in which neither the order of lines nor the file they
+    came in matters. It needs no shuffle and makes no small files.
+    """
+    lines.select("line_text").write.mode("append").text(folder)
+
+
 def restore_files(lines: DataFrame, folder: str, header: bool = False, lines_per_part: int = LINES_PER_PART) -> None:
-    """Add the files held in ``lines`` (``file_path``, ``line_no``, ``line_text``) to a feed folder.
+    """Add each archived file to a feed folder, with its lines in order, in a subfolder named after it.
 
-    Each file gets a subfolder named after it. A long file is cut into parts that different tasks
-    write; with ``header``, each part starts with the file's first line.
+    A long file is cut into parts that different tasks write; with ``header``, each part starts with
+    the file's first line.
     """
     part = F.floor((F.col("line_no") - 1) / lines_per_part).alias("part")
     parts = lines.select("file_path", part, "line_no", "line_text")
     if header:
-        later_parts = parts.where(F.col("part") > 0).select("file_path", "part").distinct()
+        later_parts = parts.where(F.col("line_no") > lines_per_part).select("file_path", "part").distinct()
         headers = parts.where(F.col("line_no") == 1).drop("part")
         parts = parts.unionByName(later_parts.join(headers, "file_path"))
-    (
-        parts.withColumn(_ORIGIN, F.url_encode("file_path"))
-        .repartition(_ORIGIN, "part")
-        .sortWithinPartitions(_ORIGIN, "part", "line_no")
-        .select(_ORIGIN, "part", "line_text")
-        .write.mode("append")
-        .partitionBy(_ORIGIN, "part")
-        .text(folder)
-    )
+    placed = parts.select(F.concat_ws("-", "part", F.url_encode("file_path")).alias(_ORIGIN), "line_no", "line_text")
+    ordered = spread(placed, _ORIGIN).sortWithinPartitions(_ORIGIN, "line_no").drop("line_no")
+    ordered.write.mode("append").partitionBy(_ORIGIN).text(folder)
 
 
 def archived_path(restored_uri: Column) -> Column:
-    """The ``file_path`` under which a restored file was archived, given the file's URI."""
-    name = F.regexp_extract(restored_uri, f"/{_ORIGIN}=([^/]*)/", 1)
+    """The ``file_path`` under which a file from :func:`restore_files` was archived, given the file's URI."""
+    name = F.regexp_extract(restored_uri, f"/{_ORIGIN}=-?[0-9]+-([^/]*)/", 1)
     # The name is escaped three times: above, as a partition value, and in the URI.
     for _ in range(2):
         name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.errors import FeedError
-from assayline.functions.json_text import value_kinds
+from assayline.functions.json_text import kind_of_tagged, tagged_fields, untagged
 from assayline.sources.feeds import LINE
 
 # A feed with more distinct keys than this uses data as keys, and needs a declared schema.
@@ -36,7 +36,9 @@ def widened_schema(known: T.StructType, lines: DataFrame, only: Sequence[str] =
     Known fields keep their place. A field that has only held nulls has the null type. With
     ``only``, other keys are ignored.
     """
-    fields = lines.select(F.inline(value_kinds(F.col(LINE))))
+    tagged = lines.select(F.explode(tagged_fields(F.col(LINE))))
+    seen = tagged.select("key", kind_of_tagged(F.col("value")).alias("kind")).distinct()
+    fields = seen.withColumn("key", untagged(F.col("key")))
     if only:
         fields = fields.where(F.col("key").isin(list(only)))
     found = fields.groupBy("key").agg(F.collect_set("kind").alias("kinds")).orderBy("key").take(MAX_FIELDS + 1)
@@ -46,7 +48,7 @@ def widened_schema(known: T.StructType, lines: DataFrame, only: Sequence[str] =
         kinds.setdefault(row.key, set()).update(row.kinds)
     if len(kinds) > MAX_FIELDS:
         raise FeedError(f"the feed has more than {MAX_FIELDS} top-level fields; declare its schema")
-    return T.StructType([T.StructField(key, _common_type(seen)) for key, seen in kinds.items()])
+    return T.StructType([T.StructField(key, _common_type(held)) for key, held in kinds.items()])
 
 
 def value_kind(data_type: T.DataType) -> str:

@@ -22,6 +22,9 @@ _BLANK_LINE = r"^[ \t]*\r?\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _OPTION_PREFIX = "option."
 
+# A backlog is worked off in batches of this size, so that a stop loses one batch of work at most.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(2**40)}
+
 _FORMAT_OPTIONS = {
     JSON: {"lineSep": "\n"},
     CSV: {"header": "true", "escape": '"', "mode": "PERMISSIVE"},
@@ -34,7 +37,7 @@ class Feed:
     """A folder in which files of one format arrive: JSON lines, CSV, Parquet, ORC, XML or text.
 
     ``schema`` is DDL; without it the schema is taken from the files. ``options`` go to Spark's
-    reader, for example ``maxFilesPerTrigger`` to work off a backlog in several batches.
+    reader, for example ``sep`` for CSV, ``rowTag`` for XML, or ``maxFilesPerTrigger``.
     """
 
     path: str
@@ -67,8 +70,9 @@ class Feed:
         return texts.withColumns({**typed, **stamps})
 
     def _reader_options(self) -> dict[str, str]:
-        defaults = _FORMAT_OPTIONS.get(self.file_format, {})
-        return {"recursiveFileLookup": "true", **ACCEPT_LATE_FILES, **defaults, **self.options}
+        defaults = {"recursiveFileLookup": "true", **ACCEPT_LATE_FILES, **_FORMAT_OPTIONS.get(self.file_format, {})}
+        has_own_limit = any(name.lower().endswith("pertrigger") for name in self.options)
+        return {**defaults, **({} if has_own_limit else _BATCH_LIMIT), **self.options}
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,17 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def absolute(self, path: str) -> str:
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        system, location = self._resolve(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
     def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a glob pattern."""
+        """The last of :meth:`matches`, without fetching the others."""
         system, location = self._resolve(pattern)
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().toString() if matches else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from assayline.sources.files import Files
 
@@ -13,17 +14,25 @@ ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
 
 
 class TableFolder:
-    """Tables stored as ``<path>/<name>.parquet``, each a single file or a folder of files."""
+    """Tables stored as ``<path>/<name>.parquet``, each a single file or a folder of files.
+
+    Files are listed on every read, but a table's schema is looked up only once, as that takes a Spark job.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def has(self, name: str) -> bool:
         return re.fullmatch(r"[\w.-]+", name) is not None and Files(self.spark).exists(self._location(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._location(name))
+        if name in self._schemas:
+            return self.spark.read.schema(self._schemas[name]).parquet(self._location(name))
+        table = self.spark.read.parquet(self._location(name))
+        self._schemas[name] = table.schema
+        return table
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream."""

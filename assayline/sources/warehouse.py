@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,11 +15,11 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from assayline.errors import ForeignTableError, MissingTableError, SpecError
 from assayline.functions.expressions import named, quoted
 from assayline.runtime import scratch_folder
+from assayline.sources import catalog
 from assayline.sources.files import Files
 from assayline.sources.table_folder import TableFolder
 
 _SESSION_CATALOG = "spark_catalog"
-_SUBFOLDERS = "recursiveFileLookup"
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ class Warehouse:
 
     A refresh writes a new folder and then points the table at it. An append writes a folder aside
     and renames it in, which needs the atomic rename that streaming checkpoints need too. Any number
-    of jobs may append to a table at once, but only one may refresh it. No data is ever deleted.
+    of jobs may append to a table at once, but only one may refresh it. No data is ever deleted:
+    :meth:`unused_folders` tells a retention job what can go.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str, inputs: TableFolder | None = None):
@@ -78,12 +79,9 @@ class Warehouse:
             return self.inputs.read(name)
         raise MissingTableError(f"table {name} does not exist")
 
-    def properties(self, name: str) -> DataFrame:
-        """The ``key`` and ``value`` of each property in the catalog, storage options aside."""
-        if not self._in_catalog(name):
-            raise MissingTableError(f"table {name} is not in the catalog")
-        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(name)}")
-        return listed.where(F.col("key") != f"option.{_SUBFOLDERS}")
+    def properties(self, name: str) -> dict[str, str]:
+        """The properties stored with a table. ``SHOW TBLPROPERTIES`` lists them too, but masks some values."""
+        return dict(self._own(name).properties)
 
     def definition(self, name: str) -> TableDefinition | None:
         """The latest definition of a table that this warehouse wrote."""
@@ -94,6 +92,12 @@ class Warehouse:
         """Where the stream that fills a table keeps its progress: with the data, so they stay in step."""
         return f"{self._folder(name)}/checkpoint"
 
+    def unused_folders(self, name: str) -> list[str]:
+        """The folders of earlier refreshes and unfinished writes, which can go while no job or reader is at work."""
+        current, folder = self._own(name), self._folder(name)
+        written = self._files.matches(f"{folder}/data*") + self._files.matches(f"{folder}/staging/*")
+        return [path for path in written if not path.endswith(f"/{current.data_folder}")]
+
     def replace(self, name: str, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the table's whole content. Without ``properties``, the present ones stay.
 
@@ -104,6 +108,10 @@ class Warehouse:
         rows.write.parquet(f"{self._folder(name)}/{data_folder}")
         self._publish(name, current, data_folder, rows.schema, properties)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table of many small appends as few large files. No job may append to it meanwhile."""
+        self.replace(name, self.read(name).hint("rebalance"), self._own(name).properties)
+
     def declare(self, name: str, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
         """Make the table ready for appends of ``schema``, creating it empty if need be.
 
@@ -125,21 +133,21 @@ class Warehouse:
             self.replace(name, self.read(name).select(columns), properties)
         elif len(merged) > len(current.schema) or properties not in (None, current.properties):
             self._publish(name, current, current.data_folder, merged, properties)
+        elif current.revision > 1:
+            # The job that saved this definition may have stopped before the catalog had it.
+            self._repoint(name, current)
 
     def append(self, name: str, rows: DataFrame, once_as: str | None = None) -> None:
         """Add all of ``rows`` to a declared table, or none.
 
-        An append that is named through ``once_as`` happens once, however often it is repeated.
+        An append that is named through ``once_as`` happens once, however often it is repeated, and
+        even if the table was rewritten in between.
         """
-        current = self.definition(name)
-        if current is None:
-            raise MissingTableError(f"table {name} must be declared before rows are appended")
-        unique = uuid.uuid4().hex
-        part = f"{self._folder(name)}/{current.data_folder}/{once_as or f'append-{unique}'}"
-        if not self._files.exists(part):
-            staged = f"{self._folder(name)}/staging/{unique}"
+        current, folder, unique = self._own(name), self._folder(name), uuid.uuid4().hex
+        if not (once_as and self._files.last_match(f"{folder}/data*/{once_as}")):
+            staged = f"{folder}/staging/{unique}"
             rows.write.parquet(staged)
-            self._files.rename(staged, part)
+            self._files.rename(staged, f"{folder}/{current.data_folder}/{once_as or f'append-{unique}'}")
         self.spark.catalog.refreshTable(self.identifier(name))
 
     def define_view(self, name: str, query: str) -> None:
@@ -149,6 +157,11 @@ class Warehouse:
     def _files(self) -> Files:
         return Files(self.spark)
 
+    @cached_property
+    def _absolute_root(self) -> str:
+        """The catalog would resolve a relative path against its own folder, not the one that writers use."""
+        return self._files.absolute(self.root)
+
     def _name_parts(self, name: str) -> list[str]:
         qualified = name if "." in name else f"{self.database}.{name}"
         parts = [part.strip("`") for part in qualified.split(".")]
@@ -158,7 +171,7 @@ class Warehouse:
         parts = self._name_parts(name)
         if not all(part.replace("_", "a").isalnum() for part in parts):
             raise SpecError(f"{name!r} is not a valid table name")
-        return "/".join([self.root, *[part.lower() for part in parts]])
+        return "/".join([self._absolute_root, *[part.lower() for part in parts]])
 
     def _in_catalog(self, name: str) -> bool:
         """Whether the catalog has the table, after restoring an entry that ended with its session."""
@@ -166,9 +179,15 @@ class Warehouse:
             return True
         saved = self.definition(name)
         if saved:
-            self._create(name, self.identifier(name), saved)
+            self._create(name, saved)
         return saved is not None
 
+    def _own(self, name: str) -> TableDefinition:
+        current = self.definition(name)
+        if current is None:
+            raise MissingTableError(f"no table {name} has been created under {self.root}")
+        return current
+
     def _writable(self, name: str) -> TableDefinition | None:
         known = self._in_catalog(name)
         current = self.definition(name) if known else None
@@ -189,48 +208,20 @@ class Warehouse:
         revision = current.revision + 1 if current else 1
         new = TableDefinition(revision, data_folder, schema.toNullable(), dict(properties))
         self._files.write_text(f"{self._folder(name)}/definitions/{revision:010d}.json", new.to_json())
-
-        table = self.identifier(name)
         if current is None:
-            self._create(name, table, new)
-        elif self.spark.table(table).schema.simpleString() == new.schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": f"{self._folder(name)}/{data_folder}"})
-            self._set_properties(name, new.properties, retired=current.properties.keys() - new.properties.keys())
-            self.spark.catalog.refreshTable(table)
+            self._create(name, new)
         else:
-            # Parquet tables cannot swap columns in place. Dropping an external table keeps its files.
-            successor = self.identifier(f"{name.rstrip('`')}_{uuid.uuid4().hex}")
-            self._create(name, successor, new)
-            self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
-
-    def _create(self, name: str, table: str, definition: TableDefinition) -> None:
-        folder = self._folder(name)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {table.rpartition('.')[0]} LOCATION :path",
-            {"path": folder.rpartition("/")[0]},
-        )
-        clause, arguments = _properties_clause(definition.properties)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({definition.schema.toDDL()}) USING parquet
-                OPTIONS ({_SUBFOLDERS} 'true') LOCATION :path {clause}""",
-            {"path": f"{folder}/{definition.data_folder}", **arguments},
-        )
-
-    def _set_properties(self, name: str, properties: Mapping[str, str], retired: set[str]) -> None:
-        table = self.identifier(name)
-        if properties:
-            clause, arguments = _properties_clause(properties)
-            self.spark.sql(f"ALTER TABLE {table} SET {clause}", arguments)
-        if retired:
-            self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(quoted, retired))})")
-
-
-def _properties_clause(properties: Mapping[str, str]) -> tuple[str, dict[str, str]]:
-    """A TBLPROPERTIES clause and its parameters, so that no value has to be escaped."""
-    arguments = {f"value{index}": value for index, value in enumerate(properties.values())}
-    entries = ", ".join(f"{quoted(key)} = :{marker}" for key, marker in zip(properties, arguments))
-    return (f"TBLPROPERTIES ({entries})" if entries else ""), arguments
+            self._repoint(name, new, retired=current.properties.keys() - new.properties.keys())
+
+    def _create(self, name: str, saved: TableDefinition) -> None:
+        table, folder = self.identifier(name), self._folder(name)
+        database = table.rpartition(".")[0]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": folder.rpartition("/")[0]})
+        catalog.create_table(self.spark, table, f"{folder}/{saved.data_folder}", saved.schema, saved.properties)
+
+    def _repoint(self, name: str, saved: TableDefinition, retired: Collection[str] = ()) -> None:
+        path = f"{self._folder(name)}/{saved.data_folder}"
+        catalog.repoint_table(self.spark, self.identifier(name), path, saved.schema, saved.properties, retired)
 
 
 def _converted(name: str, stored: DataType | None, wanted: DataType) -> Column:

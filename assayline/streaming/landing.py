@@ -57,7 +57,7 @@ def land_feed(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapp
     if feed.schema:
         schema = StructType.fromDDL(feed.schema)
     else:
-        schema = _learnt_schema(warehouse, table)
+        schema = learnt_schema(warehouse, table.name)
         if feed.file_format == JSON:
             _land_growing_json(warehouse, feed.lines(warehouse.spark, stamps), table, schema, wanted)
             return
@@ -67,6 +67,13 @@ def land_feed(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapp
     land_stream(warehouse, feed.records(warehouse.spark, schema, stamps), table)
 
 
+def learnt_schema(warehouse: Warehouse, table: str) -> StructType:
+    """What a bronze table has learnt from its feed so far, with the fields named as in the files."""
+    stored = warehouse.definition(table)
+    ddl = stored.properties.get(LEARNT_SCHEMA) if stored else None
+    return StructType.fromDDL(ddl) if ddl else StructType()
+
+
 def _land_growing_json(
     warehouse: Warehouse, lines: DataFrame, table: BronzeTable, schema: StructType, wanted: Sequence[str]
 ) -> None:
@@ -90,11 +97,5 @@ def _land_growing_json(
     catch_up(lines, warehouse.checkpoint_folder(table.name), store)
 
 
-def _learnt_schema(warehouse: Warehouse, table: BronzeTable) -> StructType:
-    stored = warehouse.definition(table.name)
-    ddl = stored.properties.get(LEARNT_SCHEMA) if stored else None
-    return StructType.fromDDL(ddl) if ddl else StructType()
-
-
 def _remembering(table: BronzeTable, schema: StructType) -> BronzeTable:
     return replace(table, properties={**table.properties, LEARNT_SCHEMA: schema.toDDL()})

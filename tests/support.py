@@ -20,6 +20,15 @@ from pyspark.sql.types import StructType
 from assayline.runtime import local_frame
 from assayline.spec import SPEC_SCHEMA
 
+# Thresholds scaled down, so that small tables are planned as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
 
 def data_folder(name: str) -> str:
     """A folder of delivered tables under ``TEST_DATA_DIR``."""

@@ -13,10 +13,10 @@ import pytest
 from assayline import ColumnRule, Comparison, KeyPair
 from assayline.errors import SpecError
 from assayline.operators import estimates
-from assayline.operators.crowded_keys import Crowding
 from assayline.operators.forecast import forecast_latest_counts
+from assayline.operators.pairing.key_load import LoadLimits
+from assayline.operators.pairing.sides import prepare_sides
 from assayline.operators.risk import RiskModel
-from assayline.operators.sides import prepare_sides
 from assayline.operators.spec_inference import infer_spec
 from assayline.queries import estimates as queries
 from assayline.queries.entities import LINE_CELLS, LINE_KEY, invoice_lines
@@ -120,7 +120,7 @@ def test_gap_quantiles_under_a_crowded_key(spark):
         KEY,
         [ColumnRule("v", "v", tolerance=0)],
         carry=["currency"],
-        crowding=Crowding(probe_share=1),
+        limits=LoadLimits(probe_share=1),
     )
     found = estimates.gap_quantiles(comparison, "currency", queries.GAP_QUANTILES).collect()
     assert comparison.split.crowded
@@ -212,6 +212,17 @@ def test_a_spec_is_recovered_from_the_tables_it_made(spark):
         infer_spec(bronze, silver.limit(0))
 
 
+def test_a_column_that_only_follows_a_dropping_one_gets_no_rule(spark):
+    bronze = spark.range(400).selectExpr(
+        "if(id % 40 = 0, NULL, id) AS k", "id % 9 - 2 AS qty", "double(id % 9 - 1) AS amount", "string(id % 5) AS n"
+    )
+    silver = bronze.where("qty > 0 AND k IS NOT NULL").selectExpr("k", "qty", "amount", "int(n) AS n")
+    draft = infer_spec(bronze, silver)
+    assert [rule.predicate for rule in draft.drop_rules] == ["`k` IS NOT NULL", "`qty` > 0"]
+    assert draft.columns[-1] == ColumnRule("n", "n", "TRY_CAST(src.`n` AS INT)")
+    assert set(draft.agreement.values()) == {1.0}
+
+
 def test_suggested_specs_find_the_delivered_keys_and_mapping(spark):
     drafts = {row.entity: row for row in queries.suggest_entity_spec(spark, data_folder("odd")).collect()}
     assert json.loads(drafts["contact"].primary_keys) == [{"source": "contact_id", "target": "contact_key"}]

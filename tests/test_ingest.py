@@ -73,7 +73,7 @@ def test_a_fail_rule_aborts_even_on_rows_that_would_be_dropped(shop):
         ingest_entity(shop, replace(SPEC, expectations=rules, spec_version=2))
     assert raised.value.violations == {"never_negative": 2}
     assert shop.read("silver").count() == 5
-    assert dict(shop.properties("silver").collect())["ingest.spec_version"] == "1"
+    assert shop.properties("silver")["ingest.spec_version"] == "1"
 
 
 def test_provenance_overrides_properties_of_the_same_name(shop):
@@ -81,7 +81,7 @@ def test_provenance_overrides_properties_of_the_same_name(shop):
     details = {"source_format": "delta", "source_details": {"raw_table": "raw"}, "table_properties": properties}
     ingest(shop, external("item", "bronze", "silver", spec_version=4, **details), env="prod")
     for table in ("bronze", "silver"):
-        assert dict(shop.properties(table).collect()) == {
+        assert shop.properties(table) == {
             "team": "sales",
             "generated_by": "ingest_engine",
             "ingest.dataflow_id": "shop.item",

@@ -1,4 +1,4 @@
-"""Counting under crowded keys gives what listing every pair in Python gives."""
+"""Every way of pairing rows gives what listing all pairs in Python gives."""
 
 import math
 import random
@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline import ColumnRule, Comparison, KeyPair
-from assayline.operators.close_pairs import count_close_pairs
-from assayline.operators.crowded_keys import Crowding, repeated
+from assayline.operators.map_entries import entry_mismatches
+from assayline.operators.pairing.close_pairs import count_close_pairs
+from assayline.operators.pairing.crowded_keys import repeated
+from assayline.operators.pairing.key_load import LoadLimits
 from assayline.operators.value_differences import top_differences
-from tests.support import assert_same_rows, frame
+from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, frame, settings
 
 SCHEMA = "k int, team string, word string, tags array<int>, price double, weight double"
 KEY = [KeyPair("k", "k")]
@@ -21,10 +23,12 @@ RULES = [
     ColumnRule("price", "price", tolerance=0.01),
     ColumnRule("weight", "weight", tolerance=0.5),
 ]
+# The limits that force each plan on small tables, and whether it then counts and salts keys.
 PLANS = {
-    "joined": Crowding(),
-    "mixed": Crowding(pairs_per_key=200, probe_share=1),
-    "counted": Crowding(pairs_per_key=0, probe_share=1),
+    "joined": (LoadLimits(), False, False),
+    "salted": (LoadLimits(hot_rows=1, probe_share=1), False, True),
+    "mixed": (LoadLimits(hot_rows=1, pairs_per_row=20, pairs_per_key=0, probe_share=1), True, True),
+    "counted": (LoadLimits(pairs_per_row=0, pairs_per_key=0, broadcast_keys=0, probe_share=1), True, False),
 }
 
 
@@ -76,8 +80,9 @@ def tallies(pairs):
 @pytest.fixture(scope="module", params=PLANS)
 def comparison(spark, request):
     sides = frame(spark, SCHEMA, BRONZE), frame(spark, SCHEMA, SILVER)
-    found = Comparison(*sides, KEY, RULES, carry=["team"], crowding=PLANS[request.param])
-    assert (found.split.crowded is None) == (request.param == "joined")
+    limits, counts, salts = PLANS[request.param]
+    found = Comparison(*sides, KEY, RULES, carry=["team"], limits=limits)
+    assert (found.split.crowded is not None, found.split.ordinary.blocks is not None) == (counts, salts)
     return found
 
 
@@ -124,7 +129,7 @@ def test_commonest_differences(comparison):
     expected = [
         (rule.target, position, *combination[1:], counts[combination])
         for rule in RULES
-        for position, combination in enumerate(sorted((c for c in counts if c[0] == rule.target), key=order)[:2], start=1)
+        for position, combination in zip((1, 2), sorted((one for one in counts if one[0] == rule.target), key=order))
     ]
     assert_same_rows(top_differences(comparison, 2), expected)
 
@@ -132,7 +137,7 @@ def test_commonest_differences(comparison):
 def test_the_only_difference_under_a_crowded_key_is_sampled(spark):
     bronze = frame(spark, "k int, v double", [(1, 0.5 + step / 1000) for step in range(200)] + [(1, 0.0)])
     silver = frame(spark, "k int, v double", [(1, 0.5 + step / 1000) for step in range(200)] + [(1, 1.25)])
-    comparison = Comparison(bronze, silver, KEY, [ColumnRule("v", "v", tolerance=1)], crowding=PLANS["counted"])
+    comparison = Comparison(bronze, silver, KEY, [ColumnRule("v", "v", tolerance=1)], limits=PLANS["counted"][0])
     assert_same_rows(comparison.report()[1], [("1", "v", "0.0", "1.25")])
 
 
@@ -145,6 +150,56 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_counted_without_pairing(spa
     assert summary.mismatches == [hot * hot - hot, hot * hot - (3 * hot - 2)]
 
 
+@pytest.mark.parametrize("hot_side", [0, 1], ids=["bronze", "silver"])
+def test_copies_that_fill_a_third_of_one_side_are_spread_over_tasks(spark, hot_side):
+    size = 300_000
+    sides = [spark.range(0, size, 1, 32).selectExpr("id AS k", "'same' AS v", "0 AS team")] * 2
+    sides[hot_side] = sides[hot_side].withColumn("k", F.expr("if(k % 3 = 0, 0, k)"))
+    with settings(spark, AS_IF_LARGE):
+        comparison = Comparison(*sides, KEY, [ColumnRule("v", "v")], carry=["team"], limits=LoadLimits(hot_rows=1000))
+        per_task = comparison.pairs([F.spark_partition_id().alias("task")]).groupBy("task").count().collect()
+        counts = comparison.breakdown(["team"]).select("source_count", "unmatched_rows", "pairs").collect()
+    assert sum(row["count"] for row in per_task) == size
+    assert max(row["count"] for row in per_task) < size / 10
+    assert counts == [(size, hot_side * (size // 3 - 1), size)]
+
+
+def test_a_small_batch_filters_silver_before_it_is_shuffled(spark):
+    silver = spark.range(5000).selectExpr("id AS k", "id AS v")
+    batch = frame(spark, "k bigint, v bigint, team int", [(1, 1, 0), (1, 2, 0), (-1, 0, 0), (None, 0, 0)])
+    with settings(spark, AS_IF_LARGE):
+        comparison = Comparison(batch, silver, KEY, [ColumnRule("v", "v")], ["team"], LoadLimits(broadcast_keys=10))
+        counts = comparison.breakdown(["team"]).select("source_count", "unmatched_rows", "pairs", "differing_pairs")
+        assert "LeftSemi" in executed_plan(counts)
+        assert counts.collect() == [(4, 2, 2, 1)]
+        assert comparison.summary().first().target_count == 5000
+
+
+@pytest.mark.parametrize("plan", ["joined", "salted", "counted"])
+def test_map_entries_compare_like_columns(spark, plan):
+    chance, names = random.Random(6), ["a", "b", "never"]
+
+    def random_map():
+        keys = chance.sample(["a", "b", "unlisted"], chance.randrange(4))
+        return chance.choice([None, *[{key: chance.choice(["x", "x", "", None]) for key in keys}] * 4])
+
+    bronze, silver = [[(chance.choice([1, 1, 2, 3, None]), random_map()) for _ in range(40)] for _ in range(2)]
+    flags = [
+        [(source or {}).get(name) != (target or {}).get(name) for name in names]
+        for key, source in bronze
+        for other, target in silver
+        if key is not None and key == other
+    ]
+    rates = 1 - sum(map(any, flags)) / len(flags), 1 - sum(map(sum, flags)) / len(flags) / len(names)
+    sides = [frame(spark, "k int, m map<string,string>", rows) for rows in (bronze, silver)]
+    assert_same_rows(
+        entry_mismatches(*sides, KEY, KeyPair("m", "m"), names, PLANS[plan][0]),
+        [(name, sum(differs), len(flags), *rates) for name, differs in zip(names, zip(*flags))],
+    )
+    unpaired = entry_mismatches(sides[0], sides[1].limit(0), KEY, KeyPair("m", "m"), names, PLANS[plan][0])
+    assert_same_rows(unpaired, [(name, 0, 0, 0.0, 0.0) for name in names])
+
+
 @pytest.mark.parametrize("tolerance", [0, 1e-9, 0.3, 1e300, -1])
 def test_close_pairs_at_the_extremes_of_doubles(spark, tolerance):
     chance = random.Random(3)

@@ -8,15 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from assayline.operators.skew import first_per_group, lookup, with_previous
-from tests.support import assert_same_rows, executed_plan, frame, settings
-
-# Thresholds scaled down, so that small tables are planned as large ones would be.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-    "spark.sql.shuffle.partitions": "64",
-}
+from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, frame, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

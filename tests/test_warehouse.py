@@ -7,26 +7,41 @@ from pyspark.sql.types import StructType
 from assayline import TableFolder, Warehouse
 from assayline.errors import ForeignTableError, MissingTableError, SpecError
 from assayline.runtime import run_each
-from tests.support import assert_same_rows, frame
+from assayline.sources.files import Files
+from tests.support import assert_same_rows, frame, stop_once_after
 
 IDS = StructType().add("id", "long")
 
 
+def catalog_properties(warehouse, name):
+    listed = warehouse.spark.sql(f"SHOW TBLPROPERTIES {warehouse.identifier(name)}").collect()
+    return {key: value for key, value in listed if not key.startswith("option.")}
+
+
 def test_replace_swaps_rows_and_keeps_properties(spark, warehouse):
     properties = {"note": "don't \\ ${expand}", "odd `key`": ""}
     warehouse.replace("numbers", spark.range(3), properties)
     warehouse.replace("numbers", warehouse.read("numbers").where("id > 0"))
     assert_same_rows(spark.table(warehouse.identifier("numbers")), [(1,), (2,)])
-    assert dict(warehouse.properties("numbers").collect()) == properties
+    assert warehouse.properties("numbers") == catalog_properties(warehouse, "numbers") == properties
 
 
 def test_replace_can_change_columns_and_retire_properties(spark, warehouse):
     warehouse.replace("numbers", spark.range(1), {"old": "1", "kept": "1"})
     warehouse.replace("numbers", spark.range(1), {"kept": "2"})
-    assert dict(warehouse.properties("numbers").collect()) == {"kept": "2"}
+    assert warehouse.properties("numbers") == catalog_properties(warehouse, "numbers") == {"kept": "2"}
     warehouse.replace("numbers", frame(spark, "word string, id int", [("one", 1)]), {"new": "3"})
     assert_same_rows(warehouse.read("numbers"), [("one", 1)])
-    assert dict(warehouse.properties("numbers").collect()) == {"new": "3"}
+    assert warehouse.properties("numbers") == catalog_properties(warehouse, "numbers") == {"new": "3"}
+
+
+def test_properties_that_spark_reserves_or_masks_are_kept(spark, warehouse):
+    properties = {"owner": "sales", "location": "Oslo", "path": "north", "docs_url": "wiki/numbers"}
+    for _ in range(2):
+        warehouse.replace("numbers", spark.range(1), properties)
+        assert warehouse.properties("numbers") == properties
+        assert catalog_properties(warehouse, "numbers")["user.owner"] == "sales"
+        assert warehouse.read("numbers").count() == 1
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
@@ -52,6 +67,35 @@ def test_a_named_append_happens_once(spark, warehouse):
     assert warehouse.read("numbers").count() == 4
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_named_appends(spark, warehouse):
+    warehouse.declare("numbers", IDS, {"team": "a"})
+    for number in range(3):
+        warehouse.append("numbers", spark.range(number, number + 1), once_as=f"batch{number}")
+    assert warehouse.unused_folders("numbers") == []
+    warehouse.compact("numbers")
+    warehouse.append("numbers", spark.range(2, 3), once_as="batch2")
+    assert_same_rows(warehouse.read("numbers"), [(0,), (1,), (2,)])
+    assert (len(warehouse.read("numbers").inputFiles()), warehouse.properties("numbers")) == (1, {"team": "a"})
+    assert [path.rpartition("/")[2] for path in warehouse.unused_folders("numbers")] == ["data"]
+
+
+def test_a_stop_before_the_catalog_learns_of_a_rewrite_is_made_good(spark, warehouse):
+    texts = StructType.fromDDL("id string")
+    warehouse.replace("numbers", spark.range(1))
+    with stop_once_after(Files, "write_text", calls=1), pytest.raises(RuntimeError):
+        warehouse.declare("numbers", texts)
+    warehouse.declare("numbers", texts)
+    warehouse.append("numbers", frame(spark, "id string", [("n/a",)]))
+    assert_same_rows(warehouse.read("numbers"), [("0",), ("n/a",)])
+
+
+def test_the_root_may_hold_spaces(spark, warehouse, tmp_path):
+    spaced = Warehouse(spark, str(tmp_path / "data lake"), warehouse.database)
+    for size in (1, 2):
+        spaced.replace("numbers", spark.range(size))
+        assert spaced.read("numbers").count() == size
+
+
 def test_jobs_can_create_and_append_to_a_table_at_once(spark, warehouse):
     def job(number):
         own = Warehouse(spark, warehouse.root, warehouse.database)
@@ -76,7 +120,7 @@ def test_tables_are_found_again_by_a_catalog_that_forgot_them(spark, warehouse):
     spark.sql(f"DROP TABLE {warehouse.identifier('numbers')}")
     later = Warehouse(spark, warehouse.root, warehouse.database)
     assert later.read("numbers").count() == 2
-    assert dict(later.properties("numbers").collect()) == {"team": "a"}
+    assert catalog_properties(later, "numbers") == {"team": "a"}
 
 
 def test_dotted_names_address_other_databases(spark, warehouse):
