@@ -3,8 +3,9 @@
 from assayline.operators.comparison import Comparison
 from assayline.plans.discovery import discover_schemas
 from assayline.plans.drift_check import check_drift, halt_on_drift
-from assayline.plans.ingest import ingest_entity, ingest_source
+from assayline.plans.ingest import dry_run, ingest_entity, ingest_source
 from assayline.plans.reconcile import close_abandoned_runs, reconcile_source
+from assayline.plans.replay import replay_entity
 from assayline.plans.run_log import log_source
 from assayline.plans.workflow import run_workflow
 from assayline.runtime import build_session
@@ -30,10 +31,12 @@ __all__ = [
     "check_drift",
     "close_abandoned_runs",
     "discover_schemas",
+    "dry_run",
     "halt_on_drift",
     "ingest_entity",
     "ingest_source",
     "log_source",
     "reconcile_source",
+    "replay_entity",
     "run_workflow",
 ]

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-import argparse
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from datetime import timedelta
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from assayline.errors import AssaylineError
 from assayline.plans.discovery import discover_schemas
 from assayline.plans.drift_check import DESCRIBES_TABLE, check_drift, halt_on_drift
-from assayline.plans.ingest import DEFAULT_ENV, IngestReport, ingest_source
+from assayline.plans.ingest import DEFAULT_ENV, IngestReport, QualityReport, dry_run, ingest_source
 from assayline.plans.reconcile import KEY_MODES, close_abandoned_runs, reconcile_source
+from assayline.plans.replay import replay_entity
+from assayline.plans.reports import ENTITY_REPORTS, REPORTS, entity_report, warehouse_report
 from assayline.plans.run_log import DEFAULT_TRIGGER, log_source
 from assayline.plans.workflow import run_workflow
 from assayline.runtime import build_session
@@ -24,6 +29,10 @@ from assayline.spec import SPEC_TABLE
 
 log = logging.getLogger("assayline")
 
+PREVIEW_ROWS = 50
+
+Outcome = dict[str, Any]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job and print its outcome as JSON. The exit status is 1 if the job refuses or fails."""
@@ -38,11 +47,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except AssaylineError as error:
         log.error("%s", error)
         return 1
-    print(json.dumps({"job": options.command, **(outcome or {})}))
+    print(json.dumps({"job": options.command, **(outcome or {})}, default=str))
     return 0
 
 
-def _workflow(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, Any]:
+def _workflow(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Check drift, ingest, reconcile and log one source under one run id."""
     zone = LandingZone(options.landing_zone)
     report = run_workflow(
@@ -51,90 +60,138 @@ def _workflow(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, An
     return {**_ingested(report.ingest), **asdict(report.reconciliation)}
 
 
-def _drift(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, Any]:
+def _drift(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Record schema drift, and fail if it halts a source."""
     found = check_drift(warehouse, options.source, options.run_id, options.spec_table)
     halt_on_drift(found)
     return {"verdicts": dict(found.groupBy("verdict").count().collect())}
 
 
-def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, Any]:
+def _ingest(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Refresh bronze and silver for a source."""
     zone = LandingZone(options.landing_zone)
+    if options.dry_run:
+        schemas = dry_run(warehouse, options.source, options.spec_table, zone)
+        return {"silver_schemas": {dataflow_id: schema and schema.toDDL() for dataflow_id, schema in schemas.items()}}
     return _ingested(ingest_source(warehouse, options.source, options.spec_table, options.env, zone))
 
 
-def _reconcile(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, Any]:
+def _reconcile(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Compare a source's silver tables with their bronze."""
-    report = reconcile_source(
-        warehouse, options.source, options.spec_table, options.entity, options.recon_id, options.run_id, options.key_mode
-    )
-    return asdict(report)
+    choices = {name: getattr(options, name) for name in ("entity", "recon_id", "run_id", "key_mode")}
+    return asdict(reconcile_source(warehouse, options.source, options.spec_table, **choices))
 
 
-def _log(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _log(warehouse: Warehouse, options: Namespace) -> None:
     """Log a source's row counts and upsert its watermarks."""
     log_source(warehouse, options.source, options.run_id, options.spec_table, options.trigger_type)
 
 
-def _discover(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, Any]:
+def _replay(warehouse: Warehouse, options: Namespace) -> Outcome:
+    """Merge the bronze rows changed since an entity's watermark into its silver."""
+    lookback = timedelta(hours=options.lookback_hours)
+    return _quality(replay_entity(warehouse, options.source, options.entity, options.spec_table, options.env, lookback))
+
+
+def _discover(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Write the fields of described objects as JSON."""
-    catalog = discover_schemas(warehouse.read(DESCRIBES_TABLE), options.output, options.connection, options.object or ())
-    return {"objects": catalog.count()}
+    describes = warehouse.read(DESCRIBES_TABLE)
+    return {"objects": discover_schemas(describes, options.output, options.connection, options.object or ()).count()}
+
+
+def _report(warehouse: Warehouse, options: Namespace) -> Outcome:
+    """Report on the specs, schemas or run history of all sources."""
+    return _delivered(warehouse_report(warehouse, options.name, options.spec_table), options.output)
+
+
+def _explain(warehouse: Warehouse, options: Namespace) -> Outcome:
+    """Look into why an entity's silver differs from its bronze."""
+    rows = entity_report(warehouse, options.name, options.source, options.entity, options.spec_table)
+    return _delivered(rows, options.output)
 
 
-def _close_abandoned(warehouse: Warehouse, _: argparse.Namespace) -> None:
+def _close_abandoned(warehouse: Warehouse, _: Namespace) -> None:
     """Fail the reconciliations that have been running for over a day."""
     close_abandoned_runs(warehouse)
 
 
-def _ingested(report: IngestReport) -> dict[str, Any]:
-    entities = {
-        dataflow_id: {
-            "rows_in": quality.rows_in,
-            "rows_kept": quality.rows_kept,
-            "failures": {f"{rule.action}.{rule.name}": rows for rule, rows in quality.failures.items()},
-        }
-        for dataflow_id, quality in report.quality.items()
-    }
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge a table's small files, while no job is appending to it."""
+    warehouse.compact(options.table)
+
+
+def _unused_folders(warehouse: Warehouse, options: Namespace) -> Outcome:
+    """List the folders that a table no longer reads, for a retention job to delete."""
+    return {"folders": warehouse.unused_folders(options.table)}
+
+
+def _ingested(report: IngestReport) -> Outcome:
+    entities = {dataflow_id: _quality(quality) for dataflow_id, quality in report.quality.items()}
     return {"ingested": entities, "tombstoned": report.specs.tombstoned}
 
 
-def _parser() -> argparse.ArgumentParser:
-    def shared() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
+def _quality(report: QualityReport) -> Outcome:
+    failures = {f"{rule.action}.{rule.name}": rows for rule, rows in report.failures.items()}
+    return {"rows_in": report.rows_in, "rows_kept": report.rows_kept, "failures": failures}
+
 
-    tables, source, run, landing, trigger = shared(), shared(), shared(), shared(), shared()
+def _delivered(rows: DataFrame, output: str | None) -> Outcome:
+    if output:
+        rows.write.parquet(output)
+        return {"output": output}
+    first = [row.asDict(recursive=True) for row in rows.take(PREVIEW_ROWS + 1)]
+    return {"rows": first[:PREVIEW_ROWS], "has_more": len(first) > PREVIEW_ROWS}
+
+
+def _parser() -> ArgumentParser:
+    tables, source, entity, run, env, zone, trigger, table = [ArgumentParser(add_help=False) for _ in range(8)]
     tables.add_argument("--warehouse", required=True, help="folder under which tables are written")
     tables.add_argument("--database", default="ctl", help="database of the control tables and of plain table names")
     tables.add_argument("--inputs", help="folder of read-only tables stored as <name>.parquet")
-    tables.add_argument("--spec-table", default=SPEC_TABLE)
+    tables.add_argument("--spec-table", default=SPEC_TABLE, help="default: %(default)s")
     source.add_argument("--source", required=True, help="the dataflow_group to run")
-    run.add_argument("--run-id", required=True)
-    landing.add_argument("--env", default=DEFAULT_ENV, help="recorded in the properties of written tables")
-    landing.add_argument("--landing-zone", help="folder that relative feed paths start from")
+    entity.add_argument("--entity", required=True, help="an active entity of the source")
+    run.add_argument("--run-id", required=True, help="ties together what the jobs of one run record")
+    env.add_argument("--env", default=DEFAULT_ENV, help="recorded in the properties of written tables")
+    zone.add_argument("--landing-zone", help="folder that relative feed paths start from")
     trigger.add_argument("--trigger-type", default=DEFAULT_TRIGGER, help="such as build, schedule or manual")
+    table.add_argument("--table", required=True, help="a table that was written under the warehouse folder")
 
-    parser = argparse.ArgumentParser(prog="assayline", description="Spec-driven ingestion and reconciliation.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser = ArgumentParser(prog="assayline", description="Spec-driven ingestion and reconciliation.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
 
-    def command(name: str, job: Any, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable[..., Outcome | None], *parents: ArgumentParser) -> ArgumentParser:
         own = commands.add_parser(name, parents=[tables, *parents], help=job.__doc__, description=job.__doc__)
         own.set_defaults(job=job)
         return own
 
-    command("workflow", _workflow, source, run, landing, trigger)
+    command("workflow", _workflow, source, run, env, zone, trigger)
     command("drift", _drift, run).add_argument("--source", action="append", help="may be repeated; default: all")
-    command("ingest", _ingest, source, landing)
+    ingest = command("ingest", _ingest, source, env, zone)
+    ingest.add_argument("--dry-run", action="store_true", help="check the specs' SQL and write nothing")
     reconcile = command("reconcile", _reconcile, source)
     reconcile.add_argument("--entity", help="default: all active entities")
     reconcile.add_argument("--recon-id", help="default: a new UUID")
     reconcile.add_argument("--run-id", help="default: the recon id")
     reconcile.add_argument("--key-mode", choices=KEY_MODES, default="first", help="key columns to pair rows on")
     command("log", _log, source, run, trigger)
+    replay = command("replay", _replay, source, entity, env)
+    replay.add_argument("--lookback-hours", type=float, default=0, help="how far before a time watermark to start")
     discover = command("discover", _discover)
     discover.add_argument("--output", required=True, help="new folder for the JSON documents")
     discover.add_argument("--connection", help="default: all")
     discover.add_argument("--object", action="append", help="may be repeated; default: all")
+    _offer_reports(command("report", _report), {name: report.purpose for name, report in REPORTS.items()})
+    explain = command("explain", _explain, source, entity)
+    _offer_reports(explain, {name: report.__doc__ for name, report in ENTITY_REPORTS.items()})
     command("close-abandoned", _close_abandoned)
+    command("compact", _compact, table)
+    command("unused-folders", _unused_folders, table)
     return parser
+
+
+def _offer_reports(command: ArgumentParser, purposes: Mapping[str, str]) -> None:
+    command.add_argument("name", choices=purposes, metavar="name", help="one of the reports below")
+    command.add_argument("--output", help=f"new folder for all rows as Parquet; default: print {PREVIEW_ROWS} rows")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(["reports:", *[f"  {name:22}{purpose}" for name, purpose in purposes.items()]])

@@ -50,4 +50,6 @@ def naming_spec(dataflow_id: str) -> Iterator[None]:
     try:
         yield
     except SpecError as error:
+        if str(error).startswith(f"{dataflow_id}: "):
+            raise
         raise SpecError(f"{dataflow_id}: {error}") from error

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from assayline.functions.expressions import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BLANK_LINE = r"^[ \t]*\r?\z"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line of a JSON file holds no record."""
+    return line.rlike(_BLANK_LINE)
+
+
 def read_json(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type``, or null unless it is exactly one well-formed value of that kind.
 

@@ -40,9 +40,8 @@ def with_drift(specs: DataFrame, describes: DataFrame) -> DataFrame:
     addressed = specs.withColumns(
         {"connection_name": spec_fields.connection(), "object_name": spec_fields.described_object()}
     )
-    return lookup(addressed, live, descriptions.OBJECT).withColumns(
-        {"describable": F.col("object_name").isNotNull(), **column_drift(F.col("select_columns"), F.col("live_columns"))}
-    )
+    described = lookup(addressed, live, descriptions.OBJECT).withColumn("describable", F.col("object_name").isNotNull())
+    return described.withColumns(column_drift(F.col("select_columns"), F.col("live_columns")))
 
 
 def findings(specs: DataFrame, describes: DataFrame, policies: DataFrame) -> DataFrame:

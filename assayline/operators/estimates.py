@@ -33,19 +33,27 @@ def sampled_match_rates(sides: Sides, key_share: float, seed: int = 0) -> DataFr
     """From a repeatable sample of bronze keys, the shares that are ``found`` in silver and ``clean`` there.
 
     Both sides are sampled by a hash of the key before any shuffle. A key is clean if none of its
-    pairs differs, which its lowest and highest forms tell without pairing.
+    pairs differs, which the extremes of its numbers and of a hash of its other cells tell without pairing.
     """
     lot = F.xxhash64(F.lit(seed), *[F.col(key).cast("string") for key in sides.keys])
     sample = sides.narrowed(lambda rows: rows.where(sides.has_key).where(lot / 2.0**64 + 0.5 < key_share))
     tolerances = {index: cell.tolerance for index, cell in enumerate(sides.cells) if cell.tolerance is not None}
 
     def forms(side: Side) -> DataFrame:
-        exact = [F.col(form).alias(f"cell{index}") for index, form in enumerate(side.forms) if index not in tolerances]
+        # Hashing skips nulls, so each form comes with a flag for them.
+        exact = [
+            F.struct(F.col(form).isNull().alias("is_null"), F.col(form).alias("form")).alias(f"cell{index}")
+            for index, form in enumerate(side.forms)
+            if index not in tolerances
+        ]
         numbers = [side.forms[index] for index in tolerances]
         return side.rows.select(*sides.keys, F.struct(F.lit(0), *exact).alias("exact"), *numbers)
 
-    gaps = [_widest_gap(sides.source.forms[index], sides.target.forms[index]) > limit for index, limit in tolerances.items()]
-    differs = any_of([F.min("exact") != F.max("exact"), *gaps]).alias("differs")
+    gaps = [
+        _widest_gap(sides.source.forms[index], sides.target.forms[index]) > limit for index, limit in tolerances.items()
+    ]
+    digest = F.xxhash64("exact")
+    differs = any_of([F.min(digest) != F.max(digest), *gaps]).alias("differs")
     keys = count_sides(forms(sample.source), forms(sample.target), sides.keys, differs).where("source_rows > 0")
     shares = keys.agg(
         F.count("*").alias("sampled_keys"),
@@ -155,7 +163,8 @@ def _summaries(crowded: Sides, by: str) -> DataFrame:
             F.percentile_approx(form, places, QUANTILE_ACCURACY).alias("points"),
         )
         points = F.filter(F.transform("points", weighed), lambda point: point["weight"] > 0).alias("points")
-        return sketched.withColumn(side.role, F.struct("size", "low", "high", points)).drop("size", "low", "high", "points")
+        summary = F.struct("size", "low", "high", points)
+        return sketched.withColumn(side.role, summary).drop("size", "low", "high", "points")
 
     source, target = summarise(crowded.source, F.struct(by).alias("group")), summarise(crowded.target)
     return lookup(source, target, crowded.keys, "inner").withColumns(

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.expressions import is_true, named, pair_count, share, total
+from assayline.functions.comparable import orderable
+from assayline.functions.expressions import is_true, named, pair_count, quoted, share, total
 from assayline.operators.quality import is_kept
 from assayline.operators.skew import lookup, stack
 from assayline.spec import Expectation, KeyPair
@@ -16,7 +17,7 @@ MONEY_TYPE = "decimal(28,4)"
 
 
 def count_sides(source: DataFrame, target: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
-    """Per value of ``by`` on either side, null included: ``source_rows``, ``target_rows`` and ``further`` aggregates."""
+    """Per value of ``by`` on either side, null included: ``source_rows``, ``target_rows`` and any ``further``."""
     both = stack(source.withColumn("in_source", F.lit(True)), target.withColumn("in_source", F.lit(False)))
     in_source = F.col("in_source")
     return both.groupBy(*map(named, by)).agg(
@@ -48,9 +49,8 @@ def one_sided_keys(bronze: DataFrame, silver: DataFrame, key: KeyPair, changed_a
     """The keys that only one side has, with their rows and latest change. Null keys match nothing."""
     source = bronze.select(named(key.source).alias("key_value"), named(changed_at.source).alias("source_time"))
     target = silver.select(named(key.target).alias("key_value"), named(changed_at.target).alias("target_time"))
-    keys = count_sides(
-        source, target, ["key_value"], F.max("source_time").alias("source_time"), F.max("target_time").alias("target_time")
-    )
+    latest = [F.max(time).alias(time) for time in ("source_time", "target_time")]
+    keys = count_sides(source, target, ["key_value"], *latest)
     findings = [
         F.struct(
             F.lit(f"{side}_only").alias("side"),
@@ -71,6 +71,7 @@ def repeated_keys(bronze: DataFrame, silver: DataFrame, key: KeyPair, ignore: Se
     """
     versions = (
         bronze.where(named(key.source).isNotNull())
+        .selectExpr(*_groupable(bronze))
         .groupBy(*[named(name) for name in bronze.columns if name not in ignore])
         .agg(F.count("*").alias("source_rows"))
         .select(named(key.source).alias("key_value"), "source_rows")
@@ -104,9 +105,13 @@ def missing_rows(
 
 
 def row_differences(refreshed: DataFrame, published: DataFrame) -> DataFrame:
-    """The distinct rows that the two frames hold a different number of times, with both numbers."""
+    """The distinct rows that the two frames hold a different number of times, with both numbers.
+
+    Maps cannot be grouped by, so they are compared and shown as their sorted entries.
+    """
     columns = [named(name) for name in refreshed.columns]
-    counts = count_sides(refreshed, published.select(columns), refreshed.columns)
+    forms = _groupable(refreshed)
+    counts = count_sides(refreshed.selectExpr(*forms), published.selectExpr(*forms), refreshed.columns)
     return counts.where("source_rows != target_rows").select(
         *columns, F.col("target_rows").alias("published_rows"), F.col("source_rows").alias("refreshed_rows")
     )
@@ -122,3 +127,8 @@ def control_totals(source: DataFrame, target: DataFrame, by: Sequence[str], amou
         total("target_amount").cast(MONEY_TYPE).alias("target_amount"),
     )
     return totals.withColumn("amount_gap", (F.col("target_amount") - F.col("source_amount")).cast(MONEY_TYPE))
+
+
+def _groupable(rows: DataFrame) -> list[str]:
+    """Every column under its own name, in a type that can be grouped by."""
+    return [f"{orderable(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in rows.schema]

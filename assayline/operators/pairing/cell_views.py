@@ -22,7 +22,9 @@ class CellViews:
     def __init__(self, sides: Sides):
         self._keys = sides.keys
         exact = [index for index, cell in enumerate(sides.cells) if cell.tolerance is None]
-        source, target = [side.rows.select([side.forms[index] for index in exact]) for side in (sides.source, sides.target)]
+        source, target = [
+            side.rows.select([side.forms[index] for index in exact]) for side in (sides.source, sides.target)
+        ]
         self._types = dict(zip(exact, [field.dataType for field in source.union(target).schema.toNullable()]))
         self._axes = {index: f"axis{index}" for index in range(len(sides.cells)) if index not in self._types}
         self.tolerances = {axis: sides.cells[index].tolerance for index, axis in self._axes.items()}
@@ -43,7 +45,7 @@ class CellViews:
         return _counted(side.rows.select(*self._keys, F.inline(F.array(*views))))
 
     def differing_values(self, source: DataFrame, target: DataFrame) -> DataFrame:
-        """Parts of both sides' value counts, paired per key and cell where they differ, as ``source`` and ``target``."""
+        """Value counts of both sides, paired per key and cell where they differ, as ``source`` and ``target``."""
         on = [*self._keys, "cell"]
         fields = F.struct("exact", *self.tolerances, "text", "copies")
         gaps = [

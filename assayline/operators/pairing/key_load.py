@@ -115,6 +115,6 @@ def _set_apart(sides: Sides, keys: DataFrame, limits: LoadLimits) -> tuple[Sides
 
 
 def _without_unasked_keys(sides: Sides) -> Sides:
-    """Drop the silver rows that pair with nothing while they are read, so a small batch never shuffles all of silver."""
+    """Leave out silver's unpaired rows while they are read, so a small batch never shuffles all of silver."""
     asked = F.broadcast(sides.source.rows.select(sides.keys))
     return replace(sides, target=replace(sides.target, rows=sides.target.rows.join(asked, sides.keys, "left_semi")))

@@ -15,6 +15,8 @@ from assayline.runtime import cut_lineage
 
 # A prior counts as much as this many observed pairs.
 PRIOR_PAIRS = 2.0
+# A model with no more segments than this is broadcast, so that scoring needs no shuffle.
+MAX_BROADCAST_SEGMENTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,34 +31,38 @@ class RiskModel:
     features: Sequence[str]
     base_rate: float
     segments: DataFrame
+    segment_count: int
 
     @classmethod
     def fit(cls, history: Comparison, features: Sequence[str]) -> RiskModel:
         """Learn from a comparison that carries the ``features``. Its pairs are counted, never listed."""
         segments = cut_lineage(history.breakdown(features).select(*features, "pairs", "differing_pairs"))
-        overall = segments.agg(_shrunk(total("differing_pairs"), total("pairs"), F.lit(0.5)))
-        return cls(features, overall.collect()[0][0], segments)
+        overall = _shrunk(total("differing_pairs"), total("pairs"), F.lit(0.5))
+        base_rate, segment_count = segments.agg(overall, F.count("*")).collect()[0]
+        return cls(features, base_rate, segments, segment_count)
 
-    def score(self, bronze: DataFrame) -> DataFrame:
-        """``bronze`` with a ``risk`` from 0 to 1 that the row differs in silver."""
-        # Wrapped in a struct, null is a value that joins like any other.
-        rows = bronze.withColumn("segment", F.struct(*self.features))
-        scored = rows.select("segment").distinct()
-        base_rate = F.lit(self.base_rate)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which have bronze's features, with a ``risk`` from 0 to 1 of differing in silver."""
+        scored, base_rate = rows, F.lit(self.base_rate)
         log_odds = _logit(base_rate)
         for index, feature in enumerate(self.features):
             rate = _shrunk(F.sum("differing_pairs"), F.sum("pairs"), base_rate)
-            shifts = self.segments.groupBy(F.struct(feature).alias("value")).agg(
-                (_logit(rate) - _logit(base_rate)).alias(f"shift{index}")
-            )
-            scored = lookup(scored.withColumn("value", F.struct(f"segment.{feature}")), shifts, "value").drop("value")
-            log_odds += F.coalesce(f"shift{index}", F.lit(0.0))
+            shifts = self.segments.groupBy(feature).agg((_logit(rate) - _logit(base_rate)).alias(f"__shift{index}"))
+            scored = self._joined(scored, shifts, [feature])
+            log_odds += F.coalesce(f"__shift{index}", F.lit(0.0))
 
-        seen = self.segments.select(F.struct(*self.features).alias("segment"), "pairs", "differing_pairs")
+        seen = self.segments.select(*self.features, F.struct("pairs", "differing_pairs").alias("__seen"))
         prior = 1 / (1 + F.exp(-log_odds))
-        risk = F.coalesce(_shrunk(F.col("differing_pairs"), F.col("pairs"), prior), prior)
-        risks = lookup(scored, seen, "segment").select("segment", risk.alias("risk"))
-        return lookup(rows, risks, "segment").drop("segment")
+        risk = F.coalesce(_shrunk(F.col("__seen.differing_pairs"), F.col("__seen.pairs"), prior), prior)
+        return self._joined(scored, seen, self.features).select(*rows.columns, risk.alias("risk"))
+
+    def _joined(self, rows: DataFrame, parameters: DataFrame, features: Sequence[str]) -> DataFrame:
+        # Wrapped in a struct, null is a value that joins like any other.
+        key = F.struct(*features)
+        table = parameters.withColumn("__values", key).drop(*features)
+        if self.segment_count <= MAX_BROADCAST_SEGMENTS:
+            table = F.broadcast(table)
+        return lookup(rows.withColumn("__values", key), table, "__values").drop("__values")
 
 
 def _shrunk(differing: Column, pairs: Column, prior: Column) -> Column:

@@ -14,6 +14,7 @@ from assayline.operators.skew import lookup, stack, with_previous
 from assayline.operators.spec_reports import active_specs
 
 ENTITY = ["source", "entity"]
+STALE_AFTER = timedelta(hours=48)
 
 
 def correlate_runs(ingestion_runs: DataFrame, recon_runs: DataFrame) -> DataFrame:
@@ -58,10 +59,11 @@ def entity_health(specs: DataFrame, ingestion_runs: DataFrame) -> DataFrame:
     )
     failures = lookup(attempts.where("NOT succeeded"), history.select(*ENTITY, "last_success_at"), ENTITY)
     unresolved = failures.where(~is_true(F.col("started_at") < F.col("last_success_at")))
+    carried = [F.max(name).alias(name) for name in ("attempts", "failed_attempts", "last_success_at")]
     totals = (
         stack(history, unresolved.select(*ENTITY, F.lit(1).alias("failure_streak")))
         .groupBy(ENTITY)
-        .agg(*[F.max(name).alias(name) for name in history.columns[2:]], total("failure_streak").alias("failure_streak"))
+        .agg(*carried, total("failure_streak").alias("failure_streak"))
     )
     last_state = (
         F.when(F.col("attempts") == 0, "never_run").when(F.col("failure_streak") > 0, "failed").otherwise("succeeded")
@@ -98,7 +100,9 @@ def count_changes(ingestion_runs: DataFrame) -> DataFrame:
     )
 
 
-def watermark_verdicts(specs: DataFrame, watermarks: DataFrame, now: datetime, max_age: timedelta) -> DataFrame:
+def watermark_verdicts(
+    specs: DataFrame, watermarks: DataFrame, now: datetime, max_age: timedelta = STALE_AFTER
+) -> DataFrame:
     """Per active entity with a cursor, whether its watermark can be trusted to resume from."""
     incremental = _entities(specs, spec_fields.source_detail("cursor_column").alias("wanted_cursor"))
     marks = watermarks.select(*ENTITY, "cursor_column", stored_time(F.col("last_value")).alias("marked_at"))

@@ -159,7 +159,8 @@ class _Evidence:
         best: dict[str, tuple[float, ColumnRule]] = {}
         for fits in (_is_same_kind, _is_parsable):
             candidates = [rule for rule in self._possible_sources(fits) if rule.target not in best]
-            scores = self._agreement([*map(self._lenient, candidates)], among=lambda rule: f"{_stored(rule)} IS NOT NULL")
+            lenient = [self._lenient(rule) for rule in candidates]
+            scores = self._agreement(lenient, among=lambda rule: f"{_stored(rule)} IS NOT NULL")
             for rule, score in zip(candidates, scores.values()):
                 if score > best.get(rule.target, [MIN_AGREEMENT])[0]:
                     best[rule.target] = score, rule

@@ -12,10 +12,12 @@ from assayline.operators.pairing.sides import Sides
 from assayline.operators.skew import first_per_group, lookup, stack
 from assayline.runtime import cut_lineage
 
+TOP_DIFFERENCES = 10
+
 _COMBINATION = ["cell", "source_value", "target_value"]
 
 
-def top_differences(comparison: Comparison, limit: int) -> DataFrame:
+def top_differences(comparison: Comparison, limit: int = TOP_DIFFERENCES) -> DataFrame:
     """Per compared column, the ``limit`` value combinations with the most ``mismatches``, counted exactly."""
     ordinary, crowded = comparison.split.ordinary, comparison.split.crowded
     cells = ordinary.differing_cells(ordinary.differing_pairs())

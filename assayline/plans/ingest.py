@@ -6,15 +6,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from graphlib import CycleError, TopologicalSorter
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from assayline.errors import ExpectationError, MissingTableError, SpecError, naming_spec
 from assayline.operators import quality
 from assayline.operators.layout import cluster_columns, clustered
 from assayline.operators.mapping import map_columns, select_columns
-from assayline.runtime import run_each, run_together
+from assayline.runtime import local_frame, run_each, run_together
 from assayline.sources.feeds import LandingZone
 from assayline.sources.spec_table import SourceSpecs, load_source, refuse_problems
 from assayline.sources.warehouse import Warehouse
@@ -25,7 +27,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_ENV = "dev"
 
-_FATAL_PROBLEMS = {
+# The problems of a spec that rule out ingesting it.
+UNINGESTIBLE = {
     "no_bronze_table",
     "no_silver_table",
     "bad_transforms",
@@ -71,8 +74,6 @@ def ingest_specs(
 
     Unusable specs, loops and missing inputs are refused before anything is written.
     """
-    for spec in specs.entities:
-        refuse_problems(spec, _FATAL_PROBLEMS)
     reports = {}
     for wave in _waves(warehouse, specs.entities):
         results = run_each(warehouse.spark, lambda spec: ingest_entity(warehouse, spec, env, zone), wave)
@@ -80,6 +81,37 @@ def ingest_specs(
     return IngestReport(specs, reports)
 
 
+def dry_run(
+    warehouse: Warehouse, source: str, spec_table: str = SPEC_TABLE, zone: LandingZone | None = None
+) -> dict[str, StructType | None]:
+    """Check a source's selections, transforms and rules against its inputs' schemas, and write nothing.
+
+    Returns the schema that each silver table would get. It is None for a feed that declares no
+    schema, and for the entities behind it, since only their data can tell.
+    """
+    planned: dict[str, DataFrame | None] = {}
+
+    def arriving(spec: EntitySpec) -> DataFrame | None:
+        if spec.landing == STREAM:
+            declared = (zone or LandingZone()).feed(spec).schema
+            return local_frame(warehouse.spark, [], declared) if declared else None
+        name = warehouse.identifier(spec.input_table)
+        return planned[name] if name in planned else warehouse.read(spec.input_table)
+
+    schemas = {}
+    for spec in chain.from_iterable(_waves(warehouse, load_source(warehouse.read(spec_table), source).entities)):
+        bronze, silver = arriving(spec), None
+        if bronze is not None:
+            with naming_spec(spec.dataflow_id):
+                bronze = select_columns(bronze, spec.select_columns if spec.owns_bronze else ())
+                silver = map_columns(bronze, spec.columns)
+                _rule_counts(silver, spec)
+        planned[warehouse.identifier(spec.bronze_table)] = bronze
+        planned[warehouse.identifier(spec.silver_table)] = silver
+        schemas[spec.dataflow_id] = None if silver is None else silver.schema.toNullable()
+    return schemas
+
+
 def ingest_entity(
     warehouse: Warehouse, spec: EntitySpec, env: str = DEFAULT_ENV, zone: LandingZone | None = None
 ) -> QualityReport:
@@ -136,11 +168,7 @@ def check_quality(mapped: DataFrame, spec: EntitySpec) -> QualityReport:
     This pass reads only the columns that rules use. Unlike metrics observed during the write, its
     counts stay exact when tasks are retried, and a doomed refresh does not pay for writing.
     """
-    try:
-        counts = quality.quality_counts(mapped, spec.expectations)
-    except AnalysisException as error:
-        raise SpecError(f"a quality rule is unusable: {error.getMessage()}") from error
-    found = counts.collect()[0]
+    found = _rule_counts(mapped, spec).collect()[0]
     failures = dict(zip(spec.expectations, found.failures))
     for rule, rows in failures.items():
         level = logging.WARNING if rows else logging.INFO
@@ -163,19 +191,27 @@ def table_properties(spec: EntitySpec, env: str = DEFAULT_ENV) -> dict[str, str]
     }
 
 
+def _rule_counts(mapped: DataFrame, spec: EntitySpec) -> DataFrame:
+    try:
+        return quality.quality_counts(mapped, spec.expectations)
+    except AnalysisException as error:
+        raise SpecError(f"a quality rule is unusable: {error.getMessage()}") from error
+
+
 def _waves(warehouse: Warehouse, entities: Sequence[EntitySpec]) -> list[list[EntitySpec]]:
     """The entities in groups, each of which reads only existing tables and those of earlier groups."""
     writers: dict[str, str] = {}
     for spec in entities:
+        refuse_problems(spec, UNINGESTIBLE)
         for table in spec.written_tables:
-            name = warehouse.identifier(table).lower()
+            name = warehouse.identifier(table)
             if name in writers:
                 raise SpecError(f"table {table} is written by both {writers[name]} and {spec.dataflow_id}")
             writers[name] = spec.dataflow_id
 
     order: TopologicalSorter[str] = TopologicalSorter()
     for spec in entities:
-        feeder = spec.input_table and writers.get(warehouse.identifier(spec.input_table).lower())
+        feeder = spec.input_table and writers.get(warehouse.identifier(spec.input_table))
         if spec.input_table and not feeder and not warehouse.has(spec.input_table):
             raise MissingTableError(f"table {spec.input_table}, the input of {spec.dataflow_id}, does not exist")
         order.add(spec.dataflow_id, *([feeder] if feeder else []))

@@ -27,7 +27,8 @@ log = logging.getLogger(__name__)
 KEY_MODES = ("first", "all")
 ABANDONED_AFTER = timedelta(hours=24)
 
-_FATAL_PROBLEMS = {"no_bronze_table", "no_silver_table", "bad_keys", "no_key", "bad_transforms", "incomplete_transform"}
+# The problems of a spec that rule out comparing its tables.
+UNCOMPARABLE = {"no_bronze_table", "no_silver_table", "bad_keys", "no_key", "bad_transforms", "incomplete_transform"}
 _RESULT_COLUMNS = ["source_count", "target_count", "key_match_rate", "row_match_rate", "attr_match_rate"]
 
 
@@ -102,7 +103,7 @@ def reconcile_entity(warehouse: Warehouse, spec: EntitySpec, key_mode: str = "fi
 
 
 def compare_entity(warehouse: Warehouse, spec: EntitySpec, key_mode: str = "first") -> Comparison:
-    refuse_problems(spec, _FATAL_PROBLEMS)
+    refuse_problems(spec, UNCOMPARABLE)
     bronze, silver = warehouse.read(spec.bronze_table), warehouse.read(spec.silver_table)
     with naming_spec(spec.dataflow_id):
         return Comparison(bronze, silver, matching_keys(spec.keys, key_mode), spec.columns)

@@ -6,28 +6,65 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
+from assayline.errors import SpecError, naming_spec
 from assayline.functions.expressions import named
 from assayline.functions.watermark_text import iso_time
 from assayline.operators import merge
-from assayline.plans.ingest import DEFAULT_ENV, QualityReport, check_quality, publish_silver
+from assayline.operators.mapping import select_columns
+from assayline.plans.ingest import DEFAULT_ENV, UNINGESTIBLE, QualityReport, check_quality, publish_silver
 from assayline.runtime import cut_lineage
+from assayline.sources.control import ControlTables
+from assayline.sources.spec_table import load_source, refuse_problems
 from assayline.sources.warehouse import Warehouse
-from assayline.spec import EntitySpec
+from assayline.spec import SPEC_TABLE, EntitySpec
+
+_TIME = TimestampNTZType()
+
+
+def replay_entity(
+    warehouse: Warehouse,
+    source: str,
+    entity: str,
+    spec_table: str = SPEC_TABLE,
+    env: str = DEFAULT_ENV,
+    lookback: timedelta = timedelta(),
+) -> QualityReport:
+    """Merge into an entity's silver what bronze has gained since the run log last noted its watermark."""
+    spec = load_source(warehouse.read(spec_table), source).required(entity)[0]
+    refuse_problems(spec, UNINGESTIBLE | {"bad_keys", "no_key"})
+    with naming_spec(spec.dataflow_id):
+        if not spec.cursor_column:
+            raise SpecError("changes cannot be found without a cursor column")
+        [cursor] = select_columns(warehouse.read(spec.bronze_table), [spec.cursor_column]).schema
+        watermarks = ControlTables(warehouse).read("watermarks")
+        is_change = changed_since_watermark(watermarks, source, spec, lookback, cursor.dataType)
+        return replay_changes(warehouse, spec, is_change, env)
 
 
 def changed_since_watermark(
-    watermarks: DataFrame, source: str, spec: EntitySpec, lookback: timedelta = timedelta()
+    watermarks: DataFrame,
+    source: str,
+    spec: EntitySpec,
+    lookback: timedelta = timedelta(),
+    cursor_type: DataType = _TIME,
 ) -> Column:
-    """A filter for the rows whose time cursor is after the entity's watermark, less ``lookback``.
+    """A filter for the rows whose cursor is after the entity's watermark; a time is first moved back by ``lookback``.
 
-    A watermark that is absent or no time precedes all times. The bound is a literal, so Spark
-    pushes it into the scan.
+    A watermark that is absent or not of the cursor's type precedes all values. The bound is a
+    constant, so Spark pushes it into the scan.
     """
+    is_time = isinstance(cursor_type, (TimestampType, TimestampNTZType))
+    stored = iso_time(F.col("last_value")) if is_time else F.col("last_value").try_cast(cursor_type)
     own = watermarks.where((F.col("source") == source) & (F.col("entity") == spec.entity))
-    mark = own.agg(F.max(iso_time(F.col("last_value"))).cast("string")).collect()[0][0]
+    mark = own.agg(F.max(stored).cast("string")).collect()[0][0]
+
     cursor = named(spec.cursor_column)
-    return cursor.isNotNull() if mark is None else cursor > F.lit(mark).cast("timestamp_ntz") - F.lit(lookback)
+    if mark is None:
+        return cursor.isNotNull()
+    bound = F.lit(mark).cast(cursor_type)
+    return cursor > (bound - F.lit(lookback) if is_time else bound)
 
 
 def replay_changes(warehouse: Warehouse, spec: EntitySpec, is_change: Column, env: str = DEFAULT_ENV) -> QualityReport:

@@ -31,7 +31,6 @@ from assayline.spec import ColumnRule, KeyPair
 GAP_LIMITS = ["0", "0.005", "0.01", "0.1", "1", "100"]
 CUSTOM_FIELDS = [f"cf_{number:03d}" for number in range(1, 121)]
 LATE_ARRIVAL_WINDOW = timedelta(days=7)
-TOP_DIFFERENCES = 10
 
 
 def diff_relation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +107,22 @@ def reconcile_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_value_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest ways in which each invoice line column differs, which point to faults in the mapping."""
-    return top_differences(Comparison(*invoice_lines(spark, data_dir), [LINE_KEY], LINE_CELLS), TOP_DIFFERENCES)
+    return top_differences(Comparison(*invoice_lines(spark, data_dir), [LINE_KEY], LINE_CELLS))
+
+
+def mismatches_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each invoice line column's mismatches into wrong values and those that merely compare two versions.
+
+    A pair with the same change time on both sides is one version of a line, so a difference in it
+    is a fault of the mapping. All other differences may go away with a refresh.
+    """
+    bronze, silver = invoice_lines(spark, data_dir)
+    keys = {"mismatches": [LINE_KEY], "same_version": [LINE_KEY, KeyPair("modified_at", "updated_at")]}
+
+    def counted(name: str) -> DataFrame:
+        by_column = Comparison(bronze, silver, keys[name], LINE_CELLS).mismatches_by_column()
+        return by_column.select("column_name", F.col("mismatches").alias(name))
+
+    counts = stack(*run_each(spark, counted, keys))
+    totals = counts.groupBy("column_name").agg(*[F.sum(name).alias(name) for name in keys])
+    return totals.withColumn("other_version", F.col("mismatches") - F.col("same_version"))

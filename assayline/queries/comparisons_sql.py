@@ -34,7 +34,8 @@ WITH gaps AS (
     SELECT column_name, unnest(['0', '0.005', '0.01', '0.1', '1', '100']) AS gap_limit
     FROM unnest(['net_amount', 'lead_score']) AS columns (column_name)
 )
-SELECT column_name, gap_limit, count(gap) AS pairs, count(*) FILTER (isnan(gap) OR gap > gap_limit::double) AS mismatches
+SELECT column_name, gap_limit, count(gap) AS pairs,
+       count(*) FILTER (isnan(gap) OR gap > gap_limit::double) AS mismatches
 FROM limits LEFT JOIN gaps USING (column_name) GROUP BY ALL
 """
 
@@ -98,3 +99,14 @@ SELECT column_name,
        source_value, target_value, count(*) AS mismatches
 FROM cells WHERE differs GROUP BY column_name, source_value, target_value QUALIFY position <= 10
 """
+
+MISMATCHES_PER_CAUSE = f"""
+WITH {LINE_PAIRS}, cells AS (
+    SELECT generate_subscripts(flags, 1) AS cell, unnest(flags) AS differs, modified_at = updated_at AS same
+    FROM line_pairs
+)
+SELECT column_name, count(*) FILTER (differs) AS mismatches, count(*) FILTER (differs AND same) AS same_version,
+       count(*) FILTER (differs AND same IS NOT TRUE) AS other_version
+FROM (VALUES (1, 'product_code'), (2, 'quantity'), (3, 'line_status'), (4, 'net_amount')) AS names (cell, column_name)
+LEFT JOIN cells USING (cell) GROUP BY column_name
+"""

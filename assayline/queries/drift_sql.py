@@ -84,7 +84,8 @@ WITH {DRIFT}, lost AS (
     SELECT dataflow_id, unnest(added) AS candidate_column FROM drift
 ), scored AS (
     -- DuckDB counts edits in bytes, so each distinct letter of a pair is first given a one-byte code.
-    SELECT *, replace(lower(missing_column), '_', '') AS lost_name, replace(lower(candidate_column), '_', '') AS new_name,
+    SELECT *, replace(lower(missing_column), '_', '') AS lost_name,
+           replace(lower(candidate_column), '_', '') AS new_name,
            array_to_string(list_distinct(string_split(lost_name || new_name, '')), '') AS letters,
            array_to_string([chr(code::int) FOR code IN range(1, 128)], '') AS codes,
            levenshtein(translate(lost_name, letters, codes), translate(new_name, letters, codes))::int AS edit_distance

@@ -15,7 +15,7 @@ from assayline.operators.risk import RiskModel
 from assayline.operators.skew import stack
 from assayline.operators.spec_inference import infer_spec
 from assayline.queries.entities import CONTACT_KEY, LINE_AMOUNT, LINE_CELLS, LINE_KEY, invoice_lines, read_tables
-from assayline.runtime import local_frame, run_each
+from assayline.runtime import local_frame, run_each, run_together
 from assayline.sources.spec_table import rules_as_json
 
 SAMPLED_KEY_SHARE = 0.1
@@ -75,9 +75,13 @@ def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, silver = invoice_lines(spark, data_dir)
     is_history = F.col("landed_at") < moment(TRAIN_UNTIL)
     history = Comparison(bronze.where(is_history), silver, [LINE_KEY], LINE_CELLS, carry=RISK_FEATURES)
-    scored = RiskModel.fit(history, RISK_FEATURES).score(bronze.where(~is_history))
-    recent = Comparison(scored, silver, [LINE_KEY], LINE_CELLS, carry=["risk"])
-    return recent.pairs([recent.key.alias(LINE_KEY.source), recent.differs.alias("differs"), "risk"])
+    recent = Comparison(bronze.where(~is_history), silver, [LINE_KEY], LINE_CELLS, carry=RISK_FEATURES)
+    model, pairs = run_together(
+        spark,
+        lambda: RiskModel.fit(history, RISK_FEATURES),
+        lambda: recent.pairs([recent.key.alias(LINE_KEY.source), recent.differs.alias("differs"), *RISK_FEATURES]),
+    )
+    return model.score(pairs).drop(*RISK_FEATURES)
 
 
 def suggest_entity_spec(spark: SparkSession, data_dir: str) -> DataFrame:

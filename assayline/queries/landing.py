@@ -63,7 +63,8 @@ def land_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_parquet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the contacts' Parquet files under their own schema, with every column and nested value intact."""
     details = {"path": TableFolder(spark, data_dir).stream_path("bronze_contacts"), "file_format": "parquet"}
-    return _landed(spark, EntitySpec("crm.contact", "contact", "bronze_contact", landing=STREAM, source_details=details))
+    spec = EntitySpec("crm.contact", "contact", "bronze_contact", landing=STREAM, source_details=details)
+    return _landed(spark, spec)
 
 
 def land_feed_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ COLUMN_RULES = f"""
 WITH {SPECS}
 SELECT dataflow_id, position, rule ->> 'name' AS source_column, rule ->> 'target' AS target_column,
        rule ->> 'type' AS declared_type, nullif(rule ->> 'transform', '') AS transform_sql,
-       NOT json_exists(rule, '$.compare.enabled') OR coalesce((rule ->> '$.compare.enabled') = 'true', false) AS compared,
+       NOT json_exists(rule, '$.compare.enabled')
+           OR coalesce((rule ->> '$.compare.enabled') = 'true', false) AS compared,
        rule ->> '$.compare.normalize' AS normalize_sql,
        coalesce(contains(normalize_sql, 'value'), false) AS normalize_applies,
        (rule ->> '$.compare.tolerance')::double AS max_gap
@@ -69,7 +70,8 @@ SELECT dataflow_id, problem FROM checks UNPIVOT (found FOR problem IN (COLUMNS(*
 _FEEDS = f"""
 {SPECS}, feeds AS (
     SELECT DISTINCT writer.dataflow_id AS feeder, writer.active AS feeder_active, reader.dataflow_id AS fed
-    FROM (SELECT *, unnest([silver_table, if(landing = 'external', NULL, bronze_table)]) AS written FROM specs) AS writer
+    FROM (SELECT *, unnest([silver_table, if(landing = 'external', NULL, bronze_table)]) AS written
+          FROM specs) AS writer
     JOIN specs AS reader ON reader.active AND reader.input_table = written
 )"""
 

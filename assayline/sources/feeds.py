@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NullType, StringType, StructField, StructType
 
 from assayline.functions.expressions import named, unless_empty
-from assayline.functions.json_text import read_json
+from assayline.functions.json_text import is_blank, read_json
 from assayline.sources.table_folder import ACCEPT_LATE_FILES
 from assayline.spec import EntitySpec
 
@@ -18,7 +18,6 @@ JSON = "json"
 CSV = "csv"
 LINE = "__line"
 
-_BLANK_LINE = r"^[ \t]*\r?\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _OPTION_PREFIX = "option."
 
@@ -53,7 +52,7 @@ class Feed:
         """The stream of lines that are not blank, as the column ``LINE``, beside the ``stamps``."""
         text = spark.readStream.options(**self._reader_options()).text(self.path)
         stamped = text.select(F.col("value").alias(LINE), *[stamp.alias(name) for name, stamp in stamps.items()])
-        return stamped.where(~F.col(LINE).rlike(_BLANK_LINE))
+        return stamped.where(~is_blank(F.col(LINE)))
 
     def records(self, spark: SparkSession, schema: StructType, stamps: Mapping[str, Column]) -> DataFrame:
         """The stream of records, followed by the ``stamps``, which may use Spark's ``_metadata``.

@@ -66,7 +66,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}", folder)
 
     def identifier(self, name: str) -> str:
-        """The table's name as SQL knows it."""
+        """The table's name as SQL knows it. All spellings of one table give the same."""
         return ".".join(quoted(part) for part in self._name_parts(name))
 
     def has(self, name: str) -> bool:
@@ -164,14 +164,14 @@ class Warehouse:
 
     def _name_parts(self, name: str) -> list[str]:
         qualified = name if "." in name else f"{self.database}.{name}"
-        parts = [part.strip("`") for part in qualified.split(".")]
+        parts = [part.strip("`") for part in qualified.lower().split(".")]
         return parts[1:] if len(parts) > 2 and parts[0] == _SESSION_CATALOG else parts
 
     def _folder(self, name: str) -> str:
         parts = self._name_parts(name)
         if not all(part.replace("_", "a").isalnum() for part in parts):
             raise SpecError(f"{name!r} is not a valid table name")
-        return "/".join([self._absolute_root, *[part.lower() for part in parts]])
+        return "/".join([self._absolute_root, *parts])
 
     def _in_catalog(self, name: str) -> bool:
         """Whether the catalog has the table, after restoring an entry that ended with its session."""

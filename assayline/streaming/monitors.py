@@ -78,8 +78,8 @@ def enforce_quality(
     def store(batch: DataFrame, name: str) -> None:
         if fail_rules:
             failures = quality.quality_counts(batch, fail_rules).collect()[0].failures
-            if any(failures):
-                raise ExpectationError(silver_table, {rule.name: rows for rule, rows in zip(fail_rules, failures) if rows})
+            if violations := {rule.name: rows for rule, rows in zip(fail_rules, failures) if rows}:
+                raise ExpectationError(silver_table, violations)
         counted = quality.quality_counts(batch, rules, by).select(*keys.names, "rows_in", *per_rule, "rows_kept")
         run_together(
             warehouse.spark,
@@ -118,14 +118,17 @@ def track_watermarks(warehouse: Warehouse, streams: Mapping[str, tuple[DataFrame
     """
     # Each entity has a column of its own, so that its cursor is compared in its own type.
     slots = {entity: f"cursor{index}" for index, entity in enumerate(streams)}
-    arrivals = stack(
-        *[
-            rows.select(F.lit(entity).alias("entity"), F.lit(cursor).alias("cursor_column"), named(cursor).alias(slots[entity]))
-            for entity, (rows, cursor) in streams.items()
-        ]
-    )
+
+    def cursors(entity: str) -> DataFrame:
+        rows, cursor = streams[entity]
+        labels = {"entity": F.lit(entity), "cursor_column": F.lit(cursor)}
+        return rows.select(named(cursor).alias(slots[entity])).withColumns(labels)
+
+    arrivals = stack(*map(cursors, streams))
     last_value = F.coalesce(*[watermark_text(F.max(slot), arrivals.schema[slot].dataType) for slot in slots.values()])
-    marks = arrivals.groupBy("entity", "cursor_column").agg(last_value.alias("last_value"), F.count("*").alias("rows_seen"))
+    marks = arrivals.groupBy("entity", "cursor_column").agg(
+        last_value.alias("last_value"), F.count("*").alias("rows_seen")
+    )
     warehouse.declare(marks_table, StructType.fromDDL(_MARKS_SCHEMA))
 
     def store(batch: DataFrame, _: str) -> None:

@@ -6,7 +6,7 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from itertools import count
@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from assayline.runtime import local_frame
+from assayline.runtime import local_frame, run_each
 from assayline.spec import SPEC_SCHEMA
 
 # Thresholds scaled down, so that small tables are planned as large ones would be.
@@ -111,6 +111,21 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     assert same, f"{len(surplus)} unexpected rows, such as {surplus[:3]}; {len(absent)} absent, such as {absent[:3]}"
 
 
+def assert_matches_sql(spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
+    """The query gives what the SQL gives, on the smallest tables and, where they exist, on the odd ones."""
+    has_odd = (Path(os.environ["TEST_DATA_DIR"]) / "odd").is_dir()
+    folders = [data_folder(name) for name in (["sf0.001", "odd"] if has_odd else ["sf0.001"])]
+
+    def computed(folder: str) -> tuple[list[str], list[Row]]:
+        result = query(spark, folder)
+        return result.columns, result.collect()
+
+    for folder, (columns, rows) in zip(folders, run_each(spark, computed, folders)):
+        expected = sql_database(folder).sql(sql)
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
+
+
 def _hashable(value):
     if isinstance(value, Row):
         value = value.asDict()

@@ -135,8 +135,9 @@ def test_column_names_are_taken_literally(spark):
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
 def test_samples_are_capped_per_column_and_complete_below_the_cap(spark, key_type):
-    bronze = spark.range(-3000, 3000).selectExpr(f"CAST(id AS {key_type}) AS k", "id AS often", "id AS rarely")
-    silver = spark.range(-3000, 3000).selectExpr("id AS k", "id + 1 AS often", "if(pmod(id, 1021) = 7, 0, id) AS rarely")
+    numbers = spark.range(-3000, 3000)
+    bronze = numbers.selectExpr(f"CAST(id AS {key_type}) AS k", "id AS often", "id AS rarely")
+    silver = numbers.selectExpr("id AS k", "id + 1 AS often", "if(pmod(id, 1021) = 7, 0, id) AS rarely")
     rules = [ColumnRule("often", "often"), ColumnRule("rarely", "rarely")]
     samples = Comparison(bronze, silver, KEY, rules).report()[1].collect()
     assert len({row.key_value for row in samples if row.column_name == "often"}) == 25

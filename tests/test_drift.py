@@ -11,7 +11,9 @@ from assayline.errors import DriftError
 from assayline.operators import descriptions, drift
 from tests.support import assert_same_rows, frame, spec_frame, spec_row
 
-CALLS = "fetch_id bigint, connection_name string, object_name string, fetched_at timestamp_ntz, http_status int, body string"
+CALLS = """
+    fetch_id bigint, connection_name string, object_name string, fetched_at timestamp_ntz, http_status int, body string
+"""
 
 
 def call(fetch_id, name, fields, day=1, status=200):
@@ -72,7 +74,8 @@ def test_verdicts_and_column_lists(spark):
 
 @pytest.mark.parametrize("policy", ["warn", "pass", "FAIL", "fail"])
 def test_every_policy_records_and_only_fail_halts(spark, drifting, policy):
-    drifting.replace("batch_config", frame(spark, "source string, drift_policy string", [("shop", policy), ("shop", "")]))
+    policies = frame(spark, "source string, drift_policy string", [("shop", policy), ("shop", "")])
+    drifting.replace("batch_config", policies)
     found = check_drift(drifting, ["shop"], "run")
     if policy == "fail":
         with pytest.raises(DriftError, match="shop.item"):
@@ -112,7 +115,8 @@ def test_discovery_writes_one_document_per_object(spark, tmp_path):
             (4, "Score", None, True, None, [], True, False),
         ],
     )
-    stored = [json.loads(line) for part in (tmp_path / "catalog").glob("*.json") for line in part.read_text().splitlines()]
+    parts = (tmp_path / "catalog").glob("*.json")
+    stored = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert {document["object_name"]: len(document["fields"]) for document in stored} == {"item": 4, "bare": 0}
 
 

@@ -60,7 +60,8 @@ def test_sampled_match_rates(spark, folder):
            FROM (SELECT bool_or(differs) AS differs FROM line_pairs GROUP BY line_id)""",
     )
     truth = {"found": found / keys, "clean": clean / keys}
-    everything = estimates.sampled_match_rates(prepare_sides(*invoice_lines(spark, folder), [LINE_KEY], LINE_CELLS), 1.0)
+    sides = prepare_sides(*invoice_lines(spark, folder), [LINE_KEY], LINE_CELLS)
+    everything = estimates.sampled_match_rates(sides, 1.0)
     assert_same_rows(everything, [(metric, keys, share) for metric, share in truth.items()])
 
     sampled = queries.estimate_match_rates(spark, folder).collect()
@@ -73,7 +74,8 @@ def test_sampled_match_rates(spark, folder):
 def test_key_overlap(spark, folder):
     columns = {"invoice_line": ("line_id", "line_key"), "contact": ("contact_id", "contact_key")}
     for row in queries.estimate_key_overlap(spark, folder).collect():
-        sides = [exact(folder, f"SELECT {key} FROM {table}") for key, table in zip(columns[row.entity], queries.LAYERS[row.entity])]
+        layers = zip(columns[row.entity], queries.LAYERS[row.entity])
+        sides = [exact(folder, f"SELECT {key} FROM {table}") for key, table in layers]
         source, target = [set(side) - {(None,)} for side in sides]
         assert [row.source_count, row.target_count] == list(map(len, sides))
         assert row[3:6] == pytest.approx((len(source), len(target), len(source | target)), rel=0.02)
@@ -94,7 +96,8 @@ def test_column_profiles(spark, folder):
         name = row.column_name
         [(*counts, distinct)] = exact(
             folder,
-            f"""SELECT count(*), count(*) - count({name}), max(length({name}::varchar)) FILTER (typeof({name}) = 'VARCHAR'),
+            f"""SELECT count(*), count(*) - count({name}),
+                       max(length({name}::varchar)) FILTER (typeof({name}) = 'VARCHAR'),
                        count(DISTINCT {name})
                 FROM {row.table_name}""",
         )
@@ -103,7 +106,7 @@ def test_column_profiles(spark, folder):
 
 
 def test_gap_quantiles(spark, folder):
-    gaps = dict(exact(folder, f"SELECT currency, list({gap('amount', 'net_amount')}) FROM line_pairs GROUP BY currency"))
+    gaps = dict(exact(folder, f"SELECT currency, list({gap('amount', 'net_amount')}) FROM line_pairs GROUP BY 1"))
     for row in queries.estimate_gap_quantiles(spark, folder).collect():
         assert_quantiles(row, gaps.pop(row.currency))
     assert not gaps
@@ -158,7 +161,8 @@ def test_forecast_ignores_glitches_and_the_count_it_predicts(spark):
         for entity, counts in histories.items()
         for day, count in enumerate(counts)
     ]
-    schema = "source string, entity string, state string, started_at timestamp_ntz, bronze_count bigint, silver_count bigint"
+    schema = """source string, entity string, state string, started_at timestamp_ntz,
+                bronze_count bigint, silver_count bigint"""
     assert_same_rows(
         forecast_latest_counts(frame(spark, schema, runs * 2)).select("entity", "expected_count", "unusual"),
         [

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from assayline import ColumnRule, EntitySpec, Expectation, KeyPair, ingest_entity, ingest_source
+from assayline import ColumnRule, EntitySpec, Expectation, KeyPair, dry_run, ingest_entity, ingest_source
 from assayline.errors import BlockedSourceError, ExpectationError, MissingTableError, SpecError
 from assayline.operators.layout import cluster_columns
 from assayline.plans.ingest import refresh_silver
@@ -19,7 +19,8 @@ from assayline.streaming.landing import BronzeTable, land_stream
 from tests.support import assert_same_rows, data_folder, frame, settings, spec_frame, spec_row, sql_database
 
 COPY = [{"name": "id", "target": "id"}]
-SPEC = EntitySpec("shop.item", "item", "raw", "silver", columns=[ColumnRule("id", "id"), ColumnRule("unit price", "price")])
+COLUMNS = [ColumnRule("id", "id"), ColumnRule("unit price", "price")]
+SPEC = EntitySpec("shop.item", "item", "raw", "silver", columns=COLUMNS)
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -143,18 +144,43 @@ def test_errors_in_sql_name_the_spec_and_the_column(shop):
         ingest_entity(shop, replace(SPEC, expectations=[Expectation("odd", "price >")]))
 
 
+def test_a_dry_run_follows_a_chain_and_writes_nothing(spark, shop):
+    def feed(name, **details):
+        details = {"source_format": "cloudfiles", "source_details": {"path": "/nowhere", **details}}
+        return external(name, f"{name}_bronze", name, **details)
+
+    halved = [{"name": "id", "target": "id", "transform": "src.id / 2"}]
+    rows = [
+        external("first", "raw", "first", column_transforms=halved),
+        external("second", "first", "second"),
+        feed("declared", schema="id date"),
+        feed("undeclared"),
+        external("behind", "undeclared", "behind"),
+    ]
+    shop.replace("dataflow_spec", spec_frame(spark, *rows))
+    types = {name: schema and schema["id"].dataType.simpleString() for name, schema in dry_run(shop, "shop").items()}
+    assert [types[row["dataflow_id"]] for row in rows] == ["double", "double", "date", None, None]
+    assert not shop.has("first")
+
+    faulty = external("third", "second", "third", data_quality_expectations={"expect": {"priced": "price > 0"}})
+    shop.replace("dataflow_spec", spec_frame(spark, *rows, faulty))
+    with pytest.raises(SpecError, match="shop.third.*price"):
+        dry_run(shop, "shop")
+
+
 def test_one_cluster_list_serves_both_layers():
     assert cluster_columns(["ID", "day", "gone"], ["key", "day"], [("id", "key")]) == ["key", "day"]
 
 
 def test_a_hot_value_is_clustered_over_several_files(spark, warehouse, tmp_path):
-    rows = spark.range(0, 9000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN nullif(id % 997, 0) ELSE id END AS id")
+    skewed = "CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN nullif(id % 997, 0) ELSE id END AS id"
+    rows = spark.range(0, 9000, 1, 8).selectExpr(skewed)
     warehouse.replace("raw", rows)
-    spec = replace(SPEC, bronze_table="bronze", landing=SNAPSHOT, source_details={"raw_table": "raw"}, cluster_by=["id"])
+    spec = replace(SPEC, bronze_table="bronze", landing=SNAPSHOT, source_details={"raw_table": "raw"})
     rows.write.parquet(str(tmp_path / "feed"))
     stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "feed"))
     with settings(spark, MANY_FILES):
-        ingest_entity(warehouse, replace(spec, columns=[ColumnRule("id", "key")]))
+        ingest_entity(warehouse, replace(spec, columns=[ColumnRule("id", "key")], cluster_by=["id"]))
         land_stream(warehouse, stream, BronzeTable("streamed", cluster_by=["id"]))
     for table, column in (("bronze", "id"), ("silver", "key"), ("streamed", "id")):
         assert_clustered(warehouse.read(table), column, hot_value=500)
@@ -181,7 +207,13 @@ def test_clustered_invoice_lines_are_whole(spark):
     ],
 )
 def test_replay_replaces_whole_keys_and_can_be_repeated(spark, warehouse, mark, expected):
-    changes = [(1, 10, "2025-01-02"), (2, 20, "2025-01-01"), (2, 21, "2025-01-03"), (3, -1, "2025-01-03"), (None, 5, "2025-01-03")]
+    changes = [
+        (1, 10, "2025-01-02"),
+        (2, 20, "2025-01-01"),
+        (2, 21, "2025-01-03"),
+        (3, -1, "2025-01-03"),
+        (None, 5, "2025-01-03"),
+    ]
     bronze = frame(spark, "id int, `unit price` int, day string", changes)
     warehouse.replace("raw", bronze.selectExpr("*", "CAST(day AS timestamp_ntz) AS at"))
     warehouse.replace("silver", frame(spark, "id int, price int", [(1, 0), (2, 0), (2, 0), (3, 0), (None, 0)]))

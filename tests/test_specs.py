@@ -5,12 +5,22 @@ import pytest
 from assayline import ColumnRule, Expectation, KeyPair
 from assayline.errors import SpecError
 from assayline.operators import spec_reports
+from assayline.sources import spec_table
 from assayline.sources.spec_table import load_source, rules_as_json
 from assayline.spec import DROP
 from tests.support import assert_same_rows, spec_frame, spec_row
 
 # Text that is no JSON list of objects; the broken documents are made up for the test.
-NO_OBJECT_LISTS = [None, "", "[]", '[{"name": "a"', '{"name": "a"}', '[{"name": "a"}, 1]', "[null]", '[{"name": "a"}] x']
+NO_OBJECT_LISTS = [
+    None,
+    "",
+    "[]",
+    '[{"name": "a"',
+    '{"name": "a"}',
+    '[{"name": "a"}, 1]',
+    "[null]",
+    '[{"name": "a"}] x',
+]
 
 
 def specs_with(spark, column, values):
@@ -94,7 +104,8 @@ def test_validation_names_each_problem_once(spark):
     }
 
     def spec(name, silver, **changes):
-        return spec_row(f"s.{name}", target_details={"bronze_table": "b", "silver_table": silver}, **{**sound, **changes})
+        tables = {"bronze_table": "b", "silver_table": silver}
+        return spec_row(f"s.{name}", target_details=tables, **{**sound, **changes})
 
     specs = spec_frame(
         spark,
@@ -121,3 +132,12 @@ def test_rules_survive_the_trip_through_a_spec_row(spark):
     assert (loaded.keys, loaded.columns, loaded.expectations) == (keys, columns, rules)
     with pytest.raises(SpecError, match="no active spec for other"):
         source.required("other")
+
+
+def test_a_source_too_large_for_one_run_is_refused_and_never_cut_short(spark, monkeypatch):
+    specs = spec_frame(spark, spec_row("s.b"), spec_row("s.a"), spec_row("other.c"))
+    monkeypatch.setattr(spec_table, "MAX_SPECS_PER_SOURCE", 2)
+    assert [spec.entity for spec in load_source(specs, "s").entities] == ["a", "b"]
+    monkeypatch.setattr(spec_table, "MAX_SPECS_PER_SOURCE", 1)
+    with pytest.raises(SpecError, match="split it"):
+        load_source(specs, "s")

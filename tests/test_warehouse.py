@@ -1,7 +1,6 @@
 """Publishing, appending and finding tables."""
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayline import TableFolder, Warehouse
@@ -46,7 +45,7 @@ def test_properties_that_spark_reserves_or_masks_are_kept(spark, warehouse):
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
-    doomed = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
+    doomed = spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
     for write in (warehouse.replace, warehouse.append):
         with pytest.raises(Exception, match="lost"):
             write("numbers", doomed)
