@@ -1,11 +1,10 @@
-"""Merges by key, stated as the table that results from them."""
+"""A merge by business key, stated as the table that results from it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from assayline.functions.expressions import named
 from assayline.operators.mapping import map_columns
@@ -14,14 +13,6 @@ from assayline.operators.skew import lookup, stack
 from assayline.spec import EntitySpec
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A table with one row per key, after ``updates`` have replaced or joined its rows."""
-    values = F.struct(*[name for name in stored.columns if name not in keys])
-    versions = stack(stored.withColumn("is_update", F.lit(False)), updates.withColumn("is_update", F.lit(True)))
-    latest = versions.groupBy(*keys).agg(F.max_by(values, "is_update").alias("latest"))
-    return latest.select(*keys, "latest.*").select(stored.columns)
-
-
 def changed_keys(bronze: DataFrame, spec: EntitySpec, is_change: Column) -> DataFrame:
     """The distinct business keys that have a bronze row for which ``is_change`` holds."""
     keys = [named(key.source).alias(f"__key{index}") for index, key in enumerate(spec.keys)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.errors import SpecError
 from assayline.functions.expressions import moment
 from assayline.operators import estimates
 from assayline.operators.comparison import Comparison
@@ -18,6 +20,8 @@ from assayline.queries.entities import CONTACT_KEY, LINE_AMOUNT, LINE_CELLS, LIN
 from assayline.runtime import local_frame, run_each, run_together
 from assayline.sources.spec_table import rules_as_json
 
+log = logging.getLogger(__name__)
+
 SAMPLED_KEY_SHARE = 0.1
 GAP_QUANTILES = {"gap_p50": 0.5, "gap_p90": 0.9, "gap_p99": 0.99}
 RISK_FEATURES = ["channel", "currency"]
@@ -94,11 +98,14 @@ def suggest_entity_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     def suggestion(entity: str) -> dict:
         bronze_table, silver_table = LAYERS[entity]
         bronze, silver = read_tables(spark, data_dir, bronze_table, silver_table)
-        draft = infer_spec(bronze, silver)
+        names = {"entity": entity, "bronze_table": bronze_table, "silver_table": silver_table}
+        try:
+            draft = infer_spec(bronze, silver)
+        except SpecError as error:
+            log.warning("no spec drafted for %s: %s", entity, error)
+            return {**names, "unmapped_columns": silver.columns}
         return {
-            "entity": entity,
-            "bronze_table": bronze_table,
-            "silver_table": silver_table,
+            **names,
             **rules_as_json([draft.key], draft.columns, draft.drop_rules),
             "published_share": draft.published_share,
             "column_agreement": list(draft.agreement.items()),

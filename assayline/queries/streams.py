@@ -47,7 +47,7 @@ def stream_watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     warehouse = Warehouse.scratch(spark)
     monitors.track_watermarks(warehouse, streams, "live_watermarks")
-    return warehouse.read("live_watermarks")
+    return warehouse.read("live_watermarks").dropna(subset="last_value")
 
 
 def stream_reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

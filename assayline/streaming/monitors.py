@@ -15,7 +15,6 @@ from assayline.functions.json_text import object_keys
 from assayline.functions.watermark_text import watermark_text
 from assayline.operators import quality
 from assayline.operators.comparison import Comparison
-from assayline.operators.merge import upsert
 from assayline.operators.skew import lookup, stack
 from assayline.runtime import run_together
 from assayline.sources.warehouse import Warehouse
@@ -23,6 +22,8 @@ from assayline.spec import FAIL, ColumnRule, Expectation, KeyPair
 from assayline.streaming.batches import catch_up
 
 _MARKS_SCHEMA = "entity string, cursor_column string, last_value string, rows_seen bigint"
+# The table property that names the last batch whose rows a table of marks has counted.
+_LAST_BATCH = "ingest.last_batch"
 
 
 @dataclass(frozen=True)
@@ -111,31 +112,37 @@ def reconcile_arrivals(
 
 
 def track_watermarks(warehouse: Warehouse, streams: Mapping[str, tuple[DataFrame, str]], marks_table: str) -> None:
-    """Keep one row per entity with its greatest cursor value and its rows seen so far.
+    """Keep one row per entity with its rows seen so far and its greatest cursor value, null until it has one.
 
-    ``streams`` gives each entity's stream and cursor column. The running values are streaming
-    state, which Spark rewinds with a repeated batch, so upserting them twice does no harm.
+    ``streams`` gives each entity's stream and cursor column. The marks are published together with
+    the name of their last batch, so a batch that is delivered again is not counted again.
     """
     # Each entity has a column of its own, so that its cursor is compared in its own type.
     slots = {entity: f"cursor{index}" for index, entity in enumerate(streams)}
 
     def cursors(entity: str) -> DataFrame:
         rows, cursor = streams[entity]
-        labels = {"entity": F.lit(entity), "cursor_column": F.lit(cursor)}
+        labels = {"entity": F.lit(entity), "cursor_column": F.lit(cursor), "rows_seen": F.lit(1)}
         return rows.select(named(cursor).alias(slots[entity])).withColumns(labels)
 
     arrivals = stack(*map(cursors, streams))
-    last_value = F.coalesce(*[watermark_text(F.max(slot), arrivals.schema[slot].dataType) for slot in slots.values()])
-    marks = arrivals.groupBy("entity", "cursor_column").agg(
-        last_value.alias("last_value"), F.count("*").alias("rows_seen")
-    )
+    types = {slot: arrivals.schema[slot].dataType for slot in slots.values()}
+    from_text = {
+        slot: F.when(F.col("entity") == entity, F.col("last_value")).cast(types[slot]) for entity, slot in slots.items()
+    }
+    greatest = F.coalesce(*[watermark_text(F.max(slot), data_type) for slot, data_type in types.items()])
     warehouse.declare(marks_table, StructType.fromDDL(_MARKS_SCHEMA))
 
-    def store(batch: DataFrame, _: str) -> None:
-        updates = batch.where(F.col("last_value").isNotNull())
-        warehouse.replace(marks_table, upsert(warehouse.read(marks_table), updates, ["entity"]))
-
-    catch_up(marks, warehouse.checkpoint_folder(marks_table), store, output_mode="update")
+    def store(batch: DataFrame, name: str) -> None:
+        if warehouse.properties(marks_table).get(_LAST_BATCH) != name:
+            marks = (
+                stack(warehouse.read(marks_table).withColumns(from_text), batch)
+                .groupBy("entity", "cursor_column")
+                .agg(greatest.alias("last_value"), F.sum("rows_seen").alias("rows_seen"))
+            )
+            warehouse.replace(marks_table, marks, {_LAST_BATCH: name})
+
+    catch_up(arrivals, warehouse.checkpoint_folder(marks_table), store)
 
 
 def watch_feed_drift(warehouse: Warehouse, lines: DataFrame, contract: Sequence[str], events_table: str) -> None:
