@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from assayline.functions.comparable import orderable
-from assayline.functions.expressions import any_of, named, pair_count, quoted
-from assayline.operators.comparison import Comparison
+from assayline.functions.expressions import any_of, named, quoted
 from assayline.operators.key_reports import count_sides
 from assayline.operators.pairing.sides import Side, Sides
-from assayline.operators.skew import lookup, spread, stack
-from assayline.runtime import cut_lineage
+from assayline.operators.skew import stack
 from assayline.spec import KeyPair
 
 # Sketch sizes as powers of two, for standard errors of 0.4% and 0.8%.
 KEY_SKETCH_SIZE = 16
 COLUMN_SKETCH_SIZE = 14
 
-# A quantile's place is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 20_000
-# Under a crowded key, each side is summarised by this many quantiles.
-SUMMARY_POINTS = 2_500
-# The weights of such summaries enter a group's sketch in this many equal units.
-WEIGHT_UNITS = 4_000_000
-
 
 def sampled_match_rates(sides: Sides, key_share: float, seed: int = 0) -> DataFrame:
     """From a repeatable sample of bronze keys, the shares that are ``found`` in silver and ``clean`` there.
@@ -108,35 +97,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
 
 
-def gap_quantiles(comparison: Comparison, by: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per value of ``by``: the exact ``pairs`` and ``max_gap``, and the named quantiles of the gaps.
-
-    The comparison must carry ``by`` and have one column, with a tolerance. Each quantile is a gap
-    that occurs.
-    """
-    sides, split = comparison.sides, comparison.split
-    gap = F.abs(F.col(sides.source.forms[0]) - F.col(sides.target.forms[0]))
-    # Wrapped in a struct, the null group joins like any other.
-    gaps = split.ordinary.joined().select(F.struct(by).alias("group"), gap.alias("gap"))
-    exact = [F.count("*").alias("pairs"), F.max("gap").alias("max_gap")]
-    estimated = F.percentile_approx("gap", list(quantiles.values()), QUANTILE_ACCURACY).alias("quantiles")
-
-    if split.crowded:
-        summaries = cut_lineage(_summaries(split.crowded, by))
-        parts = stack(gaps.groupBy("group").agg(*exact), summaries.select("group", "pairs", "max_gap"))
-        totals = parts.groupBy("group").agg(F.sum("pairs").alias("pairs"), F.max("max_gap").alias("max_gap"))
-        weighted = stack(gaps.withColumn("weight", F.lit(1.0)), _summary_gaps(summaries))
-        groups = totals.join(_in_equal_units(weighted, totals).groupBy("group").agg(estimated), "group")
-    else:
-        groups = gaps.groupBy("group").agg(*exact, estimated)
-    return groups.select(
-        "group.*",
-        F.col("pairs").try_cast("bigint").alias("pairs"),
-        "max_gap",
-        *[F.col("quantiles")[index].alias(name) for index, name in enumerate(quantiles)],
-    )
-
-
 def fingerprint(value: Column) -> Column:
     """A hash for sketches, null for null. Sketches would skip empty text and tell 1 from '1'."""
     return F.when(value.isNotNull(), F.xxhash64(value.cast("string")))
@@ -144,50 +104,3 @@ def fingerprint(value: Column) -> Column:
 
 def _widest_gap(source: str, target: str) -> Column:
     return F.greatest(F.abs(F.max(source) - F.min(target)), F.abs(F.max(target) - F.min(source)))
-
-
-def _summaries(crowded: Sides, by: str) -> DataFrame:
-    """Per crowded key and group: exact ``pairs`` and ``max_gap``, and both sides as weighted quantiles."""
-    places = F.expr(f"array({', '.join(f'{(point + 0.5) / SUMMARY_POINTS}D' for point in range(SUMMARY_POINTS))})")
-
-    def summarise(side: Side, *labels: Column) -> DataFrame:
-        def weighed(value: Column, index: Column) -> Column:
-            rows_up_to = [F.rint(F.col("size") / SUMMARY_POINTS * point) for point in (index, index + 1)]
-            return F.struct(value.alias("value"), (rows_up_to[1] - rows_up_to[0]).alias("weight"))
-
-        form = side.forms[0]
-        sketched = side.rows.groupBy(*crowded.keys, *labels).agg(
-            F.count("*").alias("size"),
-            F.min(form).alias("low"),
-            F.max(form).alias("high"),
-            F.percentile_approx(form, places, QUANTILE_ACCURACY).alias("points"),
-        )
-        points = F.filter(F.transform("points", weighed), lambda point: point["weight"] > 0).alias("points")
-        summary = F.struct("size", "low", "high", points)
-        return sketched.withColumn(side.role, summary).drop("size", "low", "high", "points")
-
-    source, target = summarise(crowded.source, F.struct(by).alias("group")), summarise(crowded.target)
-    return lookup(source, target, crowded.keys, "inner").withColumns(
-        {
-            "pairs": pair_count(F.col("source.size"), F.col("target.size")),
-            "max_gap": F.expr("greatest(abs(source.high - target.low), abs(target.high - source.low))"),
-        }
-    )
-
-
-def _summary_gaps(summaries: DataFrame) -> DataFrame:
-    """The gaps between the two sides' quantiles, each with the ``weight`` of the pairs it stands for."""
-    return (
-        spread(summaries)
-        .select("group", F.col("target.points").alias("target"), F.explode("source.points").alias("source"))
-        .withColumn("target", F.explode("target"))
-        .selectExpr("group", "abs(source.value - target.value) AS gap", "source.weight * target.weight AS weight")
-    )
-
-
-def _in_equal_units(weighted: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each gap once per unit of its weight, since Spark's quantile sketch takes no weights."""
-    unit = F.greatest(F.col("pairs").cast("double") / WEIGHT_UNITS, F.lit(1.0)).alias("unit")
-    units = F.floor(F.col("weight") / F.col("unit") + F.rand(seed=1)).cast("int").alias("units")
-    counted = lookup(weighted, totals.select("group", unit), "group").select("group", "gap", units)
-    return counted.select("group", F.explode(F.array_repeat("gap", F.col("units"))).alias("gap"))

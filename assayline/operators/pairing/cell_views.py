@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from assayline.functions.expressions import any_of
 from assayline.operators.pairing.sides import Side, Sides
@@ -31,18 +30,16 @@ class CellViews:
 
     def view_counts(self, side: Side, cell_sets: Sequence[Sequence[int]], labels: Sequence[str] = ()) -> DataFrame:
         """The ``copies`` of each distinct view per key and ``labels``; ``view`` numbers the set of cells."""
-        views = [
-            F.struct(F.lit(number).alias("view"), *self._fields(side, cells)) for number, cells in enumerate(cell_sets)
-        ]
-        return _counted(side.rows.select(*self._keys, *labels, F.inline(F.array(*views))))
+        views = [f"struct({number} AS view, {self._fields(side, cells)})" for number, cells in enumerate(cell_sets)]
+        return self._counted(side, views, labels)
 
     def value_counts(self, side: Side) -> DataFrame:
         """The ``copies`` of each distinct value per key and ``cell``, as its form and its ``text``."""
         views = [
-            F.struct(F.lit(index).alias("cell"), *self._fields(side, [index]), F.expr(f"string({value}) AS text"))
+            f"struct({index} AS cell, {self._fields(side, [index])}, string({value}) AS text)"
             for index, value in enumerate(side.values)
         ]
-        return _counted(side.rows.select(*self._keys, F.inline(F.array(*views))))
+        return self._counted(side, views)
 
     def differing_values(self, source: DataFrame, target: DataFrame) -> DataFrame:
         """Value counts of both sides, paired per key and cell where they differ, as ``source`` and ``target``."""
@@ -55,19 +52,19 @@ class CellViews:
         pairs = source.select(*on, fields.alias("source")).join(target.select(*on, fields.alias("target")), on)
         return pairs.where(any_of([F.col("source.exact") != F.col("target.exact"), *gaps]))
 
-    def _fields(self, side: Side, cells: Sequence[int]) -> list[Column]:
-        lists = [
-            F.array(*[F.col(side.forms[index]).cast(kind) for index in cells if self._types.get(index) == kind])
-            .cast(ArrayType(kind))
-            .alias(f"type{number}")
-            for number, kind in enumerate(dict.fromkeys(self._types.values()))
+    def _fields(self, side: Side, cells: Sequence[int]) -> str:
+        by_type = [
+            ", ".join(side.forms[index] for index in cells if self._types.get(index) == kind)
+            for kind in dict.fromkeys(self._types.values())
         ]
+        lists = ", ".join(f"array({forms}) AS type{number}" for number, forms in enumerate(by_type))
         axes = [
-            F.expr(f"{side.forms[index] if index in cells else 'double(NULL)'} AS {axis}")
-            for index, axis in self._axes.items()
+            f"{side.forms[index] if index in cells else 'double(NULL)'} AS {axis}" for index, axis in self._axes.items()
         ]
-        return [(F.struct(*lists) if lists else F.lit(0)).alias("exact"), *axes]
-
+        return ", ".join([f"struct({lists or 0}) AS exact", *axes])
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    def _counted(self, side: Side, views: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+        common = {side.forms[index]: F.col(side.forms[index]).cast(kind) for index, kind in self._types.items()}
+        each_view = F.expr(f"inline(array({', '.join(views)}))")
+        spread = side.rows.withColumns(common).select(*self._keys, *labels, each_view)
+        return spread.groupBy(spread.columns).agg(F.count("*").alias("copies"))

@@ -12,6 +12,7 @@ from assayline.errors import SpecError
 from assayline.functions.expressions import moment
 from assayline.operators import estimates
 from assayline.operators.comparison import Comparison
+from assayline.operators.gaps import gap_quantiles
 from assayline.operators.pairing.sides import prepare_sides
 from assayline.operators.risk import RiskModel
 from assayline.operators.skew import stack
@@ -71,7 +72,7 @@ def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per currency how far bronze and silver amounts lie apart, as a basis for tolerances."""
     comparison = Comparison(*invoice_lines(spark, data_dir), [LINE_KEY], [LINE_AMOUNT], carry=["currency"])
-    return estimates.gap_quantiles(comparison, "currency", GAP_QUANTILES)
+    return gap_quantiles(comparison, "currency", GAP_QUANTILES)
 
 
 def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

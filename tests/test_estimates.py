@@ -14,6 +14,7 @@ from assayline import ColumnRule, Comparison, KeyPair
 from assayline.errors import SpecError
 from assayline.operators import estimates
 from assayline.operators.forecast import forecast_latest_counts
+from assayline.operators.gaps import gap_quantiles
 from assayline.operators.pairing.key_load import LoadLimits
 from assayline.operators.pairing.sides import prepare_sides
 from assayline.operators.risk import RiskModel
@@ -125,7 +126,7 @@ def test_gap_quantiles_under_a_crowded_key(spark):
         carry=["currency"],
         limits=LoadLimits(probe_share=1),
     )
-    found = estimates.gap_quantiles(comparison, "currency", queries.GAP_QUANTILES).collect()
+    found = gap_quantiles(comparison, "currency", queries.GAP_QUANTILES).collect()
     assert comparison.split.crowded
     assert {row.currency for row in found} == {"common", "rare", "apart", None}
     for row in found:
