@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from assayline.errors import AssaylineError
 from assayline.plans.discovery import discover_schemas
-from assayline.plans.drift_check import DESCRIBES_TABLE, check_drift, halt_on_drift
+from assayline.plans.drift_check import DESCRIBES_TABLE, check_drift, halt_on_drift, refuse_blocked
 from assayline.plans.ingest import DEFAULT_ENV, IngestReport, QualityReport, dry_run, ingest_source
 from assayline.plans.reconcile import KEY_MODES, close_abandoned_runs, reconcile_source
 from assayline.plans.replay import replay_entity
@@ -24,7 +24,7 @@ from assayline.plans.workflow import run_workflow
 from assayline.runtime import build_session
 from assayline.sources.feeds import LandingZone
 from assayline.sources.table_folder import TableFolder
-from assayline.sources.warehouse import Warehouse
+from assayline.sources.warehouse import SESSION_CATALOG, Warehouse
 from assayline.spec import SPEC_TABLE
 
 log = logging.getLogger("assayline")
@@ -42,8 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(f"assayline {options.command}")
     inputs = TableFolder(spark, options.inputs) if options.inputs else None
+    warehouse = Warehouse(spark, options.warehouse, options.database, inputs, options.catalog)
     try:
-        outcome = options.job(Warehouse(spark, options.warehouse, options.database, inputs), options)
+        outcome = options.job(warehouse, options)
     except AssaylineError as error:
         log.error("%s", error)
         return 1
@@ -61,9 +62,11 @@ def _workflow(warehouse: Warehouse, options: Namespace) -> Outcome:
 
 
 def _drift(warehouse: Warehouse, options: Namespace) -> Outcome:
-    """Record schema drift, and fail if it halts a source."""
+    """Record schema drift, and fail if it halts a source or a named source cannot be checked."""
     found = check_drift(warehouse, options.source, options.run_id, options.spec_table)
     halt_on_drift(found)
+    if options.source:
+        refuse_blocked(found)
     return {"verdicts": dict(found.groupBy("verdict").count().collect())}
 
 
@@ -147,6 +150,7 @@ def _parser() -> ArgumentParser:
     tables, source, entity, run, env, zone, trigger, table = [ArgumentParser(add_help=False) for _ in range(8)]
     tables.add_argument("--warehouse", required=True, help="folder under which tables are written")
     tables.add_argument("--database", default="ctl", help="database of the control tables and of plain table names")
+    tables.add_argument("--catalog", default=SESSION_CATALOG, help="what three-part names call the session's catalog")
     tables.add_argument("--inputs", help="folder of read-only tables stored as <name>.parquet")
     tables.add_argument("--spec-table", default=SPEC_TABLE, help="default: %(default)s")
     source.add_argument("--source", required=True, help="the dataflow_group to run")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from assayline.functions.expressions import enclosed, quoted
 from assayline.spec import PLACEHOLDER
@@ -58,3 +59,19 @@ def orderable(value: str, data_type: DataType, depth: int = 0) -> str:
             members = ", ".join(f"{form} AS {quoted(fields[path].name)}" for path, form in converted.items())
             return f"if({value} IS NULL, NULL, struct({members}))"
     return value
+
+
+def digest(fields: Iterable[StructField]) -> list[str]:
+    """Two 64-bit hashes that stand for the values of these columns, so that the values need not be shuffled.
+
+    Spark's hash skips nulls, which would confuse ``(1, null)`` with ``(null, 1)``. So each value
+    comes with a flag for null, and a nested value is hashed as its JSON text.
+    """
+
+    def flat(field: StructField) -> str:
+        value = quoted(field.name)
+        is_nested = isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
+        return f"to_json(array({orderable(value, field.dataType)}))" if is_nested else f"{value} IS NULL, {value}"
+
+    values = [flat(field) for field in fields]
+    return [f"xxhash64({', '.join([str(seed), *values])})" for seed in (0, 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assayline.functions.comparable import digest
 from assayline.functions.expressions import named, quoted, share
 from assayline.functions.json_text import is_blank, read_json
 from assayline.operators.skew import lookup
@@ -21,9 +22,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
     ``file_path``, ``arrived_at``, ``line_no`` and ``line_text``. A file is reduced to a 128-bit
     digest while it is read, so no text is shuffled and no two files are compared.
     """
-    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in (0, 1)]
+    hashes = [F.bit_xor(F.expr(half)) for half in digest(lines.select("line_no", "line_text").schema)]
     files = lines.groupBy("folder", "file_path").agg(
-        F.min("arrived_at").alias("arrived_at"), F.count("*").alias("line_count"), F.array(*digest).alias("digest")
+        F.min("arrived_at").alias("arrived_at"), F.count("*").alias("line_count"), F.array(*hashes).alias("digest")
     )
     content = ["folder", "line_count", "digest"]
     originals = (

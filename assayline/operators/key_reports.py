@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.comparable import orderable
+from assayline.functions.comparable import digest, orderable
 from assayline.functions.expressions import is_true, named, pair_count, quoted, share, total
 from assayline.operators.quality import is_kept
 from assayline.operators.skew import lookup, stack
@@ -67,14 +67,14 @@ def one_sided_keys(bronze: DataFrame, silver: DataFrame, key: KeyPair, changed_a
 def repeated_keys(bronze: DataFrame, silver: DataFrame, key: KeyPair, ignore: Sequence[str] = ()) -> DataFrame:
     """The keys that repeat on either side, with their distinct bronze ``source_versions``.
 
-    Rows that differ only in the columns to ``ignore`` are one version, delivered again.
+    Rows that differ only in the columns to ``ignore`` are one version, delivered again. Versions are
+    told apart by a 128-bit digest, so only keys and digests are shuffled.
     """
+    content = digest(field for field in bronze.schema if field.name not in ignore)
     versions = (
         bronze.where(named(key.source).isNotNull())
-        .selectExpr(*_groupable(bronze))
-        .groupBy(*[named(name) for name in bronze.columns if name not in ignore])
+        .groupBy(named(key.source).alias("key_value"), *map(F.expr, content))
         .agg(F.count("*").alias("source_rows"))
-        .select(named(key.source).alias("key_value"), "source_rows")
     )
     published = silver.select(named(key.target).alias("key_value"), F.lit(1).alias("target_rows")).dropna()
     keys = stack(versions, published).groupBy("key_value").agg(
@@ -110,7 +110,7 @@ def row_differences(refreshed: DataFrame, published: DataFrame) -> DataFrame:
     Maps cannot be grouped by, so they are compared and shown as their sorted entries.
     """
     columns = [named(name) for name in refreshed.columns]
-    forms = _groupable(refreshed)
+    forms = [f"{orderable(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in refreshed.schema]
     counts = count_sides(refreshed.selectExpr(*forms), published.selectExpr(*forms), refreshed.columns)
     return counts.where("source_rows != target_rows").select(
         *columns, F.col("target_rows").alias("published_rows"), F.col("source_rows").alias("refreshed_rows")
@@ -127,8 +127,3 @@ def control_totals(source: DataFrame, target: DataFrame, by: Sequence[str], amou
         total("target_amount").cast(MONEY_TYPE).alias("target_amount"),
     )
     return totals.withColumn("amount_gap", (F.col("target_amount") - F.col("source_amount")).cast(MONEY_TYPE))
-
-
-def _groupable(rows: DataFrame) -> list[str]:
-    """Every column under its own name, in a type that can be grouped by."""
-    return [f"{orderable(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in rows.schema]

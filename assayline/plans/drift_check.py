@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayline.errors import DriftError, MissingTableError
+from assayline.errors import BlockedSourceError, DriftError, MissingTableError
 from assayline.functions import spec_fields
 from assayline.functions.expressions import moment
 from assayline.operators import drift
 from assayline.runtime import cut_lineage, local_frame, run_together, utc_now
 from assayline.sources.control import ControlTables
 from assayline.sources.warehouse import Warehouse
-from assayline.spec import SPEC_TABLE
+from assayline.spec import ENGINE_VERSION, SPEC_TABLE
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +68,13 @@ def halt_on_drift(found: DataFrame) -> None:
         raise DriftError(f"contract columns are missing at the source of {halting}; see drift_events")
 
 
+def refuse_blocked(found: DataFrame) -> None:
+    """Raise if, among the findings, a source went unchecked because it needs a newer engine."""
+    blocked = _some_names(found.where(F.col("verdict") == "blocked"))
+    if blocked:
+        raise BlockedSourceError(f"the source of {blocked} needs an engine newer than {ENGINE_VERSION}")
+
+
 def _read_optional(warehouse: Warehouse, table: str) -> DataFrame:
     """Without policies every source only warns, and without descriptions every entity is skipped."""
     schema = _OPTIONAL_INPUTS[table]

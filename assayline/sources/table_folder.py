@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,7 +26,7 @@ class TableFolder:
         self._schemas: dict[str, StructType] = {}
 
     def has(self, name: str) -> bool:
-        return re.fullmatch(r"[\w.-]+", name) is not None and Files(self.spark).exists(self._location(name))
+        return re.fullmatch(r"[\w.-]+", name) is not None and self._files.exists(self._location(name))
 
     def read(self, name: str) -> DataFrame:
         if name in self._schemas:
@@ -43,5 +44,9 @@ class TableFolder:
         """A stream refuses the path of a single file, but takes a pattern that matches it."""
         return f"{self.path}/{{{name}.parquet}}"
 
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark)
+
     def _location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

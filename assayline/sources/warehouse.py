@@ -19,7 +19,7 @@ from assayline.sources import catalog
 from assayline.sources.files import Files
 from assayline.sources.table_folder import TableFolder
 
-_SESSION_CATALOG = "spark_catalog"
+SESSION_CATALOG = "spark_catalog"
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ class Warehouse:
 
     Plain names belong to ``database``; dotted names address any table that the session knows.
     A name that is neither falls back on the read-only ``inputs``, so writing such a table changes
-    a copy. Written tables are external tables under ``root``.
+    a copy. Written tables are external tables under ``root``, in the session's own catalog. Specs
+    with three-part names may call that catalog ``catalog_alias``.
 
     A refresh writes a new folder and then points the table at it. An append writes a folder aside
     and renames it in, which needs the atomic rename that streaming checkpoints need too. Any number
@@ -53,11 +54,19 @@ class Warehouse:
     :meth:`unused_folders` tells a retention job what can go.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str, inputs: TableFolder | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str,
+        inputs: TableFolder | None = None,
+        catalog_alias: str = SESSION_CATALOG,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.inputs = inputs
+        self.catalog_alias = catalog_alias
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str | None = None) -> Warehouse:
@@ -148,6 +157,10 @@ class Warehouse:
             staged = f"{folder}/staging/{unique}"
             rows.write.parquet(staged)
             self._files.rename(staged, f"{folder}/{current.data_folder}/{once_as or f'append-{unique}'}")
+        self.relist(name)
+
+    def relist(self, name: str) -> None:
+        """Make the session forget which files a table or view had, so that it sees later appends."""
         self.spark.catalog.refreshTable(self.identifier(name))
 
     def define_view(self, name: str, query: str) -> None:
@@ -164,8 +177,11 @@ class Warehouse:
 
     def _name_parts(self, name: str) -> list[str]:
         qualified = name if "." in name else f"{self.database}.{name}"
-        parts = [part.strip("`") for part in qualified.lower().split(".")]
-        return parts[1:] if len(parts) > 2 and parts[0] == _SESSION_CATALOG else parts
+        parts = [part.strip("`") for part in qualified.split(".")]
+        if len(parts) > 2 and parts[0].lower() in (SESSION_CATALOG, self.catalog_alias.lower()):
+            parts = parts[1:]
+        # The session's catalog ignores case, but others may not.
+        return [part.lower() for part in parts] if len(parts) == 2 else parts
 
     def _folder(self, name: str) -> str:
         parts = self._name_parts(name)
@@ -189,6 +205,8 @@ class Warehouse:
         return current
 
     def _writable(self, name: str) -> TableDefinition | None:
+        if len(self._name_parts(name)) > 2:
+            raise ForeignTableError(f"table {name} belongs to another catalog, so it can only be read")
         known = self._in_catalog(name)
         current = self.definition(name) if known else None
         if known and current is None:

@@ -101,6 +101,12 @@ def test_a_refused_job_exits_with_a_failure(shop):
     assert run(shop, "compact", "--table", "unknown") == 1
 
 
+def test_the_drift_check_of_a_named_source_fails_if_it_needs_a_newer_engine(spark, warehouse):
+    warehouse.replace("dataflow_spec", spec_frame(spark, {**SPEC, "framework_min_version": "2"}))
+    assert run(warehouse, "drift", "--run-id", "all") == 0
+    assert run(warehouse, "drift", "--run-id", "one", "--source", "shop") == 1
+
+
 def test_a_dry_run_prints_the_silver_schemas(shop, outcome):
     schemas = outcome(shop, "ingest", "--source", "shop", "--dry-run")["silver_schemas"]
     assert schemas["shop.item"].startswith("id INT,price INT")

@@ -129,6 +129,14 @@ def test_dotted_names_address_other_databases(spark, warehouse):
     assert spark.table(name).count() == 3
 
 
+def test_another_catalog_is_written_only_as_an_alias_of_the_sessions(spark, warehouse):
+    name = f"Lake.{warehouse.database}.Numbers"
+    with pytest.raises(ForeignTableError):
+        warehouse.replace(name, spark.range(1))
+    Warehouse(spark, warehouse.root, "other", catalog_alias="lake").replace(name, spark.range(2))
+    assert warehouse.read("numbers").count() == 2
+
+
 def test_writing_an_input_table_changes_a_copy(spark, warehouse, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "numbers.parquet"))
     warehouse.inputs = TableFolder(spark, str(tmp_path))
