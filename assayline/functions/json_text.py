@@ -51,8 +51,8 @@ def read_object_list(text: Column, element_type: str) -> Column:
 
 
 def object_keys(text: Column) -> Column:
-    """The distinct top-level keys of a JSON object; null for any other text."""
-    return F.when(is_well_formed(text), F.array_distinct(F.json_object_keys(text)))
+    """The top-level keys of a JSON object, repeats included; null for any other text."""
+    return F.when(is_well_formed(text), F.json_object_keys(text))
 
 
 def last_entries(entries: Column) -> Column:

@@ -74,6 +74,11 @@ def connection() -> Column:
     return F.coalesce(source_detail("connection"), F.concat("dataflow_group", F.lit("_sample")))
 
 
+def column_names() -> Column:
+    """Just the ``name`` and ``target`` of each of ``column_transforms``; null if it is malformed."""
+    return read_object_list(F.col("column_transforms"), "struct<name: string, target: string>")
+
+
 def column_rules() -> Column:
     """``column_transforms`` with its defaults filled in; null if it is malformed."""
 

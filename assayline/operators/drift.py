@@ -110,7 +110,7 @@ def broken_columns(specs: DataFrame, describes: DataFrame) -> DataFrame:
     drift = with_drift(active_specs(specs), describes)
     has_missing = F.size("missing_columns") > 0
     decoded = drift.withColumns(
-        {"rules": F.when(has_missing, spec_fields.column_rules()), "keys": F.when(has_missing, spec_fields.key_pairs())}
+        {"rules": F.when(has_missing, spec_fields.column_names()), "keys": F.when(has_missing, spec_fields.key_pairs())}
     )
     column = F.col("column_name")
     targets = F.filter("rules", lambda rule: rule["name"] == column)["target"]

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from assayline.functions.expressions import named
-from assayline.operators.skew import row_salt
+from assayline.operators.skew import row_salt, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 _SALT = "__salt"
+# Enough salts to cut a value finely, yet few enough to compress well in the shuffle.
+_SALTS_PER_PARTITION = 4
 _CHEAP_TO_HASH = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -27,8 +29,8 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows
     order = [named(column) for column in columns]
     salt = row_salt([named(field.name) for field in rows.schema if isinstance(field.dataType, _CHEAP_TO_HASH)])
-    ranged = rows.withColumn(_SALT, salt).repartitionByRange(*order, _SALT)
-    return ranged.drop(_SALT).sortWithinPartitions(*order)
+    salted = rows.withColumn(_SALT, salt % (_SALTS_PER_PARTITION * shuffle_partitions(rows)))
+    return salted.repartitionByRange(*order, _SALT).drop(_SALT).sortWithinPartitions(*order)
 
 
 def cluster_columns(

@@ -22,7 +22,7 @@ from assayline.operators.estimates import fingerprint
 from assayline.operators.mapping import map_columns
 from assayline.operators.quality import quality_counts
 from assayline.operators.skew import first_per_group, stack
-from assayline.runtime import run_together
+from assayline.runtime import cut_lineage, run_together
 from assayline.spec import BRONZE_ALIAS, DROP, ColumnRule, Expectation, KeyPair
 
 # A silver column is mapped only if some bronze column explains this share of its values.
@@ -91,17 +91,14 @@ def infer_spec(bronze: DataFrame, silver: DataFrame) -> DraftSpec:
     overlap = _likeliest_key(bronze, silver)
     key = KeyPair(overlap.source.name, overlap.target.name)
     source, target = _one_per_key(bronze, key.source, BRONZE_ALIAS), _one_per_key(silver, key.target, _SILVER_ALIAS)
-    records = source.join(target, _KEY, "left").drop(_KEY).persist()
+    records = cut_lineage(source.join(target, _KEY, "left").drop(_KEY))
     evidence = _Evidence(records, bronze.schema, silver.schema)
-    try:
-        transformed = list(evidence.refined(evidence.best_sources(), evidence.transforms))
-        scores, (drop_rules, overall) = run_together(
-            bronze.sparkSession,
-            lambda: evidence.refined(transformed, evidence.comparisons),
-            lambda: _drop_rules(records, transformed),
-        )
-    finally:
-        records.unpersist()
+    transformed = list(evidence.refined(evidence.best_sources(), evidence.transforms))
+    scores, (drop_rules, overall) = run_together(
+        bronze.sparkSession,
+        lambda: evidence.refined(transformed, evidence.comparisons),
+        lambda: _drop_rules(records, transformed),
+    )
 
     if _Fate(overlap.source.nulls, overlap.target.nulls).are_dropped(overall):
         drop_rules.insert(0, _is_present(key.target))

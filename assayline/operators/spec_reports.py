@@ -74,7 +74,7 @@ def key_pairs(specs: DataFrame) -> DataFrame:
 def problems(specs: DataFrame) -> DataFrame:
     """One row per active spec and ``problem`` that would break its ingest or reconciliation."""
     active = active_specs(specs)
-    decoded = active.withColumns({"rules": spec_fields.column_rules(), "keys": spec_fields.key_pairs()})
+    decoded = active.withColumns({"rules": spec_fields.column_names(), "keys": spec_fields.key_pairs()})
     found = spec_fields.problems(F.col("rules"), F.col("keys"), spec_fields.quality_actions())
     own = decoded.select("dataflow_id", F.explode(found).alias("problem"))
 

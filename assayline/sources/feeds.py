@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DateType, NullType, StringType, StructField, StructType
 
+from assayline.errors import FeedError
 from assayline.functions.expressions import named, unless_empty
 from assayline.functions.json_text import is_blank, read_json
 from assayline.sources.table_folder import ACCEPT_LATE_FILES
@@ -45,12 +48,12 @@ class Feed:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def file_schema(self, spark: SparkSession) -> StructType:
-        """The schema that the files carry. For CSV that is the header's names, all as text."""
-        return spark.read.format(self.file_format).options(**self._reader_options()).load(self.path).schema
+        """The columns that any of the files carries. For CSV they are a header's names, all as text."""
+        return self._load(spark.read.format(self.file_format).option("mergeSchema", "true")).schema
 
     def lines(self, spark: SparkSession, stamps: Mapping[str, Column]) -> DataFrame:
         """The stream of lines that are not blank, as the column ``LINE``, beside the ``stamps``."""
-        text = spark.readStream.options(**self._reader_options()).text(self.path)
+        text = self._load(spark.readStream.format("text"))
         stamped = text.select(F.col("value").alias(LINE), *[stamp.alias(name) for name, stamp in stamps.items()])
         return stamped.where(~is_blank(F.col(LINE)))
 
@@ -61,13 +64,19 @@ class Feed:
         """
         if self.file_format == JSON:
             return json_records(self.lines(spark, stamps), schema)
-        reader = spark.readStream.format(self.file_format).options(**self._reader_options())
+        reader = spark.readStream.format(self.file_format)
         if self.file_format != CSV:
-            return reader.schema(schema).load(self.path).withColumns(dict(stamps))
-        texts = reader.schema(StructType([StructField(name, StringType()) for name in schema.names])).load(self.path)
+            return self._load(reader.schema(schema)).withColumns(dict(stamps))
+        texts = self._load(reader.schema(StructType([StructField(name, StringType()) for name in schema.names])))
         typed = {column.name: _from_text(unless_empty(named(column.name)), column.dataType) for column in schema}
         return texts.withColumns({**typed, **stamps})
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        try:
+            return reader.options(**self._reader_options()).load(self.path)
+        except AnalysisException as error:
+            raise FeedError(f"cannot read the {self.file_format} feed {self.path}: {error.getMessage()}") from error
+
     def _reader_options(self) -> dict[str, str]:
         defaults = {"recursiveFileLookup": "true", **ACCEPT_LATE_FILES, **_FORMAT_OPTIONS.get(self.file_format, {})}
         has_own_limit = any(name.lower().endswith("pertrigger") for name in self.options)

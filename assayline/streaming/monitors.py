@@ -16,12 +16,13 @@ from assayline.functions.watermark_text import watermark_text
 from assayline.operators import quality
 from assayline.operators.comparison import Comparison
 from assayline.operators.skew import lookup, stack
-from assayline.runtime import run_together
+from assayline.runtime import cut_lineage, run_together
 from assayline.sources.warehouse import Warehouse
 from assayline.spec import FAIL, ColumnRule, Expectation, KeyPair
 from assayline.streaming.batches import catch_up
 
 _MARKS_SCHEMA = "entity string, cursor_column string, last_value string, rows_seen bigint"
+_FILE_EVENTS_SCHEMA = "file_path string, column_name string, kind string, lines_with_column bigint, file_records bigint"
 # The table property that names the last batch whose rows a table of marks has counted.
 _LAST_BATCH = "ingest.last_batch"
 
@@ -149,24 +150,36 @@ def watch_feed_drift(warehouse: Warehouse, lines: DataFrame, contract: Sequence[
     """Keep the drift events of a JSON feed current, from a stream of ``file_path`` and ``line_text``.
 
     A column is missing from a file only while none of its lines has it, so events are derived from
-    running counts of keys, and those of a file are redone whenever more of its lines arrive.
+    running counts of keys. A batch appends the events of the files that it has added lines to, and
+    the view ``events_table`` shows those that were derived from all of their file's lines so far.
     """
-    key_counts = RunningCounts(warehouse, f"{events_table}_keys")
+    key_counts, log = RunningCounts(warehouse, f"{events_table}_keys"), f"{events_table}_log"
     key_counts.declare(StructType.fromDDL("file_path string, column_name string"), ["lines"])
-    warehouse.declare(events_table, _file_drift(warehouse.read(key_counts.name), contract).schema)
+    warehouse.declare(log, StructType.fromDDL(_FILE_EVENTS_SCHEMA))
+    warehouse.define_view(
+        events_table,
+        f"""SELECT * FROM {warehouse.identifier(log)} AS event
+            LEFT SEMI JOIN {warehouse.identifier(key_counts.name)} AS seen
+            ON seen.column_name IS NULL AND seen.file_path = event.file_path AND seen.lines = event.file_records""",
+    )
 
     def store(batch: DataFrame, name: str) -> None:
-        key_counts.add(_key_counts(batch), name)
-        warehouse.replace(events_table, _file_drift(warehouse.read(key_counts.name), contract))
+        arrived = cut_lineage(_key_counts(batch))
+        key_counts.add(arrived, name)
+        touched = arrived.where(F.col("column_name").isNull()).select("file_path")
+        so_far = warehouse.read(key_counts.name).join(touched, "file_path", "left_semi")
+        warehouse.append(log, _file_drift(so_far, contract), once_as=name)
 
     catch_up(lines.select("file_path", "line_text"), key_counts.checkpoint, store)
 
 
 def _key_counts(lines: DataFrame) -> DataFrame:
     """Per file and key, the JSON objects that have it. The null key counts all objects of the file."""
-    keys = F.array_append(object_keys(F.col("line_text")), F.lit(None).cast("string"))
-    spread = lines.select("file_path", F.explode(keys).alias("column_name"))
-    return spread.groupBy("file_path", "column_name").agg(F.count("*").alias("lines"))
+    # Most lines of a file have the same keys, so lists of keys are counted before they are taken apart.
+    shapes = lines.groupBy("file_path", object_keys(F.col("line_text")).alias("keys")).agg(F.count("*").alias("lines"))
+    keys = F.array_append(F.array_distinct("keys"), F.lit(None).cast("string"))
+    spread = shapes.select("file_path", F.explode(keys).alias("column_name"), "lines")
+    return spread.groupBy("file_path", "column_name").agg(F.sum("lines").alias("lines"))
 
 
 def _file_drift(key_counts: DataFrame, contract: Sequence[str]) -> DataFrame:

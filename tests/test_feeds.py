@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from assayline import EntitySpec, Feed, LandingZone
-from assayline.errors import SpecError
+from assayline.errors import FeedError, SpecError
 from assayline.sources.feed_archive import archived_path, restore_files
 from assayline.streaming.landing import BronzeTable, land_feed
 from tests.support import assert_same_rows, frame, stop_once_after
@@ -79,6 +79,18 @@ def test_formats_that_carry_structure(spark, warehouse, folder, file_format, sch
     assert_same_rows(landed(warehouse, Feed(str(folder), file_format, schema)), rows)
 
 
+def test_a_column_that_only_some_parquet_files_have_is_landed(spark, warehouse, folder):
+    for schema, row in (("id int", (1,)), ("id int, note string", (2, "new")), ("id int", (3,))):
+        frame(spark, schema, [row]).write.mode("append").parquet(str(folder))
+    assert_same_rows(landed(warehouse, Feed(str(folder), "parquet")), [(1, None), (2, "new"), (3, None)])
+
+
+def test_a_feed_that_cannot_be_read_is_named(warehouse, folder):
+    for feed in (Feed(str(folder / "typo"), schema="n int"), Feed(str(folder), "parquet")):
+        with pytest.raises(FeedError, match=folder.name):
+            land_feed(warehouse, feed, BRONZE)
+
+
 def test_selection_orders_columns_and_must_exist(warehouse, folder):
     deliver(folder / "a.csv", "a,b,c", "1,2,3")
     feed = Feed(str(folder), "csv")
