@@ -51,27 +51,31 @@ class SampleSearch:
         return f"array({', '.join(lists)}) AS leads"
 
     def fetch(self, leads: Sequence[Sequence[int]]) -> DataFrame:
-        """The samples, as the key columns, ``cell``, ``source_value`` and ``target_value``.
+        """The samples, as the key columns, ``cell``, ``source_value`` and ``target_value``."""
+        # Columns without a lead have no differences, and need not be read again.
+        cells = [number for number, ranks in enumerate(leads) if ranks]
+        may_be_sample = self._may_be_sample(leads)
+        near = self._split.ordinary.with_cells(cells).narrowed(lambda rows: rows.where(may_be_sample))
 
-        A column's samples lie in the buckets of its leads, and if it has ``limit`` leads, they
-        rank no higher than the last.
-        """
-        ceilings = [_LOWEST_RANK] * _BUCKETS
-        for ranks in leads:
-            ceiling = ranks[-1] if len(ranks) == self._limit else _HIGHEST_RANK
-            for rank in ranks:
-                ceilings[rank % _BUCKETS] = max(ceilings[rank % _BUCKETS], ceiling)
-        # One text literal plans much faster than a thousand numbers, and is folded to the same array.
-        own_ceiling = f"CAST(split('{','.join(map(str, ceilings))}', ',') AS array<bigint>)[int({self.bucket})]"
-        may_be_sample = f"{self._rank} <= {max(ceilings)}L AND {self._rank} <= {own_ceiling}" if any(leads) else "false"
-
-        near = self._split.ordinary.narrowed(lambda rows: rows.where(may_be_sample))
         pairs, key_order = near.differing_pairs(), [F.expr(self._rank), *near.keys]
         if near.blocks is not None:
             # A hot key may rank low. Of pairs that differ in the same columns, only the first can be samples.
             pattern = F.concat(*[F.expr(f"if({cell}, 'x', '-')") for cell in near.differs])
             pairs = first_per_group(pairs.withColumn("__pattern", pattern), ["__pattern"], key_order, self._limit)
-        found = near.differing_cells(pairs)
-        if self._split.crowded and near.cells:
+        found = near.differing_cells(pairs).withColumn("cell", F.lit(cells).cast("array<int>")[F.col("cell")])
+        if self._split.crowded and leads:
             found = stack(found, crowded_keys.differing_cells(self._split.crowded, self._limit))
         return first_per_group(found, ["cell"], [*key_order, "source_value", "target_value"], self._limit)
+
+    def _may_be_sample(self, leads: Sequence[Sequence[int]]) -> str:
+        """A column's samples lie in the buckets of its leads; with ``limit`` leads, none ranks above the last."""
+        if not any(leads):
+            return "false"
+        ceilings = [_LOWEST_RANK] * _BUCKETS
+        for ranks in leads:
+            ceiling = ranks[-1] if len(ranks) == self._limit else _HIGHEST_RANK
+            for rank in ranks:
+                ceilings[rank % _BUCKETS] = max(ceilings[rank % _BUCKETS], ceiling)
+        # One text literal plans much faster than a thousand numbers, and is folded to the same array.
+        own_ceiling = f"CAST(split('{','.join(map(str, ceilings))}', ',') AS array<bigint>)[int({self.bucket})]"
+        return f"{self._rank} <= {max(ceilings)}L AND {self._rank} <= {own_ceiling}"

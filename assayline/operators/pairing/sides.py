@@ -112,6 +112,14 @@ class Sides:
         source, target = [replace(side, rows=keep(side.rows)) for side in (self.source, self.target)]
         return replace(self, source=source, target=target)
 
+    def with_cells(self, numbers: Sequence[int]) -> Sides:
+        """The same sides, compared on the cells with these numbers only."""
+        source, target = [
+            replace(side, values=[side.values[n] for n in numbers], forms=[side.forms[n] for n in numbers])
+            for side in (self.source, self.target)
+        ]
+        return replace(self, source=source, target=target, cells=[self.cells[n] for n in numbers])
+
     def _join_inputs(self) -> tuple[DataFrame, DataFrame, list[str]]:
         if self.blocks is None:
             return self.source.rows, self.target.rows, self.keys

@@ -72,6 +72,27 @@ def test_sampled_match_rates(spark, folder):
         assert abs(row.estimate - truth[row.metric]) <= 2 / math.sqrt(row.sampled_keys)
 
 
+def test_a_key_is_clean_only_if_all_its_pairs_agree(spark):
+    sides = {
+        "same": ([("a", None, 1.0)] * 2, [("a", None, 1.25), ("a", None, 0.75)]),
+        "null is zero": ([(None, None, None)], [(None, None, 0.0)]),
+        "null moved": ([("a", None, 1.0)], [(None, "a", 1.0)]),
+        "one version apart": ([("a", "b", 1.0), ("a", "b", 2.0)], [("a", "b", 1.0)]),
+        "not a number": ([("a", "b", math.nan)], [("a", "b", math.nan)]),
+        "lost": ([("a", "b", 1.0)], []),
+        "left over": ([], [("a", "b", 1.0)]),
+        None: ([("a", "b", 1.0)], [("a", "b", 1.0)]),
+    }
+    bronze, silver = [
+        frame(spark, "k string, x string, y string, v double", [(key, *row) for key in sides for row in sides[key][n]])
+        for n in (0, 1)
+    ]
+    rules = [ColumnRule("x", "x"), ColumnRule("y", "y"), ColumnRule("v", "v", tolerance=0.25)]
+    prepared = prepare_sides(bronze, silver, KEY, rules)
+    assert_same_rows(estimates.sampled_match_rates(prepared, 1.0), [("found", 6, 5 / 6), ("clean", 6, 2 / 6)])
+    assert_same_rows(estimates.sampled_match_rates(prepared, 0.0), [("found", 0, None), ("clean", 0, None)])
+
+
 def test_key_overlap(spark, folder):
     columns = {"invoice_line": ("line_id", "line_key"), "contact": ("contact_id", "contact_key")}
     for row in queries.estimate_key_overlap(spark, folder).collect():
