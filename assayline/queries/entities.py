@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.runtime import run_each, scratch_folder
-from assayline.sources.feed_archive import restore_files, restore_records
+from assayline.sources.feed_archive import restore_records
 from assayline.sources.feeds import LandingZone
 from assayline.sources.table_folder import TableFolder
 from assayline.spec import DROP, ColumnRule, EntitySpec, Expectation, KeyPair
@@ -28,6 +28,7 @@ FEED_SCHEMAS = {
     PAYMENTS_FEED: """payment_id bigint, invoice_id bigint, amount decimal(14,2), pay_method string,
                       paid_on date, payer_note string""",
 }
+FEED_HEADERS = {PAYMENTS_FEED: "payment_id,invoice_id,amount,pay_method,paid_on,payer_note"}
 
 LINE_KEY = KeyPair("line_id", "line_key")
 INVOICE_KEY = [KeyPair("invoice_id", "invoice_key"), KeyPair("line_no", "line_number")]
@@ -98,11 +99,7 @@ def restored_zone(spark: SparkSession, data_dir: str, *folders: str) -> LandingZ
     root = scratch_folder(spark, "landing")
 
     def restore(folder: str) -> None:
-        own = lines.where(F.col("folder") == folder)
-        if folder == USAGE_FEED:
-            restore_records(own, f"{root}/{folder}")
-        else:
-            restore_files(own, f"{root}/{folder}", header=True)
+        restore_records(lines.where(F.col("folder") == folder), f"{root}/{folder}", FEED_HEADERS.get(folder))
 
     run_each(spark, restore, folders)
     return LandingZone(root, FEED_SCHEMAS)

@@ -15,28 +15,28 @@ LINES_PER_PART = 100_000
 _ORIGIN = "archived_as"
 
 
-def restore_records(lines: DataFrame, folder: str) -> None:
-    """Add archived lines to a feed folder, as one file per task.
+def restore_records(lines: DataFrame, folder: str, header: str | None = None) -> None:
+    """Add archived lines to a feed folder, joined into one file per task.
 
-    This suits formats such as JSON lines, in which neither the order of lines nor the file they
-    came in matters. It needs no shuffle and makes no small files.
+    This suits JSON lines and CSV, in which neither the order of records nor the file they came in
+    matters. It needs no shuffle and makes no small files. If the archived files begin with a
+    ``header``, each joined file has it once, at its top.
     """
-    lines.select("line_text").write.mode("append").text(folder)
+    text = F.col("line_text")
+    if header:
+        # The lower 33 bits of this id count the rows of a task.
+        is_first = F.monotonically_increasing_id() % 2**33 == 0
+        lines, text = lines.where("line_no > 1"), F.when(is_first, F.concat(F.lit(f"{header}\n"), text)).otherwise(text)
+    lines.select(text).write.mode("append").text(folder)
 
 
-def restore_files(lines: DataFrame, folder: str, header: bool = False, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add each archived file to a feed folder, with its lines in order, in a subfolder named after it.
 
-    A long file is cut into parts that different tasks write; with ``header``, each part starts with
-    the file's first line.
+    A long file is cut into parts that different tasks write.
     """
-    part = F.floor((F.col("line_no") - 1) / lines_per_part).alias("part")
-    parts = lines.select("file_path", part, "line_no", "line_text")
-    if header:
-        later_parts = parts.where(F.col("line_no") > lines_per_part).select("file_path", "part").distinct()
-        headers = parts.where(F.col("line_no") == 1).drop("part")
-        parts = parts.unionByName(later_parts.join(headers, "file_path"))
-    placed = parts.select(F.concat_ws("-", "part", F.url_encode("file_path")).alias(_ORIGIN), "line_no", "line_text")
+    part = F.floor((F.col("line_no") - 1) / lines_per_part)
+    placed = lines.select(F.concat_ws("-", part, F.url_encode("file_path")).alias(_ORIGIN), "line_no", "line_text")
     ordered = spread(placed, _ORIGIN).sortWithinPartitions(_ORIGIN, "line_no").drop("line_no")
     ordered.write.mode("append").partitionBy(_ORIGIN).text(folder)
 

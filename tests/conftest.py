@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
             # A task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from assayline import EntitySpec, Feed, LandingZone
 from assayline.errors import FeedError, SpecError
-from assayline.sources.feed_archive import archived_path, restore_files
+from assayline.sources.feed_archive import archived_path, restore_files, restore_records
 from assayline.streaming.landing import BronzeTable, land_feed
 from tests.support import assert_same_rows, frame, stop_once_after
 
 BRONZE = BronzeTable("bronze")
+ARCHIVE = "file_path string, line_no int, line_text string"
 
 
 @pytest.fixture
@@ -177,11 +178,18 @@ def test_a_spec_can_bring_its_own_schema_and_options():
 
 def test_archived_files_are_restored_in_parts_under_their_names(spark, warehouse, folder):
     names = ["in/plain.csv", "in/50% + ü*[x]=.csv"]
-    lines = [(name, number, str(number) if number > 1 else "n") for name in names for number in range(7, 0, -1)]
-    archive = frame(spark, "file_path string, line_no int, line_text string", lines)
-    restore_files(archive, str(folder), header=True, lines_per_part=3)
-    assert len(list(folder.rglob("*.txt"))) == 6
+    lines = [(name, number, str(number) if number > 1 else "") for name in names for number in range(7, 0, -1)]
+    restore_files(frame(spark, ARCHIVE, lines), str(folder), lines_per_part=3)
+    assert sorted(part.read_text() for part in folder.rglob("*.txt")) == sorted(["\n2\n3\n", "4\n5\n6\n", "7\n"] * 2)
 
     stamps = {"file": archived_path(F.col("_metadata.file_path"))}
-    land_feed(warehouse, Feed(str(folder), "csv", "n int"), BRONZE, stamps)
-    assert_same_rows(warehouse.read("bronze"), [(number, name) for name in names for number in range(2, 8)])
+    land_feed(warehouse, Feed(str(folder), "text", "value string"), BRONZE, stamps)
+    assert_same_rows(warehouse.read("bronze"), [(text, name) for name, _, text in lines])
+
+
+def test_archived_records_are_joined_under_one_header_per_file(spark, warehouse, folder):
+    texts = ["n", "", "3", "n", "5"]
+    lines = [(name, number, text) for name in "abcd" for number, text in enumerate(texts, start=1)]
+    restore_records(frame(spark, ARCHIVE, lines).repartition(3), str(folder), header="n")
+    assert [part.read_text()[:2] for part in folder.glob("*.txt")] == ["n\n"] * 3
+    assert_same_rows(landed(warehouse, Feed(str(folder), "csv", "n int")), [(3,), (None,), (5,)] * 4)
