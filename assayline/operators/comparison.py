@@ -72,8 +72,11 @@ class Comparison:
 
         The tallies are ``pairs``, ``differing_pairs`` and ``mismatches``, a list with a count per column.
         """
-        ordinary = _aggregate(self.split.ordinary.joined(), (), self._tally_sums("1"))
-        return self._with_row_counts(_added_up([ordinary, *self._crowded_tally()], (), self._tallies))
+        return self._with_row_counts(self._tally(by=()))
+
+    def pair_counts(self, by: Sequence[str]) -> DataFrame:
+        """Per group of bronze rows that has pairs: its ``pairs`` and ``differing_pairs``."""
+        return self._tally(by).select(*by, "pairs", "differing_pairs")
 
     def breakdown(self, by: Sequence[str]) -> DataFrame:
         """Per group of bronze rows: ``source_count``, ``unmatched_rows``, the tallies and the match rates."""
@@ -106,7 +109,7 @@ class Comparison:
         search = SampleSearch(self.split, limit)
         per_bucket = [*self._tally_sums("1"), *search.per_bucket]
         buckets = _aggregate(self.split.ordinary.joined(), [F.expr(search.bucket)], per_bucket)
-        totals = _added_up([buckets, *self._crowded_tally()], (), self._tallies, search.leads)
+        totals = _added_up([buckets, *self._crowded_tally(by=())], (), self._tallies, search.leads)
         summary = self._with_row_counts(totals, "leads").collect()[0]
         return summary, search.fetch(summary.leads).select(
             F.concat_ws("|", *[F.col(key).cast("string") for key in self.sides.keys]).alias("key_value"),
@@ -142,8 +145,12 @@ class Comparison:
         conditions = ["true", self.sides.any_differs, *self.sides.differs]
         return [f"sum(if({condition}, {weight}, 0)) AS {name}" for name, condition in zip(self._tallies, conditions)]
 
-    def _crowded_tally(self) -> list[DataFrame]:
-        return [crowded_keys.tally(self.split.crowded, by=())] if self.split.crowded else []
+    def _tally(self, by: Sequence[str]) -> DataFrame:
+        ordinary = _aggregate(self.split.ordinary.joined(), by, self._tally_sums("1"))
+        return _added_up([ordinary, *self._crowded_tally(by)], by, self._tallies)
+
+    def _crowded_tally(self, by: Sequence[str]) -> list[DataFrame]:
+        return [crowded_keys.tally(self.split.crowded, by)] if self.split.crowded else []
 
     def _with_row_counts(self, totals: DataFrame, *kept: str) -> DataFrame:
         counts = [f"{self.split.source_count}L AS source_count", f"{self.split.target_count}L AS target_count"]

@@ -100,8 +100,7 @@ def field_changes(describes: DataFrame) -> DataFrame:
 
     call = [*OBJECT, "fetch_id", "fetched_at"]
     fields = _unless_null(let(described_fields(TYPES), first_of_each_name))
-    schemas = describes.where("http_status = 200").select(*call, fields.alias("fields"))
-    # A repeated row follows its copy and shows no change, so repeats need no step of their own.
+    schemas = describes.where("http_status = 200").select(*call, fields.alias("fields")).distinct()
     steps = with_previous(schemas, OBJECT, "fetched_at", F.col("fields"), tie_breakers=["fetch_id"])
     changed = steps.where("previous != fields").select(
         *call,

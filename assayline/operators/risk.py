@@ -36,7 +36,7 @@ class RiskModel:
     @classmethod
     def fit(cls, history: Comparison, features: Sequence[str]) -> RiskModel:
         """Learn from a comparison that carries the ``features``. Its pairs are counted, never listed."""
-        segments = cut_lineage(history.breakdown(features).select(*features, "pairs", "differing_pairs"))
+        segments = cut_lineage(history.pair_counts(features))
         overall = _shrunk(total("differing_pairs"), total("pairs"), F.lit(0.5))
         base_rate, segment_count = segments.agg(overall, F.count("*")).collect()[0]
         return cls(features, base_rate, segments, segment_count)

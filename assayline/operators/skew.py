@@ -29,27 +29,27 @@ def with_previous(
     """Add ``previous``, the ``values`` of the key's preceding row in time, and ``is_latest``.
 
     A window over the key alone would sort a hot key's whole history in one task. Here rows first
-    meet their neighbours of the same day; then only the first and last row of each day are brought
-    together, to link the days.
+    meet their neighbours of the same hour; then only the first and last row of each hour are brought
+    together, to link the hours.
     """
     order = [time, *tie_breakers]
-    day = F.to_date(time)
-    within_day = Window.partitionBy(*keys, day).orderBy(*order)
+    hour = F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+    within_hour = Window.partitionBy(*keys, hour).orderBy(*order)
     linked = rows.withColumns(
         {
-            "previous": F.lag(values).over(within_day),
-            "opens_day": F.lag(time).over(within_day).isNull(),
-            "closes_day": F.lead(time).over(within_day).isNull(),
+            "previous": F.lag(values).over(within_hour),
+            "opens_hour": F.lag(time).over(within_hour).isNull(),
+            "closes_hour": F.lead(time).over(within_hour).isNull(),
         }
     )
-    inner_day = F.when(~F.col("opens_day") & ~F.col("closes_day"), day)
-    across_days = Window.partitionBy(*keys, inner_day).orderBy(*order)
+    inner_hour = F.when(~F.col("opens_hour") & ~F.col("closes_hour"), hour)
+    across_hours = Window.partitionBy(*keys, inner_hour).orderBy(*order)
     return linked.withColumns(
         {
-            "previous": F.when(F.col("opens_day"), F.lag(values).over(across_days)).otherwise(F.col("previous")),
-            "is_latest": F.col("closes_day") & F.lead(time).over(across_days).isNull(),
+            "previous": F.when(F.col("opens_hour"), F.lag(values).over(across_hours)).otherwise(F.col("previous")),
+            "is_latest": F.col("closes_hour") & F.lead(time).over(across_hours).isNull(),
         }
-    ).drop("opens_day", "closes_day")
+    ).drop("opens_hour", "closes_hour")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

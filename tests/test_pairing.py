@@ -104,6 +104,7 @@ def test_breakdown(comparison):
     ]
     found = comparison.breakdown(["team"]).drop("key_match_rate", "row_match_rate", "attr_match_rate")
     assert_same_rows(found, expected)
+    assert_same_rows(comparison.pair_counts(["team"]), [(row[0], *row[3:5]) for row in expected])
 
 
 @pytest.mark.parametrize("limit", [3, 1000])

@@ -22,7 +22,7 @@ def test_lookup_splits_the_partition_of_a_hot_key(spark, how):
 
 def test_previous_rows_are_those_of_a_plain_window(spark):
     chance = random.Random(5)
-    times = [datetime(2025, 1, 1) + timedelta(hours=chance.randrange(900)) for _ in range(300)]
+    times = [datetime(2025, 1, 1) + timedelta(minutes=3 * chance.randrange(900)) for _ in range(300)]
     events = [(chance.choice("aaab") if serial else "c", time, serial) for serial, time in enumerate(times)]
     rows = frame(spark, "k string, at timestamp_ntz, serial int", events)
     history = Window.partitionBy("k").orderBy("at", "serial")
