@@ -11,28 +11,26 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.errors import SpecError
 from assayline.functions.comparable import as_number, forms_differ, normalized, orderable
 from assayline.functions.expressions import named, quoted
-from assayline.operators.estimates import fingerprint
+from assayline.operators.estimates import COLUMN_SKETCH_SIZE, fingerprint
 from assayline.operators.mapping import map_columns
-from assayline.operators.quality import quality_counts
+from assayline.operators.rule_inference import PUBLISHED, Fate, infer_drop_rules, is_present
 from assayline.operators.skew import first_per_group, stack
 from assayline.runtime import cut_lineage, run_together
-from assayline.spec import BRONZE_ALIAS, DROP, ColumnRule, Expectation, KeyPair
+from assayline.spec import BRONZE_ALIAS, ColumnRule, Expectation, KeyPair
 
+# Columns whose shared values come within this share of the most are equally good keys.
+KEY_TIE = 0.05
 # A silver column is mapped only if some bronze column explains this share of its values.
 MIN_AGREEMENT = 0.5
 # A transform, normalizer or tolerance is suggested only if it reconciles this share more.
 MIN_GAIN = 0.005
-# A predicate counts as a drop rule if at least so many keys fail it, and they reach silver at no
-# more than this fraction of the usual rate.
-MIN_DROPPED_KEYS = 5
-MAX_RELATIVE_SURVIVAL = 0.25
 
 # Candidates, from the plainest to the most forgiving.
 TEXT_TRANSFORMS = ["TRIM({})", "UPPER({})", "LOWER({})", "UPPER(TRIM({}))", "LOWER(TRIM({}))"]
@@ -48,7 +46,6 @@ TOLERANCES = [0.001, 0.01, 0.1]
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _SILVER_ALIAS = "tgt"
 _KEY = "__key"
-_PUBLISHED = "__published"
 
 
 @dataclass(frozen=True)
@@ -66,26 +63,6 @@ class DraftSpec:
     agreement: dict[str, float]
 
 
-@dataclass(frozen=True)
-class _Fate:
-    """How many records of some kind bronze has, and how many of them silver has."""
-
-    landed: int
-    published: int
-
-    @property
-    def support(self) -> int:
-        """The records that speak for a drop rule, less those that speak against it."""
-        return (self.landed - self.published) - self.published
-
-    @property
-    def share(self) -> float:
-        return self.published / self.landed
-
-    def are_dropped(self, usual: _Fate) -> bool:
-        return self.landed >= MIN_DROPPED_KEYS and self.share <= usual.share * MAX_RELATIVE_SURVIVAL
-
-
 def infer_spec(bronze: DataFrame, silver: DataFrame) -> DraftSpec:
     """The key, mapping, comparison settings and drop rules that best explain ``silver``."""
     overlap = _likeliest_key(bronze, silver)
@@ -94,29 +71,33 @@ def infer_spec(bronze: DataFrame, silver: DataFrame) -> DraftSpec:
     records = cut_lineage(source.join(target, _KEY, "left").drop(_KEY))
     evidence = _Evidence(records, bronze.schema, silver.schema)
     transformed = list(evidence.refined(evidence.best_sources(), evidence.transforms))
+    flagged = records.select(f"{BRONZE_ALIAS}.*", F.col(_SILVER_ALIAS).isNotNull().alias(PUBLISHED))
     scores, (drop_rules, overall) = run_together(
         bronze.sparkSession,
         lambda: evidence.refined(transformed, evidence.comparisons),
-        lambda: _drop_rules(records, transformed),
+        lambda: infer_drop_rules(map_columns(flagged, [*transformed, ColumnRule(PUBLISHED, PUBLISHED)])),
     )
 
-    if _Fate(overlap.source.nulls, overlap.target.nulls).are_dropped(overall):
-        drop_rules.insert(0, _is_present(key.target))
+    if Fate(overlap.source.nulls, overlap.target.nulls).are_dropped(overall):
+        drop_rules.insert(0, is_present(key.target))
     columns = [replace(rule, compared=rule.target != key.target) for rule in scores]
     return DraftSpec(key, columns, drop_rules, overall.share, {rule.target: score for rule, score in scores.items()})
 
 
 def _likeliest_key(bronze: DataFrame, silver: DataFrame) -> Row:
-    """The integer or text columns that share the most distinct values, each with its ``name`` and ``nulls``."""
+    """The integer or text columns that share the most distinct values, each with its ``name`` and ``nulls``.
+
+    Of near ties, such as an id and a phone number, the column that comes first in bronze is taken.
+    """
+
+    def sketched(name: str) -> Column:
+        sketch = F.theta_sketch_agg(fingerprint(named(name)), COLUMN_SKETCH_SIZE)
+        return F.struct(F.lit(name), F.count_if(named(name).isNull()), sketch)
 
     def sketches(rows: DataFrame, role: str) -> DataFrame:
         names = [field.name for field in rows.schema if isinstance(field.dataType, (T.IntegralType, T.StringType))]
-        per_column = [
-            F.struct(F.lit(name), F.count_if(named(name).isNull()), F.theta_sketch_agg(fingerprint(named(name))))
-            for name in names
-        ]
         entry = "struct<name: string, nulls: bigint, sketch: binary>"
-        return rows.agg(F.array(*per_column).cast(f"array<{entry}>").alias(role))
+        return rows.agg(F.array(*map(sketched, names)).cast(f"array<{entry}>").alias(role))
 
     both = stack(sketches(bronze, "source"), sketches(silver, "target")).agg(
         F.first("source", ignorenulls=True).alias("source"), F.first("target", ignorenulls=True).alias("target")
@@ -126,10 +107,12 @@ def _likeliest_key(bronze: DataFrame, silver: DataFrame) -> Row:
         F.theta_sketch_estimate(F.theta_intersection("source.sketch", "target.sketch")).alias("shared"),
         *[F.col(role).dropFields("sketch").alias(role) for role in ("source", "target")],
     )
-    best = overlaps.orderBy(F.desc("shared"), "source", "target").first()
-    if best is None or best.shared == 0:
+    scored = overlaps.where("shared > 0").collect()
+    if not scored:
         raise SpecError("bronze and silver share no values that could be a key")
-    return best
+    bar = max(pair.shared for pair in scored) * (1 - KEY_TIE)
+    tied = [pair for pair in scored if pair.shared >= bar]
+    return min(tied, key=lambda pair: (bronze.columns.index(pair.source.name), -pair.shared))
 
 
 def _one_per_key(rows: DataFrame, key: str, alias: str) -> DataFrame:
@@ -153,15 +136,15 @@ class _Evidence:
         Nulls are no evidence, as any two columns that are mostly empty agree on them. Casts that fail
         are slow, so text is parsed only for the columns that nothing of their own kind explains.
         """
-        best: dict[str, tuple[float, ColumnRule]] = {}
+        best: dict[str, ColumnRule] = {}
         for fits in (_is_same_kind, _is_parsable):
             candidates = [rule for rule in self._possible_sources(fits) if rule.target not in best]
             lenient = [self._lenient(rule) for rule in candidates]
             scores = self._agreement(lenient, among=lambda rule: f"{_stored(rule)} IS NOT NULL")
-            for rule, score in zip(candidates, scores.values()):
-                if score > best.get(rule.target, [MIN_AGREEMENT])[0]:
-                    best[rule.target] = score, rule
-        return [best[name][1] for name in self.silver.names if name in best]
+            for rule, score in sorted(zip(candidates, scores.values()), key=lambda scored: -scored[1]):
+                if score > MIN_AGREEMENT:
+                    best.setdefault(rule.target, rule)
+        return [best[name] for name in self.silver.names if name in best]
 
     def refined(
         self, rules: Sequence[ColumnRule], variants: Callable[[ColumnRule], Iterator[ColumnRule]]
@@ -235,74 +218,3 @@ def _plainest_good(options: Sequence[ColumnRule], scores: Mapping[ColumnRule, fl
         if scores[option] >= scores[chosen] + MIN_GAIN:
             chosen = option
     return chosen
-
-
-def _drop_rules(records: DataFrame, columns: Sequence[ColumnRule]) -> tuple[list[Expectation], _Fate]:
-    """Per column the strictest predicate whose failing keys silver lacks, and what became of all keys.
-
-    Nulls are judged apart from other values, since a job may have dropped either without the other.
-    """
-    bronze = records.select(f"{BRONZE_ALIAS}.*", F.col(_SILVER_ALIAS).isNotNull().alias(_PUBLISHED))
-    mapped = map_columns(bronze, [*columns, ColumnRule(_PUBLISHED, _PUBLISHED)])
-    on_values = {rule.target: list(_value_predicates(mapped.schema[rule.target])) for rule in columns}
-    tried = [
-        *map(_is_present, on_values),
-        *[_sparing_nulls(rule, name) for name, rules in on_values.items() for rule in rules],
-    ]
-    overall, fates = _fates(mapped, tried)
-
-    rules = {}
-    for name, candidates in on_values.items():
-        nulls = fates[_is_present(name)]
-        held = [rule for rule in candidates if fates[_sparing_nulls(rule, name)].are_dropped(overall)]
-        if held:
-            sparing = _sparing_nulls(held[0], name)
-            rules[sparing if nulls.published and not nulls.are_dropped(overall) else held[0]] = fates[sparing]
-        elif nulls.are_dropped(overall):
-            rules[_is_present(name)] = nulls
-    return _without_echoes(mapped, sorted(rules, key=lambda rule: -rules[rule].support), overall), overall
-
-
-def _without_echoes(mapped: DataFrame, rules: Sequence[Expectation], overall: _Fate) -> list[Expectation]:
-    """The rules that explain keys which those before them do not.
-
-    Lines without a positive quantity have no positive amount either, but only one of the two is the rule.
-    """
-    if len(rules) < 2:
-        return list(rules)
-    fails = [f"({rule.predicate}) IS NOT TRUE" for rule in rules]
-    alone = [replace(rule, predicate=" OR ".join([rule.predicate, *fails[:rank]])) for rank, rule in enumerate(rules)]
-    _, fates = _fates(mapped, alone)
-    return [rule for rule, own in zip(rules, alone) if fates[own].are_dropped(overall)]
-
-
-def _fates(mapped: DataFrame, rules: Sequence[Expectation]) -> tuple[_Fate, dict[Expectation, _Fate]]:
-    """What became of all keys, and of those that fail each rule."""
-    counts = quality_counts(mapped, rules, by=[_PUBLISHED]).collect()
-
-    def fate(keys: Callable[[Row], int]) -> _Fate:
-        return _Fate(sum(map(keys, counts)), sum(keys(row) for row in counts if row[_PUBLISHED]))
-
-    per_rule = {rule: fate(lambda row, index=index: row.failures[index]) for index, rule in enumerate(rules)}
-    return fate(lambda row: row.rows_in), per_rule
-
-
-def _is_present(column: str) -> Expectation:
-    return Expectation(f"has_{column}", f"{quoted(column)} IS NOT NULL", DROP)
-
-
-def _sparing_nulls(rule: Expectation, column: str) -> Expectation:
-    return replace(rule, predicate=f"{quoted(column)} IS NULL OR {rule.predicate}")
-
-
-def _value_predicates(field: T.StructField) -> Iterator[Expectation]:
-    """The usual drop rules for a column of this type, strictest first."""
-    value = quoted(field.name)
-    if isinstance(field.dataType, T.NumericType):
-        yield Expectation(f"positive_{field.name}", f"{value} > 0", DROP)
-        yield Expectation(f"{field.name}_not_negative", f"{value} >= 0", DROP)
-    elif isinstance(field.dataType, T.BooleanType):
-        yield Expectation(f"is_{field.name}", value, DROP)
-        yield Expectation(f"not_{field.name}", f"NOT {value}", DROP)
-    elif isinstance(field.dataType, T.StringType):
-        yield Expectation(f"filled_{field.name}", f"TRIM({value}) <> ''", DROP)

@@ -19,6 +19,7 @@ from assayline.spec import EntitySpec
 
 JSON = "json"
 CSV = "csv"
+XML = "xml"
 LINE = "__line"
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -30,7 +31,7 @@ _BATCH_LIMIT = {"maxBytesPerTrigger": str(2**40)}
 _FORMAT_OPTIONS = {
     JSON: {"lineSep": "\n"},
     CSV: {"header": "true", "escape": '"', "mode": "PERMISSIVE"},
-    "xml": {"rowTag": "row"},
+    XML: {"rowTag": "row"},
 }
 
 
@@ -47,6 +48,10 @@ class Feed:
     schema: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_parsed(self) -> bool:
+        return self.file_format in (JSON, CSV, XML)
+
     def file_schema(self, spark: SparkSession) -> StructType:
         """The columns that any of the files carries. For CSV they are a header's names, all as text."""
         return self._load(spark.read.format(self.file_format).option("mergeSchema", "true")).schema

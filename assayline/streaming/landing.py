@@ -33,13 +33,16 @@ class BronzeTable:
         return clustered(rows, cluster_columns(self.cluster_by, rows.columns, self.aliases))
 
 
-def land_stream(warehouse: Warehouse, stream: DataFrame, table: BronzeTable) -> None:
-    """Append the selected columns of what has arrived, clustered batch by batch."""
+def land_stream(warehouse: Warehouse, stream: DataFrame, table: BronzeTable, is_parsed: bool = False) -> None:
+    """Append the selected columns of what has arrived, clustered batch by batch.
+
+    ``is_parsed`` says that the records come from text, which is too costly to parse twice.
+    """
     rows = select_columns(stream, table.select_columns)
     warehouse.declare(table.name, rows.schema, table.properties)
 
     def store(batch: DataFrame, name: str) -> None:
-        warehouse.append(table.name, table.arranged(batch), once_as=name)
+        _append_batch(warehouse, table, batch, name, is_parsed)
 
     catch_up(rows, warehouse.checkpoint_folder(table.name), store)
 
@@ -64,7 +67,7 @@ def land_feed(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapp
         if not schema or not set(wanted) <= set(schema.names):
             schema = feed.file_schema(warehouse.spark)
         table = _remembering(table, schema)
-    land_stream(warehouse, feed.records(warehouse.spark, schema, stamps), table)
+    land_stream(warehouse, feed.records(warehouse.spark, schema, stamps), table, feed.is_parsed)
 
 
 def learnt_schema(warehouse: Warehouse, table: str) -> StructType:
@@ -90,12 +93,24 @@ def _land_growing_json(
         schema = widened_schema(schema, batch, only=wanted)
         # Until some line has a field, there is no column to hold a record.
         if schema:
-            warehouse.append(table.name, table.arranged(declared(batch)), once_as=name)
+            _append_batch(warehouse, table, declared(batch), name, is_parsed=True)
 
     if schema:
         declared(lines)
     catch_up(lines, warehouse.checkpoint_folder(table.name), store)
 
 
+def _append_batch(warehouse: Warehouse, table: BronzeTable, rows: DataFrame, name: str, is_parsed: bool) -> None:
+    # Clustering reads its input once to choose the ranges of the files, and again to fill them.
+    keep = is_parsed and table.cluster_by
+    if keep:
+        rows.persist()
+    try:
+        warehouse.append(table.name, table.arranged(rows), once_as=name)
+    finally:
+        if keep:
+            rows.unpersist()
+
+
 def _remembering(table: BronzeTable, schema: StructType) -> BronzeTable:
     return replace(table, properties={**table.properties, LEARNT_SCHEMA: schema.toDDL()})

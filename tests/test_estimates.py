@@ -249,6 +249,11 @@ def test_a_column_that_only_follows_a_dropping_one_gets_no_rule(spark):
     assert set(draft.agreement.values()) == {1.0}
 
 
+def test_of_two_nearly_unique_columns_the_first_is_the_key(spark):
+    rows = spark.range(200).selectExpr("greatest(id, 2) AS number", "concat('ref-', id) AS code")
+    assert infer_spec(rows, rows).key == KeyPair("number", "number")
+
+
 def test_suggested_specs_find_the_delivered_keys_and_mapping(spark):
     drafts = {row.entity: row for row in queries.suggest_entity_spec(spark, data_folder("odd")).collect()}
     assert json.loads(drafts["contact"].primary_keys) == [{"source": "contact_id", "target": "contact_key"}]
