@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,13 @@ class Files:
             failure = FileExistsError if system.exists(new_location) else OSError
             raise failure(f"could not rename {path} to {new_path}")
 
+    def finish_rename(self, folder: str, new_folder: str) -> None:
+        """Bring over what an interrupted rename left behind. Object stores rename a folder file by file."""
+        for path in self.matches(f"{folder}/*"):
+            new_path = f"{new_folder}/{basename(path)}"
+            if not self.exists(new_path):
+                self.rename(path, new_path)
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         stream = system.open(location)

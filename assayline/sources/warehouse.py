@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,8 @@ class Warehouse:
     with three-part names may call that catalog ``catalog_alias``.
 
     A refresh writes a new folder and then points the table at it. An append writes a folder aside
-    and renames it in, which needs the atomic rename that streaming checkpoints need too. Any number
-    of jobs may append to a table at once, but only one may refresh it. No data is ever deleted:
-    :meth:`unused_folders` tells a retention job what can go.
+    and renames it in. Any number of jobs may append to a table at once, but only one may refresh it.
+    No data is ever deleted: :meth:`unused_folders` tells a retention job what can go.
     """
 
     def __init__(
@@ -104,8 +104,11 @@ class Warehouse:
     def unused_folders(self, name: str) -> list[str]:
         """The folders of earlier refreshes and unfinished writes, which can go while no job or reader is at work."""
         current, folder = self._own(name), self._folder(name)
-        written = self._files.matches(f"{folder}/data*") + self._files.matches(f"{folder}/staging/*")
-        return [path for path in written if not path.endswith(f"/{current.data_folder}")]
+        live = f"{folder}/{current.data_folder}"
+        superseded = [path for path in self._files.matches(f"{folder}/data*") if basename(path) != current.data_folder]
+        # A staged folder that is partly renamed into the table still holds rows of it.
+        staged = self._files.matches(f"{folder}/staging/*")
+        return superseded + [path for path in staged if not self._files.exists(f"{live}/{basename(path)}")]
 
     def replace(self, name: str, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the table's whole content. Without ``properties``, the present ones stay.
@@ -152,11 +155,13 @@ class Warehouse:
         An append that is named through ``once_as`` happens once, however often it is repeated, and
         even if the table was rewritten in between.
         """
-        current, folder, unique = self._own(name), self._folder(name), uuid.uuid4().hex
-        if not (once_as and self._files.last_match(f"{folder}/data*/{once_as}")):
-            staged = f"{folder}/staging/{unique}"
-            rows.write.parquet(staged)
-            self._files.rename(staged, f"{folder}/{current.data_folder}/{once_as or f'append-{unique}'}")
+        current, folder = self._own(name), self._folder(name)
+        if earlier := once_as and self._files.last_match(f"{folder}/data*/{once_as}.*"):
+            self._files.finish_rename(f"{folder}/staging/{basename(earlier)}", earlier)
+        else:
+            part = f"{once_as or 'append'}.{uuid.uuid4().hex}"
+            rows.write.parquet(f"{folder}/staging/{part}")
+            self._files.rename(f"{folder}/staging/{part}", f"{folder}/{current.data_folder}/{part}")
         self.relist(name)
 
     def relist(self, name: str) -> None:

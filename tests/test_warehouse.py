@@ -1,5 +1,9 @@
 """Publishing, appending and finding tables."""
 
+import shutil
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -66,6 +70,22 @@ def test_a_named_append_happens_once(spark, warehouse):
     assert warehouse.read("numbers").count() == 4
 
 
+def test_a_named_append_is_finished_if_its_rename_stopped_halfway(spark, warehouse, monkeypatch):
+    def copy_one_file_and_stop(_, folder, new_folder):
+        staged, part = [Path(urlparse(uri).path) for uri in (folder, new_folder)]
+        part.mkdir()
+        shutil.copy(min(staged.glob("*.parquet")), part)
+        raise RuntimeError("stopped by the test")
+
+    warehouse.declare("numbers", IDS)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Files, "rename", copy_one_file_and_stop)
+        warehouse.append("numbers", spark.range(0, 3, 1, 3), once_as="batch")
+    assert warehouse.unused_folders("numbers") == []
+    warehouse.append("numbers", spark.range(3), once_as="batch")
+    assert_same_rows(warehouse.read("numbers"), [(0,), (1,), (2,)])
+
+
 def test_compacting_keeps_the_rows_and_the_memory_of_named_appends(spark, warehouse):
     warehouse.declare("numbers", IDS, {"team": "a"})
     for number in range(3):
