@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from assayline.errors import AssaylineError
+from assayline.operators.estimates import profile_columns
+from assayline.operators.spec_inference import infer_spec
 from assayline.plans.discovery import discover_schemas
 from assayline.plans.drift_check import DESCRIBES_TABLE, check_drift, halt_on_drift, refuse_blocked
 from assayline.plans.ingest import DEFAULT_ENV, IngestReport, QualityReport, dry_run, ingest_source
@@ -23,6 +25,7 @@ from assayline.plans.run_log import DEFAULT_TRIGGER, log_source
 from assayline.plans.workflow import run_workflow
 from assayline.runtime import build_session
 from assayline.sources.feeds import LandingZone
+from assayline.sources.spec_table import rules_as_json
 from assayline.sources.table_folder import TableFolder
 from assayline.sources.warehouse import SESSION_CATALOG, Warehouse
 from assayline.spec import SPEC_TABLE
@@ -102,6 +105,17 @@ def _discover(warehouse: Warehouse, options: Namespace) -> Outcome:
     return {"objects": discover_schemas(describes, options.output, options.connection, options.object or ()).count()}
 
 
+def _profile(warehouse: Warehouse, options: Namespace) -> Outcome:
+    """Count the nulls and estimate the distinct values of every column of a table."""
+    return {"columns": [row.asDict() for row in profile_columns(warehouse.read(options.table)).collect()]}
+
+
+def _suggest(warehouse: Warehouse, options: Namespace) -> Outcome:
+    """Draft the JSON columns of a spec from an existing bronze and silver table."""
+    draft = infer_spec(warehouse.read(options.bronze), warehouse.read(options.silver))
+    return {**rules_as_json([draft.key], draft.columns, draft.drop_rules), "agreement": draft.agreement}
+
+
 def _report(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Report on the specs, schemas or run history of all sources."""
     return _delivered(warehouse_report(warehouse, options.name, options.spec_table), options.output)
@@ -159,7 +173,7 @@ def _parser() -> ArgumentParser:
     env.add_argument("--env", default=DEFAULT_ENV, help="recorded in the properties of written tables")
     zone.add_argument("--landing-zone", help="folder that relative feed paths start from")
     trigger.add_argument("--trigger-type", default=DEFAULT_TRIGGER, help="such as build, schedule or manual")
-    table.add_argument("--table", required=True, help="a table that was written under the warehouse folder")
+    table.add_argument("--table", required=True, help="a plain or dotted table name")
 
     parser = ArgumentParser(prog="assayline", description="Spec-driven ingestion and reconciliation.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
@@ -185,6 +199,10 @@ def _parser() -> ArgumentParser:
     discover.add_argument("--output", required=True, help="new folder for the JSON documents")
     discover.add_argument("--connection", help="default: all")
     discover.add_argument("--object", action="append", help="may be repeated; default: all")
+    command("profile", _profile, table)
+    suggest = command("suggest", _suggest)
+    suggest.add_argument("--bronze", required=True, help="the table that was landed")
+    suggest.add_argument("--silver", required=True, help="the table that an earlier job made from it")
     _offer_reports(command("report", _report), {name: report.purpose for name, report in REPORTS.items()})
     explain = command("explain", _explain, source, entity)
     _offer_reports(explain, {name: report.__doc__ for name, report in ENTITY_REPORTS.items()})

@@ -45,10 +45,13 @@ def key_match_rates(bronze: DataFrame, silver: DataFrame, candidates: Sequence[K
     return stack(*map(rates, candidates))
 
 
-def one_sided_keys(bronze: DataFrame, silver: DataFrame, key: KeyPair, changed_at: KeyPair) -> DataFrame:
-    """The keys that only one side has, with their rows and latest change. Null keys match nothing."""
-    source = bronze.select(named(key.source).alias("key_value"), named(changed_at.source).alias("source_time"))
-    target = silver.select(named(key.target).alias("key_value"), named(changed_at.target).alias("target_time"))
+def one_sided_keys(bronze: DataFrame, silver: DataFrame, key: KeyPair, changed_at: KeyPair | None = None) -> DataFrame:
+    """The keys that only one side has, with their rows and any latest change. Null keys match nothing."""
+    source_time = target_time = F.lit(None).cast("timestamp_ntz")
+    if changed_at:
+        source_time, target_time = named(changed_at.source), named(changed_at.target)
+    source = bronze.select(named(key.source).alias("key_value"), source_time.alias("source_time"))
+    target = silver.select(named(key.target).alias("key_value"), target_time.alias("target_time"))
     latest = [F.max(time).alias(time) for time in ("source_time", "target_time")]
     keys = count_sides(source, target, ["key_value"], *latest)
     findings = [

@@ -18,7 +18,7 @@ from assayline.runtime import utc_now
 from assayline.sources.control import ControlTables
 from assayline.sources.spec_table import load_source, refuse_problems
 from assayline.sources.warehouse import Warehouse
-from assayline.spec import SPEC_TABLE, EntitySpec
+from assayline.spec import SPEC_TABLE, EntitySpec, KeyPair
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,12 @@ def _pairs(warehouse: Warehouse, spec: EntitySpec) -> DataFrame:
     return compare_entity(warehouse, spec).diff_relation("key_value")
 
 
+def _unmatched_keys(warehouse: Warehouse, spec: EntitySpec) -> DataFrame:
+    """Keys that only bronze or only silver has."""
+    cursors = (KeyPair(rule.name, rule.target) for rule in spec.columns if rule.name == spec.cursor_column)
+    return key_reports.one_sided_keys(*_layers(warehouse, spec), spec.keys[0], next(cursors, None))
+
+
 def _repeated_keys(warehouse: Warehouse, spec: EntitySpec) -> DataFrame:
     """Keys that repeat, and so multiply pairs."""
     return key_reports.repeated_keys(*_layers(warehouse, spec), spec.keys[0])
@@ -108,6 +114,7 @@ ENTITY_REPORTS = {
     "mismatches": _mismatches,
     "top-differences": _top_differences,
     "pairs": _pairs,
+    "unmatched-keys": _unmatched_keys,
     "repeated-keys": _repeated_keys,
     "key-overlap": _key_overlap,
     "refresh-preview": _refresh_preview,

@@ -29,8 +29,6 @@ def build_session(app_name: str = "assayline", settings: Mapping[str, str] | Non
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # The JVM never compiles longer methods, which entities of some dozen columns would generate.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording a Python call site per expression slows the planning of wide entities.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

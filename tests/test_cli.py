@@ -46,6 +46,7 @@ REPORT_ROWS = {
     "mismatches": 3,
     "top-differences": 4,
     "pairs": 4,
+    "unmatched-keys": 1,
     "repeated-keys": 1,
     "key-overlap": 1,
     "refresh-preview": 0,
@@ -112,6 +113,22 @@ def test_a_dry_run_prints_the_silver_schemas(shop, outcome):
     assert schemas["shop.item"].startswith("id INT,price INT")
 
 
+def test_a_table_can_be_profiled(shop, outcome):
+    profile = outcome(shop, "profile", "--table", "items")["columns"]
+    assert [column["distinct_estimate"] for column in profile] == [2, 3, 3, 2]
+
+
+def test_a_drafted_spec_rebuilds_the_table_that_it_was_drafted_from(spark, warehouse, outcome):
+    warehouse.replace("items", spark.range(60).selectExpr("id % 6 - 1 AS qty", "id", "concat('s', id % 4) AS sku"))
+    warehouse.replace("old", warehouse.read("items").where("qty > 0").selectExpr("id AS k", "upper(sku) AS s", "qty"))
+    draft = outcome(warehouse, "suggest", "--bronze", "items", "--silver", "old")
+
+    rules = {name: draft[name] for name in ("primary_keys", "column_transforms", "data_quality_expectations")}
+    warehouse.replace("dataflow_spec", spec_frame(spark, {**SPEC, **rules}))
+    outcome(warehouse, "ingest", "--source", "shop")
+    assert_same_rows(warehouse.read("silver"), warehouse.read("old").collect())
+
+
 def test_replay_merges_what_lies_beyond_an_integer_watermark(spark, warehouse, outcome):
     after_one_run(warehouse).append("items", frame(spark, ITEMS, [(2, 10, 7, None), (3, 3, 8, None)]))
     assert outcome(warehouse, "replay", *ITEM)["rows_in"] == 2
