@@ -94,8 +94,8 @@ class Warehouse:
 
     def definition(self, name: str) -> TableDefinition | None:
         """The latest definition of a table that this warehouse wrote."""
-        latest = self._files.last_match(f"{self._folder(name)}/definitions/[0-9]*.json")
-        return TableDefinition.from_json(self._files.read_text(latest)) if latest else None
+        latest = self.files.last_match(f"{self._folder(name)}/definitions/[0-9]*.json")
+        return TableDefinition.from_json(self.files.read_text(latest)) if latest else None
 
     def checkpoint_folder(self, name: str) -> str:
         """Where the stream that fills a table keeps its progress: with the data, so they stay in step."""
@@ -105,10 +105,10 @@ class Warehouse:
         """The folders of earlier refreshes and unfinished writes, which can go while no job or reader is at work."""
         current, folder = self._own(name), self._folder(name)
         live = f"{folder}/{current.data_folder}"
-        superseded = [path for path in self._files.matches(f"{folder}/data*") if basename(path) != current.data_folder]
+        superseded = [path for path in self.files.matches(f"{folder}/data*") if basename(path) != current.data_folder]
         # A staged folder that is partly renamed into the table still holds rows of it.
-        staged = self._files.matches(f"{folder}/staging/*")
-        return superseded + [path for path in staged if not self._files.exists(f"{live}/{basename(path)}")]
+        staged = self.files.matches(f"{folder}/staging/*")
+        return superseded + [path for path in staged if not self.files.exists(f"{live}/{basename(path)}")]
 
     def replace(self, name: str, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the table's whole content. Without ``properties``, the present ones stay.
@@ -131,7 +131,7 @@ class Warehouse:
         """
         current = self._writable(name)
         if current is None:
-            self._files.make_folder(f"{self._folder(name)}/data")
+            self.files.make_folder(f"{self._folder(name)}/data")
             try:
                 self._publish(name, None, "data", schema, properties)
             except FileExistsError:
@@ -156,29 +156,38 @@ class Warehouse:
         even if the table was rewritten in between.
         """
         current, folder = self._own(name), self._folder(name)
-        if earlier := once_as and self._files.last_match(f"{folder}/data*/{once_as}.*"):
-            self._files.finish_rename(f"{folder}/staging/{basename(earlier)}", earlier)
+        declared = {(field.name, field.dataType.simpleString()) for field in current.schema}
+        if undeclared := [column for column in rows.dtypes if column not in declared]:
+            raise SpecError(f"table {name} has no columns {undeclared}; declare them before appending")
+        if earlier := once_as and self.find_append(name, once_as):
+            self.files.finish_rename(f"{folder}/staging/{basename(earlier)}", earlier)
         else:
             part = f"{once_as or 'append'}.{uuid.uuid4().hex}"
             rows.write.parquet(f"{folder}/staging/{part}")
-            self._files.rename(f"{folder}/staging/{part}", f"{folder}/{current.data_folder}/{part}")
+            self.files.rename(f"{folder}/staging/{part}", f"{folder}/{current.data_folder}/{part}")
         self.relist(name)
 
+    def find_append(self, name: str, once_as: str) -> str | None:
+        """The folder of a named append, if it has happened."""
+        return self.files.last_match(f"{self._folder(name)}/data*/{once_as}.*")
+
     def relist(self, name: str) -> None:
         """Make the session forget which files a table or view had, so that it sees later appends."""
         self.spark.catalog.refreshTable(self.identifier(name))
 
-    def define_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.identifier(name)} AS {query}")
+    def define_view(self, name: str, query: str, redefine: bool = False) -> None:
+        """Create a view. One that exists stays as it is, unless it is to be redefined."""
+        create = "CREATE OR REPLACE VIEW" if redefine else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{create} {self.identifier(name)} AS {query}")
 
     @cached_property
-    def _files(self) -> Files:
+    def files(self) -> Files:
         return Files(self.spark)
 
     @cached_property
     def _absolute_root(self) -> str:
         """The catalog would resolve a relative path against its own folder, not the one that writers use."""
-        return self._files.absolute(self.root)
+        return self.files.absolute(self.root)
 
     def _name_parts(self, name: str) -> list[str]:
         qualified = name if "." in name else f"{self.database}.{name}"
@@ -230,7 +239,7 @@ class Warehouse:
             properties = current.properties if current else {}
         revision = current.revision + 1 if current else 1
         new = TableDefinition(revision, data_folder, schema.toNullable(), dict(properties))
-        self._files.write_text(f"{self._folder(name)}/definitions/{revision:010d}.json", new.to_json())
+        self.files.write_text(f"{self._folder(name)}/definitions/{revision:010d}.json", new.to_json())
         if current is None:
             self._create(name, new)
         else:

@@ -6,18 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from assayline.errors import FeedError
+from assayline.sources.warehouse import Warehouse
 
-def catch_up(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None], output_mode: str = "append"
-) -> None:
-    """Pass everything that has arrived since the checkpoint to ``store``, then stop.
+
+def catch_up(warehouse: Warehouse, table: str, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
+    """Pass everything that has arrived since the last run to ``store``, which fills ``table``; then stop.
 
     After a stop in mid-batch, Spark delivers that batch again under the same name, so ``store``
     must give the same outcome when it is repeated.
     """
+    checkpoint = warehouse.checkpoint_folder(table)
+    # A new checkpoint numbers its batches from the start, and they would pass for ones already stored.
+    if not warehouse.files.exists(f"{checkpoint}/metadata") and warehouse.find_append(table, _batch_name(0)):
+        raise FeedError(f"table {table} holds streamed rows, but its checkpoint is gone; land into a new table")
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: store(batch, f"batch-{number:010d}"))
+        stream.writeStream.foreachBatch(lambda batch, number: store(batch, _batch_name(number)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -26,3 +30,7 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _batch_name(number: int) -> str:
+    return f"batch-{number:010d}"

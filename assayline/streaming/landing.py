@@ -44,7 +44,7 @@ def land_stream(warehouse: Warehouse, stream: DataFrame, table: BronzeTable, is_
     def store(batch: DataFrame, name: str) -> None:
         _append_batch(warehouse, table, batch, name, is_parsed)
 
-    catch_up(rows, warehouse.checkpoint_folder(table.name), store)
+    catch_up(warehouse, table.name, rows, store)
 
 
 def land_feed(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapping[str, Column] | None = None) -> None:
@@ -97,7 +97,7 @@ def _land_growing_json(
 
     if schema:
         declared(lines)
-    catch_up(lines, warehouse.checkpoint_folder(table.name), store)
+    catch_up(warehouse, table.name, lines, store)
 
 
 def _append_batch(warehouse: Warehouse, table: BronzeTable, rows: DataFrame, name: str, is_parsed: bool) -> None:

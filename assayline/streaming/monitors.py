@@ -39,22 +39,19 @@ class RunningCounts:
     name: str
 
     @property
-    def _batches(self) -> str:
+    def batches(self) -> str:
+        """The table under the view."""
         return f"{self.name}_batches"
 
-    @property
-    def checkpoint(self) -> str:
-        return self.warehouse.checkpoint_folder(self._batches)
-
     def declare(self, keys: StructType, counts: Sequence[str]) -> None:
         columns = StructType.fromDDL(", ".join([keys.toDDL(), *[f"{quoted(name)} bigint" for name in counts]]))
-        self.warehouse.declare(self._batches, columns)
+        self.warehouse.declare(self.batches, columns)
         sums = [*map(quoted, keys.names), *[f"sum({quoted(name)}) AS {quoted(name)}" for name in counts]]
-        batches = self.warehouse.identifier(self._batches)
-        self.warehouse.define_view(self.name, f"SELECT {', '.join(sums)} FROM {batches} GROUP BY ALL")
+        totals = f"SELECT {', '.join(sums)} FROM {self.warehouse.identifier(self.batches)} GROUP BY ALL"
+        self.warehouse.define_view(self.name, totals, redefine=True)
 
     def add(self, counts: DataFrame, batch_name: str) -> None:
-        self.warehouse.append(self._batches, counts, once_as=batch_name)
+        self.warehouse.append(self.batches, counts, once_as=batch_name)
 
 
 def enforce_quality(
@@ -89,7 +86,7 @@ def enforce_quality(
             lambda: counts.add(counted, name),
         )
 
-    catch_up(stream, counts.checkpoint, store)
+    catch_up(warehouse, counts.batches, stream, store)
 
 
 def reconcile_arrivals(
@@ -109,7 +106,7 @@ def reconcile_arrivals(
     def store(batch: DataFrame, name: str) -> None:
         results.add(Comparison(batch, silver, keys, columns, carry=by).breakdown(by).select(*by, *tallies), name)
 
-    catch_up(stream, results.checkpoint, store)
+    catch_up(warehouse, results.batches, stream, store)
 
 
 def track_watermarks(warehouse: Warehouse, streams: Mapping[str, tuple[DataFrame, str]], marks_table: str) -> None:
@@ -143,7 +140,7 @@ def track_watermarks(warehouse: Warehouse, streams: Mapping[str, tuple[DataFrame
             )
             warehouse.replace(marks_table, marks, {_LAST_BATCH: name})
 
-    catch_up(arrivals, warehouse.checkpoint_folder(marks_table), store)
+    catch_up(warehouse, marks_table, arrivals, store)
 
 
 def watch_feed_drift(warehouse: Warehouse, lines: DataFrame, contract: Sequence[str], events_table: str) -> None:
@@ -170,7 +167,7 @@ def watch_feed_drift(warehouse: Warehouse, lines: DataFrame, contract: Sequence[
         so_far = warehouse.read(key_counts.name).join(touched, "file_path", "left_semi")
         warehouse.append(log, _file_drift(so_far, contract), once_as=name)
 
-    catch_up(lines.select("file_path", "line_text"), key_counts.checkpoint, store)
+    catch_up(warehouse, key_counts.batches, lines.select("file_path", "line_text"), store)
 
 
 def _key_counts(lines: DataFrame) -> DataFrame:

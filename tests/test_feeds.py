@@ -110,6 +110,15 @@ def test_each_file_lands_once_even_if_it_is_old(warehouse, folder):
     assert [landed(warehouse, feed).count() for _ in range(2)] == [2, 2]
 
 
+def test_a_table_whose_checkpoint_is_lost_is_not_landed_into(warehouse, folder, tmp_path, monkeypatch):
+    feed = Feed(str(folder), schema="n bigint")
+    deliver(folder / "a.json", '{"n": 1}')
+    land_feed(warehouse, feed, BRONZE)
+    monkeypatch.setattr(warehouse, "checkpoint_folder", lambda _: str(tmp_path / "lost"))
+    with pytest.raises(FeedError, match="checkpoint is gone"):
+        land_feed(warehouse, feed, BRONZE)
+
+
 @pytest.mark.parametrize("schema", ["n bigint", None])
 def test_a_stop_between_storing_and_committing_doubles_nothing(warehouse, folder, schema):
     for number in range(3):

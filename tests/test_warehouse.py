@@ -63,6 +63,13 @@ def test_a_reader_that_started_earlier_is_not_disturbed(spark, warehouse):
     assert (reader.count(), warehouse.read("numbers").count()) == (2, 5)
 
 
+def test_rows_that_the_table_could_not_read_back_are_refused(spark, warehouse):
+    warehouse.declare("numbers", IDS)
+    for column in ("string(id) AS id", "id AS number"):
+        with pytest.raises(SpecError, match="declare"):
+            warehouse.append("numbers", spark.range(1).selectExpr(column))
+
+
 def test_a_named_append_happens_once(spark, warehouse):
     warehouse.declare("numbers", IDS)
     for name in ("first", "first", "second", None, None):
