@@ -2,13 +2,15 @@
 
 from assayline.queries.entities_sql import gap, rates
 
+_LINE_COLUMNS = "['account_id', 'product_code', 'quantity', 'net_amount', 'currency_code', 'line_status', 'line_note']"
+_CONTACT_COLUMNS = """['account_id', 'display_name', 'stage', 'no_contact', 'tag_list', 'postal_address',
+    'email_address', 'phone_number', 'lead_score']"""
+
 
 def _line_pairs(condition: str) -> str:
     return f"""
     line_pairs AS (
-        SELECT line_id,
-               ['account_id', 'product_code', 'quantity', 'net_amount', 'currency_code', 'line_status', 'line_note']
-                   AS names,
+        SELECT line_id, {_LINE_COLUMNS} AS names,
                [bronze.account_id::varchar, upper(sku), qty::varchar, amount::decimal(16, 2)::varchar, currency, status,
                 memo] AS source_values,
                [silver.account_id::varchar, product_code, quantity::varchar, net_amount::varchar, currency_code,
@@ -22,8 +24,7 @@ def _line_pairs(condition: str) -> str:
 
 _CONTACT_PAIRS = f"""
 contact_pairs AS (
-    SELECT ['account_id', 'display_name', 'stage', 'no_contact', 'tag_list', 'postal_address', 'email_address',
-            'phone_number', 'lead_score'] AS names,
+    SELECT {_CONTACT_COLUMNS} AS names,
            [bronze.account_id IS DISTINCT FROM silver.account_id, trim(full_name, ' ') IS DISTINCT FROM display_name,
             lifecycle IS DISTINCT FROM stage, opted_out IS DISTINCT FROM no_contact, tags IS DISTINCT FROM tag_list,
             address IS DISTINCT FROM postal_address, email IS DISTINCT FROM email_address,
@@ -82,8 +83,12 @@ WITH {_line_pairs("line_id = line_key")}, {_CONTACT_PAIRS}, cells AS (
     FROM line_pairs
     UNION ALL
     SELECT 'contact', unnest(names), unnest(flags), unnest(strict_flags) FROM contact_pairs
+), compared AS (
+    SELECT 'invoice_line' AS entity, unnest({_LINE_COLUMNS}) AS column_name
+    UNION ALL
+    SELECT 'contact', unnest({_CONTACT_COLUMNS})
 )
-SELECT entity, column_name, count(*) AS pairs, count(*) FILTER (differs) AS mismatches,
+SELECT entity, column_name, count(differs) AS pairs, count(*) FILTER (differs) AS mismatches,
        count(*) FILTER (strictly_differs) AS strict_mismatches
-FROM cells GROUP BY ALL
+FROM compared LEFT JOIN cells USING (entity, column_name) GROUP BY ALL
 """

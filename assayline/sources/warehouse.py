@@ -67,6 +67,7 @@ class Warehouse:
         self.database = database
         self.inputs = inputs
         self.catalog_alias = catalog_alias
+        self._views: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str | None = None) -> Warehouse:
@@ -82,8 +83,16 @@ class Warehouse:
         return self._in_catalog(name) or (self.inputs is not None and self.inputs.has(name))
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is now. Later refreshes and appends do not change the frame of a table written here."""
         if self._in_catalog(name):
-            return self.spark.table(self.identifier(name))
+            # A session remembers the files of a table that it reads by name, and would miss later appends.
+            if saved := self.definition(name):
+                path = f"{self._folder(name)}/{saved.data_folder}"
+                return self.spark.read.schema(saved.schema).parquet(path, recursiveFileLookup=True)
+            table = self.identifier(name)
+            if table in self._views:
+                self.spark.catalog.refreshTable(table)
+            return self.spark.table(table)
         if self.inputs is not None and self.inputs.has(name):
             return self.inputs.read(name)
         raise MissingTableError(f"table {name} does not exist")
@@ -94,6 +103,8 @@ class Warehouse:
 
     def definition(self, name: str) -> TableDefinition | None:
         """The latest definition of a table that this warehouse wrote."""
+        if not self._can_be_own(name):
+            return None
         latest = self.files.last_match(f"{self._folder(name)}/definitions/[0-9]*.json")
         return TableDefinition.from_json(self.files.read_text(latest)) if latest else None
 
@@ -165,20 +176,16 @@ class Warehouse:
             part = f"{once_as or 'append'}.{uuid.uuid4().hex}"
             rows.write.parquet(f"{folder}/staging/{part}")
             self.files.rename(f"{folder}/staging/{part}", f"{folder}/{current.data_folder}/{part}")
-        self.relist(name)
 
     def find_append(self, name: str, once_as: str) -> str | None:
         """The folder of a named append, if it has happened."""
         return self.files.last_match(f"{self._folder(name)}/data*/{once_as}.*")
 
-    def relist(self, name: str) -> None:
-        """Make the session forget which files a table or view had, so that it sees later appends."""
-        self.spark.catalog.refreshTable(self.identifier(name))
-
     def define_view(self, name: str, query: str, redefine: bool = False) -> None:
         """Create a view. One that exists stays as it is, unless it is to be redefined."""
         create = "CREATE OR REPLACE VIEW" if redefine else "CREATE VIEW IF NOT EXISTS"
         self.spark.sql(f"{create} {self.identifier(name)} AS {query}")
+        self._views.add(self.identifier(name))
 
     @cached_property
     def files(self) -> Files:
@@ -197,11 +204,13 @@ class Warehouse:
         # The session's catalog ignores case, but others may not.
         return [part.lower() for part in parts] if len(parts) == 2 else parts
 
+    def _can_be_own(self, name: str) -> bool:
+        return all(part.replace("_", "a").isalnum() for part in self._name_parts(name))
+
     def _folder(self, name: str) -> str:
-        parts = self._name_parts(name)
-        if not all(part.replace("_", "a").isalnum() for part in parts):
+        if not self._can_be_own(name):
             raise SpecError(f"{name!r} is not a valid table name")
-        return "/".join([self._absolute_root, *parts])
+        return "/".join([self._absolute_root, *self._name_parts(name)])
 
     def _in_catalog(self, name: str) -> bool:
         """Whether the catalog has the table, after restoring an entry that ended with its session."""

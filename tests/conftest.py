@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from assayline import Warehouse, build_session
+from assayline.spec import SPEC_TABLE
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +35,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture(scope="session")
+def small_folders(tmp_path_factory):
+    """The smallest tables, the odd ones where they exist, and a copy in which only the specs have rows."""
+    root, empty = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("empty")
+    for path in (root / "sf0.001").glob("*.parquet"):
+        table = pq.read_table(path)
+        pq.write_table(table if path.stem == SPEC_TABLE else table.slice(0, 0), empty / path.name)
+    odd = [root / "odd"] if (root / "odd").is_dir() else []
+    return [str(folder) for folder in (root / "sf0.001", *odd, empty)]

@@ -6,7 +6,7 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from itertools import count
@@ -111,10 +111,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     assert same, f"{len(surplus)} unexpected rows, such as {surplus[:3]}; {len(absent)} absent, such as {absent[:3]}"
 
 
-def assert_matches_sql(spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
-    """The query gives what the SQL gives, on the smallest tables and, where they exist, on the odd ones."""
-    has_odd = (Path(os.environ["TEST_DATA_DIR"]) / "odd").is_dir()
-    folders = [data_folder(name) for name in (["sf0.001", "odd"] if has_odd else ["sf0.001"])]
+def assert_matches_sql(
+    spark: SparkSession, folders: Sequence[str], query: Callable[[SparkSession, str], DataFrame], sql: str
+) -> None:
+    """The query gives what the SQL gives, on the tables of each folder."""
 
     def computed(folder: str) -> tuple[list[str], list[Row]]:
         result = query(spark, folder)
