@@ -8,9 +8,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 << 20
+
 _ANY_NUMBER_OF_PARTITIONS = 1 << 20
 
 
+def fits_broadcast(table: DataFrame, row_bytes: Column | int = 32) -> bool:
+    """Measure whether ``table`` is small enough to send to every executor. This runs a job."""
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """``table`` as a join side: broadcast if its measured size allows, else shuffled as in :func:`lookup`."""
+    return F.broadcast(table) if fits_broadcast(table, row_bytes) else table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to an aggregated ``table`` of any size.
 
