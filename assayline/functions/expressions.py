@@ -24,6 +24,17 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """A column name for each wanted one. Tables ignore case, so a name that is in use or empty gets a ``_``."""
+    names, used = [], {name.lower() for name in taken}
+    for name in wanted:
+        while not name or name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def enclosed(sql: str) -> str:
     """A spec's SQL made safe to embed; the line break ends any trailing comment in it."""
     return f"({sql}\n)"
@@ -77,6 +88,13 @@ def pair_count(left_rows: Column, right_rows: Column) -> Column:
     return left_rows.cast(PAIR_COUNT_TYPE) * right_rows
 
 
+def as_bigint(count: Column | str) -> Column:
+    """An exact count as a bigint. One that does not fit stops the job, so that it is never reported wrongly."""
+    exact = F.col(count) if isinstance(count, str) else count
+    complaint = F.format_string("a count of %s pairs exceeds bigint; pair on a finer key", exact.cast("string"))
+    return F.when(exact > 2**63 - 1, F.raise_error(complaint)).otherwise(exact.cast("bigint"))
+
+
 def moment(time: datetime) -> Column:
     """A literal ``timestamp_ntz``, independent of the session's time zone."""
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")

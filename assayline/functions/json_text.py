@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ from assayline.functions.expressions import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BLANK_LINE = r"^[ \t]*\r?\z"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_STRING_BODY}"'
+# A pattern cannot count brackets, so this one spells out a hundred levels of them.
+_NESTED = reduce(lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(100), "(?!)")
+_NEXT_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|[\w.+-]++|{_NESTED})"
+# How Spark's parser prints a number, list or object that it was asked to read as text.
+_RESPELLED = r'^([\[{]|-?[0-9.]++(E-?[0-9]++)?\z|"?-?Infinity"?\z)'
 
 
 def is_blank(line: Column) -> Column:
@@ -30,15 +38,35 @@ def read_json(text: Column, data_type: str) -> Column:
         f"`$value` {data_type}, `$complete` boolean, `$complaint` string",
         {**_STRICT, "columnNameOfCorruptRecord": "$complaint"},
     )
-    return let(
+    value = let(
         parsed,
-        lambda read: F.when(read["$complete"] & (read["$complaint"].isNull() | is_well_formed(text)), read["$value"]),
+        lambda read: F.when(read["$complete"] & (read["$complaint"].isNull() | _fits_envelope(text)), read["$value"]),
     )
+    return F.when(_is_one_element(text), value)
 
 
 def is_well_formed(text: Column) -> Column:
     """True if ``text`` is exactly one JSON value, and null otherwise."""
-    return F.from_json(_enveloped(text), "`$complete` boolean", _STRICT)["$complete"]
+    return F.when(_is_one_element(text), _fits_envelope(text))
+
+
+def written_fields(text: Column) -> Column:
+    """The ``key`` and the ``value``, exactly as written, of each top-level field of a well-formed object.
+
+    From a value that is nested over a hundred levels deep on, the values are null.
+    """
+    values = F.regexp_extract_all(text, F.lit(_NEXT_MEMBER))
+    return F.arrays_zip(F.json_object_keys(text).alias("key"), values.alias("value"))
+
+
+def as_written(parsed: Column, text: Column, key: str) -> Column:
+    """The field ``key`` of ``text``, ``parsed`` as a string, with a number, list or object in its own spelling.
+
+    The parser would turn ``1.10`` into ``1.1`` and drop the digits that a double cannot hold.
+    """
+    written = F.try_element_at(F.filter(written_fields(text), lambda field: field["key"] == key), F.lit(-1))["value"]
+    unquoted = let(written, lambda value: F.when(~value.startswith('"'), value))
+    return F.coalesce(F.when(parsed.rlike(_RESPELLED), unquoted), parsed)
 
 
 def read_object_list(text: Column, element_type: str) -> Column:
@@ -57,13 +85,15 @@ def object_keys(text: Column) -> Column:
 
 def last_entries(entries: Column) -> Column:
     """Of the entries read from a JSON object, the last one under each key."""
-    return let(
-        entries,
-        lambda found: F.filter(
-            found,
-            lambda entry, index: ~F.array_contains(F.slice(found["key"], index + 2, F.size(found)), entry["key"]),
-        ),
-    )
+
+    def deduplicated(found: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(found["key"], index + 2, F.size(found)), entry["key"])
+
+        has_repeats = F.size(F.array_distinct(found["key"])) < F.size(found)
+        return F.when(has_repeats, F.filter(found, is_last)).otherwise(found)
+
+    return let(entries, deduplicated)
 
 
 def flag(value: Column, absent: bool) -> Column:
@@ -77,7 +107,7 @@ def tagged_fields(text: Column) -> Column:
     Read as text, the string ``"12"`` and the number ``12`` look the same. So every string, keys
     included, gets a leading ``s`` for :func:`kind_of_tagged` to tell them apart.
     """
-    return read_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
+    return read_json(F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"'), "map<string,string>")
 
 
 def untagged(key: Column) -> Column:
@@ -95,9 +125,18 @@ def kind_of_tagged(value: Column) -> Column:
         .when(~value.rlike("^-?[0-9]+$"), "number")
         .when(value.try_cast("bigint").isNotNull(), "integer")
         .when(value.try_cast("decimal(38,0)").isNotNull(), "big_integer")
-        .otherwise("string")
+        .otherwise("huge_integer")
     )
 
 
 def _enveloped(text: Column) -> Column:
     return F.concat(F.lit('{"$value":'), text, F.lit(',"$complete":true}'))
+
+
+def _fits_envelope(text: Column) -> Column:
+    return F.from_json(_enveloped(text), "`$complete` boolean", _STRICT)["$complete"]
+
+
+def _is_one_element(text: Column) -> Column:
+    """Text such as ``1,"k":2`` fits into an object, but not into a list as well."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1

@@ -17,7 +17,7 @@ from assayline.functions.versions import is_newer
 _COLUMN_RULE_JSON = """struct<name: string, target: string, type: string, transform: string,
     compare: struct<enabled: variant, normalize: string, tolerance: string>>"""
 _KEY_PAIR_JSON = "struct<source: string, target: string>"
-_ACTIONS_JSON = f"struct<{spec.WARN}: string, {spec.WARN_ALIAS}: string, {spec.DROP}: string, {spec.FAIL}: string>"
+_ACTIONS = (spec.WARN, spec.WARN_ALIAS, spec.DROP, spec.FAIL)
 _EXPECTATIONS = "array<struct<action: string, name: string, predicate: string>>"
 
 
@@ -57,6 +57,11 @@ def input_table() -> Column:
     )
 
 
+def input_name() -> Column:
+    """The table or the feed's path that the spec reads."""
+    return F.when(landing() == spec.STREAM, source_detail("path")).otherwise(input_table())
+
+
 def written_tables() -> Column:
     """The distinct tables that the spec writes: silver, and bronze unless it is external."""
     bronze = F.when(landing() != spec.EXTERNAL, target_detail("bronze_table"))
@@ -102,9 +107,10 @@ def key_pairs() -> Column:
     return read_object_list(F.col("primary_keys"), _KEY_PAIR_JSON)
 
 
-def quality_actions() -> Column:
-    """``data_quality_expectations`` as the JSON text under each action; null unless it is a JSON object."""
-    return read_json(F.col("data_quality_expectations"), _ACTIONS_JSON)
+def quality_actions(data_type: str = "string") -> Column:
+    """``data_quality_expectations`` as a value of this type under each action; null unless it is a JSON object."""
+    fields = ", ".join(f"{action}: {data_type}" for action in _ACTIONS)
+    return read_json(F.col("data_quality_expectations"), f"struct<{fields}>")
 
 
 def expectations() -> Column:
@@ -113,20 +119,23 @@ def expectations() -> Column:
     Rules under the warn alias count only where the warn action itself has none.
     """
 
-    def has_rules(text: Column) -> Column:
-        return ~text.isin("", "{}", "[]")
+    def all_rules(read: Column) -> Column:
+        def has_rules(key: str) -> Column:
+            return ~read["texts"][key].isin("", "{}", "[]")
 
-    def rules_of(action: Column, text: Column) -> Column:
-        entries = last_entries(F.map_entries(read_json(text, "map<string,string>")))
-        rules = F.transform(entries, lambda rule: F.struct(action, rule["key"], rule["value"]))
-        return F.when(has_rules(text), rules.cast(_EXPECTATIONS)).otherwise(F.array())
+        def rules_of(key: str, action: str) -> Column:
+            entries = last_entries(F.map_entries(read["objects"][key]))
+            rules = F.transform(entries, lambda rule: F.struct(F.lit(action), rule["key"], rule["value"]))
+            return F.when(has_rules(key), rules.cast(_EXPECTATIONS)).otherwise(F.array())
 
-    def all_rules(actions: Column) -> Column:
-        warn = F.when(has_rules(actions[spec.WARN]), actions[spec.WARN]).otherwise(actions[spec.WARN_ALIAS])
-        texts = F.when(actions.isNotNull(), F.array(warn, actions[spec.DROP], actions[spec.FAIL]))
-        return F.flatten(F.zip_with(F.lit([spec.WARN, spec.DROP, spec.FAIL]), texts, rules_of))
+        own, aliased = (rules_of(key, spec.WARN) for key in (spec.WARN, spec.WARN_ALIAS))
+        warning = F.when(has_rules(spec.WARN), own).otherwise(aliased)
+        stricter = [rules_of(action, action) for action in (spec.DROP, spec.FAIL)]
+        return F.when(read["texts"].isNotNull(), F.concat(warning, *stricter))
 
-    return F.when(F.col("data_quality_expectations") != "", let(quality_actions(), all_rules)).otherwise(F.array())
+    # Read as text, an object and a string that holds one look the same.
+    both = F.struct(quality_actions().alias("texts"), quality_actions("map<string,string>").alias("objects"))
+    return F.when(F.col("data_quality_expectations") != "", let(both, all_rules)).otherwise(F.array())
 
 
 def problems(rules: Column, keys: Column, quality: Column) -> Column:
