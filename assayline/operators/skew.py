@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayline.functions.expressions import named
+
 BROADCAST_BYTES = 32 << 20
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 20
@@ -35,6 +37,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 1024) -> DataFrame:
+    """An inner join for keys that may be hot on both sides, in which no task builds a whole key's product.
+
+    Each side of a key is salted into blocks of about ``block_rows``, and every two blocks meet on their own.
+    """
+    sizes = stack(left.select(*keys, F.lit(1).alias("left")), right.select(*keys, F.lit(1).alias("right")))
+    counts = [F.ceil(F.count(side) / block_rows).alias(f"__{side}_blocks") for side in ("left", "right")]
+    blocks = sizes.groupBy(*keys).agg(*counts).where("__left_blocks * __right_blocks > 1")
+    on = [*keys, "__left_block", "__right_block"]
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.coalesce(f"__{side}_blocks", F.lit(1)) for side in (own, other))
+        hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        placed = lookup(rows, blocks, keys).select(
+            *map(named, rows.columns),
+            F.pmod(row_salt(hashable), own_blocks).alias(f"__{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"__{other}_block"),
+        )
+        return spread(placed, *on)
+
+    return salted(left, "left", "right").join(salted(right, "right", "left"), on).drop(*on[len(keys) :])
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, values: Column, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from graphlib import TopologicalSorter
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayline.errors import AssaylineError
 
-CONCURRENT_JOBS = 8
+# The session setting for how many Spark jobs are submitted side by side, and its default.
+CONCURRENT_JOBS = ("spark.assayline.concurrentJobs", "8")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +33,8 @@ def build_session(app_name: str = "assayline", settings: Mapping[str, str] | Non
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         # Recording a Python call site per expression slows the planning of wide entities.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -60,20 +66,41 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def attempt_each(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Future[Result]]:
-    """Run ``job`` for all items side by side and return the finished outcomes in item order.
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts a job beside the others. On leaving, running jobs end and waiting ones are cancelled.
 
     Submitting independent Spark jobs together keeps a cluster busy while small tables are handled.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    pool = ThreadPoolExecutor(int(spark.conf.get(*CONCURRENT_JOBS)))
+    try:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Like :func:`attempt_each`, but raises the first error once all jobs have ended."""
-    return [outcome.result() for outcome in attempt_each(spark, job, items)]
+    """Run ``job`` for all items side by side, and return the results in item order or raise the first error."""
+    with job_pool(spark) as start:
+        outcomes = [start(job, item) for item in items]
+        wait(outcomes)
+    return [outcome.result() for outcome in outcomes]
+
+
+def run_when_ready(
+    spark: SparkSession, job: Callable[[Item], Result], needs: Mapping[Item, Iterable[Item]]
+) -> dict[Item, Result]:
+    """Run ``job`` for each item as soon as the items that it ``needs`` are done. After an error, none starts."""
+    order, results, running = TopologicalSorter(needs), {}, {}
+    order.prepare()
+    with job_pool(spark) as start:
+        while order.is_active():
+            running |= {start(job, item): item for item in order.get_ready()}
+            for outcome in wait(running, return_when=FIRST_COMPLETED).done:
+                item = running.pop(outcome)
+                results[item] = outcome.result()
+                order.done(item)
+    return {item: results[item] for item in needs}
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -87,6 +114,11 @@ def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows under columns of any type."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def utc_now() -> datetime:
     """The current time as control tables store it: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -1,5 +1,6 @@
 """The shared folder, jobs side by side, and tasks that are lost."""
 
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark import TaskContext
 from assayline import ColumnRule, EntitySpec, Expectation, KeyPair, ingest_entity
 from assayline.errors import AssaylineError
 from assayline.plans.reconcile import reconcile_entity
-from assayline.runtime import run_each, scratch_folder, shared_folder
+from assayline.runtime import run_each, run_when_ready, scratch_folder, shared_folder
 from assayline.spec import DROP
 from tests.support import assert_same_rows
 
@@ -57,4 +58,12 @@ def test_tasks_that_die_halfway_change_no_row_and_no_count(spark, warehouse):
     report = ingest_entity(warehouse, spec)
     assert (report.rows_in, report.rows_kept, list(report.failures.values())) == (1000, 900, [100])
     assert_same_rows(warehouse.read("silver"), [(number, number % 10) for number in range(1000) if number % 10])
-    assert list(reconcile_entity(warehouse, spec).summary.values()) == [1000, 900, 0.9, 1.0, 1.0]
+    summary = reconcile_entity(warehouse, spec).summary
+    assert list(summary.values()) == [1000, 900, 0.9, 1.0, 1.0, 900, {"id": 0, "digit": 0}]
+
+
+def test_a_job_starts_when_its_own_needs_are_met(spark):
+    follower_ran = threading.Event()
+    jobs = {"slow": lambda: follower_ran.wait(30), "quick": lambda: True, "follower": follower_ran.set}
+    results = run_when_ready(spark, lambda name: jobs[name](), {"slow": [], "quick": [], "follower": ["quick"]})
+    assert results["slow"]
