@@ -13,7 +13,15 @@ from assayline.functions.expressions import named
 from assayline.functions.watermark_text import iso_time
 from assayline.operators import merge
 from assayline.operators.mapping import select_columns
-from assayline.plans.ingest import DEFAULT_ENV, UNINGESTIBLE, QualityReport, check_quality, publish_silver
+from assayline.operators.quality import kept_rows
+from assayline.plans.ingest import (
+    DEFAULT_ENV,
+    UNINGESTIBLE,
+    QualityReport,
+    check_quality,
+    publish_silver,
+    table_properties,
+)
 from assayline.runtime import cut_lineage
 from assayline.sources.control import ControlTables
 from assayline.sources.spec_table import load_source, refuse_problems
@@ -70,12 +78,18 @@ def changed_since_watermark(
 def replay_changes(warehouse: Warehouse, spec: EntitySpec, is_change: Column, env: str = DEFAULT_ENV) -> QualityReport:
     """Merge into silver, by business key, all bronze rows of the keys that have a changed row.
 
+    Only the changed keys and their rows are written, unless the spec has gained or retyped a column.
     Readers see the previous table until the merged one is complete, and a second replay gives the
     same table.
     """
-    bronze = warehouse.read(spec.bronze_table)
+    bronze, silver = warehouse.read(spec.bronze_table), warehouse.read(spec.silver_table)
     keys = cut_lineage(merge.changed_keys(bronze, spec, is_change))
     remapped = cut_lineage(merge.remapped_rows(bronze, spec, keys))
     report = check_quality(remapped, spec)
-    publish_silver(warehouse, spec, merge.replace_keys(warehouse.read(spec.silver_table), spec, keys, remapped), env)
+    silver_keys = keys.toDF(*[key.target for key in spec.keys])
+    if {*remapped.dtypes, *silver_keys.dtypes} <= set(silver.dtypes):
+        kept = kept_rows(remapped, spec.expectations)
+        warehouse.replace_keys(spec.silver_table, silver_keys, kept, table_properties(spec, env))
+    else:
+        publish_silver(warehouse, spec, merge.replace_keys(silver, spec, keys, remapped), env)
     return report

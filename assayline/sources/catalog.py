@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from assayline.errors import ForeignTableError
 from assayline.functions.expressions import quoted
 
 # Spark refuses these as table properties, so the catalog lists them under the prefix.
@@ -34,6 +35,37 @@ def create_table(spark: SparkSession, table: str, path: str, schema: StructType,
     )
 
 
+def create_view(spark: SparkSession, view: str, query: str, properties: Mapping[str, str]) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    if properties:
+        clause, arguments = _properties_clause(properties)
+        spark.sql(f"ALTER VIEW {view} SET {clause}", arguments)
+
+
+def unregister(spark: SparkSession, table: str) -> None:
+    """Take a view or an external table out of the catalog, if it is there. This touches no files."""
+    if spark.catalog.tableExists(table):
+        kind = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(spark.catalog.getTable(table).tableType)
+        if kind is None:
+            raise ForeignTableError(f"table {table} owns its files, so it is left alone")
+        spark.sql(f"DROP {kind} IF EXISTS {table}")
+
+
+def forget_files(spark: SparkSession, table: str) -> None:
+    """Make the session's next read by name list the table's files again. Unlike a refresh, this lists nothing now."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().invalidateCachedTable(state.sqlParser().parseTableIdentifier(table))
+
+
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The properties of a catalog entry under the names they were given. ``SHOW TBLPROPERTIES`` would mask some."""
+    state = spark._jsparkSession.sessionState()
+    entry = state.catalog().getTableMetadata(state.sqlParser().parseTableIdentifier(table))
+    stored = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(entry.properties())
+    own_keys = [key for key in stored if not (entry.viewText().isDefined() and key.startswith("view."))]
+    return {key.removeprefix(_RESERVED_PREFIX) if _is_reserved(key) else key: stored[key] for key in own_keys}
+
+
 def repoint_table(
     spark: SparkSession,
     table: str,
@@ -48,7 +80,7 @@ def repoint_table(
     in place, so for other columns its entry is made anew, which touches no files.
     """
     if spark.table(table).schema.simpleString() != schema.simpleString():
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        unregister(spark, table)
         create_table(spark, table, path, schema, properties)
         return
     spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": path})
@@ -68,4 +100,11 @@ def _properties_clause(properties: Mapping[str, str]) -> tuple[str, dict[str, st
 
 
 def _property_key(key: str) -> str:
-    return quoted(_RESERVED_PREFIX + key if key in _RESERVED_PROPERTIES else key)
+    return quoted(_RESERVED_PREFIX + key if _is_reserved(key) else key)
+
+
+def _is_reserved(key: str) -> bool:
+    """A name that looks like a prefixed one is prefixed too, so that the mapping can be undone."""
+    while key.startswith(_RESERVED_PREFIX):
+        key = key.removeprefix(_RESERVED_PREFIX)
+    return key in _RESERVED_PROPERTIES

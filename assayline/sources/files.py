@@ -23,17 +23,15 @@ class Files:
         system, location = self._resolve(path)
         return system.makeQualified(location).toString()
 
+    def resolved(self, folder: str, path: str) -> str:
+        """``path`` as seen from ``folder``. An absolute one stays as it is."""
+        return self._fs.Path(folder, path).toString()
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order."""
         system, location = self._resolve(pattern)
         return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last of :meth:`matches`, without fetching the others."""
-        system, location = self._resolve(pattern)
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def make_folder(self, path: str) -> None:
         system, location = self._resolve(path)
         system.mkdirs(location)

@@ -35,6 +35,9 @@ class TableFolder:
         self._schemas[name] = table.schema
         return table
 
+    def absolute(self, name: str) -> str:
+        return self._files.absolute(self._location(name))
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream."""
         reader = self.spark.readStream.schema(self.read(name).schema).options(**ACCEPT_LATE_FILES)

@@ -4,33 +4,43 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from assayline.errors import ForeignTableError, MissingTableError, SpecError
 from assayline.functions.expressions import named, quoted
 from assayline.runtime import scratch_folder
-from assayline.sources import catalog
+from assayline.sources import catalog, changes
 from assayline.sources.files import Files
 from assayline.sources.table_folder import TableFolder
 
 SESSION_CATALOG = "spark_catalog"
 
+_REBUILD = "__rebuild_"
+
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """A table's catalog entry. A copy lies beside the data, for sessions that have no metastore."""
+    """A table's catalog entry. A copy lies beside the data, for sessions that have no metastore.
+
+    Folders are relative to the table's own. ``progress_folder`` holds a stream's checkpoint and the
+    receipts of named appends; ``changes_folder`` any rows that stand in for those of their ``change_keys``.
+    """
 
-    revision: int
-    data_folder: str
-    schema: StructType
-    properties: Mapping[str, str]
+    revision: int = 0
+    data_folder: str = "data"
+    schema: StructType = field(default_factory=StructType)
+    properties: Mapping[str, str] = field(default_factory=dict)
+    progress_folder: str = "."
+    changes_folder: str | None = None
+    change_keys: Sequence[str] = ()
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
@@ -49,6 +59,8 @@ class Warehouse:
     a copy. Written tables are external tables under ``root``, in the session's own catalog. Specs
     with three-part names may call that catalog ``catalog_alias``.
 
+    Control tables lie in ``control_schema``, which may be any ``catalog.schema``, or else in ``database``.
+
     A refresh writes a new folder and then points the table at it. An append writes a folder aside
     and renames it in. Any number of jobs may append to a table at once, but only one may refresh it.
     No data is ever deleted: :meth:`unused_folders` tells a retention job what can go.
@@ -61,24 +73,31 @@ class Warehouse:
         database: str,
         inputs: TableFolder | None = None,
         catalog_alias: str = SESSION_CATALOG,
+        control_schema: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.inputs = inputs
         self.catalog_alias = catalog_alias
+        self.control_schema = control_schema or database
         self._views: set[str] = set()
+        self._definitions: dict[str, TableDefinition] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, inputs: str | None = None) -> Warehouse:
+    def scratch(cls, spark: SparkSession, inputs: str | None = None, control_schema: str | None = None) -> Warehouse:
         """An empty warehouse in the shared folder, on top of the tables in the folder ``inputs``."""
         folder = TableFolder(spark, inputs) if inputs else None
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}", folder)
+        root, database = scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}"
+        return cls(spark, root, database, folder, control_schema=control_schema)
 
     def identifier(self, name: str) -> str:
         """The table's name as SQL knows it. All spellings of one table give the same."""
         return ".".join(quoted(part) for part in self._name_parts(name))
 
+    def in_session_catalog(self, name: str) -> bool:
+        return len(self._name_parts(name)) == 2
+
     def has(self, name: str) -> bool:
         return self._in_catalog(name) or (self.inputs is not None and self.inputs.has(name))
 
@@ -87,8 +106,10 @@ class Warehouse:
         if self._in_catalog(name):
             # A session remembers the files of a table that it reads by name, and would miss later appends.
             if saved := self.definition(name):
-                path = f"{self._folder(name)}/{saved.data_folder}"
-                return self.spark.read.schema(saved.schema).parquet(path, recursiveFileLookup=True)
+                rows = self._stored(name, saved.data_folder, saved.schema)
+                if saved.changes_folder:
+                    return changes.applied(rows, self._stored_changes(name, saved), saved.change_keys)
+                return rows
             table = self.identifier(name)
             if table in self._views:
                 self.spark.catalog.refreshTable(table)
@@ -98,64 +119,121 @@ class Warehouse:
         raise MissingTableError(f"table {name} does not exist")
 
     def properties(self, name: str) -> dict[str, str]:
-        """The properties stored with a table. ``SHOW TBLPROPERTIES`` lists them too, but masks some values."""
-        return dict(self._own(name).properties)
+        """The properties in a table's catalog entry."""
+        if not self._in_catalog(name):
+            raise MissingTableError(f"table {name} is not in the catalog")
+        return catalog.table_properties(self.spark, self.identifier(name))
 
     def definition(self, name: str) -> TableDefinition | None:
         """The latest definition of a table that this warehouse wrote."""
         if not self._can_be_own(name):
             return None
-        latest = self.files.last_match(f"{self._folder(name)}/definitions/[0-9]*.json")
-        return TableDefinition.from_json(self.files.read_text(latest)) if latest else None
+        known = self._definitions.get(self.identifier(name))
+        seen = known.revision if known else 0
+        latest = _last_number(lambda revision: self.files.exists(self._definition_path(name, revision)), seen)
+        if latest > seen:
+            known = TableDefinition.from_json(self.files.read_text(self._definition_path(name, latest)))
+            self._definitions[self.identifier(name)] = known
+        return known
 
     def checkpoint_folder(self, name: str) -> str:
         """Where the stream that fills a table keeps its progress: with the data, so they stay in step."""
-        return f"{self._folder(name)}/checkpoint"
+        return f"{self._progress_folder(name)}/checkpoint"
+
+    def new_folder(self, name: str) -> str:
+        """A path for a table's next content."""
+        return f"{self._folder(name)}/data-{uuid.uuid4().hex}"
 
     def unused_folders(self, name: str) -> list[str]:
         """The folders of earlier refreshes and unfinished writes, which can go while no job or reader is at work."""
         current, folder = self._own(name), self._folder(name)
-        live = f"{folder}/{current.data_folder}"
-        superseded = [path for path in self.files.matches(f"{folder}/data*") if basename(path) != current.data_folder]
-        # A staged folder that is partly renamed into the table still holds rows of it.
+        in_use = (current.data_folder, current.progress_folder, current.changes_folder)
+        live = [f"{self._path(name, relative)}/" for relative in in_use if relative]
+        contents = self.files.matches(f"{folder}/data*") + self.files.matches(f"{folder}{_REBUILD}*")
+        superseded = [path for path in contents if not any(kept.startswith(f"{path}/") for kept in live)]
+
+        def is_committed(part: str) -> bool:
+            begun = self.files.exists(f"{self._path(name, current.data_folder)}/{part}")
+            return begun or self._committed_part(name, part.rpartition(".")[0]) == part
+
         staged = self.files.matches(f"{folder}/staging/*")
-        return superseded + [path for path in staged if not self.files.exists(f"{live}/{basename(path)}")]
+        return superseded + [path for path in staged if not is_committed(basename(path))]
 
     def replace(self, name: str, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the table's whole content. Without ``properties``, the present ones stay.
 
         ``rows`` may read the table itself, and a write that fails leaves the table as it was.
         """
+        current, folder = self._writable(name), self.new_folder(name)
+        rows.write.parquet(folder)
+        self._publish(name, current, properties, data_folder=basename(folder), schema=rows.schema, changes_folder=None)
+
+    def replace_keys(
+        self, name: str, keys: DataFrame, rows: DataFrame, properties: Mapping[str, str] | None = None
+    ) -> None:
+        """Exchange all rows of the given ``keys`` for ``rows``, without reading or rewriting the others.
+
+        The changes since the last :meth:`replace` or :meth:`compact` are stored beside the table's
+        files, and its name becomes a view of both. The columns of ``rows`` must fit the table's.
+        """
         current = self._writable(name)
-        data_folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder(name)}/{data_folder}")
-        self._publish(name, current, data_folder, rows.schema, properties)
+        base = current or TableDefinition(schema=self.read(name).schema, data_folder=self.inputs.absolute(name))
+        changed = changes.as_changes(keys, rows.to(base.schema))
+        if base.changes_folder:
+            if list(base.change_keys) != keys.columns:
+                raise SpecError(f"table {name} has changes by another key; compact it first")
+            changed = changes.combined(self._stored_changes(name, base), changed, keys.columns)
+        folder = self.new_folder(name)
+        changed.write.parquet(folder)
+        layers = {"data_folder": base.data_folder, "changes_folder": basename(folder), "change_keys": keys.columns}
+        self._publish(name, current, properties, schema=base.schema, **layers)
+
+    @contextmanager
+    def rebuilding(self, name: str) -> Iterator[str]:
+        """Name a new table to fill, which then takes this one's place in one step, with its stream's progress.
+
+        Until then, and if the block fails, the table and its progress stay as they are.
+        """
+        current, suffix = self._writable(name), f"{_REBUILD}{uuid.uuid4().hex}"
+        draft = ".".join(self._name_parts(name)) + suffix
+        yield draft
+        built, beside = self._own(draft), f"../{basename(self._folder(draft))}"
+        folders = {"data_folder": f"{beside}/{built.data_folder}", "progress_folder": beside, "changes_folder": None}
+        self._publish(name, current, built.properties, schema=built.schema, **folders)
+        catalog.unregister(self.spark, self.identifier(draft))
 
     def compact(self, name: str) -> None:
         """Rewrite a table of many small appends as few large files. No job may append to it meanwhile."""
         self.replace(name, self.read(name).hint("rebalance"), self._own(name).properties)
 
-    def declare(self, name: str, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
+    def declare(
+        self,
+        name: str,
+        schema: StructType,
+        properties: Mapping[str, str] | None = None,
+        recompute: Callable[[str], Column | None] = lambda _: None,
+    ) -> None:
         """Make the table ready for appends of ``schema``, creating it empty if need be.
 
-        New columns are null in earlier rows. Only a column that changes type makes a rewrite.
+        New columns are null in earlier rows. Only a column that changes type makes a rewrite, in
+        which it is cast, unless ``recompute`` tells how to derive it from the stored row.
         """
         current = self._writable(name)
         if current is None:
             self.files.make_folder(f"{self._folder(name)}/data")
             try:
-                self._publish(name, None, "data", schema, properties)
+                self._publish(name, None, properties, schema=schema)
             except FileExistsError:
-                self.declare(name, schema, properties)
+                self.declare(name, schema, properties, recompute)
             return
-        fields = {field.name: field for field in [*current.schema, *schema.toNullable()]}
+        fields = {column.name: column for column in [*current.schema, *schema.toNullable()]}
         merged = StructType(list(fields.values()))
-        if any(fields[field.name].dataType != field.dataType for field in current.schema):
-            stored = {field.name: field.dataType for field in current.schema}
-            columns = [_converted(field.name, stored.get(field.name), field.dataType) for field in merged]
-            self.replace(name, self.read(name).select(columns), properties)
+        retyped = [column for column in current.schema if fields[column.name].dataType != column.dataType]
+        if retyped or current.changes_folder:
+            values = {old.name: _converted(old, fields[old.name], recompute(old.name)) for old in retyped}
+            self.replace(name, self.read(name).withColumns(values).to(merged), properties)
         elif len(merged) > len(current.schema) or properties not in (None, current.properties):
-            self._publish(name, current, current.data_folder, merged, properties)
+            self._publish(name, current, properties, schema=merged)
         elif current.revision > 1:
             # The job that saved this definition may have stopped before the catalog had it.
             self._repoint(name, current)
@@ -164,22 +242,28 @@ class Warehouse:
         """Add all of ``rows`` to a declared table, or none.
 
         An append that is named through ``once_as`` happens once, however often it is repeated, and
-        even if the table was rewritten in between.
+        even if the table was rewritten in between. Its receipt is written when its files are complete.
         """
-        current, folder = self._own(name), self._folder(name)
-        declared = {(field.name, field.dataType.simpleString()) for field in current.schema}
+        current, staging = self._own(name), f"{self._folder(name)}/staging"
+        if current.changes_folder:
+            raise SpecError(f"table {name} has replayed changes; declare it before appending")
+        declared = {(column.name, column.dataType.simpleString()) for column in current.schema}
         if undeclared := [column for column in rows.dtypes if column not in declared]:
             raise SpecError(f"table {name} has no columns {undeclared}; declare them before appending")
-        if earlier := once_as and self.find_append(name, once_as):
-            self.files.finish_rename(f"{folder}/staging/{basename(earlier)}", earlier)
-        else:
+        if not (part := once_as and self._committed_part(name, once_as)):
             part = f"{once_as or 'append'}.{uuid.uuid4().hex}"
-            rows.write.parquet(f"{folder}/staging/{part}")
-            self.files.rename(f"{folder}/staging/{part}", f"{folder}/{current.data_folder}/{part}")
-
-    def find_append(self, name: str, once_as: str) -> str | None:
-        """The folder of a named append, if it has happened."""
-        return self.files.last_match(f"{self._folder(name)}/data*/{once_as}.*")
+            rows.write.parquet(f"{staging}/{part}")
+            if once_as:
+                self.files.write_text(self._receipt(name, once_as), part)
+        placed = f"{self._path(name, current.data_folder)}/{part}"
+        if self.files.exists(placed):
+            self.files.finish_rename(f"{staging}/{part}", placed)
+        elif self.files.exists(f"{staging}/{part}"):
+            self.files.rename(f"{staging}/{part}", placed)
+        catalog.forget_files(self.spark, self.identifier(name))
+
+    def has_append(self, name: str, once_as: str) -> bool:
+        return self.files.exists(self._receipt(name, once_as))
 
     def define_view(self, name: str, query: str, redefine: bool = False) -> None:
         """Create a view. One that exists stays as it is, unless it is to be redefined."""
@@ -212,6 +296,28 @@ class Warehouse:
             raise SpecError(f"{name!r} is not a valid table name")
         return "/".join([self._absolute_root, *self._name_parts(name)])
 
+    def _path(self, name: str, relative: str) -> str:
+        return self.files.resolved(self._folder(name), relative)
+
+    def _definition_path(self, name: str, revision: int) -> str:
+        return f"{self._folder(name)}/definitions/{revision:010d}.json"
+
+    def _progress_folder(self, name: str) -> str:
+        return self._path(name, (self.definition(name) or TableDefinition()).progress_folder)
+
+    def _receipt(self, name: str, once_as: str) -> str:
+        return f"{self._progress_folder(name)}/appends/{once_as}"
+
+    def _committed_part(self, name: str, once_as: str) -> str | None:
+        receipt = self._receipt(name, once_as)
+        return self.files.read_text(receipt) if self.files.exists(receipt) else None
+
+    def _stored(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(name, folder), recursiveFileLookup=True)
+
+    def _stored_changes(self, name: str, saved: TableDefinition) -> DataFrame:
+        return self._stored(name, saved.changes_folder, changes.schema_for(saved.schema))
+
     def _in_catalog(self, name: str) -> bool:
         """Whether the catalog has the table, after restoring an entry that ended with its session."""
         if self.spark.catalog.tableExists(self.identifier(name)):
@@ -228,7 +334,7 @@ class Warehouse:
         return current
 
     def _writable(self, name: str) -> TableDefinition | None:
-        if len(self._name_parts(name)) > 2:
+        if not self.in_session_catalog(name):
             raise ForeignTableError(f"table {name} belongs to another catalog, so it can only be read")
         known = self._in_catalog(name)
         current = self.definition(name) if known else None
@@ -237,36 +343,46 @@ class Warehouse:
         return current
 
     def _publish(
-        self,
-        name: str,
-        current: TableDefinition | None,
-        data_folder: str,
-        schema: StructType,
-        properties: Mapping[str, str] | None,
+        self, name: str, current: TableDefinition | None, properties: Mapping[str, str] | None, **changed
     ) -> None:
-        if properties is None:
-            properties = current.properties if current else {}
-        revision = current.revision + 1 if current else 1
-        new = TableDefinition(revision, data_folder, schema.toNullable(), dict(properties))
-        self.files.write_text(f"{self._folder(name)}/definitions/{revision:010d}.json", new.to_json())
-        if current is None:
+        base = current or TableDefinition()
+        changed |= {"schema": changed["schema"].toNullable(), "revision": base.revision + 1}
+        new = replace(base, properties=dict(base.properties if properties is None else properties), **changed)
+        self.files.write_text(self._definition_path(name, new.revision), new.to_json())
+        if new.changes_folder or base.changes_folder:
+            catalog.unregister(self.spark, self.identifier(name))
+        if current is None or new.changes_folder or base.changes_folder:
             self._create(name, new)
         else:
             self._repoint(name, new, retired=current.properties.keys() - new.properties.keys())
 
     def _create(self, name: str, saved: TableDefinition) -> None:
-        table, folder = self.identifier(name), self._folder(name)
+        table, folder, path = self.identifier(name), self._folder(name), self._path(name, saved.data_folder)
         database = table.rpartition(".")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": folder.rpartition("/")[0]})
-        catalog.create_table(self.spark, table, f"{folder}/{saved.data_folder}", saved.schema, saved.properties)
+        if saved.changes_folder:
+            layers = path, self._path(name, saved.changes_folder)
+            changes.create_view(self.spark, table, layers, saved.schema, saved.change_keys, saved.properties)
+        else:
+            catalog.create_table(self.spark, table, path, saved.schema, saved.properties)
 
     def _repoint(self, name: str, saved: TableDefinition, retired: Collection[str] = ()) -> None:
-        path = f"{self._folder(name)}/{saved.data_folder}"
+        path = self._path(name, saved.data_folder)
         catalog.repoint_table(self.spark, self.identifier(name), path, saved.schema, saved.properties, retired)
 
 
-def _converted(name: str, stored: DataType | None, wanted: DataType) -> Column:
-    value = F.lit(None) if stored is None else named(name)
-    if isinstance(stored, (ArrayType, MapType, StructType)) and isinstance(wanted, StringType):
-        value = F.to_json(value)
-    return value.cast(wanted).alias(name)
+def _last_number(exists: Callable[[int], bool], known: int) -> int:
+    """The end of an unbroken run of numbers that reaches ``known``, found in logarithmically many probes."""
+    step = 1
+    while step:
+        known, step = (known + step, 2 * step) if exists(known + step) else (known, step // 2)
+    return known
+
+
+def _converted(stored: StructField, wanted: StructField, recomputed: Column | None) -> Column:
+    if recomputed is not None:
+        return recomputed
+    value = named(stored.name)
+    if not isinstance(stored.dataType, (ArrayType, MapType, StructType)):
+        return value.cast(wanted.dataType)
+    return F.to_json(value) if isinstance(wanted.dataType, StringType) else value

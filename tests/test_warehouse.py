@@ -80,6 +80,9 @@ def test_a_named_append_happens_once(spark, warehouse):
 def test_a_named_append_is_finished_if_its_rename_stopped_halfway(spark, warehouse, monkeypatch):
     def copy_one_file_and_stop(_, folder, new_folder):
         staged, part = [Path(urlparse(uri).path) for uri in (folder, new_folder)]
+        if staged.is_file():
+            staged.rename(part)
+            return
         part.mkdir()
         shutil.copy(min(staged.glob("*.parquet")), part)
         raise RuntimeError("stopped by the test")
