@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -13,11 +14,18 @@ from assayline.spec import BRONZE_ALIAS, ColumnRule
 
 
 def select_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The listed columns in that order, of a batch or a stream. An empty list keeps all."""
+    """The listed columns in that order, of a batch or a stream. An empty list keeps all.
+
+    A dotted name that is no column is a path into structs and maps, and is named after its last piece.
+    """
     if not names:
         return rows
+    top_level = {name.lower() for name in rows.columns}
+    paths = [[name] if name.lower() in top_level else name.split(".") for name in dict.fromkeys(names)]
+    if repeated := [name for name, uses in Counter(path[-1].lower() for path in paths).items() if uses > 1]:
+        raise SpecError(f"several selected columns would be named {', '.join(repeated)}")
     try:
-        return rows.selectExpr(*[quoted(name) for name in dict.fromkeys(names)])
+        return rows.selectExpr(*[f"{'.'.join(map(quoted, path))} AS {quoted(path[-1])}" for path in paths])
     except AnalysisException as error:
         raise SpecError(f"a selected column is not in the source: {error.getMessage()}") from error
 

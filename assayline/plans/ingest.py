@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
-from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from assayline.errors import ExpectationError, MissingTableError, SpecError, nam
 from assayline.operators import quality
 from assayline.operators.layout import cluster_columns, clustered
 from assayline.operators.mapping import map_columns, select_columns
-from assayline.runtime import local_frame, run_each, run_together
+from assayline.runtime import local_frame, run_together, run_when_ready
 from assayline.sources.feeds import LandingZone
 from assayline.sources.spec_table import SourceSpecs, load_source, refuse_problems
 from assayline.sources.warehouse import Warehouse
@@ -62,23 +61,32 @@ def ingest_source(
     spec_table: str = SPEC_TABLE,
     env: str = DEFAULT_ENV,
     zone: LandingZone | None = None,
+    full_refresh: bool = False,
 ) -> IngestReport:
-    """Refresh bronze and silver for every active entity of a source. Running it again is safe."""
-    return ingest_specs(warehouse, load_source(warehouse.read(spec_table), source), env, zone)
+    """Refresh bronze and silver for every active entity of a source. Running it again is safe.
+
+    A ``full_refresh`` lands all files of the feeds anew, for example to backfill a newly selected column.
+    """
+    return ingest_specs(warehouse, load_source(warehouse.read(spec_table), source), env, zone, full_refresh)
 
 
 def ingest_specs(
-    warehouse: Warehouse, specs: SourceSpecs, env: str = DEFAULT_ENV, zone: LandingZone | None = None
+    warehouse: Warehouse,
+    specs: SourceSpecs,
+    env: str = DEFAULT_ENV,
+    zone: LandingZone | None = None,
+    full_refresh: bool = False,
 ) -> IngestReport:
-    """Refresh entities after those whose tables they read, and side by side otherwise.
+    """Refresh each entity as soon as the one whose table it reads is done, and side by side otherwise.
 
     Unusable specs, loops and missing inputs are refused before anything is written.
     """
-    reports = {}
-    for wave in _waves(warehouse, specs.entities):
-        results = run_each(warehouse.spark, lambda spec: ingest_entity(warehouse, spec, env, zone), wave)
-        reports.update({spec.dataflow_id: result for spec, result in zip(wave, results)})
-    return IngestReport(specs, reports)
+    by_id = {spec.dataflow_id: spec for spec in specs.entities}
+
+    def ingest(dataflow_id: str) -> QualityReport:
+        return ingest_entity(warehouse, by_id[dataflow_id], env, zone, full_refresh)
+
+    return IngestReport(specs, run_when_ready(warehouse.spark, ingest, _feeders(warehouse, specs.entities)))
 
 
 def dry_run(
@@ -99,7 +107,8 @@ def dry_run(
         return planned[name] if name in planned else warehouse.read(spec.input_table)
 
     schemas = {}
-    for spec in chain.from_iterable(_waves(warehouse, load_source(warehouse.read(spec_table), source).entities)):
+    by_id = {spec.dataflow_id: spec for spec in load_source(warehouse.read(spec_table), source).entities}
+    for spec in map(by_id.get, _feeders(warehouse, list(by_id.values()))):
         bronze, silver = arriving(spec), None
         if bronze is not None:
             with naming_spec(spec.dataflow_id):
@@ -113,18 +122,29 @@ def dry_run(
 
 
 def ingest_entity(
-    warehouse: Warehouse, spec: EntitySpec, env: str = DEFAULT_ENV, zone: LandingZone | None = None
+    warehouse: Warehouse,
+    spec: EntitySpec,
+    env: str = DEFAULT_ENV,
+    zone: LandingZone | None = None,
+    full_refresh: bool = False,
 ) -> QualityReport:
     """Land one entity's bronze, if the engine owns it, and rebuild its silver."""
     with naming_spec(spec.dataflow_id):
-        land_bronze(warehouse, spec, env, zone)
+        land_bronze(warehouse, spec, env, zone, full_refresh)
         return refresh_silver(warehouse, spec, env)
 
 
 def land_bronze(
-    warehouse: Warehouse, spec: EntitySpec, env: str = DEFAULT_ENV, zone: LandingZone | None = None
+    warehouse: Warehouse,
+    spec: EntitySpec,
+    env: str = DEFAULT_ENV,
+    zone: LandingZone | None = None,
+    full_refresh: bool = False,
 ) -> None:
-    """Replace a snapshot, or append a feed's new files. External bronze is left alone."""
+    """Replace a snapshot, or append a feed's new files. External bronze is left alone.
+
+    A ``full_refresh`` lands all of a feed's files beside the table, which readers keep until that is complete.
+    """
     table = BronzeTable(
         spec.bronze_table,
         spec.select_columns,
@@ -132,7 +152,10 @@ def land_bronze(
         aliases=[(rule.target, rule.name) for rule in spec.columns],
         properties=table_properties(spec, env),
     )
-    if spec.landing == STREAM:
+    if spec.landing == STREAM and full_refresh:
+        with warehouse.rebuilding(table.name) as draft:
+            land_feed(warehouse, (zone or LandingZone()).feed(spec), replace(table, name=draft))
+    elif spec.landing == STREAM:
         land_feed(warehouse, (zone or LandingZone()).feed(spec), table)
     elif spec.landing == SNAPSHOT:
         rows = select_columns(warehouse.read(spec.input_table), spec.select_columns)
@@ -198,8 +221,8 @@ def _rule_counts(mapped: DataFrame, spec: EntitySpec) -> DataFrame:
         raise SpecError(f"a quality rule is unusable: {error.getMessage()}") from error
 
 
-def _waves(warehouse: Warehouse, entities: Sequence[EntitySpec]) -> list[list[EntitySpec]]:
-    """The entities in groups, each of which reads only existing tables and those of earlier groups."""
+def _feeders(warehouse: Warehouse, entities: Sequence[EntitySpec]) -> dict[str, list[str]]:
+    """Per ``dataflow_id``, the one that writes its input, if any. Every entity is listed after its feeder."""
     writers: dict[str, str] = {}
     for spec in entities:
         refuse_problems(spec, UNINGESTIBLE)
@@ -209,20 +232,13 @@ def _waves(warehouse: Warehouse, entities: Sequence[EntitySpec]) -> list[list[En
                 raise SpecError(f"table {table} is written by both {writers[name]} and {spec.dataflow_id}")
             writers[name] = spec.dataflow_id
 
-    order: TopologicalSorter[str] = TopologicalSorter()
+    feeders = {}
     for spec in entities:
         feeder = spec.input_table and writers.get(warehouse.identifier(spec.input_table))
         if spec.input_table and not feeder and not warehouse.has(spec.input_table):
             raise MissingTableError(f"table {spec.input_table}, the input of {spec.dataflow_id}, does not exist")
-        order.add(spec.dataflow_id, *([feeder] if feeder else []))
+        feeders[spec.dataflow_id] = [feeder] if feeder else []
     try:
-        order.prepare()
+        return {dataflow_id: feeders[dataflow_id] for dataflow_id in TopologicalSorter(feeders).static_order()}
     except CycleError as error:
         raise SpecError(f"specs feed each other in a loop: {' -> '.join(error.args[1])}") from None
-
-    by_id = {spec.dataflow_id: spec for spec in entities}
-    waves = []
-    while ready := order.get_ready():
-        waves.append([by_id[dataflow_id] for dataflow_id in sorted(ready)])
-        order.done(*ready)
-    return waves

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.expressions import moment
-from assayline.operators.quality import null_counts
+from assayline.functions.expressions import moment, named
 from assayline.operators.skew import lookup
 from assayline.plans.ingest import land_bronze
 from assayline.queries.entities import PAYMENTS_FEED, USAGE_COLUMNS, USAGE_FEED, restored_zone
-from assayline.runtime import local_frame, scratch_folder
-from assayline.sources.feed_archive import archived_path, restore_files
+from assayline.runtime import scratch_folder
+from assayline.sources.feed_archive import archived_path, arrivals_between, restore_files, restore_records
 from assayline.sources.feed_schema import value_kind
-from assayline.sources.feeds import Feed, LandingZone
+from assayline.sources.feeds import Feed, LandingZone, column_names
 from assayline.sources.table_folder import TableFolder
 from assayline.sources.warehouse import Warehouse
 from assayline.spec import SNAPSHOT, STREAM, EntitySpec
-from assayline.streaming.landing import BronzeTable, land_feed, learnt_schema
+from assayline.streaming.landing import BronzeTable, land_feed, learnt_kinds
 
 BACKFILL_UNTIL = datetime(2025, 4, 1)
+LAYOUT_CHANGES = [datetime(2025, 3, 1), datetime(2025, 5, 1)]
+
+_RUN = "__run_no"
+_CELL = """struct<column_name: string, landed_kind: string, final_kind: string,
+    text_value: string, number_value: double, nested_json: string>"""
 
 
 def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +76,44 @@ def land_feed_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = EntitySpec("crm.usage", "usage", "bronze_usage", landing=STREAM, source_details={"path": USAGE_FEED})
     warehouse = Warehouse.scratch(spark)
     land_bronze(warehouse, spec, zone=LandingZone(restored_zone(spark, data_dir, USAGE_FEED).root))
-    if not warehouse.has(spec.bronze_table):
-        return local_frame(spark, [], "column_name string, value_kind string, non_null_count bigint")
-
-    fields = learnt_schema(warehouse, spec.bronze_table)
-    kinds = F.lit([value_kind(field.dataType) for field in fields])
-    return null_counts(warehouse.read(spec.bronze_table)).select(
-        F.element_at(F.lit(fields.names), F.col("position")).alias("column_name"),
-        F.element_at(kinds, F.col("position")).alias("value_kind"),
-        (F.col("row_count") - F.col("null_count")).alias("non_null_count"),
-    )
+    kinds = learnt_kinds(warehouse, spec.bronze_table)
+    fields = [
+        F.struct(F.lit(key), F.lit(value_kind(kind)), F.count(named(column)))
+        for (key, kind), column in zip(kinds.items(), column_names(list(kinds)))
+    ]
+    listed = F.array(*fields).cast("array<struct<column_name: string, value_kind: string, non_null_count: bigint>>")
+    return warehouse.read(spec.bronze_table).agg(listed.alias("fields")).select(F.inline("fields"))
+
+
+def land_feed_schema_widening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the device feed, whose fields change kind, in three runs, and list every cell of the final table.
+
+    Each cell comes with the kind that its column had after the run that landed it, and has in the end.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir)
+    feed, table, kinds_after = Feed(scratch_folder(spark, "landing")), BronzeTable("bronze_reading"), []
+    for run_no, lines in enumerate(arrivals_between(warehouse.read("device_feed_lines"), LAYOUT_CHANGES), start=1):
+        restore_records(lines, feed.path)
+        land_feed(warehouse, feed, table, stamps={_RUN: F.lit(run_no)})
+        kinds_after.append({key: value_kind(kind) for key, kind in learnt_kinds(warehouse, table.name).items()})
+
+    final_kinds = kinds_after[-1]
+    stored = dict(zip(final_kinds, map(named, column_names(list(final_kinds)))))
+
+    def text_value(key: str) -> Column:
+        is_text = final_kinds.get(key) in ("integer", "boolean", "string")
+        return (stored[key] if is_text else F.lit(None)).cast("string")
+
+    def cell(key: str, kind: str) -> Column:
+        landed_kind = F.element_at(F.lit([kinds.get(key) for kinds in kinds_after]), F.col(_RUN))
+        number = stored[key] if kind == "number" else F.lit(None)
+        nested = F.to_json(stored[key]) if kind in ("object", "array") else F.lit(None)
+        described = F.struct(F.lit(key), landed_kind, F.lit(kind), text_value(key), number, nested)
+        return F.when(stored[key].isNotNull(), described.cast(_CELL))
+
+    cells = F.array_compact(F.array(*(cell(*field) for field in final_kinds.items())).cast(f"array<{_CELL}>"))
+    record = F.col(_RUN).alias("run_no"), text_value("reading_id").alias("record_id")
+    return warehouse.read(table.name).select(*record, F.inline_outer(cells))
 
 
 def land_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,29 @@ An archive has one row per line: ``file_path``, ``line_no`` from 1, and ``line_t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.operators.skew import spread
+from assayline.functions.expressions import moment
+from assayline.operators.skew import broadcast_if_small, spread
+from assayline.runtime import cut_lineage
 
 LINES_PER_PART = 100_000
 
 _ORIGIN = "archived_as"
 
 
+def arrivals_between(lines: DataFrame, times: Sequence[datetime]) -> list[DataFrame]:
+    """The lines of the files that arrived before, between and after ascending ``times``, by first ``arrived_at``."""
+    period = sum((F.min("arrived_at") >= moment(time)).cast("int") for time in times)
+    files = cut_lineage(lines.groupBy("file_path").agg(period.alias("period")))
+    dated = lines.join(broadcast_if_small(files, F.octet_length("file_path") + 32), "file_path")
+    return [dated.where(F.col("period") == number) for number in range(len(times) + 1)]
+
+
 def restore_records(lines: DataFrame, folder: str, header: str | None = None) -> None:
     """Add archived lines to a feed folder, joined into one file per task.
 

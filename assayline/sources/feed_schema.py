@@ -2,65 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayline.errors import FeedError
-from assayline.functions.json_text import kind_of_tagged, tagged_fields, untagged
+from assayline.functions.json_text import kind_of_tagged, last_entries, tagged_fields, untagged
 from assayline.sources.feeds import LINE
 
-# A feed with more distinct keys than this uses data as keys, and needs a declared schema.
-MAX_FIELDS = 10_000
-
-# Nested values are kept as text inside maps and lists, so a late nested field is never lost.
+# Objects and lists hold variants, so a nested field that comes late or changes kind needs no rewrite.
 _TYPE_OF_KIND = {
-    "null": T.NullType(),
+    "null": T.StringType(),
     "integer": T.LongType(),
     "big_integer": T.DecimalType(38, 0),
+    "huge_integer": T.StringType(),
     "number": T.DoubleType(),
     "boolean": T.BooleanType(),
-    "object": T.MapType(T.StringType(), T.StringType()),
-    "array": T.ArrayType(T.StringType()),
+    "object": T.MapType(T.StringType(), T.VariantType()),
+    "array": T.ArrayType(T.VariantType()),
     "string": T.StringType(),
 }
-_KIND_OF_TYPE = {data_type: kind for kind, data_type in _TYPE_OF_KIND.items()}
-_NUMBERS_NARROW_TO_WIDE = ["integer", "big_integer", "number"]
+_NUMBERS_NARROW_TO_WIDE = ["integer", "big_integer", "huge_integer", "number"]
 
 
-def widened_schema(known: T.StructType, lines: DataFrame, only: Sequence[str] = ()) -> T.StructType:
-    """``known``, with the fields and types added that it takes to hold all of ``lines``.
+def widened_kinds(known: Mapping[str, str], lines: DataFrame, only: Collection[str] = ()) -> dict[str, str]:
+    """The ``known`` kind of each field, with the fields and widenings that it takes to hold all of ``lines``.
 
-    Known fields keep their place. A field that has only held nulls has the null type. With
-    ``only``, other keys are ignored.
+    Known fields keep their place. With ``only``, other keys are ignored.
     """
-    tagged = lines.select(F.explode(tagged_fields(F.col(LINE))))
-    seen = tagged.select("key", kind_of_tagged(F.col("value")).alias("kind")).distinct()
-    fields = seen.withColumn("key", untagged(F.col("key")))
+    tagged = lines.select(F.inline(last_entries(F.map_entries(tagged_fields(F.col(LINE))))))
+    fields = tagged.select(untagged(F.col("key")).alias("key"), kind_of_tagged(F.col("value")))
     if only:
         fields = fields.where(F.col("key").isin(list(only)))
-    found = fields.groupBy("key").agg(F.collect_set("kind").alias("kinds")).orderBy("key").take(MAX_FIELDS + 1)
+    kinds = dict(known)
+    for key, kind in sorted(fields.distinct().collect()):
+        kinds[key] = _common_kind(kinds.get(key, "null"), kind)
+    return kinds
+
 
-    kinds = {field.name: {_KIND_OF_TYPE[field.dataType]} for field in known}
-    for row in found:
-        kinds.setdefault(row.key, set()).update(row.kinds)
-    if len(kinds) > MAX_FIELDS:
-        raise FeedError(f"the feed has more than {MAX_FIELDS} top-level fields; declare its schema")
-    return T.StructType([T.StructField(key, _common_type(held)) for key, held in kinds.items()])
+def schema_of(kinds: Mapping[str, str]) -> T.StructType:
+    return T.StructType([T.StructField(key, _TYPE_OF_KIND[kind]) for key, kind in kinds.items()])
 
 
-def value_kind(data_type: T.DataType) -> str:
-    """The kind of JSON value that a column of a learnt schema holds."""
-    kind = _KIND_OF_TYPE[data_type]
-    return {"big_integer": "integer", "null": "string"}.get(kind, kind)
+def value_kind(kind: str) -> str:
+    """A learnt kind as JSON knows it, whatever type its size made it take."""
+    return {"big_integer": "integer", "huge_integer": "integer", "null": "string"}.get(kind, kind)
 
 
-def _common_type(kinds: set[str]) -> T.DataType:
-    values = kinds - {"null"} or kinds
-    if len(values) == 1:
-        return _TYPE_OF_KIND[min(values)]
+def _common_kind(*kinds: str) -> str:
+    values = set(kinds) - {"null"} or {"null"}
     if values.issubset(_NUMBERS_NARROW_TO_WIDE):
-        return _TYPE_OF_KIND[max(values, key=_NUMBERS_NARROW_TO_WIDE.index)]
-    return T.StringType()
+        return max(values, key=_NUMBERS_NARROW_TO_WIDE.index)
+    return values.pop() if len(values) == 1 else "string"

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, DateType, NullType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
 from assayline.errors import FeedError
-from assayline.functions.expressions import named, unless_empty
-from assayline.functions.json_text import is_blank, read_json
+from assayline.functions.expressions import distinct_names, let, named, unless_empty
+from assayline.functions.json_text import as_written, is_blank, read_json
 from assayline.sources.table_folder import ACCEPT_LATE_FILES
 from assayline.spec import EntitySpec
 
@@ -21,7 +24,11 @@ JSON = "json"
 CSV = "csv"
 XML = "xml"
 LINE = "__line"
+# The column in which a JSON feed without a schema keeps each record as it was written.
+RECORD = "_record"
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _OPTION_PREFIX = "option."
 
@@ -52,9 +59,15 @@ class Feed:
     def is_parsed(self) -> bool:
         return self.file_format in (JSON, CSV, XML)
 
-    def file_schema(self, spark: SparkSession) -> StructType:
-        """The columns that any of the files carries. For CSV they are a header's names, all as text."""
-        return self._load(spark.read.format(self.file_format).option("mergeSchema", "true")).schema
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The stream of the ``path`` of each arriving file. No file is opened for it."""
+        return self._load(spark.readStream.format("binaryFile").schema(_FILE_LISTING)).select("path")
+
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+        """These files under the columns that they carry: one frame, or for CSV one per distinct header."""
+        has_headers = self.file_format == CSV and self._reader_options()["header"].lower() == "true"
+        reader = spark.read.format(self.file_format).options(mergeSchema="true", enforceSchema="false")
+        return [self._load(reader, alike) for alike in (self._by_header(spark, paths) if has_headers else [paths])]
 
     def lines(self, spark: SparkSession, stamps: Mapping[str, Column]) -> DataFrame:
         """The stream of lines that are not blank, as the column ``LINE``, beside the ``stamps``."""
@@ -76,9 +89,19 @@ class Feed:
         typed = {column.name: _from_text(unless_empty(named(column.name)), column.dataType) for column in schema}
         return texts.withColumns({**typed, **stamps})
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _by_header(self, spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+        lines = self._load(spark.read.format("text"), paths).where("_metadata.file_block_start = 0")
+        lines = lines.where(~is_blank(F.col("value")) & ~F.col("value").startswith(self.options.get("comment", "\n")))
+        numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+        groups = defaultdict(list)
+        for uri, header in sorted(numbered.groupBy("file_path").agg(F.md5(F.min_by("value", "number"))).collect()):
+            groups[header].append(unquote(uri))
+        return list(groups.values())
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, files: Sequence[str] = ()) -> DataFrame:
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in files]
         try:
-            return reader.options(**self._reader_options()).load(self.path)
+            return reader.options(**self._reader_options()).load(literal_paths or self.path)
         except AnalysisException as error:
             raise FeedError(f"cannot read the {self.file_format} feed {self.path}: {error.getMessage()}") from error
 
@@ -114,25 +137,32 @@ class LandingZone:
         )
 
 
+def json_record(text: Column, schema: StructType) -> Column:
+    """The fields of a line as a struct under their column names; null if the line is no JSON object."""
+    names = column_names(schema.names)
+
+    def exact(parsed: Column) -> Column:
+        values = [
+            as_written(parsed[name], text, field.name) if field.dataType == StringType() else parsed[name]
+            for name, field in zip(names, schema)
+        ]
+        return F.struct(*(value.alias(name) for name, value in zip(names, values)))
+
+    by_column = StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
+    return let(read_json(text, f"struct<{schema.toNullable().toDDL()}>").cast(by_column), exact)
+
+
 def json_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each ``LINE`` replaced by its fields. A line that is no JSON object is a record of nulls."""
-    types = [StringType() if isinstance(column.dataType, NullType) else column.dataType for column in schema]
-    by_key = StructType([StructField(key, kind) for key, kind in zip(schema.names, types)])
-    by_column = StructType([StructField(name, kind) for name, kind in zip(column_names(schema.names), types)])
-    record = read_json(F.col(LINE), f"struct<{by_key.toDDL()}>").cast(by_column)
+    if not schema:
+        return lines.drop(LINE)
     others = [named(name) for name in lines.columns if name != LINE]
-    return lines.withColumn(LINE, record).select(f"{LINE}.*", *others)
+    return lines.withColumn(LINE, json_record(F.col(LINE), schema)).select(f"{LINE}.*", *others)
 
 
 def column_names(keys: Sequence[str]) -> list[str]:
-    """A column name per JSON key. Tables ignore case, so later keys that differ only in it get a ``_``."""
-    names: dict[str, str] = {}
-    for key in keys:
-        name = key
-        while not name or name.lower() in names:
-            name += "_"
-        names[name.lower()] = name
-    return list(names.values())
+    """A column name per JSON key, none of which is the bookkeeping column's."""
+    return distinct_names(keys, taken=[RECORD])
 
 
 def _from_text(text: Column, data_type: DataType) -> Column:

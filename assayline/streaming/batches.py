@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from assayline.errors import FeedError
+from assayline.errors import AssaylineError, FeedError
 from assayline.sources.warehouse import Warehouse
 
 
@@ -14,20 +15,27 @@ def catch_up(warehouse: Warehouse, table: str, stream: DataFrame, store: Callabl
     """Pass everything that has arrived since the last run to ``store``, which fills ``table``; then stop.
 
     After a stop in mid-batch, Spark delivers that batch again under the same name, so ``store``
-    must give the same outcome when it is repeated.
+    must give the same outcome when it is repeated. The library's own errors reach the caller as they are.
     """
     checkpoint = warehouse.checkpoint_folder(table)
     # A new checkpoint numbers its batches from the start, and they would pass for ones already stored.
-    if not warehouse.files.exists(f"{checkpoint}/metadata") and warehouse.find_append(table, _batch_name(0)):
+    if not warehouse.files.exists(f"{checkpoint}/metadata") and warehouse.has_append(table, _batch_name(0)):
         raise FeedError(f"table {table} holds streamed rows, but its checkpoint is gone; land into a new table")
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, number: store(batch, _batch_name(number)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    refusals: list[AssaylineError] = []
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        try:
+            store(batch, _batch_name(number))
+        except AssaylineError as refusal:
+            refusals.append(refusal)
+            raise
+
+    writer = stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as failure:
+        raise (refusals[0] if refusals else failure) from None
     finally:
         query.stop()
 

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import NullType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from assayline.errors import FeedError
+from assayline.functions.expressions import let, named
+from assayline.functions.json_text import is_well_formed, written_fields
 from assayline.operators.layout import cluster_columns, clustered
 from assayline.operators.mapping import select_columns
-from assayline.sources.feed_schema import widened_schema
-from assayline.sources.feeds import JSON, Feed, json_records
+from assayline.operators.skew import stack
+from assayline.runtime import empty_frame
+from assayline.sources.feed_schema import schema_of, widened_kinds
+from assayline.sources.feeds import JSON, LINE, RECORD, Feed, column_names, json_record, json_records
 from assayline.sources.warehouse import Warehouse
 from assayline.streaming.batches import catch_up
 
-# The table property in which a schema learnt from files is kept for later runs.
+# The table properties in which what was learnt from files is kept for later runs.
 LEARNT_SCHEMA = "ingest.feed_schema"
+LEARNT_KINDS = "ingest.feed_kinds"
 
 
 @dataclass(frozen=True)
@@ -50,54 +58,102 @@ def land_stream(warehouse: Warehouse, stream: DataFrame, table: BronzeTable, is_
 def land_feed(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapping[str, Column] | None = None) -> None:
     """Land the files that have arrived in a feed since the last run.
 
-    ``stamps`` are bookkeeping columns to add to each record, such as the file it came from. A JSON
-    feed without a schema grows its columns as fields turn up. Other formats keep the schema that
-    their files had in the first run, until the selection asks for a column beyond it.
+    ``stamps`` are bookkeeping columns to add to each record, such as the file it came from. A feed
+    without a schema gains and widens columns batch by batch, so its table holds the same values
+    however the files were spread over runs.
     """
     stamps = dict(stamps or {})
-    wanted = table.select_columns
-    table = replace(table, select_columns=[*wanted, *stamps] if wanted else ())
     if feed.schema:
-        schema = StructType.fromDDL(feed.schema)
+        records = feed.records(warehouse.spark, StructType.fromDDL(feed.schema), stamps)
+        land_stream(warehouse, records, _also_selecting(table, *stamps), feed.is_parsed)
+    elif feed.file_format == JSON:
+        _land_growing_json(warehouse, feed, table, stamps)
     else:
-        schema = learnt_schema(warehouse, table.name)
-        if feed.file_format == JSON:
-            _land_growing_json(warehouse, feed.lines(warehouse.spark, stamps), table, schema, wanted)
-            return
-        if not schema or not set(wanted) <= set(schema.names):
-            schema = feed.file_schema(warehouse.spark)
-        table = _remembering(table, schema)
-    land_stream(warehouse, feed.records(warehouse.spark, schema, stamps), table, feed.is_parsed)
-
-
-def learnt_schema(warehouse: Warehouse, table: str) -> StructType:
-    """What a bronze table has learnt from its feed so far, with the fields named as in the files."""
-    stored = warehouse.definition(table)
-    ddl = stored.properties.get(LEARNT_SCHEMA) if stored else None
-    return StructType.fromDDL(ddl) if ddl else StructType()
+        _land_self_describing(warehouse, feed, _also_selecting(table, *stamps), stamps)
+
+
+def learnt_kinds(warehouse: Warehouse, table: str) -> dict[str, str]:
+    """The kind of each field that a table has learnt from its JSON feed, with the fields named as in the files."""
+    return json.loads(_remembered(warehouse, table, LEARNT_KINDS) or "{}")
 
 
-def _land_growing_json(
-    warehouse: Warehouse, lines: DataFrame, table: BronzeTable, schema: StructType, wanted: Sequence[str]
-) -> None:
-    unseen = [StructField(name, NullType()) for name in dict.fromkeys(wanted) if name not in schema.names]
-    schema = StructType([*schema, *unseen])
+def _land_growing_json(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapping[str, Column]) -> None:
+    """Each record also lands as written, in ``RECORD``, from which a column that widens is read afresh."""
+    roots = [name.partition(".")[0] for name in table.select_columns]
+    keys = {*table.select_columns, *roots}
+    kinds = learnt_kinds(warehouse, table.name)
+    kinds |= {key: "null" for key in roots if key not in kinds}
+    table = _also_selecting(table, *stamps, RECORD)
 
-    def declared(batch: DataFrame) -> DataFrame:
-        rows = select_columns(json_records(batch, schema), table.select_columns)
-        warehouse.declare(table.name, rows.schema, _remembering(table, schema).properties)
+    def declared(lines: DataFrame) -> DataFrame:
+        schema = schema_of(kinds)
+        recorded = lines.withColumn(RECORD, _only_fields(F.col(LINE), keys) if keys else F.col(LINE))
+        rows = select_columns(json_records(recorded, schema), table.select_columns)
+        stored = warehouse.definition(table.name)
+        rereadable = column_names(schema.names) if stored and RECORD in stored.schema.names else ()
+
+        def reread(name: str) -> Column | None:
+            return json_record(F.col(RECORD), schema)[name] if name in rereadable else None
+
+        warehouse.declare(table.name, rows.schema, {**table.properties, LEARNT_KINDS: json.dumps(kinds)}, reread)
         return rows
 
     def store(batch: DataFrame, name: str) -> None:
-        nonlocal schema
-        schema = widened_schema(schema, batch, only=wanted)
-        # Until some line has a field, there is no column to hold a record.
-        if schema:
-            _append_batch(warehouse, table, declared(batch), name, is_parsed=True)
+        kinds.update(widened_kinds(kinds, batch, only=keys))
+        _append_batch(warehouse, table, declared(batch), name, is_parsed=True)
+
+    stream = feed.lines(warehouse.spark, stamps)
+    # A path into an object can only be selected once the object has been seen.
+    if keys <= kinds.keys():
+        declared(stream)
+    catch_up(warehouse, table.name, stream, store)
+
+
+def _land_self_describing(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapping[str, Column]) -> None:
+    """The stream only names the new files. Each batch is read under its own columns, matched by name."""
+    spark = warehouse.spark
+
+    def store(arrived: DataFrame, name: str) -> None:
+        paths = [row.path for row in arrived.collect()]
+        parts = [part.withColumns(stamps) for part in feed.read_files(spark, paths)] if paths else []
+        if known := _remembered(warehouse, table.name, LEARNT_SCHEMA):
+            parts.insert(0, empty_frame(spark, StructType.fromDDL(known)))
+        if any(part.columns for part in parts):
+            records = _by_name(parts)
+            rows = select_columns(records, table.select_columns)
+            learnt = {LEARNT_SCHEMA: records.schema.toNullable().toDDL()}
+            warehouse.declare(table.name, rows.schema, {**table.properties, **learnt})
+            _append_batch(warehouse, table, rows, name, feed.is_parsed)
+
+    catch_up(warehouse, table.name, feed.arrivals(spark), store)
+    if not (learnt := _remembered(warehouse, table.name, LEARNT_SCHEMA)):
+        raise FeedError(f"the {feed.file_format} feed {feed.path} has no file to take its columns from")
+    selected = select_columns(empty_frame(spark, StructType.fromDDL(learnt)), table.select_columns)
+    warehouse.declare(table.name, selected.schema, {**table.properties, LEARNT_SCHEMA: learnt})
+
 
-    if schema:
-        declared(lines)
-    catch_up(warehouse, table.name, lines, store)
+def _by_name(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows under all columns. A column that is text in any part becomes text in all."""
+    texts = {name.lower() for part in parts for name, kind in part.dtypes if kind == "string"}
+
+    def with_texts(part: DataFrame) -> DataFrame:
+        return part.withColumns({name: named(name).cast("string") for name in part.columns if name.lower() in texts})
+
+    return stack(*map(with_texts, parts))
+
+
+def _only_fields(line: Column, keys: Collection[str]) -> Column:
+    """A line's object with just these keys, so that fields which nobody selected are not stored."""
+
+    def member(field: Column) -> Column:
+        return F.concat(F.btrim(F.to_json(F.array(field["key"])), F.lit("[]")), F.lit(":"), field["value"])
+
+    def joined(members: Column) -> Column:
+        narrowed = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+        return F.when(F.exists(members, F.isnull), line).otherwise(narrowed)
+
+    selected = F.filter(written_fields(line), lambda field: field["key"].isin(list(keys)))
+    return F.when(is_well_formed(line), let(F.transform(selected, member), joined))
 
 
 def _append_batch(warehouse: Warehouse, table: BronzeTable, rows: DataFrame, name: str, is_parsed: bool) -> None:
@@ -112,5 +168,10 @@ def _append_batch(warehouse: Warehouse, table: BronzeTable, rows: DataFrame, nam
             rows.unpersist()
 
 
-def _remembering(table: BronzeTable, schema: StructType) -> BronzeTable:
-    return replace(table, properties={**table.properties, LEARNT_SCHEMA: schema.toDDL()})
+def _also_selecting(table: BronzeTable, *names: str) -> BronzeTable:
+    return replace(table, select_columns=[*table.select_columns, *names]) if table.select_columns else table
+
+
+def _remembered(warehouse: Warehouse, table: str, key: str) -> str | None:
+    stored = warehouse.definition(table)
+    return stored.properties.get(key) if stored else None

@@ -1,5 +1,6 @@
 """Landing file feeds: formats, broken lines, learnt schemas and restarts."""
 
+import json
 import os
 from datetime import date
 from decimal import Decimal
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from assayline import EntitySpec, Feed, LandingZone
 from assayline.errors import FeedError, SpecError
 from assayline.sources.feed_archive import archived_path, restore_files, restore_records
-from assayline.streaming.landing import BronzeTable, land_feed
+from assayline.sources.feed_schema import value_kind, widened_kinds
+from assayline.sources.feeds import LINE, RECORD
+from assayline.streaming.landing import BronzeTable, land_feed, learnt_kinds
 from tests.support import assert_same_rows, frame, stop_once_after
 
 BRONZE = BronzeTable("bronze")
@@ -31,7 +34,7 @@ def deliver(path: Path, *lines: str):
 
 def landed(warehouse, feed, table=BRONZE):
     land_feed(warehouse, feed, table)
-    return warehouse.read(table.name)
+    return warehouse.read(table.name).drop(RECORD)
 
 
 def test_json_lines_land_whatever_is_wrong_with_them(warehouse, folder):
@@ -50,11 +53,24 @@ def test_json_lines_land_whatever_is_wrong_with_them(warehouse, folder):
         '[{"n": 9}, {"n": 10}]': nulls,
         "{'n': 11}": nulls,
         "null": nulls,
+        '{"n": 12, "s": "a"},"x":2': nulls,
+        '5,"$value":{"n": 13}': nulls,
+        '{"n": 14}],[1': nulls,
     }
     deliver(folder / "a.json", *cases, "", " \t")
     assert_same_rows(landed(warehouse, Feed(str(folder), schema="n bigint, s string")), cases.values())
 
 
+def test_a_text_column_takes_other_values_exactly_as_written(warehouse, folder):
+    written = [
+        "1.10", "1e3", "-0", "1E999", "12345678901234567890.123", '[1.0, {"s": "]\\u00e9\\""}]', "[" * 90 + "]" * 90
+    ]
+    lines = [f'{{"o": {{"s": 2.50}}, "s": 0.0, "\\u0073" : {value} }}' for value in written]
+    deliver(folder / "a.json", *lines, '{"s": "1.\\u0031"}', f'{{"s": [{"1.50," * 50_000}1]}}')
+    expected = [*written, "1.1", f"[{'1.50,' * 50_000}1]"]
+    assert_same_rows(landed(warehouse, Feed(str(folder), schema="s string")), zip(expected))
+
+
 def test_csv_fields_fill_columns_by_position(warehouse, folder):
     # The broken lines are made up for the test.
     cases = {
@@ -145,13 +161,14 @@ def test_a_learnt_schema_holds_every_value(warehouse, folder):
         "code": "string",
         "count": "bigint",
         "flag": "boolean",
-        "list": "array<string>",
-        "nested": "map<string,string>",
+        "list": "array<variant>",
+        "nested": "map<string,variant>",
         "nothing": "string",
         'q"': "string",
         "ratio": "double",
     }
-    assert_same_rows(bronze.select("code", "list"), [("1", []), ("", ["1", "x"]), (None, None), (None, None)])
+    expected = [("1", "[]"), ("", '[1,"x"]'), (None, None), (None, None)]
+    assert_same_rows(bronze.select("code", F.to_json("list")), expected)
 
 
 def test_a_learnt_schema_grows_across_restarts(warehouse, folder):
@@ -166,6 +183,76 @@ def test_a_learnt_schema_grows_across_restarts(warehouse, folder):
     assert_same_rows(landed(warehouse, feed), expected)
 
 
+def write_file(spark, file_format, folder, number):
+    """One of three files, of which the first is as poor in columns as its format allows."""
+    # The broken lines are made up for the test.
+    texts = {
+        "json": [
+            ["{}", "junk", '{"a":'],
+            ['{"a": 9007199254740993, "b": {"c": [1]}}', '{"a": 0.50}'],
+            ['{"a": "x", "b": ""}'],
+        ],
+        "csv": [["a,b", "1,2"], ["", "b,a,c", "3,4,5"], ["c", "6"]],
+    }
+    tables = [("a int", (1,)), ("a int, b struct<c: int>", (2, (3,))), ("b struct<c: int, d: string>", ((4, "x"),))]
+    if file_format in texts:
+        deliver(folder / f"{number} [%].{file_format}", *texts[file_format][number])
+    else:
+        written = frame(spark, tables[number][0], tables[number][1:]).coalesce(1).write.mode("append")
+        written.format(file_format).option("rowTag", "row").save(str(folder))
+
+
+@pytest.mark.parametrize(
+    ("file_format", "columns", "expected"),
+    [
+        ("json", ["a", "b"], [*[(None, None)] * 3, ("9007199254740993", '{"c": [1]}'), ("0.50", None), ("x", "")]),
+        ("csv", ["a", "b", "c"], [("1", "2", None), ("4", "3", "5"), (None, None, "6")]),
+        *[
+            (name, ["a", "b.c", "b.d"], [(1, None, None), (2, 3, None), (None, 4, "x")])
+            for name in ("parquet", "orc", "xml")
+        ],
+    ],
+)
+def test_three_runs_land_what_one_run_lands(spark, warehouse, folder, file_format, columns, expected):
+    feed = Feed(str(folder), file_format)
+    for number in range(3):
+        write_file(spark, file_format, folder, number)
+        land_feed(warehouse, feed, BRONZE)
+    for table in (BRONZE, BronzeTable("at_once")):
+        assert_same_rows(landed(warehouse, feed, table).select(columns), expected)
+
+
+def test_a_stop_during_a_widening_loses_nothing(warehouse, folder):
+    feed = Feed(str(folder))
+    deliver(folder / "a.json", '{"n": 1.10, "_record": 1}')
+    land_feed(warehouse, feed, BRONZE)
+    deliver(folder / "a.json", "the landed file is no longer needed")
+    deliver(folder / "b.json", '{"n": "x"}')
+    with stop_once_after(warehouse, "replace", calls=1), pytest.raises(StreamingQueryException):
+        land_feed(warehouse, feed, BRONZE)
+    assert_same_rows(landed(warehouse, feed).select("n", "_record_"), [("1.10", 1), ("x", None)])
+
+
+def test_integers_of_any_size_stay_integers_and_a_repeated_name_counts_last(warehouse, folder):
+    deliver(folder / "a.json", f'{{"huge": {10**50}, "twice": "x", "twice": 1}}', '{"huge": 1}')
+    assert_same_rows(landed(warehouse, Feed(str(folder))), [(str(10**50), 1), ("1", None)])
+    assert list(map(value_kind, learnt_kinds(warehouse, BRONZE.name).values())) == ["integer", "integer"]
+
+
+def test_a_feed_may_have_any_number_of_fields(spark):
+    lines = [(json.dumps({f"field{number}": number}),) for number in range(12_000)]
+    assert len(widened_kinds({}, frame(spark, f"{LINE} string", lines))) == 12_000
+
+
+def test_fields_that_nobody_selected_are_not_stored(warehouse, folder):
+    feed, table = Feed(str(folder)), BronzeTable("bronze", ["n", "place.city"])
+    deliver(folder / "a.json", '{"n": 1.50, "private": "x", "place": {"city": "Ulm"}}')
+    land_feed(warehouse, feed, table)
+    deliver(folder / "b.json", '{"n": "x"}')
+    assert_same_rows(landed(warehouse, feed, table).selectExpr("n", "string(city)"), [("1.50", "Ulm"), ("x", None)])
+    assert warehouse.read("bronze").where(F.col(RECORD).contains("private")).isEmpty()
+
+
 def test_a_selected_field_may_turn_up_later(warehouse, folder):
     feed, table = Feed(str(folder)), BronzeTable("bronze", ["b", "a"])
     deliver(folder / "a.json", '{"a": 1, "c": 0}')
