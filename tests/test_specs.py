@@ -5,7 +5,6 @@ import pytest
 from assayline import ColumnRule, Expectation, KeyPair
 from assayline.errors import SpecError
 from assayline.operators import spec_reports
-from assayline.sources import spec_table
 from assayline.sources.spec_table import load_source, rules_as_json
 from assayline.spec import DROP
 from tests.support import assert_same_rows, spec_frame, spec_row
@@ -134,10 +133,30 @@ def test_rules_survive_the_trip_through_a_spec_row(spark):
         source.required("other")
 
 
-def test_a_source_too_large_for_one_run_is_refused_and_never_cut_short(spark, monkeypatch):
-    specs = spec_frame(spark, spec_row("s.b"), spec_row("s.a"), spec_row("other.c"))
-    monkeypatch.setattr(spec_table, "MAX_SPECS_PER_SOURCE", 2)
-    assert [spec.entity for spec in load_source(specs, "s").entities] == ["a", "b"]
-    monkeypatch.setattr(spec_table, "MAX_SPECS_PER_SOURCE", 1)
-    with pytest.raises(SpecError, match="split it"):
-        load_source(specs, "s")
+def test_a_source_is_loaded_whole_and_in_order_from_any_number_of_partitions(spark):
+    rows = [spec_row(f"s.e{number:04d}", is_active=number % 10 > 0) for number in range(3000)]
+    source = load_source(spec_frame(spark, *rows, spec_row("other.c")).repartition(7), "s")
+    assert [spec.dataflow_id for spec in source.entities] == [row["dataflow_id"] for row in rows if row["is_active"]]
+    assert source.tombstoned == [row["dataflow_id"] for row in rows[::10]]
+
+
+def test_text_that_continues_after_its_value_is_malformed(spark):
+    # The broken documents are made up for the test.
+    broken = {
+        "primary_keys": '[{"source": "a", "target": "b"}],"k":1',
+        "column_transforms": '[{"name": "a", "target": "b"}],"k":1',
+        "data_quality_expectations": '{"expect": {"a": "true"}},"k":1',
+    }
+    specs = spec_frame(spark, spec_row("s.a", **broken))
+    assert all(
+        report(specs).isEmpty()
+        for report in (spec_reports.key_pairs, spec_reports.column_rules, spec_reports.quality_rules)
+    )
+    assert {"bad_keys", "bad_transforms", "bad_expectations"} <= {
+        row.problem for row in spec_reports.problems(specs).collect()
+    }
+
+
+def test_an_object_inside_a_string_holds_no_rules(spark):
+    specs = spec_frame(spark, spec_row("s.a", data_quality_expectations={"expect": '{"a": "true"}'}))
+    assert spec_reports.quality_rules(specs).isEmpty()
