@@ -24,6 +24,7 @@ from assayline.plans.reports import ENTITY_REPORTS, REPORTS, entity_report, ware
 from assayline.plans.run_log import DEFAULT_TRIGGER, log_source
 from assayline.plans.workflow import run_workflow
 from assayline.runtime import build_session
+from assayline.sources.control import TABLES, ControlTables
 from assayline.sources.feeds import LandingZone
 from assayline.sources.spec_table import rules_as_json
 from assayline.sources.table_folder import TableFolder
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(f"assayline {options.command}")
     inputs = TableFolder(spark, options.inputs) if options.inputs else None
-    warehouse = Warehouse(spark, options.warehouse, options.database, inputs, options.catalog)
+    warehouse = Warehouse(spark, options.warehouse, options.database, inputs, options.catalog, options.control_schema)
     try:
         outcome = options.job(warehouse, options)
     except AssaylineError as error:
@@ -79,7 +80,8 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> Outcome:
     if options.dry_run:
         schemas = dry_run(warehouse, options.source, options.spec_table, zone)
         return {"silver_schemas": {dataflow_id: schema and schema.toDDL() for dataflow_id, schema in schemas.items()}}
-    return _ingested(ingest_source(warehouse, options.source, options.spec_table, options.env, zone))
+    report = ingest_source(warehouse, options.source, options.spec_table, options.env, zone, options.full_refresh)
+    return _ingested(report)
 
 
 def _reconcile(warehouse: Warehouse, options: Namespace) -> Outcome:
@@ -132,6 +134,11 @@ def _close_abandoned(warehouse: Warehouse, _: Namespace) -> None:
     close_abandoned_runs(warehouse)
 
 
+def _import_history(warehouse: Warehouse, options: Namespace) -> None:
+    """Take over the rows of a control table that was kept elsewhere until now."""
+    ControlTables(warehouse).import_history(options.into, warehouse.read(options.table))
+
+
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Merge a table's small files, while no job is appending to it."""
     warehouse.compact(options.table)
@@ -156,15 +163,17 @@ def _delivered(rows: DataFrame, output: str | None) -> Outcome:
     if output:
         rows.write.parquet(output)
         return {"output": output}
-    first = [row.asDict(recursive=True) for row in rows.take(PREVIEW_ROWS + 1)]
-    return {"rows": first[:PREVIEW_ROWS], "has_more": len(first) > PREVIEW_ROWS}
+    first = [row.asDict(recursive=True) for row in rows.take(PREVIEW_ROWS)]
+    total = rows.count() if len(first) == PREVIEW_ROWS else len(first)
+    return {"rows": first, "has_more": total > len(first), "total_rows": total}
 
 
 def _parser() -> ArgumentParser:
     tables, source, entity, run, env, zone, trigger, table = [ArgumentParser(add_help=False) for _ in range(8)]
     tables.add_argument("--warehouse", required=True, help="folder under which tables are written")
-    tables.add_argument("--database", default="ctl", help="database of the control tables and of plain table names")
+    tables.add_argument("--database", default="ctl", help="database of plain table names")
     tables.add_argument("--catalog", default=SESSION_CATALOG, help="what three-part names call the session's catalog")
+    tables.add_argument("--control-schema", help="[catalog.]schema of the control tables; default: the database")
     tables.add_argument("--inputs", help="folder of read-only tables stored as <name>.parquet")
     tables.add_argument("--spec-table", default=SPEC_TABLE, help="default: %(default)s")
     source.add_argument("--source", required=True, help="the dataflow_group to run")
@@ -187,6 +196,7 @@ def _parser() -> ArgumentParser:
     command("drift", _drift, run).add_argument("--source", action="append", help="may be repeated; default: all")
     ingest = command("ingest", _ingest, source, env, zone)
     ingest.add_argument("--dry-run", action="store_true", help="check the specs' SQL and write nothing")
+    ingest.add_argument("--full-refresh", action="store_true", help="land all files of the feeds anew")
     reconcile = command("reconcile", _reconcile, source)
     reconcile.add_argument("--entity", help="default: all active entities")
     reconcile.add_argument("--recon-id", help="default: a new UUID")
@@ -207,6 +217,8 @@ def _parser() -> ArgumentParser:
     explain = command("explain", _explain, source, entity)
     _offer_reports(explain, {name: report.__doc__ for name, report in ENTITY_REPORTS.items()})
     command("close-abandoned", _close_abandoned)
+    history = command("import-history", _import_history, table)
+    history.add_argument("--into", required=True, choices=TABLES, help="the control table to fill")
     command("compact", _compact, table)
     command("unused-folders", _unused_folders, table)
     return parser

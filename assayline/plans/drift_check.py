@@ -29,6 +29,7 @@ _OPTIONAL_INPUTS = {
                         fetched_at timestamp_ntz, http_status int, body string""",
     POLICY_TABLE: "source string, drift_policy string",
 }
+_UNCHECKED = {"skipped": "no readable description", "blocked": "their source needs a newer engine"}
 _NAMES_PER_MESSAGE = 20
 
 
@@ -55,8 +56,7 @@ def check_drift(
         warehouse.spark,
         lambda: control.append("drift_events", drift.events(found).withColumns(stamp)),
         lambda: control.append("drift_verdicts", found),
-        lambda: _warn(found, "skipped", "no readable description"),
-        lambda: _warn(found, "blocked", "their source needs a newer engine"),
+        lambda: _warn_of_unchecked(found),
     )
     return found
 
@@ -85,14 +85,19 @@ def _read_optional(warehouse: Warehouse, table: str) -> DataFrame:
         return local_frame(warehouse.spark, [], schema)
 
 
-def _warn(found: DataFrame, verdict: str, reason: str) -> None:
-    names = _some_names(found.where(F.col("verdict") == verdict))
-    if names:
-        log.warning("drift check skipped for %s: %s; see drift_verdicts", names, reason)
+def _warn_of_unchecked(found: DataFrame) -> None:
+    unchecked = found.where(F.col("verdict").isin(*_UNCHECKED)).groupBy("verdict")
+    for verdict, entities, first in unchecked.agg(F.count("*"), F.min(F.concat_ws(".", "source", "entity"))).collect():
+        names = _listed([first], entities)
+        log.warning("drift check skipped for %s: %s; see drift_verdicts", names, _UNCHECKED[verdict])
 
 
 def _some_names(found: DataFrame) -> str:
-    """The first few entities, for a message."""
-    rows = found.select("source", "entity").orderBy("source", "entity").take(_NAMES_PER_MESSAGE + 1)
-    names = ", ".join(f"{row.source}.{row.entity}" for row in rows[:_NAMES_PER_MESSAGE])
-    return f"{names} and more" if len(rows) > _NAMES_PER_MESSAGE else names
+    """The first few entities and the number of the others, for a message."""
+    rows = found.select("source", "entity").orderBy("source", "entity").take(_NAMES_PER_MESSAGE)
+    names = [f"{row.source}.{row.entity}" for row in rows]
+    return _listed(names, found.count() if len(rows) == _NAMES_PER_MESSAGE else len(rows))
+
+
+def _listed(names: Sequence[str], total: int) -> str:
+    return ", ".join(names) + (f" and {total - len(names)} more" if total > len(names) else "")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import deque
 from collections.abc import Sequence
+from concurrent.futures import wait
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import batched, takewhile
 from typing import Any
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from assayline.errors import naming_spec
 from assayline.functions.expressions import moment
 from assayline.operators.comparison import Comparison
-from assayline.runtime import CONCURRENT_JOBS, attempt_each, run_together, utc_now
+from assayline.runtime import job_pool, run_together, utc_now
 from assayline.sources.control import ControlTables
 from assayline.sources.spec_table import load_source, refuse_problems
 from assayline.sources.warehouse import Warehouse
@@ -29,6 +30,8 @@ ABANDONED_AFTER = timedelta(hours=24)
 
 # The problems of a spec that rule out comparing its tables.
 UNCOMPARABLE = {"no_bronze_table", "no_silver_table", "bad_keys", "no_key", "bad_transforms", "incomplete_transform"}
+# Results are stored in order. A finished one waits this long for others to share its write.
+_GATHER_SECONDS = 5
 _RESULT_COLUMNS = ["source_count", "target_count", "key_match_rate", "row_match_rate", "attr_match_rate"]
 
 
@@ -78,26 +81,31 @@ def reconcile_specs(
     recon_id = recon_id or str(uuid.uuid4())
     run = {"recon_id": recon_id, "run_id": run_id or recon_id, "started_at": utc_now()}
     first_spec = {"spec_id": entities[0].dataflow_id, "spec_version": entities[0].spec_version}
-    control.record("recon_run_starts", [{**run, **first_spec, "status": "running"}])
+    control.record("recon_runs", [{**run, **first_spec, "status": "running"}])
     summaries, status = [], "failed"
     try:
-        for group in batched(entities, CONCURRENT_JOBS):
-            outcomes = attempt_each(warehouse.spark, lambda spec: reconcile_entity(warehouse, spec, key_mode), group)
-            finished = [outcome.result() for outcome in takewhile(lambda outcome: not outcome.exception(), outcomes)]
-            _store(control, recon_id, finished)
-            summaries += [{"entity": outcome.result().entity, **outcome.result().summary} for outcome in outcomes]
+        with job_pool(warehouse.spark) as start:
+            waiting = deque(start(reconcile_entity, warehouse, spec, key_mode) for spec in entities)
+            while waiting:
+                finished = [waiting.popleft().result()]
+                wait(waiting, timeout=_GATHER_SECONDS)
+                while waiting and waiting[0].done() and not waiting[0].exception():
+                    finished.append(waiting.popleft().result())
+                _store(control, recon_id, finished)
+                summaries += [{"entity": result.entity, **result.summary} for result in finished]
         status = "succeeded"
     finally:
-        control.record("recon_run_ends", [{**run, "status": status, "finished_at": utc_now()}])
+        control.finish_runs(control.frame("recon_runs", [{**run, "status": status, "finished_at": utc_now()}]))
     return ReconReport(recon_id, run["run_id"], summaries)
 
 
 def reconcile_entity(warehouse: Warehouse, spec: EntitySpec, key_mode: str = "first") -> EntityResult:
     """Compare one entity's tables, without recording anything."""
-    summary, samples = compare_entity(warehouse, spec, key_mode).report()
-    result = EntityResult(
-        spec.entity, {name: summary[name] for name in _RESULT_COLUMNS}, [row.asDict() for row in samples.collect()]
-    )
+    comparison = compare_entity(warehouse, spec, key_mode)
+    totals, samples = comparison.report()
+    per_column = {cell.target: count for cell, count in zip(comparison.sides.cells, totals.mismatches)}
+    summary = {name: totals[name] for name in _RESULT_COLUMNS} | {"pairs": totals.pairs, "mismatches": per_column}
+    result = EntityResult(spec.entity, summary, [row.asDict() for row in samples.collect()])
     log.info("%s: %s", spec.dataflow_id, result.summary)
     return result
 
@@ -122,7 +130,7 @@ def close_abandoned_runs(warehouse: Warehouse, now: datetime | None = None, afte
     abandoned = control.read("recon_runs").where(
         (F.col("status") == "running") & (F.col("started_at") < moment(now - after))
     )
-    control.append("recon_run_ends", abandoned.withColumns({"status": F.lit("failed"), "finished_at": moment(now)}))
+    control.finish_runs(abandoned.withColumns({"status": F.lit("failed"), "finished_at": moment(now)}))
 
 
 def _store(control: ControlTables, recon_id: str, results: Sequence[EntityResult]) -> None:

@@ -25,12 +25,12 @@ def source_workflow_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     run_workflow(warehouse, "crm", RUN_ID, zone=restored_zone(spark, data_dir, USAGE_FEED, PAYMENTS_FEED))
 
-    control = ControlTables(warehouse)
+    marks = ControlTables(warehouse).read("watermarks").where(F.col("last_run_id") == RUN_ID)
     return (
-        control.read("ingestion_runs")
-        .join(control.read("drift_verdicts"), ["run_id", "source", "entity"])
-        .join(control.read("recon_entity_result"), "entity")
-        .join(control.read("watermarks"), ["source", "entity"], "left")
+        warehouse.read("ingestion_runs")
+        .join(warehouse.read("drift_verdicts"), ["run_id", "source", "entity"])
+        .join(warehouse.read("recon_entity_result"), "entity")
+        .join(marks, ["source", "entity"], "left")
         .select(
             "entity",
             F.col("missing_count").alias("missing_columns"),

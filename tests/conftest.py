@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import uuid
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from assayline import Warehouse, build_session
 from assayline.spec import SPEC_TABLE
+from tests.support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +39,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def small_folders(tmp_path_factory):
     """The smallest tables, the odd ones where they exist, and a copy in which only the specs have rows."""
-    root, empty = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("empty")
+    root, empty = data_root(), tmp_path_factory.mktemp("empty")
     for path in (root / "sf0.001").glob("*.parquet"):
         table = pq.read_table(path)
         pq.write_table(table if path.stem == SPEC_TABLE else table.slice(0, 0), empty / path.name)

@@ -13,6 +13,8 @@ from itertools import count
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -30,9 +32,15 @@ AS_IF_LARGE = {
 }
 
 
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def data_folder(name: str) -> str:
     """A folder of delivered tables under ``TEST_DATA_DIR``."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    folder = data_root() / name
     if name == "odd" and not folder.is_dir():
         pytest.skip("this copy of the test data has no odd tables")
     return str(folder)
@@ -52,6 +60,15 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return local_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
+def table_folder(folder: Path, **tables: Sequence[dict]) -> str:
+    """A folder of tables with the delivered columns and these rows. Columns that a row leaves out are null."""
+    for name, rows in tables.items():
+        schema = pq.read_schema(data_root() / "sf0.001" / f"{name}.parquet")
+        nullable = pa.schema([column.with_nullable(True) for column in schema])
+        pq.write_table(pa.Table.from_pylist(rows, nullable), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def spec_row(dataflow_id: str, **fields) -> dict:
     """An active row of the spec table. Lists and dicts given for the JSON columns are encoded."""
     source, entity = dataflow_id.split(".")
