@@ -13,6 +13,7 @@ from assayline.spec import PLACEHOLDER
 _LITERAL_OR_PLACEHOLDER = re.compile(
     rf"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|(?<![\w.]){PLACEHOLDER}(?!\w)"""
 )
+_TEXT_OR_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`((?:[^`]|``)*)`|(\w+)""")
 
 
 def normalized(value: str, template: str | None) -> str:
@@ -25,6 +26,13 @@ def normalized(value: str, template: str | None) -> str:
     return enclosed(_LITERAL_OR_PLACEHOLDER.sub(lambda found: found.group(1) or value, template))
 
 
+def mentioned_columns(template: str | None, columns: Iterable[str]) -> list[str]:
+    """The columns whose names occur in a normalizer, apart from its placeholder and its quoted texts."""
+    found = _TEXT_OR_NAME.findall(normalized("0", template))
+    names = {(plain or backticked.replace("``", "`")).lower() for backticked, plain in found}
+    return [name for name in columns if name.lower() in names - {"", "0"}]
+
+
 def as_number(value: str) -> str:
     """The form compared under a tolerance: a double, with null as 0."""
     return f"coalesce(CAST({value} AS DOUBLE), 0D)"

@@ -8,12 +8,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from assayline.functions.expressions import share
+from assayline.functions.expressions import as_bigint, share
 from assayline.operators.pairing import crowded_keys
-from assayline.operators.pairing.key_load import KeySplit, LoadLimits, split_keys
+from assayline.operators.pairing.key_load import KeySplit, LoadLimits, probe_keys, split_keys
 from assayline.operators.pairing.samples import SampleSearch
 from assayline.operators.pairing.sides import prepare_sides
 from assayline.operators.skew import stack
+from assayline.runtime import cut_lineage
 from assayline.spec import ColumnRule, KeyPair
 
 SAMPLES_PER_COLUMN = 25
@@ -37,9 +38,11 @@ class Comparison:
         columns: Sequence[ColumnRule],
         carry: Sequence[str] = (),
         limits: LoadLimits | None = None,
+        silver_probe: DataFrame | None = None,
     ):
         self.sides = prepare_sides(bronze, silver, keys, columns, carry)
         self._limits = limits or LoadLimits()
+        self._silver_probe = silver_probe
         self._per_cell = [f"mismatches_{index}" for index in range(len(self.sides.cells))]
         self._tallies = ["pairs", "differing_pairs", *self._per_cell]
 
@@ -65,7 +68,12 @@ class Comparison:
 
     @cached_property
     def split(self) -> KeySplit:
-        return split_keys(self.sides, self._limits)
+        return split_keys(self.sides, self._limits, self._silver_probe)
+
+    def probe_silver(self) -> DataFrame:
+        """Scan silver's keys now, for many comparisons with the same silver to take as their ``silver_probe``."""
+        probed = probe_keys(self.sides.target, self.sides.keys, self._limits)
+        return cut_lineage(probed.groupBy(self.sides.keys).agg(F.sum("target").alias("target")))
 
     def summary(self) -> DataFrame:
         """One row with both tables' row counts, the tallies and the match rates.
@@ -163,12 +171,11 @@ class Comparison:
             cells = pairs.cast("double") * len(self._per_cell)
             row_rate = share(pairs - F.col("differing_pairs"), pairs)
             attr_rate = share(cells - F.expr(f"aggregate({mismatches}, 0D, (sum, cell) -> sum + cell)"), cells)
-        # The rates stay right even where a count is beyond bigint and shows as null.
         return totals.select(
             *leading,
-            F.expr("try_cast(pairs AS bigint) AS pairs"),
-            F.expr("try_cast(differing_pairs AS bigint) AS differing_pairs"),
-            F.expr(f"try_cast({mismatches} AS array<bigint>) AS mismatches"),
+            as_bigint("pairs").alias("pairs"),
+            as_bigint("differing_pairs").alias("differing_pairs"),
+            F.transform(F.expr(mismatches), lambda count: as_bigint(count)).alias("mismatches"),
             share(pairs, F.col("source_count")).alias("key_match_rate"),
             row_rate.alias("row_match_rate"),
             attr_rate.alias("attr_match_rate"),

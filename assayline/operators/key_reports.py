@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.comparable import digest, orderable
-from assayline.functions.expressions import is_true, named, pair_count, quoted, share, total
+from assayline.functions.expressions import as_bigint, is_true, named, pair_count, quoted, share, total
 from assayline.operators.quality import is_kept
 from assayline.operators.skew import lookup, stack
 from assayline.spec import Expectation, KeyPair
@@ -37,7 +37,7 @@ def key_match_rates(bronze: DataFrame, silver: DataFrame, candidates: Sequence[K
             F.lit(key.source).alias("candidate_key"),
             total(source_rows).alias("source_count"),
             total(target_rows).alias("target_count"),
-            pairs.try_cast("bigint").alias("pairs"),
+            pairs.alias("pairs"),
             total(F.when(has_pairs, source_rows)).alias("matched_source_rows"),
             share(pairs, total(source_rows)).alias("key_match_rate"),
         )
@@ -86,7 +86,7 @@ def repeated_keys(bronze: DataFrame, silver: DataFrame, key: KeyPair, ignore: Se
         F.count("source_rows").alias("source_versions"),
     )
     repeated = keys.where("source_rows > 1 OR target_rows > 1")
-    return repeated.withColumn("pairs", F.try_multiply("source_rows", "target_rows"))
+    return repeated.withColumn("pairs", as_bigint(pair_count(F.col("source_rows"), F.col("target_rows"))))
 
 
 def missing_rows(

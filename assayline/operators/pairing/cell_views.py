@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.expressions import any_of
 from assayline.operators.pairing.sides import Side, Sides
+from assayline.operators.skew import block_join
 
 
 class CellViews:
@@ -49,7 +50,7 @@ class CellViews:
             F.abs(F.col(f"source.{axis}") - F.col(f"target.{axis}")) > tolerance
             for axis, tolerance in self.tolerances.items()
         ]
-        pairs = source.select(*on, fields.alias("source")).join(target.select(*on, fields.alias("target")), on)
+        pairs = block_join(source.select(*on, fields.alias("source")), target.select(*on, fields.alias("target")), on)
         return pairs.where(any_of([F.col("source.exact") != F.col("target.exact"), *gaps]))
 
     def _fields(self, side: Side, cells: Sequence[int]) -> str:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from assayline.operators.pairing.sides import Side, Sides
 from assayline.operators.skew import shuffle_partitions, stack
@@ -15,6 +17,7 @@ from assayline.runtime import cut_lineage
 _BLOCKS_PER_PARTITION = 16
 # Filtering silver by bronze's keys pays once silver is this many times larger.
 _FILTER_RATIO = 4
+_ROLES = ("source", "target")
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,18 @@ class KeySplit:
     crowded: Sides | None
 
 
-def split_keys(sides: Sides, limits: LoadLimits) -> KeySplit:
-    """Scan the key columns to count the rows, and once more to list hot or crowded keys if there are any."""
-    sizes = _key_sizes(sides, limits)
+def probe_keys(side: Side, keys: Sequence[str], limits: LoadLimits) -> DataFrame:
+    """A row with a count of 1 under the side's role for each of its rows. Only the probed ones show their keys."""
+    drawn = side.rows.selectExpr(*keys, f"rand({_ROLES.index(side.role)}) < {limits.probe_share} AS probed")
+    return drawn.selectExpr(*[f"if(probed, {key}, NULL) AS {key}" for key in keys], f"1L AS {side.role}")
+
+
+def split_keys(sides: Sides, limits: LoadLimits, target_probe: DataFrame | None = None) -> KeySplit:
+    """Scan the key columns to count the rows, and once more to list hot or crowded keys if there are any.
+
+    ``target_probe`` is an earlier :func:`probe_keys` of the same silver, which is then not scanned for this.
+    """
+    sizes = _key_sizes(sides, limits, target_probe or probe_keys(sides.target, sides.keys, limits))
     found = sizes.selectExpr(
         "coalesce(sum(source_count), 0) AS source_count",
         "coalesce(sum(target_count), 0) AS target_count",
@@ -61,40 +73,34 @@ def split_keys(sides: Sides, limits: LoadLimits) -> KeySplit:
         ordinary, crowded = _set_apart(sides, sizes.where("is_crowded").select(sides.keys), limits)
 
     far_smaller = found.source_count * _FILTER_RATIO <= found.target_count
-    if far_smaller and found.source_count <= limits.broadcast_keys < found.target_count:
-        ordinary = _without_unasked_keys(ordinary)
+    if far_smaller and limits.broadcast_keys < found.target_count:
+        ordinary = _without_unasked_keys(ordinary, found.source_count, limits)
 
     # Every hot key has more than a block's rows, so there are fewer of them than ``most_blocks``.
     most_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(sizes), limits.broadcast_keys)
     block_rows = max(limits.hot_rows, rows / max(most_blocks, 1))
     if found.most_rows > block_rows:
         blocks = sizes.where(f"NOT is_crowded AND greatest(source_rows, target_rows) > {block_rows}").selectExpr(
-            *sides.keys, *[f"ceil({role}_rows / {block_rows}) AS {role}_blocks" for role in ("source", "target")]
+            *sides.keys, *[f"ceil({role}_rows / {block_rows}) AS {role}_blocks" for role in _ROLES]
         )
         ordinary = replace(ordinary, blocks=F.broadcast(cut_lineage(blocks)))
     return KeySplit(found.source_count, found.target_count, ordinary, crowded)
 
 
-def _key_sizes(sides: Sides, limits: LoadLimits) -> DataFrame:
+def _key_sizes(sides: Sides, limits: LoadLimits, target_probe: DataFrame) -> DataFrame:
     """Per probed key, its estimated ``source_rows``, ``target_rows`` and ``pairs``, and whether it ``is_crowded``.
 
     Rows that are not probed fold into the null key, which has no estimates. They are thus counted,
     in ``source_count`` and ``target_count``, without being shuffled.
     """
-
-    def probed(side: Side, seed: int) -> DataFrame:
-        drawn = side.rows.selectExpr(*sides.keys, f"rand({seed}) < {limits.probe_share} AS probed")
-        return drawn.selectExpr(*[f"if(probed, {key}, NULL) AS {key}" for key in sides.keys], f"1 AS {side.role}")
-
-    roles = ("source", "target")
     counts = (
-        stack(probed(sides.source, 0), probed(sides.target, 1))
+        stack(probe_keys(sides.source, sides.keys, limits), target_probe)
         .groupBy(sides.keys)
-        .agg(*[F.count(role).alias(f"{role}_count") for role in roles])
+        .agg(*[F.expr(f"coalesce(sum({role}), 0) AS {role}_count") for role in _ROLES])
     )
     estimates = [
         f"if({sides.has_key}, greatest({role}_count / double({limits.probe_share}), 1), NULL) AS {role}_rows"
-        for role in roles
+        for role in _ROLES
     ]
     return counts.selectExpr("*", *estimates).selectExpr(
         "*",
@@ -110,11 +116,29 @@ def _set_apart(sides: Sides, keys: DataFrame, limits: LoadLimits) -> tuple[Sides
         listed = F.broadcast(listed)
     return (
         sides.narrowed(lambda rows: rows.join(listed, sides.keys, "left_anti")),
-        sides.narrowed(lambda rows: rows.join(listed, sides.keys, "left_semi")),
+        sides.narrowed(lambda rows: rows.join(listed, sides.keys, "left_semi")).per_context(),
     )
 
 
-def _without_unasked_keys(sides: Sides) -> Sides:
-    """Leave out silver's unpaired rows while they are read, so a small batch never shuffles all of silver."""
-    asked = F.broadcast(sides.source.rows.select(sides.keys))
-    return replace(sides, target=replace(sides.target, rows=sides.target.rows.join(asked, sides.keys, "left_semi")))
+def _without_unasked_keys(sides: Sides, source_count: int, limits: LoadLimits) -> Sides:
+    """Leave out silver's unpaired rows while they are read, so a batch of any size does not shuffle all of silver.
+
+    The range of the batch's keys reaches the scan. Its keys are broadcast if they are few, and
+    otherwise as a bitmap of their hashes, whose size is fixed and which lets a few other rows pass.
+    """
+    asked, target = sides.source.rows.select(sides.keys), sides.target.rows
+    common = asked.union(target.select(sides.keys)).schema
+    first = F.col(common[0].name).cast(common[0].dataType)
+    if isinstance(common[0].dataType, (IntegralType, StringType)):
+        target = target.where(first.between(*map(F.lit, asked.agg(F.min(first), F.max(first)).first())))
+    if source_count <= limits.broadcast_keys:
+        target = target.join(F.broadcast(asked.distinct()), sides.keys, "left_semi")
+    else:
+        words = max(limits.broadcast_keys, 1)
+        hashed = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
+        word, bit = F.pmod(F.shiftright(hashed, 6), words), F.pmod(hashed, 64).cast("int")
+        one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        bitmap = asked.groupBy(word.alias("__word")).agg(F.bit_or(one_bit).alias("__bits"))
+        is_set = (word == F.col("__word")) & (F.getbit("__bits", bit) == 1)
+        target = target.join(F.broadcast(bitmap), is_set, "left_semi")
+    return replace(sides, target=replace(sides.target, rows=target))

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.errors import SpecError
-from assayline.functions.comparable import as_number, forms_differ, normalized, orderable
-from assayline.functions.expressions import enclosed, quoted
-from assayline.operators.skew import lookup, row_salt
+from assayline.functions.comparable import as_number, forms_differ, mentioned_columns, normalized, orderable
+from assayline.functions.expressions import enclosed, named, quoted
+from assayline.operators.skew import block_join, lookup, row_salt
 from assayline.spec import BRONZE_ALIAS, ColumnRule, KeyPair
 
 # The columns that salted sides are joined on, besides their keys.
 BLOCK = ["source_block", "target_block"]
 
+_CONTEXT_KEY = "__context"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Side:
@@ -53,7 +56,8 @@ class Side:
 class Sides:
     """Both sides and the rules of their cells. The sides share the column names in ``keys`` and no others.
 
-    ``blocks`` lists the hot keys that a join has to salt, if there are any.
+    ``blocks`` lists the hot keys that a join has to salt, if there are any. Where a normalizer reads
+    other bronze columns, the ``context``, silver's form depends on the pair: ``pair_forms`` has its SQL.
     """
 
     source: Side
@@ -61,6 +65,8 @@ class Sides:
     keys: list[str]
     cells: list[ColumnRule]
     blocks: DataFrame | None = None
+    context: Sequence[str] = ()
+    pair_forms: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def differs(self) -> list[str]:
@@ -81,7 +87,7 @@ class Sides:
     def joined(self) -> DataFrame:
         """One row per pair."""
         source, target, on = self._join_inputs()
-        return source.join(target, on)
+        return self._with_pair_forms(source.join(target, on))
 
     def left_joined(self) -> DataFrame:
         """The pairs, in which ``paired`` is 1, and each bronze row that has a key but no pair.
@@ -89,7 +95,7 @@ class Sides:
         Rows with a null key are left out, since they would all meet in one task.
         """
         source, target, on = self.narrowed(lambda rows: rows.where(self.has_key))._join_inputs()
-        outer = source.join(target.selectExpr("*", "1 AS paired"), on, "left")
+        outer = self._with_pair_forms(source.join(target.selectExpr("*", "1 AS paired"), on, "left"))
         if self.blocks is None:
             return outer
         # A key with several blocks in silver has pairs, even if one of its blocks is empty.
@@ -120,6 +126,21 @@ class Sides:
         ]
         return replace(self, source=source, target=target, cells=[self.cells[n] for n in numbers])
 
+    def per_context(self) -> Sides:
+        """The same pairs, with silver's forms ready beforehand: a row is repeated for each context under its key."""
+        if not self.context:
+            return self
+        source = self.source.rows.withColumn(_CONTEXT_KEY, F.to_json(F.struct(*map(named, self.context)), _EXACT_TIMES))
+        keys = [*self.keys, _CONTEXT_KEY]
+        contexts = source.select(*keys, *map(named, self.context)).dropDuplicates(keys)
+        target = self._with_pair_forms(block_join(self.target.rows, contexts, self.keys)).drop(*self.context)
+        return Sides(replace(self.source, rows=source), replace(self.target, rows=target), keys, self.cells)
+
+    def _with_pair_forms(self, pairs: DataFrame) -> DataFrame:
+        if not self.pair_forms:
+            return pairs
+        return pairs.alias(BRONZE_ALIAS).withColumns({name: F.expr(sql) for name, sql in self.pair_forms.items()})
+
     def _join_inputs(self) -> tuple[DataFrame, DataFrame, list[str]]:
         if self.blocks is None:
             return self.source.rows, self.target.rows, self.keys
@@ -136,7 +157,8 @@ def prepare_sides(
 ) -> Sides:
     """Evaluate transforms and normalizers once per row, before any pairing.
 
-    A transform thus sees bronze alone, as it does during ingest. ``carry`` names bronze columns
+    A transform thus sees bronze alone, as it does during ingest. A normalizer may name any bronze
+    column, which for both sides means that of the pair's bronze row. ``carry`` names bronze columns
     to keep beside the compared ones.
     """
     if not keys:
@@ -145,31 +167,43 @@ def prepare_sides(
     names = [f"__key{index}" for index in range(len(keys))]
     source_keys = [f"{quoted(key.source)} AS {name}" for key, name in zip(keys, names)]
     target_keys = [f"{quoted(key.target)} AS {name}" for key, name in zip(keys, names)]
+    reads = {rule: mentioned_columns(rule.normalize, bronze.columns) for rule in cells}
+    context = list(dict.fromkeys(name for rule in cells for name in reads[rule]))
     try:
-        source = _prepare(
-            "source", bronze.alias(BRONZE_ALIAS), [*source_keys, *map(quoted, carry)], cells, lambda rule: rule.sql
-        )
-        target = _prepare("target", silver, target_keys, cells, lambda rule: quoted(rule.target))
+        kept = [*source_keys, *map(quoted, dict.fromkeys([*carry, *context]))]
+        source_rows = _with_values("source", bronze.alias(BRONZE_ALIAS), kept, [rule.sql for rule in cells])
+        target_rows = _with_values("target", silver, target_keys, [quoted(rule.target) for rule in cells])
+        blank_context = {name: F.lit(None).cast(bronze.schema[name].dataType) for name in context}
+        target_forms = _forms("target", target_rows.withColumns(blank_context), cells)
+        deferred = {value: sql for (value, sql), rule in zip(target_forms.items(), cells) if reads[rule]}
+        source = _side("source", source_rows, _forms("source", source_rows, cells))
+        target = _side("target", target_rows, target_forms | dict.fromkeys(deferred, "0"))
     except AnalysisException as error:
         raise SpecError(f"cannot compare bronze with silver: {error.getMessage()}") from error
-    return Sides(source, target, names, cells)
+    pair_forms = {f"{value}_form": sql for value, sql in deferred.items()}
+    return Sides(source, target, names, cells, context=context, pair_forms=pair_forms)
+
 
+def _with_values(role: str, rows: DataFrame, kept: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*kept, *_aliased({f"__{role}{index}": enclosed(sql) for index, sql in enumerate(values)}))
 
-def _prepare(
-    role: str, rows: DataFrame, fixed: Sequence[str], cells: Sequence[ColumnRule], value_of: Callable[[ColumnRule], str]
-) -> Side:
+
+def _forms(role: str, rows: DataFrame, cells: Sequence[ColumnRule]) -> dict[str, str]:
+    """Per column of a value, the SQL of its form."""
     rules = {f"__{role}{index}": rule for index, rule in enumerate(cells)}
-    projected = rows.selectExpr(*fixed, *_aliased({name: enclosed(value_of(rule)) for name, rule in rules.items()}))
     normal = {name: normalized(name, rule.normalize) for name, rule in rules.items()}
-    types = projected.selectExpr(*_aliased(normal)).schema
-    forms = {
+    types = rows.alias(BRONZE_ALIAS).selectExpr(*_aliased(normal)).schema
+    return {
         name: orderable(normal[name], types[name].dataType) if rule.tolerance is None else as_number(normal[name])
         for name, rule in rules.items()
     }
+
+
+def _side(role: str, rows: DataFrame, forms: Mapping[str, str]) -> Side:
     # A form that is just the value shares its column, so it is not shuffled twice.
     derived = {f"{name}_form": sql for name, sql in forms.items() if sql != name}
     form_names = [name if sql == name else f"{name}_form" for name, sql in forms.items()]
-    return Side(role, projected.selectExpr("*", *_aliased(derived)), list(rules), form_names)
+    return Side(role, rows.alias(BRONZE_ALIAS).selectExpr("*", *_aliased(derived)), list(forms), form_names)
 
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:

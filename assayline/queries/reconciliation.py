@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 from assayline.errors import MissingTableError, SpecError
 from assayline.operators.skew import stack
 from assayline.plans.reconcile import compare_entity, reconcile_source, reconcile_specs
-from assayline.queries.entities import RECON_ID, RUN_ID, read_table
-from assayline.runtime import run_each, run_together
+from assayline.queries.entities import INVOICE_LINE, RECON_ID, RUN_ID, read_table
+from assayline.runtime import local_frame, run_each, run_together
 from assayline.sources.control import ControlTables
 from assayline.sources.spec_table import load_source
 from assayline.sources.warehouse import Warehouse
-from assayline.spec import SPEC_TABLE, EntitySpec
+from assayline.spec import SPEC_TABLE, ColumnRule, EntitySpec
 
 log = logging.getLogger(__name__)
 
+_WHOLE_YEN = "if(upper(src.currency) = 'JPY', round(value), value)"
+_EXCEPT_RESELLERS = "if(src.channel = 'reseller', NULL, lower(value))"
+
+LINE_IN_CONTEXT = replace(
+    INVOICE_LINE,
+    columns=[
+        ColumnRule("amount", "net_amount", "round(src.amount, 2)", normalize=_WHOLE_YEN),
+        ColumnRule("status", "line_status", normalize=_EXCEPT_RESELLERS),
+        ColumnRule("qty", "quantity"),
+    ],
+)
+
 
 def reconcile_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile every billing entity, and return the stored counts and key, row and attribute match rates."""
@@ -62,6 +74,13 @@ def reconcile_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_context_normalizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile invoice lines, forgiving what is expected in some currencies and channels, and count the rest."""
+    [summary] = reconcile_specs(Warehouse.scratch(spark, data_dir), [LINE_IN_CONTEXT], RECON_ID).summaries
+    rows = [{**summary, "column_name": name, "mismatches": count} for name, count in summary["mismatches"].items()]
+    return local_frame(spark, rows, "column_name string, pairs bigint, mismatches bigint, row_match_rate double")
+
+
 def column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count differing cells per billing entity and column, with and without its normalizer and tolerance."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -92,3 +92,17 @@ SELECT entity, column_name, count(differs) AS pairs, count(*) FILTER (differs) A
        count(*) FILTER (strictly_differs) AS strict_mismatches
 FROM compared LEFT JOIN cells USING (entity, column_name) GROUP BY ALL
 """
+
+MISMATCHES_IN_CONTEXT = """
+WITH pairs AS (
+    SELECT [CASE WHEN upper(currency) = 'JPY' THEN round(round(amount, 2)) IS DISTINCT FROM round(net_amount)
+                 ELSE round(amount, 2) IS DISTINCT FROM net_amount END,
+            (channel IS DISTINCT FROM 'reseller') AND (lower(status) IS DISTINCT FROM lower(line_status)),
+            qty IS DISTINCT FROM quantity] AS flags
+    FROM bronze_invoice_lines JOIN silver_invoice_lines ON line_id = line_key
+)
+SELECT column_name, count(flags) AS pairs, count(*) FILTER (flags[cell]) AS mismatches,
+       coalesce(avg((NOT list_bool_or(flags))::int), 0) AS row_match_rate
+FROM (VALUES (1, 'net_amount'), (2, 'line_status'), (3, 'quantity')) AS names (cell, column_name)
+LEFT JOIN pairs ON true GROUP BY column_name
+"""

@@ -34,7 +34,8 @@ def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     landed_on = F.to_date("landed_at").alias("landed_on")
     monitors.enforce_quality(warehouse, lines, rules, [landed_on], "silver_line", "line_quality")
-    return warehouse.read("line_quality")
+    plain_names = {f"{rule.action}_{rule.name}": rule.name for rule in rules}
+    return warehouse.read("line_quality").withColumnsRenamed(plain_names)
 
 
 def stream_watermark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayline.errors import ExpectationError
-from assayline.functions.expressions import named, quoted
+from assayline.functions.expressions import distinct_names, named, quoted
 from assayline.functions.json_text import object_keys
 from assayline.functions.watermark_text import watermark_text
 from assayline.operators import quality
@@ -64,15 +65,16 @@ def enforce_quality(
 ) -> None:
     """Append the rows that pass the drop rules to silver, and count rows and failures per ``by``.
 
-    The counts have a column per rule, under its name. A batch that violates a fail rule stops the
-    stream before anything of it is stored.
+    The counts have a column ``<action>_<name>`` per rule. A batch that violates a fail rule stops
+    the stream before anything of it is stored.
     """
     counts = RunningCounts(warehouse, counts_table)
     keys = stream.select(*by).schema
-    counts.declare(keys, ["rows_in", *[rule.name for rule in rules], "rows_kept"])
+    names = distinct_names([f"{rule.action}_{rule.name}" for rule in rules], taken=keys.names)
+    counts.declare(keys, ["rows_in", *names, "rows_kept"])
     warehouse.declare(silver_table, stream.schema)
     fail_rules = [rule for rule in rules if rule.action == FAIL]
-    per_rule = [F.col("failures")[index].alias(rule.name) for index, rule in enumerate(rules)]
+    per_rule = [F.col("failures")[index].alias(name) for index, name in enumerate(names)]
 
     def store(batch: DataFrame, name: str) -> None:
         if fail_rules:
@@ -103,8 +105,13 @@ def reconcile_arrivals(
     results = RunningCounts(warehouse, results_table)
     results.declare(stream.select(*by).schema, tallies)
 
+    @cache
+    def silver_probe() -> DataFrame:
+        return Comparison(stream, silver, keys, columns).probe_silver()
+
     def store(batch: DataFrame, name: str) -> None:
-        results.add(Comparison(batch, silver, keys, columns, carry=by).breakdown(by).select(*by, *tallies), name)
+        comparison = Comparison(batch, silver, keys, columns, carry=by, silver_probe=silver_probe())
+        results.add(comparison.breakdown(by).select(*by, *tallies), name)
 
     catch_up(warehouse, results.batches, stream, store)
 
@@ -132,7 +139,7 @@ def track_watermarks(warehouse: Warehouse, streams: Mapping[str, tuple[DataFrame
     warehouse.declare(marks_table, StructType.fromDDL(_MARKS_SCHEMA))
 
     def store(batch: DataFrame, name: str) -> None:
-        if warehouse.properties(marks_table).get(_LAST_BATCH) != name:
+        if warehouse.definition(marks_table).properties.get(_LAST_BATCH) != name:
             marks = (
                 stack(warehouse.read(marks_table).withColumns(from_text), batch)
                 .groupBy("entity", "cursor_column")
