@@ -3,109 +3,106 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.expressions import pair_count
+from assayline.functions.expressions import as_bigint, pair_count
 from assayline.operators.comparison import Comparison
 from assayline.operators.pairing.sides import Side, Sides
+from assayline.operators.quantiles import weighted_quantiles
 from assayline.operators.skew import lookup, spread, stack
 from assayline.runtime import cut_lineage
 
-# A sketch misplaces a quantile by at most its row count divided by this.
-QUANTILE_ACCURACY = 20_000
-# Under a crowded key, each side is summarised by this many quantiles.
-SUMMARY_POINTS = 2_500
-# With crowded keys, a group's sketch takes this many gaps for each of its summaries, and in all.
-GAPS_PER_SUMMARY = 50_000
-GAPS_PER_GROUP = 4_000_000
+RANK_ERROR = 0.002
 
-_GOLDEN_RATIO = (1 + 5**0.5) / 2
+# Spark's sketches may use up this part of the error each, and the summaries of crowded keys this part in all.
+_SKETCH_SHARE = 0.025
+_SUMMARY_SHARE = 0.8
 
 
-def gap_quantiles(comparison: Comparison, by: str, quantiles: Mapping[str, float]) -> DataFrame:
+def gap_quantiles(
+    comparison: Comparison, by: str, quantiles: Mapping[str, float], rank_error: float = RANK_ERROR
+) -> DataFrame:
     """Per value of ``by``: the exact ``pairs`` and ``max_gap``, and estimates of the named quantiles of the gaps.
 
-    The comparison must carry ``by`` and have one column, with a tolerance. Each quantile is a gap
-    that occurs. Every pair enters the sketch, unless crowded keys make them too many to list.
+    The comparison must carry ``by`` and have one column, with a tolerance. Each quantile is a gap that
+    occurs, at a place within ``rank_error`` times the group's pairs of the right one. Nothing is drawn
+    at random. A group's pairs all enter one sketch, unless it has a crowded key, whose pairs are too
+    many to list. Such a key's rows all enter one sketch per side, from which the ranks of its gaps follow.
     """
     sides, split = comparison.sides, comparison.split
     gap = F.abs(F.col(sides.source.forms[0]) - F.col(sides.target.forms[0]))
     # Wrapped in a struct, the null group joins like any other.
     gaps = split.ordinary.joined().select(F.struct(by).alias("group"), gap.alias("gap"))
-    estimated = F.percentile_approx("gap", list(quantiles.values()), QUANTILE_ACCURACY).alias("quantiles")
-
+    shares, crowded_groups = list(quantiles.values()), []
     if split.crowded:
-        summaries = _summaries(gaps, split.crowded, by)
+        summaries = _summaries(gaps, split.crowded, by, rank_error)
         totals = summaries.groupBy("group").agg(
             F.sum("pairs").alias("pairs"),
             F.expr("max(greatest(abs(source.high - target.low), abs(target.high - source.low))) AS max_gap"),
-            F.least(F.count("*") * GAPS_PER_SUMMARY, F.lit(GAPS_PER_GROUP)).alias("wanted"),
         )
-        # Spark's sketch takes no weights, so within a group each gap has to stand for equally many pairs.
-        strides = totals.selectExpr("group", "greatest(double(pairs) / wanted, 1) AS stride")
-        drawn = _drawn_gaps(lookup(summaries, strides, "group"), seed=F.xxhash64(*sides.keys))
-        groups = totals.join(drawn.groupBy("group").agg(estimated), "group")
-    else:
-        groups = gaps.groupBy("group").agg(F.count("*").alias("pairs"), F.max("gap").alias("max_gap"), estimated)
-    return groups.select(
+        crowded_groups.append(totals.join(weighted_quantiles(_weighted_gaps(summaries), shares), "group"))
+        gaps = lookup(gaps, totals, "group", "left_anti")
+    sketched = F.percentile_approx("gap", shares, _accuracy(rank_error)).alias("quantiles")
+    plain_groups = gaps.groupBy("group").agg(F.count("*").alias("pairs"), F.max("gap").alias("max_gap"), sketched)
+    return stack(plain_groups, *crowded_groups).select(
         "group.*",
-        F.col("pairs").try_cast("bigint").alias("pairs"),
+        as_bigint("pairs").alias("pairs"),
         "max_gap",
         *[F.col("quantiles")[index].alias(name) for index, name in enumerate(quantiles)],
     )
 
 
-def _summaries(gaps: DataFrame, crowded: Sides, by: str) -> DataFrame:
-    """Per crowded key and group, its ``pairs`` and a summary of each side.
+def _summaries(gaps: DataFrame, crowded: Sides, by: str, rank_error: float) -> DataFrame:
+    """Per crowded key and group, its ``pairs`` and evenly spaced quantiles of each side, the ``points``.
 
-    The ``gaps`` of a group's ordinary keys make one more row, as if each were paired with a single 0.
+    With n points, the share of a side in any interval is off by at most 1/n, and so the rank of a gap
+    by at most 2/n. The ``gaps`` of such a group's ordinary keys make one more row, as if paired with 0.
     """
-    places = F.expr(f"array({', '.join(f'{(point + 0.5) / SUMMARY_POINTS}D' for point in range(SUMMARY_POINTS))})")
+    points = ceil(2 / (_SUMMARY_SHARE * rank_error))
+    places = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
 
     def summary(number: str) -> Column:
         return F.struct(
             F.count("*").alias("size"),
             F.min(number).alias("low"),
             F.max(number).alias("high"),
-            F.percentile_approx(number, places, QUANTILE_ACCURACY).alias("points"),
+            F.percentile_approx(number, places, _accuracy(rank_error)).alias("points"),
         )
 
     def per_key(side: Side, *labels: Column) -> DataFrame:
         return side.rows.groupBy(*crowded.keys, *labels).agg(summary(side.forms[0]).alias(side.role))
 
     keyed = lookup(per_key(crowded.source, F.struct(by).alias("group")), per_key(crowded.target), crowded.keys, "inner")
+    keyed = cut_lineage(keyed)
     zero = F.expr("struct(1L AS size, 0D AS low, 0D AS high, array(0D) AS points) AS target")
-    ordinary = gaps.groupBy("group").agg(summary("gap").alias("source"), zero)
+    beside = lookup(gaps, keyed.select("group").distinct(), "group", "left_semi")
+    ordinary = beside.groupBy("group").agg(summary("gap").alias("source"), zero)
     pairs = pair_count(F.col("source.size"), F.col("target.size"))
-    return cut_lineage(stack(keyed, ordinary).withColumn("pairs", pairs))
-
-
-def _drawn_gaps(summaries: DataFrame, seed: Column) -> DataFrame:
-    """One gap for every ``stride`` pairs of a summary.
-
-    Its pairs form a square of bronze by silver values. With a stride of 1 the square is walked row
-    by row. Otherwise steps of the golden ratio cover it more evenly than random draws would.
-    """
-
-    def value(side: str, place: Column) -> Column:
-        size, points = F.col(f"{side}.size"), F.col(f"{side}.points")
-        return points[(F.least(F.floor(place * size) + 0.5, size - 0.5) / size * F.size(points)).cast("int")]
-
-    def gap(draw: Column) -> Column:
-        is_whole = F.col("stride") == 1
-        down = (draw + F.when(is_whole, 0.5).otherwise(F.col("shift_down"))) / F.col("draws")
-        across = F.when(is_whole, down * F.col("source.size")).otherwise(draw * _GOLDEN_RATIO + F.col("shift_across"))
-        return F.abs(value("source", down) - value("target", across - F.floor(across)))
-
-    # The shifts and the rounding differ from key to key, so that the errors of many small keys cancel out.
-    shifts = {name: _fraction(F.xxhash64(seed, F.lit(name))) for name in ("shift_down", "shift_across")}
-    draws = F.floor(F.col("pairs").cast("double") / F.col("stride") + _fraction(seed))
-    counted = spread(summaries.withColumns({"draws": draws, **shifts}).where("draws > 0"))
-    return counted.select("group", F.explode(F.transform(F.sequence(F.lit(0), F.col("draws") - 1), gap)).alias("gap"))
+    return cut_lineage(spread(stack(keyed, ordinary).withColumn("pairs", pairs)))
+
+
+def _weighted_gaps(summaries: DataFrame) -> DataFrame:
+    """The gap between every two distinct points of a summary, with the number of pairs that it stands for."""
+
+    def shares_of_points(side: str) -> Column:
+        points = F.col(f"{side}.points")
+        places = F.sequence(F.lit(1), F.size(points))
+        ends = F.filter(places, lambda end: ~points[end - 1].eqNullSafe(F.get(points, end)))
+        starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+        runs = F.zip_with(starts, ends, lambda start, end: F.struct(points[start], (end - start) / F.size(points)))
+        return runs.alias(side)
+
+    weight = "double(pairs) * source_share * target_share AS weight"
+    return (
+        cut_lineage(summaries.select("group", "pairs", shares_of_points("source"), shares_of_points("target")))
+        .select("*", F.inline("source").alias("source_point", "source_share"))
+        .select("*", F.inline("target").alias("target_point", "target_share"))
+        .selectExpr("group", "abs(source_point - target_point) AS value", weight)
+    )
 
 
-def _fraction(hashed: Column) -> Column:
-    """A hash as a number from 0 to just under 1."""
-    return F.shiftrightunsigned(hashed, 40) / 2.0**24
+def _accuracy(rank_error: float) -> int:
+    return ceil(1 / (_SKETCH_SHARE * rank_error))

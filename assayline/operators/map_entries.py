@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.expressions import named, or_empty, share, total
+from assayline.functions.expressions import as_bigint, named, or_empty, pair_count, share, total
 from assayline.operators.comparison import Comparison
 from assayline.operators.pairing.key_load import LoadLimits
 from assayline.operators.pairing.sides import Sides
+from assayline.operators.skew import lookup, stack
+from assayline.runtime import cut_lineage
 from assayline.spec import ColumnRule, KeyPair
 
+_TALLIES = ("pairs", "differing_pairs", "mismatches")
+
 
 def entry_mismatches(
     bronze: DataFrame,
@@ -35,10 +39,14 @@ def entry_mismatches(
 
     rules = [ColumnRule(maps.source, maps.target)]
     split = Comparison(filled(bronze, maps.source), filled(silver, maps.target), keys, rules, limits=limits).split
-    if split.crowded:
-        totals = _tally_as_columns(bronze, silver, keys, maps, names, limits)
-    else:
-        totals = _tally_entries(split.ordinary)
+    parts = [_tally_pairs(split.ordinary), *([_tally_crowded(split.crowded)] if split.crowded else [])]
+    per_name = stack(*parts).groupBy("name").agg(*(total(name).alias(name) for name in _TALLIES))
+    entry = F.when(F.col("name").isNotNull(), F.struct("name", as_bigint("mismatches")))
+    totals = per_name.agg(
+        as_bigint(total("pairs")).alias("pairs"),
+        as_bigint(total("differing_pairs")).alias("differing_pairs"),
+        F.map_from_entries(F.collect_list(entry)).alias("mismatches"),
+    )
 
     pairs, cells = F.col("pairs"), F.col("pairs").cast("double") * len(names)
     differing_cells = F.aggregate(F.map_values("mismatches"), F.lit(0.0), lambda so_far, count: so_far + count)
@@ -51,36 +59,41 @@ def entry_mismatches(
     )
 
 
-def _tally_entries(sides: Sides) -> DataFrame:
-    """``pairs``, ``differing_pairs``, and the ``mismatches`` of each name that has any."""
+def _tally_pairs(sides: Sides) -> DataFrame:
+    """The tallies per ``name``. A pair is counted under its first differing name, or under null if it has none."""
     source, target = F.col(sides.source.forms[0]), F.col(sides.target.forms[0])
     differing = F.array_union(F.array_except(source, target)["key"], F.array_except(target, source)["key"])
     cells = sides.joined().select(F.posexplode_outer(F.when(source != target, differing)).alias("index", "name"))
-    # A pair is counted under its first differing name, or under null if it has none.
-    per_name = cells.groupBy("name").agg(
-        F.count("name").alias("mismatches"), F.expr("count_if(coalesce(index, 0) = 0) AS pairs")
+    return cells.groupBy("name").agg(
+        F.count("name").alias("mismatches"),
+        F.expr("count_if(coalesce(index, 0) = 0) AS pairs"),
+        F.expr("count_if(index = 0) AS differing_pairs"),
     )
-    differs = F.col("name").isNotNull()
-    return per_name.agg(
-        total("pairs").alias("pairs"),
-        total(F.when(differs, F.col("pairs"))).alias("differing_pairs"),
-        F.map_from_entries(F.collect_list(F.when(differs, F.struct("name", "mismatches")))).alias("mismatches"),
+
+
+def _tally_crowded(sides: Sides) -> DataFrame:
+    """The same tallies from counts of filled entries, without pairing rows.
+
+    A name differs in the pairs in which either row has it, less those in which both have the same value.
+    """
+    rows = stack(
+        *(
+            side.rows.select(*sides.keys, F.col(side.forms[0]).alias("entries"), F.lit(1).alias(side.role))
+            for side in (sides.source, sides.target)
+        )
     )
+    source, target, sums = F.col("source"), F.col("target"), [total(role).alias(role) for role in ("source", "target")]
 
+    def sizes(values: DataFrame, value: str, *labels: str) -> DataFrame:
+        per_value = values.groupBy(*sides.keys, *labels, value).agg(*sums)
+        return per_value.groupBy(*sides.keys, *labels).agg(*sums, F.sum(pair_count(source, target)).alias("equal"))
 
-def _tally_as_columns(
-    bronze: DataFrame,
-    silver: DataFrame,
-    keys: Sequence[KeyPair],
-    maps: KeyPair,
-    names: Sequence[str],
-    limits: LoadLimits | None,
-) -> DataFrame:
-    """The same tally with a real column per name, which crowded keys need to be counted without pairing."""
-    columns = {f"__entry{index}": name for index, name in enumerate(names)}
-    wide = [
-        rows.withColumns({column: named(source)[name] for column, name in columns.items()})
-        for rows, source in ((bronze, maps.source), (silver, maps.target))
-    ]
-    summary = Comparison(*wide, keys, [ColumnRule(column, column) for column in columns], limits=limits).summary()
-    return summary.withColumn("mismatches", F.map_from_arrays(F.lit(list(names)), "mismatches"))
+    keys = cut_lineage(sizes(rows, "entries"))
+    names = sizes(rows.select("*", F.inline("entries").alias("name", "value")), "value", "name")
+    key_sizes = keys.select(*sides.keys, source.alias("all_source"), target.alias("all_target"))
+    in_either = pair_count(source, F.col("all_target")) + pair_count(F.col("all_source") - source, target)
+    pairs = pair_count(source, target)
+    return stack(
+        lookup(names, key_sizes, sides.keys).select("name", (in_either - F.col("equal")).alias("mismatches")),
+        keys.select(pairs.alias("pairs"), (pairs - F.col("equal")).alias("differing_pairs")),
+    )

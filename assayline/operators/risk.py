@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import total
 from assayline.operators.comparison import Comparison
-from assayline.operators.skew import lookup
+from assayline.operators.pairing import crowded_keys
+from assayline.operators.skew import lookup, stack
 from assayline.runtime import cut_lineage
 
 # A prior counts as much as this many observed pairs.
@@ -36,7 +37,12 @@ class RiskModel:
     @classmethod
     def fit(cls, history: Comparison, features: Sequence[str]) -> RiskModel:
         """Learn from a comparison that carries the ``features``. Its pairs are counted, never listed."""
-        segments = cut_lineage(history.pair_counts(features))
+        return cls.from_counts(history.pair_counts(features), features)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, features: Sequence[str]) -> RiskModel:
+        """Learn from the ``pairs`` and ``differing_pairs`` of each segment."""
+        segments = cut_lineage(counts)
         overall = _shrunk(total("differing_pairs"), total("pairs"), F.lit(0.5))
         base_rate, segment_count = segments.agg(overall, F.count("*")).collect()[0]
         return cls(features, base_rate, segments, segment_count)
@@ -65,6 +71,25 @@ class RiskModel:
         return lookup(rows.withColumn("__values", key), table, "__values").drop("__values")
 
 
+def score_recent_pairs(comparison: Comparison, features: Sequence[str], is_history: str, key_name: str) -> DataFrame:
+    """Learn from the pairs whose bronze row ``is_history``, and give the others their key, ``differs`` and ``risk``.
+
+    The comparison must carry the ``features`` and that flag. One join, stored narrow, serves both steps.
+    """
+    ordinary, crowded = comparison.split.ordinary, comparison.split.crowded
+    shown = [comparison.key.alias(key_name), comparison.differs.alias("differs"), *features]
+    pairs = cut_lineage(ordinary.joined().select(*shown, is_history))
+    counts = pairs.where(is_history).withColumns({"pairs": F.lit(1), "differing_pairs": F.col("differs").cast("int")})
+    recent = pairs.where(~F.col(is_history)).drop(is_history)
+    if crowded:
+        periods = (crowded.source.rows.where(F.col(is_history) == wanted) for wanted in (True, False))
+        earlier, later = (replace(crowded, source=replace(crowded.source, rows=rows)) for rows in periods)
+        counts = stack(counts, crowded_keys.tally(earlier, features))
+        recent = stack(recent, crowded_keys.repeated(crowded_keys.weighted_pairs(later).select(*shown, "copies")))
+    segments = counts.groupBy(*features).agg(*(F.sum(name).alias(name) for name in ("pairs", "differing_pairs")))
+    return RiskModel.from_counts(segments, features).score(recent).drop(*features)
+
+
 def _shrunk(differing: Column, pairs: Column, prior: Column) -> Column:
     return (differing + PRIOR_PAIRS * prior) / (pairs + PRIOR_PAIRS)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.expressions import is_true, pair_count
+from assayline.functions.expressions import as_bigint, is_true, pair_count
 from assayline.operators.comparison import Comparison
 from assayline.operators.pairing.cell_views import CellViews
 from assayline.operators.pairing.sides import Sides
@@ -28,7 +30,7 @@ def top_differences(comparison: Comparison, limit: int = TOP_DIFFERENCES) -> Dat
         "position",
         "source_value",
         "target_value",
-        F.col("mismatches").try_cast("bigint").alias("mismatches"),
+        as_bigint("mismatches").alias("mismatches"),
     )
 
 
@@ -39,28 +41,25 @@ def _leaders(counts: DataFrame, limit: int) -> DataFrame:
 def _with_crowded_keys(ordinary_counts: DataFrame, crowded: Sides, limit: int) -> DataFrame:
     """The leaders over all keys, without combining every two values under a crowded key.
 
-    Each bronze value has a ceiling that none of its combinations can exceed. The values with the
-    highest ceilings are counted first, which sets a bar. Then every value whose ceiling reaches
-    that bar is counted; the others provably cannot be among the leaders.
+    Each value of either side has a ceiling that none of its combinations can exceed. The bronze
+    values with the highest ceilings are counted first, which sets a bar. Then the values of both
+    sides whose ceilings reach that bar are combined; the others provably cannot be among the leaders.
     """
     views = CellViews(crowded)
-    per_key = [*crowded.keys, "cell"]
     ordinary_counts = cut_lineage(ordinary_counts)
     # Wrapped in a struct, a null value joins like any other.
-    source = cut_lineage(views.value_counts(crowded.source)).withColumn("value", F.struct("text"))
-    target = cut_lineage(views.value_counts(crowded.target))
-
-    commonest = target.groupBy(per_key).agg(F.max("copies").alias("most"))
-    from_crowded = lookup(source, commonest, per_key, "inner").select(
-        "cell", "value", pair_count(F.col("copies"), F.col("most")).alias("ceiling")
-    )
-    from_ordinary = ordinary_counts.groupBy("cell", F.struct(F.col("source_value").alias("text")).alias("value")).agg(
-        F.max("mismatches").alias("ceiling")
+    source, target = (
+        cut_lineage(views.value_counts(side)).withColumn("value", F.struct("text"))
+        for side in (crowded.source, crowded.target)
     )
-    ceilings = stack(from_crowded, from_ordinary).groupBy("cell", "value").agg(F.sum("ceiling").alias("ceiling"))
+    source_ceilings = cut_lineage(_ceilings(source, target, crowded.keys, ordinary_counts, "source_value"))
+    target_ceilings = _ceilings(target, source, crowded.keys, ordinary_counts, "target_value")
 
-    def leaders_among(values: DataFrame) -> DataFrame:
-        counted = views.differing_values(lookup(source, values, ["cell", "value"], "left_semi"), target).select(
+    def among(counts: DataFrame, values: DataFrame) -> DataFrame:
+        return cut_lineage(lookup(counts, values, ["cell", "value"], "left_semi"))
+
+    def leaders_among(source_counts: DataFrame, target_counts: DataFrame) -> DataFrame:
+        counted = views.differing_values(source_counts, target_counts).select(
             "cell",
             F.col("source.text").alias("source_value"),
             F.col("target.text").alias("target_value"),
@@ -69,8 +68,35 @@ def _with_crowded_keys(ordinary_counts: DataFrame, crowded: Sides, limit: int) -
         totals = stack(ordinary_counts, counted).groupBy(_COMBINATION).agg(F.sum("mismatches").alias("mismatches"))
         return _leaders(totals, limit)
 
-    first_guess = leaders_among(first_per_group(ceilings, ["cell"], [F.desc("ceiling"), "value"], 4 * limit))
+    likeliest = first_per_group(source_ceilings, ["cell"], [F.desc("ceiling"), "value"], 4 * limit)
+    first_guess = leaders_among(among(source, likeliest), target)
     bar = F.struct((-F.col("mismatches")).alias("rank"), F.col("source_value").alias("text")).alias("bar")
     bars = cut_lineage(first_guess.where(F.col("position") == limit).select("cell", bar))
-    out_of_reach = is_true(F.struct((-F.col("ceiling")).alias("rank"), "value.text") > F.col("bar"))
-    return leaders_among(lookup(ceilings, bars, "cell").where(~out_of_reach))
+    source_is_out = is_true(F.struct((-F.col("ceiling")).alias("rank"), "value.text") > F.col("bar"))
+    target_is_out = is_true(-F.col("ceiling") > F.col("bar.rank"))
+    return leaders_among(
+        among(source, lookup(source_ceilings, bars, "cell").where(~source_is_out)),
+        among(target, lookup(target_ceilings, bars, "cell").where(~target_is_out)),
+    )
+
+
+def _ceilings(own: DataFrame, other: DataFrame, keys: Sequence[str], ordinary: DataFrame, column: str) -> DataFrame:
+    """Per cell and ``value`` of one side, a bound on its pairs with any one value of the other.
+
+    Under each key it meets at most the other side's commonest value. And over all keys it meets at
+    most all rows of one value, each as often as it occurs itself under any one key.
+    """
+    commonest = other.groupBy(*keys, "cell").agg(F.max("copies").alias("most"))
+    totals = other.groupBy("cell", "value").agg(F.sum("copies").alias("rows"))
+    per_key = own.groupBy(*keys, "cell", "value").agg(F.sum("copies").alias("copies"))
+    bounds = (
+        lookup(per_key, commonest, [*keys, "cell"], "inner")
+        .groupBy("cell", "value")
+        .agg(F.sum(pair_count(F.col("copies"), F.col("most"))).alias("by_key"), F.max("copies").alias("copies"))
+    )
+    from_crowded = lookup(bounds, totals.groupBy("cell").agg(F.max("rows").alias("rows")), "cell").select(
+        "cell", "value", F.least("by_key", pair_count(F.col("copies"), F.col("rows"))).alias("ceiling")
+    )
+    from_ordinary = ordinary.groupBy("cell", F.struct(F.col(column).alias("text")).alias("value"))
+    from_ordinary = from_ordinary.agg(F.max("mismatches").alias("ceiling"))
+    return stack(from_crowded, from_ordinary).groupBy("cell", "value").agg(F.sum("ceiling").alias("ceiling"))

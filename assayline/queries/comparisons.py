@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.operators.causes import mismatches_by_version
 from assayline.operators.comparison import Comparison
 from assayline.operators.map_entries import entry_mismatches
 from assayline.operators.skew import stack
@@ -114,15 +115,8 @@ def mismatches_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each invoice line column's mismatches into wrong values and those that merely compare two versions.
 
     A pair with the same change time on both sides is one version of a line, so a difference in it
-    is a fault of the mapping. All other differences may go away with a refresh.
+    is a fault of the mapping. Differences between two versions may go away with a refresh. Where
+    either side has no change time, the cause is unknown.
     """
-    bronze, silver = invoice_lines(spark, data_dir)
-    keys = {"mismatches": [LINE_KEY], "same_version": [LINE_KEY, KeyPair("modified_at", "updated_at")]}
-
-    def counted(name: str) -> DataFrame:
-        by_column = Comparison(bronze, silver, keys[name], LINE_CELLS).mismatches_by_column()
-        return by_column.select("column_name", F.col("mismatches").alias(name))
-
-    counts = stack(*run_each(spark, counted, keys))
-    totals = counts.groupBy("column_name").agg(*[F.sum(name).alias(name) for name in keys])
-    return totals.withColumn("other_version", F.col("mismatches") - F.col("same_version"))
+    changed_at = KeyPair("modified_at", "updated_at")
+    return mismatches_by_version(*invoice_lines(spark, data_dir), [LINE_KEY], LINE_CELLS, changed_at)

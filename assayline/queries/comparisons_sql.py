@@ -106,7 +106,8 @@ WITH {LINE_PAIRS}, cells AS (
     FROM line_pairs
 )
 SELECT column_name, count(*) FILTER (differs) AS mismatches, count(*) FILTER (differs AND same) AS same_version,
-       count(*) FILTER (differs AND same IS NOT TRUE) AS other_version
+       count(*) FILTER (differs AND NOT same) AS other_version,
+       count(*) FILTER (differs AND same IS NULL) AS unknown_version
 FROM (VALUES (1, 'product_code'), (2, 'quantity'), (3, 'line_status'), (4, 'net_amount')) AS names (cell, column_name)
 LEFT JOIN cells USING (cell) GROUP BY column_name
 """

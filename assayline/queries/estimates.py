@@ -14,11 +14,11 @@ from assayline.operators import estimates
 from assayline.operators.comparison import Comparison
 from assayline.operators.gaps import gap_quantiles
 from assayline.operators.pairing.sides import prepare_sides
-from assayline.operators.risk import RiskModel
+from assayline.operators.risk import score_recent_pairs
 from assayline.operators.skew import stack
 from assayline.operators.spec_inference import infer_spec
 from assayline.queries.entities import CONTACT_KEY, LINE_AMOUNT, LINE_CELLS, LINE_KEY, invoice_lines, read_tables
-from assayline.runtime import local_frame, run_each, run_together
+from assayline.runtime import local_frame, run_each
 from assayline.sources.spec_table import rules_as_json
 
 log = logging.getLogger(__name__)
@@ -78,15 +78,9 @@ def estimate_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier invoice lines which channels and currencies go wrong, and score the later pairs."""
     bronze, silver = invoice_lines(spark, data_dir)
-    is_history = F.col("landed_at") < moment(TRAIN_UNTIL)
-    history = Comparison(bronze.where(is_history), silver, [LINE_KEY], LINE_CELLS, carry=RISK_FEATURES)
-    recent = Comparison(bronze.where(~is_history), silver, [LINE_KEY], LINE_CELLS, carry=RISK_FEATURES)
-    model, pairs = run_together(
-        spark,
-        lambda: RiskModel.fit(history, RISK_FEATURES),
-        lambda: recent.pairs([recent.key.alias(LINE_KEY.source), recent.differs.alias("differs"), *RISK_FEATURES]),
-    )
-    return model.score(pairs).drop(*RISK_FEATURES)
+    flagged = bronze.withColumn("is_history", F.col("landed_at") < moment(TRAIN_UNTIL))
+    comparison = Comparison(flagged, silver, [LINE_KEY], LINE_CELLS, carry=[*RISK_FEATURES, "is_history"])
+    return score_recent_pairs(comparison, RISK_FEATURES, "is_history", LINE_KEY.source)
 
 
 def suggest_entity_spec(spark: SparkSession, data_dir: str) -> DataFrame:

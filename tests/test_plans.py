@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayline import ColumnRule, Comparison, EntitySpec, Expectation, KeyPair
 from assayline.operators import estimates, quality
+from assayline.operators.causes import mismatches_by_version
+from assayline.operators.map_entries import entry_mismatches
 from assayline.operators.mapping import map_columns
 from assayline.operators.pairing.key_load import LoadLimits
 from assayline.plans.replay import changed_since_watermark
@@ -69,3 +72,24 @@ def test_sketches_shuffle_no_values(spark, lines):
     with settings(spark, AS_IF_LARGE):
         for rows in (estimates.key_overlap(lines, lines, KEY[0]), estimates.profile_columns(lines)):
             assert "hashpartitioning" not in executed_plan(rows)
+
+
+@pytest.mark.parametrize("broadcast_keys", [50, 4], ids=["keys", "bitmap"])
+def test_silver_is_filtered_by_a_batch_of_any_size(spark, lines, broadcast_keys):
+    batch = lines.where("id BETWEEN 20 AND 119 AND qty = 0").withColumn("id", F.col("id").cast("int"))
+    comparison = Comparison(
+        batch, lines, KEY, [ColumnRule("sku", "sku")], limits=LoadLimits(broadcast_keys=broadcast_keys)
+    )
+    shuffled = comparison.split.ordinary.target.rows
+    assert "GreaterThanOrEqual(id,20), LessThanOrEqual(id,115)" in executed_plan(shuffled)
+    assert 20 <= shuffled.count() < 40 and comparison.summary().first().pairs == 20
+
+
+def test_causes_and_map_entries_come_from_one_join(spark, lines):
+    mapped = lines.selectExpr("id", "map('a', sku) AS extras")
+    with settings(spark, AS_IF_LARGE):
+        for rows in (
+            mismatches_by_version(lines, lines, KEY, [ColumnRule("sku", "sku")], KeyPair("changed", "changed")),
+            entry_mismatches(mapped, mapped, KEY, KeyPair("extras", "extras"), ["a", "b"]),
+        ):
+            assert executed_plan(rows).count("Join") == 1
