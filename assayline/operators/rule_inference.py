@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.functions.expressions import quoted
-from assayline.operators.quality import quality_counts
+from assayline.operators.skew import stack
 from assayline.spec import DROP, Expectation
 
-PUBLISHED = "__published"
+KEY = "__business_key"
 
 # A predicate counts as a drop rule if at least so many keys fail it, and they reach silver at no
 # more than this fraction of the usual rate.
@@ -40,18 +41,18 @@ class Fate:
         return self.landed >= MIN_DROPPED_KEYS and self.share <= usual.share * MAX_RELATIVE_SURVIVAL
 
 
-def infer_drop_rules(mapped: DataFrame) -> tuple[list[Expectation], Fate]:
+def infer_drop_rules(mapped: DataFrame, published: DataFrame) -> tuple[list[Expectation], Fate]:
     """Per column the strictest predicate whose failing keys silver lacks, and what became of all keys.
 
-    ``mapped`` has a record per bronze key in silver's columns, and in ``PUBLISHED`` whether silver has it.
+    ``mapped`` has all bronze rows in silver's columns beside their ``KEY``, and ``published`` silver's keys.
     Nulls are judged apart from other values, since a job may have dropped either without the other.
     """
-    on_values = {field.name: list(_value_predicates(field)) for field in mapped.drop(PUBLISHED).schema}
+    on_values = {field.name: list(_value_predicates(field)) for field in mapped.drop(KEY).schema}
     tried = [
         *map(is_present, on_values),
         *[_sparing_nulls(rule, name) for name, rules in on_values.items() for rule in rules],
     ]
-    overall, fates = _fates(mapped, tried)
+    overall, fates = _fates(mapped, published, tried)
 
     rules = {}
     for name, candidates in on_values.items():
@@ -62,10 +63,13 @@ def infer_drop_rules(mapped: DataFrame) -> tuple[list[Expectation], Fate]:
             rules[sparing if nulls.published and not nulls.are_dropped(overall) else held[0]] = fates[sparing]
         elif nulls.are_dropped(overall):
             rules[is_present(name)] = nulls
-    return _without_echoes(mapped, sorted(rules, key=lambda rule: -rules[rule].support), overall), overall
+    strongest_first = sorted(rules, key=lambda rule: -rules[rule].support)
+    return _without_echoes(mapped, published, strongest_first, overall), overall
 
 
-def _without_echoes(mapped: DataFrame, rules: Sequence[Expectation], overall: Fate) -> list[Expectation]:
+def _without_echoes(
+    mapped: DataFrame, published: DataFrame, rules: Sequence[Expectation], overall: Fate
+) -> list[Expectation]:
     """The rules that explain keys which those before them do not.
 
     Lines without a positive quantity have no positive amount either, but only one of the two is the rule.
@@ -74,16 +78,24 @@ def _without_echoes(mapped: DataFrame, rules: Sequence[Expectation], overall: Fa
         return list(rules)
     fails = [f"({rule.predicate}) IS NOT TRUE" for rule in rules]
     alone = [replace(rule, predicate=" OR ".join([rule.predicate, *fails[:rank]])) for rank, rule in enumerate(rules)]
-    _, fates = _fates(mapped, alone)
+    _, fates = _fates(mapped, published, alone)
     return [rule for rule, own in zip(rules, alone) if fates[own].are_dropped(overall)]
 
 
-def _fates(mapped: DataFrame, rules: Sequence[Expectation]) -> tuple[Fate, dict[Expectation, Fate]]:
-    """What became of all keys, and of those that fail each rule."""
-    counts = quality_counts(mapped, rules, by=[PUBLISHED]).collect()
+def _fates(
+    mapped: DataFrame, published: DataFrame, rules: Sequence[Expectation]
+) -> tuple[Fate, dict[Expectation, Fate]]:
+    """What became of all keys, and of those whose rows all fail each rule. Only keys and flags are shuffled."""
+    flags = [f"fails{index}" for index in range(len(rules))]
+    fails = [f"({rule.predicate}) IS NOT TRUE AS {flag}" for rule, flag in zip(rules, flags)]
+    key = f"string({KEY}) AS key"
+    rows = stack(mapped.selectExpr(key, "true AS landed", *fails), published.selectExpr(key, "true AS published"))
+    keys = rows.dropna(subset="key").groupBy("key").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))
+    tallies = F.count("*").alias("rows_in"), F.array(*map(F.count_if, flags)).alias("failures")
+    counts = keys.where("landed").groupBy("published").agg(*tallies).collect()
 
     def fate(keys: Callable[[Row], int]) -> Fate:
-        return Fate(sum(map(keys, counts)), sum(keys(row) for row in counts if row[PUBLISHED]))
+        return Fate(sum(map(keys, counts)), sum(keys(row) for row in counts if row.published))
 
     per_rule = {rule: fate(lambda row, index=index: row.failures[index]) for index, rule in enumerate(rules)}
     return fate(lambda row: row.rows_in), per_rule

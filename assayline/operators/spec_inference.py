@@ -1,8 +1,8 @@
 """A draft spec worked out from the contents of an existing bronze and silver table.
 
-Column names are not used as evidence, since silver usually renames them. The tables are joined
-once. Each step then scores a list of candidates in one aggregation over that join, and only the
-scores leave the cluster.
+Column names are not used as evidence, since silver usually renames them. Sketches find the key and
+each column's source. The variants of those few rules are then scored exactly, over all rows, and
+only the scores leave the cluster.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.errors import SpecError
-from assayline.functions.comparable import as_number, forms_differ, normalized, orderable
-from assayline.functions.expressions import named, quoted
+from assayline.functions.expressions import named
+from assayline.operators.agreement import Agreement
 from assayline.operators.estimates import COLUMN_SKETCH_SIZE, fingerprint
 from assayline.operators.mapping import map_columns
-from assayline.operators.rule_inference import PUBLISHED, Fate, infer_drop_rules, is_present
-from assayline.operators.skew import first_per_group, stack
-from assayline.runtime import cut_lineage, run_together
-from assayline.spec import BRONZE_ALIAS, ColumnRule, Expectation, KeyPair
+from assayline.operators.rule_inference import KEY, Fate, infer_drop_rules, is_present
+from assayline.operators.skew import stack
+from assayline.runtime import run_together
+from assayline.spec import ColumnRule, Expectation, KeyPair
 
 # Columns whose shared values come within this share of the most are equally good keys.
 KEY_TIE = 0.05
@@ -44,8 +44,6 @@ LIST_NORMALIZERS = ["SORT_ARRAY(value)"]
 TOLERANCES = [0.001, 0.01, 0.1]
 
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
-_SILVER_ALIAS = "tgt"
-_KEY = "__key"
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ class DraftSpec:
     """Suggested rules with their evidence.
 
     ``published_share`` is the share of bronze's keys that silver has. ``agreement`` gives, per
-    mapped silver column, the share of those keys on which it matches under its rule.
+    mapped silver column, the share of its rows that some bronze row of their key matches under its rule.
     """
 
     key: KeyPair
@@ -67,15 +65,13 @@ def infer_spec(bronze: DataFrame, silver: DataFrame) -> DraftSpec:
     """The key, mapping, comparison settings and drop rules that best explain ``silver``."""
     overlap = _likeliest_key(bronze, silver)
     key = KeyPair(overlap.source.name, overlap.target.name)
-    source, target = _one_per_key(bronze, key.source, BRONZE_ALIAS), _one_per_key(silver, key.target, _SILVER_ALIAS)
-    records = cut_lineage(source.join(target, _KEY, "left").drop(_KEY))
-    evidence = _Evidence(records, bronze.schema, silver.schema)
+    evidence = _Evidence(Agreement(bronze, silver, key), bronze.schema, silver.schema)
     transformed = list(evidence.refined(evidence.best_sources(), evidence.transforms))
-    flagged = records.select(f"{BRONZE_ALIAS}.*", F.col(_SILVER_ALIAS).isNotNull().alias(PUBLISHED))
+    mapped = map_columns(bronze, [*transformed, ColumnRule(key.source, KEY)])
     scores, (drop_rules, overall) = run_together(
         bronze.sparkSession,
         lambda: evidence.refined(transformed, evidence.comparisons),
-        lambda: infer_drop_rules(map_columns(flagged, [*transformed, ColumnRule(PUBLISHED, PUBLISHED)])),
+        lambda: infer_drop_rules(mapped, silver.select(named(key.target).alias(KEY))),
     )
 
     if Fate(overlap.source.nulls, overlap.target.nulls).are_dropped(overall):
@@ -115,18 +111,11 @@ def _likeliest_key(bronze: DataFrame, silver: DataFrame) -> Row:
     return min(tied, key=lambda pair: (bronze.columns.index(pair.source.name), -pair.shared))
 
 
-def _one_per_key(rows: DataFrame, key: str, alias: str) -> DataFrame:
-    """One row of each key as the struct ``alias``, so that a much repeated record cannot decide the spec alone."""
-    lot = F.xxhash64(*[F.expr(orderable(quoted(field.name), field.dataType)) for field in rows.schema])
-    keyed = rows.select(named(key).alias(_KEY), lot.alias("lot"), F.struct("*").alias(alias))
-    return first_per_group(keyed.dropna(subset=_KEY), [_KEY], ["lot"], 1).select(_KEY, alias)
-
-
 @dataclass(frozen=True)
 class _Evidence:
-    """Bronze records beside their silver records, against which candidate rules are scored."""
+    """The candidate rules between two schemas, and the choice among them."""
 
-    records: DataFrame
+    agreement: Agreement
     bronze: T.StructType
     silver: T.StructType
 
@@ -139,9 +128,8 @@ class _Evidence:
         best: dict[str, ColumnRule] = {}
         for fits in (_is_same_kind, _is_parsable):
             candidates = [rule for rule in self._possible_sources(fits) if rule.target not in best]
-            lenient = [self._lenient(rule) for rule in candidates]
-            scores = self._agreement(lenient, among=lambda rule: f"{_stored(rule)} IS NOT NULL")
-            for rule, score in sorted(zip(candidates, scores.values()), key=lambda scored: -scored[1]):
+            scores = self.agreement.estimated([self._lenient(rule) for rule in candidates])
+            for rule, score in sorted(zip(candidates, scores), key=lambda scored: -scored[1]):
                 if score > MIN_AGREEMENT:
                     best.setdefault(rule.target, rule)
         return [best[name] for name in self.silver.names if name in best]
@@ -152,7 +140,7 @@ class _Evidence:
         """Each rule, or the plainest of its variants that does clearly better, with its agreement."""
         options = [[rule, *variants(rule)] for rule in rules]
         everything = [option for per_column in options for option in per_column]
-        scores = self._agreement(everything, among=lambda _: f"{_SILVER_ALIAS} IS NOT NULL")
+        scores = dict(zip(everything, self.agreement.exact(everything)))
         chosen = [_plainest_good(per_column, scores) for per_column in options]
         return {rule: scores[rule] for rule in chosen}
 
@@ -182,26 +170,6 @@ class _Evidence:
             return replace(rule, transform=None, tolerance=TOLERANCES[-1])
         return [rule, *self.comparisons(rule)][-1]
 
-    def _agreement(self, rules: Sequence[ColumnRule], among: Callable[[ColumnRule], str]) -> dict[ColumnRule, float]:
-        """Per rule, the share of the records ``among`` which it is judged that match under it."""
-        if not rules:
-            return {}
-        shares = [
-            f"count_if({self._matches(rule)} AND {among(rule)}) / greatest(count_if({among(rule)}), 1)"
-            for rule in rules
-        ]
-        return dict(zip(rules, self.records.selectExpr(*shares).collect()[0]))
-
-    def _matches(self, rule: ColumnRule) -> str:
-        data_type = self.silver[rule.target].dataType
-        values = [normalized(value, rule.normalize) for value in (rule.sql, _stored(rule))]
-        forms = [orderable(value, data_type) if rule.tolerance is None else as_number(value) for value in values]
-        return f"NOT {forms_differ(*forms, rule.tolerance)}"
-
-
-def _stored(rule: ColumnRule) -> str:
-    return f"{_SILVER_ALIAS}.{quoted(rule.target)}"
-
 
 def _is_same_kind(source: T.DataType, target: T.DataType) -> bool:
     related = any(isinstance(source, family) and isinstance(target, family) for family in (T.NumericType, _TIMES))
