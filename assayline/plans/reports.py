@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 
 from assayline.errors import naming_spec
 from assayline.operators import descriptions, drift, estimates, key_reports, lineage, quality, run_history, spec_reports
+from assayline.operators.column_lineage import column_origins
 from assayline.operators.forecast import forecast_latest_counts
 from assayline.operators.mapping import map_columns
+from assayline.operators.rate_trend import rate_trends
+from assayline.operators.spec_resolution import resolve_specs
 from assayline.operators.value_differences import top_differences
 from assayline.plans.drift_check import DESCRIBES_TABLE
 from assayline.plans.reconcile import UNCOMPARABLE, compare_entity
 from assayline.runtime import utc_now
-from assayline.sources.control import ControlTables
+from assayline.sources.control import TABLES, ControlTables
 from assayline.sources.spec_table import load_source, refuse_problems
 from assayline.sources.warehouse import Warehouse
 from assayline.spec import SPEC_TABLE, EntitySpec, KeyPair
@@ -36,6 +39,8 @@ REPORTS = {
     "column-rules": Report("Every mapped column, defaults filled in.", [SPEC_TABLE], spec_reports.column_rules),
     "quality-rules": Report("Every data quality rule in force.", [SPEC_TABLE], spec_reports.quality_rules),
     "refresh-order": Report("The wave in which each dataflow can run.", [SPEC_TABLE], lineage.refresh_waves),
+    "dry-run": Report("Whether each spec's SQL resolves.", [SPEC_TABLE, "input_schemas"], resolve_specs),
+    "column-lineage": Report("The outside columns behind each silver column.", [SPEC_TABLE], column_origins),
     "tombstone-impact": Report("Dataflows downstream of a retired spec.", [SPEC_TABLE], lineage.tombstone_reach),
     "drift-history": Report("When fields came, went or changed type.", [DESCRIBES_TABLE], descriptions.field_changes),
     "broken-columns": Report("What rests on each lost column.", [SPEC_TABLE, DESCRIBES_TABLE], drift.broken_columns),
@@ -44,6 +49,7 @@ REPORTS = {
     "runs": Report("Each run's log and reconciliations.", ["ingestion_runs", "recon_runs"], run_history.correlate_runs),
     "growth": Report("Rows gained or lost from run to run.", ["ingestion_runs"], run_history.count_changes),
     "unusual-counts": Report("Latest row counts beside expected ones.", ["ingestion_runs"], forecast_latest_counts),
+    "rate-trend": Report("Match rates that fell.", ["recon_entity_result", "recon_runs", SPEC_TABLE], rate_trends),
     "watermark-freshness": Report(
         "Watermarks that are absent, stale or ahead of time.",
         [SPEC_TABLE, "watermarks"],
@@ -59,7 +65,7 @@ def warehouse_report(warehouse: Warehouse, name: str, spec_table: str = SPEC_TAB
     def read(table: str) -> DataFrame:
         if table == SPEC_TABLE:
             return warehouse.read(spec_table)
-        return warehouse.read(table) if table == DESCRIBES_TABLE else control.read(table)
+        return control.read(table) if table in TABLES else warehouse.read(table)
 
     return REPORTS[name].compute(*map(read, REPORTS[name].tables))
 

@@ -1,6 +1,7 @@
 """The results of :mod:`assayline.queries.runs` in DuckDB's SQL."""
 
 from assayline.queries.entities_sql import SPECS, time_text
+from assayline.queries.reconciliation_sql import BILLING_MATCH_RATES
 
 _NOW = "TIMESTAMP '2025-07-01 06:00:00'"
 
@@ -107,3 +108,40 @@ SELECT dataflow_group AS source, specs.entity,
 FROM specs LEFT JOIN watermarks ON watermarks.source = dataflow_group AND watermarks.entity = specs.entity
 WHERE active AND specs.cursor_column IS NOT NULL
 """
+
+RATE_TRENDS = """
+WITH sources AS (
+    SELECT recon_id, min(dataflow_group) AS source
+    FROM recon_runs JOIN dataflow_spec ON spec_id = dataflow_id GROUP BY ALL
+), rates AS (
+    SELECT source, entity, created_at, unnest(['key_match_rate', 'row_match_rate', 'attr_match_rate']) AS metric,
+           unnest([key_match_rate, row_match_rate, attr_match_rate]) AS value
+    FROM recon_entity_result JOIN sources USING (recon_id)
+), points AS (
+    SELECT source, entity, metric, created_at, min(value) AS rate,
+           row_number() OVER (PARTITION BY source, entity, metric ORDER BY created_at DESC) AS age
+    FROM rates WHERE isfinite(value) GROUP BY source, entity, metric, created_at
+)
+SELECT source, entity, metric, max(created_at) AS latest_at, max(rate) FILTER (age = 1) AS latest_rate,
+       count(*) - 1 AS earlier_points, max(rate) FILTER (age = 2) AS previous_rate,
+       (list(rate ORDER BY rate) FILTER (age > 1))[count(*) // 2] AS baseline_rate,
+       coalesce(baseline_rate - latest_rate > 0.01::double, false) AS fell
+FROM points GROUP BY source, entity, metric
+"""
+
+CONTROL_ROWS_AFTER_AUDIT = f"""
+WITH results AS ({BILLING_MATCH_RATES}), marks AS (
+    SELECT * FROM ({WATERMARKS_AFTER_UPSERT}) WHERE source = 'billing'
+    UNION ALL BY NAME SELECT * FROM watermarks WHERE source <> 'billing'
+)
+SELECT 'ingestion_runs' AS control_table, run_id AS run_ref, source, entity, bronze_count::varchar AS noted_value,
+       NULL::double AS row_match_rate
+FROM ingestion_runs
+UNION ALL SELECT 'ingestion_runs', 'run-1', 'billing', entity, source_count::varchar, NULL FROM results
+UNION ALL SELECT 'recon_runs', recon_id, NULL, NULL, status, NULL FROM recon_runs
+UNION ALL SELECT 'recon_runs', 'run-1', NULL, NULL, 'succeeded', NULL
+UNION ALL SELECT 'recon_entity_result', recon_id, NULL, entity, source_count::varchar, row_match_rate
+          FROM recon_entity_result
+UNION ALL SELECT 'recon_entity_result', 'run-1', NULL, entity, source_count::varchar, row_match_rate FROM results
+UNION ALL SELECT 'watermarks', last_run_id, source, entity, last_value, NULL FROM marks
+"""

@@ -104,3 +104,30 @@ WITH RECURSIVE {_FEEDS}, reached (tombstoned_id, affected_id, hops) USING KEY (t
 )
 SELECT * FROM reached
 """
+
+COLUMN_ORIGINS = f"""
+WITH RECURSIVE {SPECS}, flows AS (
+    SELECT *, coalesce(input_table, source_details['path']) AS input FROM specs
+    WHERE active AND bronze_table IS NOT NULL AND silver_table IS NOT NULL
+), mapped AS (
+    SELECT DISTINCT bronze_table, rule ->> 'name' AS name, silver_table, rule ->> 'target' AS target
+    FROM (SELECT *, unnest(rules) AS rule FROM flows) WHERE name IS NOT NULL AND target IS NOT NULL
+), links (from_table, from_column, to_table, to_column) AS (
+    SELECT * FROM mapped
+    UNION SELECT input, name, bronze_table, name FROM (SELECT *, unnest(select_columns) AS name FROM flows)
+          WHERE landing <> 'external' AND name IS NOT NULL
+    UNION SELECT input, NULL, bronze_table, NULL FROM flows
+          WHERE landing <> 'external' AND coalesce(len(select_columns), 0) = 0
+), chains AS (
+    SELECT silver_table, target, silver_table AS input, target AS name, [[silver_table, target]] AS passed FROM mapped
+    UNION
+    SELECT silver_table, target, from_table, coalesce(from_column, name),
+           list_append(passed, [from_table, coalesce(from_column, name)])
+    FROM chains JOIN links ON to_table = input AND coalesce(to_column, name) = name
+    WHERE NOT list_contains(passed, [from_table, coalesce(from_column, name)])
+)
+SELECT silver_table, target AS silver_column, input AS origin_input, name AS origin_column,
+       min(len(passed))::int - 1 AS hops
+FROM chains ANTI JOIN links ON to_table = input AND coalesce(to_column, name) = name
+GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, frame, spec_frame, spec_row
 
 ITEMS = "id int, version int, price int, labels map<string,string>"
 FIRST_ITEMS = [(1, 1, 5, {"a": "b"}), (1, 2, 6, None), (2, 3, -1, {})]
+LISTED_COLUMNS = "input_name string, position int, column_name string, data_type string"
 ITEM = ["--source", "shop", "--entity", "item"]
 SPEC = spec_row(
     "shop.item",
@@ -34,6 +35,9 @@ REPORT_ROWS = {
     "column-rules": 3,
     "quality-rules": 1,
     "refresh-order": 1,
+    "dry-run": 1,
+    "column-lineage": 3,
+    "rate-trend": 3,
     "tombstone-impact": 0,
     "drift-history": 2,
     "broken-columns": 1,
@@ -62,6 +66,7 @@ def after_one_run(warehouse):
     spark = warehouse.spark
     warehouse.replace("dataflow_spec", spec_frame(spark, SPEC))
     warehouse.replace("source_describes", spark.sql(DESCRIPTIONS))
+    warehouse.replace("input_schemas", frame(spark, LISTED_COLUMNS, [("items", 1, "id", "int")]))
     warehouse.replace("items", frame(spark, ITEMS, FIRST_ITEMS))
     assert run(warehouse, "workflow", "--source", "shop", "--run-id", "first") == 0
     return warehouse
