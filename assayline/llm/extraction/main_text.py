@@ -53,7 +53,9 @@ def _weight(node: Node, known: Node) -> float:
 
 
 def _slot_chars(node: Node) -> int:
-    return 0 if node.fixed else node.plain_chars - sum(child.plain_chars - _slot_chars(child) for child in node.children())
+    if node.fixed:
+        return 0
+    return node.plain_chars - sum(child.plain_chars - _slot_chars(child) for child in node.children())
 
 
 def _is_prose(node: Node) -> bool:

@@ -46,7 +46,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Deeper elements only end a block of text. Their content is kept.
 _DEEPEST = 100
+_SHORTEST_BODY = 200
 
 
 def read_page(html: str) -> tuple[Node, list[str]]:
@@ -132,19 +134,19 @@ class _Page:
 
     def _end_element(self) -> str:
         tag, node = self._tags.pop(), self._nodes.pop()
-        if node.label.startswith(FURNITURE):
-            # A form or a class such as "has-sidebar" can enclose the whole article, and a header its headline.
-            encloses = holds(node, "main") or holds(node, "h1") and (
-                "article" in self._tags or tag != "header" and holds(node, "p") and node.plain_chars > 200
-            )
-            if encloses:
-                node.label = node.label.removeprefix(FURNITURE)
-            else:
-                node = Node(node.label)
+        if (marked := node.label).startswith(FURNITURE):
+            node.label = marked.removeprefix(FURNITURE)
+            if not self._encloses_article(tag, node):
+                node = Node(marked)
         node.groups = shortened(node.groups)
         self._attach(node)
         return tag
 
+    def _encloses_article(self, tag: str, node: Node) -> bool:
+        """A form or a class such as "has-sidebar" can hold the whole article, and its own header the headline."""
+        has_body = tag != "header" and holds(node, "p") and node.plain_chars > _SHORTEST_BODY
+        return holds(node, "main") or holds(node, "h1") and (has_body or "article" in self._tags)
+
     def _attach(self, node: Node) -> None:
         parent = self._nodes[-1]
         if node.digest is not None:

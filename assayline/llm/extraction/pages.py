@@ -51,9 +51,8 @@ def extract_main_text(
     gives an empty text. A page whose host has no wrapper is judged by its own structure.
     """
     ship_library(pages.sparkSession)
-    rows = pages.select(
-        F.col(key).alias("page_id"), F.col(url).alias("url"), url_host(url).alias("host"), whole_text(html).alias("html")
-    )
+    named = F.col(key).alias("page_id"), F.col(url).alias("url")
+    rows = pages.select(*named, url_host(url).alias("host"), whole_text(html).alias("html"))
     by_host = broadcast_if_small(wrappers.select("host", "wrapper"), F.octet_length(F.concat("host", "wrapper")) + 32)
     result = rows.select("page_id", "url", F.col("html").alias("text")).schema
     return rows.join(by_host, "host", "left").mapInArrow(_apply_wrappers, result)

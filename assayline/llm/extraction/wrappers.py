@@ -50,7 +50,8 @@ class Node:
 
     def absorb(self, other: Node, same_page: bool = False) -> None:
         """Generalise to match ``other`` too, which stands on other pages or repeats this node on the same ones."""
-        self.groups = _generalise(self.groups, other.groups, same_page)
+        if self.groups or other.groups:
+            self.groups = _generalise(self.groups, other.groups, same_page)
         self.optional |= other.optional
         self.plain_chars += other.plain_chars
         self.link_chars += other.link_chars
@@ -115,8 +116,6 @@ class Group:
     repeated: bool = False
 
     def absorb(self, other: Group, same_page: bool) -> None:
-        for label in self.members.keys() ^ other.members.keys():
-            (self.members.get(label) or other.members[label]).optional = True
         self._gather(other, same_page)
         self.optional |= other.optional
         self.repeated |= other.repeated
@@ -151,6 +150,7 @@ def shortened(groups: list[Group]) -> list[Group]:
 
 def _generalise(left: list[Group], right: list[Group], same_page: bool) -> list[Group]:
     merged, mismatches = [], []
+    one_sided = set(_labels(left)) ^ set(_labels(right))
     for one, other in _align(left, right):
         if one and other:
             one.absorb(other, same_page)
@@ -160,9 +160,16 @@ def _generalise(left: list[Group], right: list[Group], same_page: bool) -> list[
         merged.append(one or other)
     for group in mismatches:
         _fold_square(merged, group)
+    for group in merged:
+        for label in group.members.keys() & one_sided if len(group.members) > 1 else ():
+            group.members[label].optional = True
     return shortened(merged)
 
 
+def _labels(groups: list[Group]) -> list[str]:
+    return [label for group in groups for label in group.members]
+
+
 def _fold_square(groups: list[Group], mismatch: Group) -> None:
     """If the mismatch lies in a run that its neighbours mirror, turn all those runs into one repeated group."""
     at = next((place for place, group in enumerate(groups) if group is mismatch), None)
@@ -189,8 +196,7 @@ def _fold_square(groups: list[Group], mismatch: Group) -> None:
 def _align(left: list[Group], right: list[Group]) -> list[tuple[Group | None, Group | None]]:
     """The alignment of greatest likeness, with None opposite each mismatch."""
     if len(left) == len(right) and all(one.members.keys() & other.members.keys() for one, other in zip(left, right)):
-        labels = [label for group in left for label in group.members]
-        if left is right or len(labels) == len(set(labels)):
+        if left is right or len(labels := _labels(left)) == len(set(labels)):
             return list(zip(left, right))
     likeness = [[_likeness(one, other) for other in right] for one in left]
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
