@@ -5,8 +5,10 @@ No bucket is ever expanded into its pairs, and none is cut short:
 1. Equal texts collapse into their first document, which alone is searched.
 2. Every text is aligned with the pivot, the smallest id, of each of its Order MinHash buckets.
    That settles a group of near copies of any size in linear work.
-3. A bucket that still spans several classes may hide links that pass its pivot by. An exact filter
-   on rare k-mers finds them all, and clears texts that only share boilerplate without pairing them.
+3. A bucket that still spans several classes may hide links that pass its pivot by. Its texts are
+   indexed by their rare k-mers, which clears those that only share boilerplate without pairing them.
+   The others are aligned with the most central text under each k-mer, again in linear work.
+4. Whatever could still link two classes under that exact index is aligned as well.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from assayline.runtime import cut_lineage
 SIMILARITY = 0.8
 
 _TEXTS_PER_SALT = 256
+_ENTRY = ("id", "class_id", "rank", "size")
 
 
 def near_duplicate_classes(
@@ -59,7 +62,11 @@ def near_duplicate_classes(
     to_pivots = members.where(F.col("id") != F.col("pivot"))
     stars = connected_components(aligned_pairs(to_pivots, texts, method, threshold))
     unsettled = texts.join(_in_mixed_buckets(members, stars), "id")
-    bypasses = aligned_pairs(_pairs_across_classes(unsettled, method, threshold), texts, method, threshold)
+    entries = cut_lineage(_rare_kmers(unsettled, method, threshold))
+    to_centres = aligned_pairs(_pairs_with_centres(entries, threshold), texts, method, threshold)
+    stars = connected_components(stack(stars, to_centres))
+    reclassed = cut_lineage(_classed(entries.drop("class_id"), stars))
+    bypasses = aligned_pairs(_pairs_across_classes(reclassed, threshold), texts, method, threshold)
 
     classes = connected_components(stack(stars, bypasses, copies.select("pivot", "id")))
     counted = sketches.groupBy("id").agg(F.count("*").alias("n_rows"))
@@ -99,21 +106,30 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return entries.join(broadcast_if_small(cut_lineage(buckets.where(F.col("members") > 1))), "bucket")
 
 
+def _classed(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    return rows.join(stars, "id", "left").select(*rows.columns, F.coalesce("pivot", "id").alias("class_id"))
+
+
 def _in_mixed_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
     """(id, class_id) of the texts that share a bucket with another class. Buckets of two are fully aligned."""
-    classed = members.where(F.col("members") > 2).select("bucket", "id").join(stars, "id", "left")
-    classed = classed.select("bucket", "id", F.coalesce("pivot", "id").alias("class_id"))
+    classed = _classed(members.where(F.col("members") > 2).select("bucket", "id"), stars)
     mixed = classed.groupBy("bucket").agg((F.min("class_id") != F.max("class_id")).alias("mixed")).where("mixed")
     return lookup(classed, mixed, "bucket", "left_semi").select("id", "class_id").distinct()
 
 
-def _pairs_across_classes(texts: DataFrame, method: OrderMinHash, threshold: float) -> DataFrame:
+def _pairs_with_centres(entries: DataFrame, threshold: float) -> DataFrame:
+    """(pivot, id) of each text with the centre of each of its rare k-mers: the text most made of commoner ones."""
+    centres = entries.groupBy("kmer").agg(F.max(F.struct(F.col("rank") / F.col("size"), *_ENTRY)).alias("holder"))
+    seekers = entries.select("kmer", F.struct(*_ENTRY).alias("seeker"))
+    return _possible_pairs(lookup(seekers, centres, "kmer", "inner"), threshold)
+
+
+def _pairs_across_classes(entries: DataFrame, threshold: float) -> DataFrame:
     """(pivot, id) for every two texts of different classes that could reach the threshold.
 
     Texts of the class that is commonest on a k-mer do not look for partners there, so a large group
     of copies is never paired with itself. Frequent k-mers are salted.
     """
-    entries = cut_lineage(_rare_kmers(texts, method, threshold))
     loads = (
         entries.groupBy("kmer", "class_id")
         .count()
@@ -124,15 +140,19 @@ def _pairs_across_classes(texts: DataFrame, method: OrderMinHash, threshold: flo
         )
     )
     loaded = lookup(entries, loads, "kmer", "inner")
-    entry = F.struct("id", "class_id", "rank", "size")
+    entry = F.struct(*_ENTRY)
     seekers = loaded.where(F.col("class_id") != F.col("commonest")).select(
         "kmer", entry.alias("seeker"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     )
     holders = loaded.select("kmer", entry.alias("holder"), F.pmod(F.xxhash64("id"), F.col("salts")).alias("salt"))
+    return _possible_pairs(seekers.join(holders, ["kmer", "salt"]), threshold)
+
+
+def _possible_pairs(met: DataFrame, threshold: float) -> DataFrame:
+    """(pivot, id) of the index entries that met across classes, with enough commoner k-mers to be similar."""
     needed = (F.col("seeker.size") + F.col("holder.size")) * (threshold / (1 + threshold)) - ROUNDING
     return (
-        seekers.join(holders, ["kmer", "salt"])
-        .where(F.col("seeker.class_id") != F.col("holder.class_id"))
+        met.where(F.col("seeker.class_id") != F.col("holder.class_id"))
         .where(F.least("seeker.rank", "holder.rank") >= needed)
         .select(F.least("seeker.id", "holder.id").alias("pivot"), F.greatest("seeker.id", "holder.id").alias("id"))
     )
