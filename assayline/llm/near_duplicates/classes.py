@@ -51,7 +51,6 @@ def near_duplicate_classes(
     corpus = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).dropna(subset="id")
     sketches = cut_lineage(corpus.select("id", method.sketch("text").alias("sketch")).select("id", "sketch.*"))
     originals = sketches.groupBy("digest").agg(F.min("id").alias("pivot"), F.first("buckets").alias("buckets"))
-    copies = lookup(sketches.select("id", "digest"), originals.select("digest", "pivot"), "digest")
 
     members = cut_lineage(_shared_buckets(originals))
     texts = cut_lineage(
@@ -68,7 +67,7 @@ def near_duplicate_classes(
     reclassed = cut_lineage(_classed(entries.drop("class_id"), stars))
     bypasses = aligned_pairs(_pairs_across_classes(reclassed, threshold), texts, method, threshold)
 
-    classes = connected_components(stack(stars, bypasses, copies.select("pivot", "id")))
+    classes = connected_components(stack(stars, bypasses, _copies(sketches)))
     counted = sketches.groupBy("id").agg(F.count("*").alias("n_rows"))
     return counted.join(classes, "id", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("pivot", "id").alias("class_id"), "n_rows"
@@ -99,6 +98,13 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def _copies(sketches: DataFrame) -> DataFrame:
+    """(pivot, id) of every text that occurs more than once, with its first document."""
+    groups = sketches.groupBy("digest").agg(F.min("id").alias("pivot"), F.count("*").alias("copies"))
+    repeated = broadcast_if_small(cut_lineage(groups.where(F.col("copies") > 1)), 64)
+    return sketches.join(repeated, "digest").select("pivot", "id")
+
+
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """(bucket, id, pivot, members) for the buckets that hold more than one text."""
     entries = originals.select(F.col("pivot").alias("id"), F.explode("buckets").alias("bucket"))
@@ -107,7 +113,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 
 def _classed(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    return rows.join(stars, "id", "left").select(*rows.columns, F.coalesce("pivot", "id").alias("class_id"))
+    linked = rows.join(broadcast_if_small(stars), "id", "left")
+    return linked.select(*rows.columns, F.coalesce("pivot", "id").alias("class_id"))
 
 
 def _in_mixed_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:

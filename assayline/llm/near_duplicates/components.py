@@ -2,34 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from assayline.llm.workers import ship_library
 from assayline.operators.skew import lookup
 from assayline.runtime import cut_lineage
 
+LINKS_AT_ONCE = 250_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """Turn ``links`` (pivot, id) into stars: a row for every node but its component's smallest, the ``pivot``.
 
-    In each pass a node keeps the link to its smallest neighbour and moves it on to that neighbour's
-    smallest, which halves chains. Its other links are handed over to that neighbour. The number of
+    First each task contracts its own links, ``links_at_once`` at a time. Then, until only stars are
+    left, each node keeps the link to its smallest neighbour and moves it on to that neighbour's
+    smallest, which halves chains, and hands its other links over to that neighbour. The number of
     links never grows, and every pass is stored in the shared folder.
     """
-    edges = _edges(links, F.col("id"), F.col("pivot"), F.lit(True))
-    while not edges.where("moved").isEmpty():
+    ship_library(links.sparkSession)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for some in batched(pairs, links_at_once):
+            pivots = _smallest_connected(some)
+            yield pa.record_batch([list(pivots.values()), list(pivots)], schema=columns)
+
+    stored = cut_lineage(links.select("pivot", "id"))
+    columns = to_arrow_schema(stored.schema)
+    edges = cut_lineage(stored.coalesce(stored.count() // links_at_once + 1).mapInArrow(contract, stored.schema))
+    while not _are_stars(edges):
         parents = edges.groupBy("id").agg(F.min("pivot").alias("parent"))
         known = lookup(lookup(edges, parents, "id"), parents.toDF("pivot", "onward"), "pivot")
-        handed_over = F.col("pivot") != F.col("parent")
-        edges = _edges(
-            known,
-            F.when(handed_over, F.col("parent")).otherwise(F.col("id")),
-            F.coalesce("onward", "pivot"),
-            handed_over | F.col("onward").isNotNull(),
-        )
-    return edges.select("pivot", "id")
+        holder = F.when(F.col("pivot") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
+        edges = cut_lineage(_downward(known, holder, F.coalesce("onward", "pivot")))
+    return edges
+
+
+def _smallest_connected(pairs: tuple[tuple[int, int], ...]) -> dict[int, int]:
+    """For every node but the smallest of its component, that smallest one, by union-find."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for pair in pairs:
+        low, high = sorted(map(root, pair))
+        if low != high:
+            parents[high] = low
+    return {node: root(node) for node in parents}
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a pivot has no other link."""
+    ends = edges.select(F.posexplode(F.array("pivot", "id")).alias("has_pivot", "node"))
+    return ends.groupBy("node").agg(F.expr("max(has_pivot) * count(*) AS links")).where("links > 1").count() == 0
 
 
-def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.least(one, other).alias("pivot"), F.greatest(one, other).alias("id")
-    return cut_lineage(rows.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+    return rows.where(one != other).select(*ends).distinct()

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -142,9 +143,10 @@ def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
 
-def test_components_of_long_chains_and_random_links(spark):
+@pytest.mark.parametrize("links_at_once", [1000, 20])
+def test_components_of_long_chains_and_random_links(spark, links_at_once):
     chance = random.Random(6)
     chain = chance.sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((chance.randrange(200, 400), chance.randrange(200, 400)) for _ in range(120))]
     expected = [(label, node) for node, label in enumerate(smallest_connected(400, links)) if label != node]
-    assert_same_rows(connected_components(frame(spark, "pivot int, id int", links)), expected)
+    assert_same_rows(connected_components(frame(spark, "pivot int, id int", links), links_at_once), expected)
