@@ -9,6 +9,8 @@ from assayline.llm.extraction.wrappers import TEXT, Node
 
 # The share of its siblings' weight from which a container alone is taken to hold the article.
 _DOMINANT = 0.6
+# What the text of repeated records, such as comments and teasers, weighs against running text.
+_RECORD_WEIGHT = 0.1
 
 
 def main_text(html: str, wrapper: Node | None) -> str:
@@ -37,25 +39,43 @@ def _article_blocks(node: Node, known: Node) -> Iterator[int]:
 
 
 def _content_blocks(pairs: list[tuple[Node, Node]], keep_fixed: bool = False, in_prose: bool = False) -> Iterator[int]:
-    """All blocks under these nodes, except the template's fixed texts and boxes of links."""
+    """All blocks under these nodes, except fixed texts, boxes of links, and boxes of records beside the paragraphs."""
+    paragraph_chars = sum(_slot_chars(known) / known.pages for node, known in pairs if tag_of(node) == "p")
     for node, known in pairs:
         prose = in_prose or _is_prose(node)
         keep = keep_fixed or tag_of(node) == "h1"
-        if (keep or not known.fixed) and (prose or not known.mostly_links):
+        if (keep or not known.fixed) and (prose or not _is_box(known, paragraph_chars)):
             yield from node.blocks
             yield from _content_blocks(list(known.counterparts(node)), keep, prose or tag_of(node) == "table")
 
 
+def _is_box(known: Node, paragraph_chars: float) -> bool:
+    if known.mostly_links:
+        return True
+    running, weighted = _slot_chars(known, record_weight=0), _slot_chars(known)
+    return running < weighted / 2 and weighted / known.pages < paragraph_chars
+
+
 def _weight(node: Node, known: Node) -> float:
     """The unlinked text per page in the slots under a node. Markup that announces an article multiplies it."""
     announced = 100 if holds(node, "main") else 10 if holds(node, "article") else 1
     return _slot_chars(known) / known.pages * announced * (3 if holds(node, "h1") else 1)
 
 
-def _slot_chars(node: Node) -> int:
+def _slot_chars(node: Node, record_weight: float = _RECORD_WEIGHT) -> float:
     if node.fixed:
         return 0
-    return node.plain_chars - sum(child.plain_chars - _slot_chars(child) for child in node.children())
+    chars = node.plain_chars
+    for group in node.groups:
+        for child in group.members.values():
+            weight = record_weight if group.repeated and _is_record(child) else 1
+            chars += weight * _slot_chars(child, record_weight) - child.plain_chars
+    return chars
+
+
+def _is_record(node: Node) -> bool:
+    """A container of several parts, such as an author and a remark, without the heading that a section would have."""
+    return tag_of(node) in ("div", "article") and len(node.children()) > 1 and not holds(node, "h1", "h2", "h3")
 
 
 def _is_prose(node: Node) -> bool:

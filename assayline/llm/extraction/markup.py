@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-comments" describes an element and does not name its role.
+_STATE_NAME = re.compile(r"(has|no|with|without)[-_A-Z]")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Deeper elements only end a block of text. Their content is kept.
 _DEEPEST = 100
@@ -143,7 +145,7 @@ class _Page:
         return tag
 
     def _encloses_article(self, tag: str, node: Node) -> bool:
-        """A form or a class such as "has-sidebar" can hold the whole article, and its own header the headline."""
+        """A form or a class such as "sidebar-left" can hold the whole article, and its own header the headline."""
         has_body = tag != "header" and holds(node, "p") and node.plain_chars > _SHORTEST_BODY
         return holds(node, "main") or holds(node, "h1") and (has_body or "article" in self._tags)
 
@@ -164,6 +166,7 @@ def _label(tag: str, attributes: str) -> str:
     """The tag and the words of its first class or its id. Digits are left out, as they vary between pages."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
-    worded = not _FURNITURE_WORDS.isdisjoint(word.lower() for name in names for word in _NAME_WORD.findall(name))
+    roles = [name for name in names if not _STATE_NAME.match(name)]
+    worded = not _FURNITURE_WORDS.isdisjoint(word.lower() for name in roles for word in _NAME_WORD.findall(name))
     furniture = tag in _FURNITURE_TAGS or "hidden" in given or worded and tag != "main"
     return FURNITURE * furniture + ".".join([tag, *_NAME_WORD.findall(names[0] if names else "")[:4]])

@@ -121,7 +121,7 @@ class Group:
         self.repeated |= other.repeated
 
     def repeat(self, other: Group) -> None:
-        """Take in the group that follows, as a further part or round of this one."""
+        """Take in the group that follows, as a further part or repetition of this one."""
         self._gather(other, same_page=True)
         self.optional &= other.optional
         self.repeated = True

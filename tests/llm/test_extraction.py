@@ -68,13 +68,14 @@ def test_mismatches_become_slots_options_and_repeats(pages, pattern):
         ("<title>no</title><script>a = '</p><p>no'</script><style>p {}</style><!-- <p>no --><p>yes<script>no", "yes"),
         ('<p title="a > b">yes<span class="adLabel">no</span> yes</p><form>no</form><footer>no</footer>', "yes yes"),
         ("<header><h1>no</h1></header><article><header><h1>yes</h1></header><p>too<div id=comments>no", "yes too"),
-        ("<form><div class='has-sidebar'><main><p>yes</main><aside>no</aside></div></form>", "yes"),
+        ("<form><div class='sidebar-left'><main><p>yes</main><aside>no</aside></div></form>", "yes"),
         ("<article><h2>a</h2><p>b<h2>c</h2><table><tr><td>d<td>e<tr><td>f<td><a href=x>g</a></table>", "a b c d e f g"),
+        ("<div class='post has-comments'><p>yes</div>", "yes"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h2>a</h2><p>b</p><pre>c</pre>" * 3000, " ".join(["a b c"] * 3000)),
         (f"&#{'9' * 5000};", "\ufffd"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_single_page_is_judged_by_its_markup(page, text):
     assert main_text(page, None) == main_text(page, generalised(page)) == text
@@ -99,6 +100,18 @@ def test_the_wrapper_finds_articles_that_markup_does_not_announce(spark, monkeyp
     assert not any(main_text(page, None) == text for page, text in made)
 
 
+@pytest.mark.parametrize("layout", ["<div><div>{}</div><div>{}</div></div>", "<article>{}<div>{}</div></article>"])
+def test_unmarked_comments_are_left_out_even_where_they_outweigh_the_article(layout):
+    chance, pages, articles = random.Random(2), [], []
+    for remarks in range(12):
+        blocks = [prose(chance, 5), prose(chance, 40), prose(chance, 40)]
+        thread = "".join(f"<div><b>{prose(chance, 1)}</b><p>{prose(chance, 40)}</p></div>" for _ in range(remarks))
+        pages.append(layout.format("<h2>{}</h2><p>{}</p><p>{}</p>".format(*blocks), thread))
+        articles.append(" ".join(blocks))
+    wrapper = generalised(*pages)
+    assert [main_text(page, wrapper) for page in pages] == articles
+
+
 def test_odd_rows_each_give_a_row(spark):
     rows = [(1, None, "<p>a"), (2, "no host", None), (None, "http://x/", ""), *[(3, "http://x/", "<p>b")] * 4]
     for given_rows, texts in ((rows, ["a", "", "", *"bbbb"]), ([], [])):
