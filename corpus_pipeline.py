@@ -52,11 +52,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and whether they decode to its text. Null and empty texts have no tokens."""
-    encoded = docs.select("doc_id", "source", "text", Tokenizer(spark).round_trip("text").alias("tokens"))
-    return encoded.select(
+    """Each row's ``token_ids``, and whether they decode to its text. Null and empty texts have no tokens.
+
+    Spark reads files in any order, so ``training_order`` notes where in the stored mix each row stood.
+    """
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    order = F.array(part, F.input_file_block_start(), F.monotonically_increasing_id())
+    placed = docs.select("doc_id", "source", "text", order.alias("training_order"))
+    return placed.withColumn("tokens", Tokenizer(spark).round_trip("text")).select(
         "doc_id",
         "source",
+        "training_order",
         F.col("tokens.ids").alias("token_ids"),
         F.size("tokens.ids").cast("bigint").alias("n_tokens"),
         (F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes_to_text"),
