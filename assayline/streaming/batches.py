@@ -20,7 +20,7 @@ def catch_up(warehouse: Warehouse, table: str, stream: DataFrame, store: Callabl
     checkpoint = warehouse.checkpoint_folder(table)
     # A new checkpoint numbers its batches from the start, and they would pass for ones already stored.
     if not warehouse.files.exists(f"{checkpoint}/metadata") and warehouse.has_append(table, _batch_name(0)):
-        raise FeedError(f"table {table} holds streamed rows, but its checkpoint is gone; land into a new table")
+        raise FeedError(f"table {table} holds streamed rows, but its checkpoint is gone; run a full refresh")
     refusals: list[AssaylineError] = []
 
     def store_batch(batch: DataFrame, number: int) -> None:
