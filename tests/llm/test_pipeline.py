@@ -48,6 +48,16 @@ def test_a_run_gives_the_tokens_of_the_mix(spark, folder):
     assert all(row.doc_id in CLEAN and row.decodes_to_text and row.n_tokens == len(row.token_ids) > 0 for row in rows)
 
 
+def test_the_order_of_the_stored_mix_survives_encoding(spark, folder, tmp_path):
+    # Later files are larger, so Spark reads them first.
+    mix = spark.range(0, 400, 1, 20).selectExpr(
+        "id AS doc_id", "'web' AS source", "repeat(md5(string(id)), id) AS text"
+    )
+    mix.write.parquet(str(tmp_path / "mix"))
+    encoded = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mix")), folder).collect()
+    assert [row.doc_id for row in sorted(encoded, key=lambda row: row.training_order)] == list(range(400))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_empty_tables_and_rows_of_nulls(spark, folder, name, stage):
     assert stage(spark, frame(spark, DOCUMENTS, []), folder).isEmpty()
