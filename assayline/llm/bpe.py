@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from assayline.errors import AssaylineError
-from assayline.llm.workers import map_texts, ship_library
+from assayline.llm.workers import map_texts, prepare_workers
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-tokens that the public 50k vocabularies were made for; merges never cross them.
@@ -99,7 +99,7 @@ class Tokenizer:
     """Column functions over a vocabulary that is sent to each executor once."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary | None = None):
-        ship_library(spark)
+        prepare_workers(spark)
         self._shared = spark.sparkContext.broadcast(vocabulary or Vocabulary.from_rank_file())
 
     def encode(self, text: Column | str) -> Column:

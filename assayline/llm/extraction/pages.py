@@ -19,12 +19,14 @@ from assayline.llm.extraction.main_text import main_text
 from assayline.llm.extraction.markup import read_page
 from assayline.llm.extraction.wrappers import Node
 from assayline.llm.url_filter import url_host
-from assayline.llm.workers import SLICE_ROWS, ship_library, slices, whole_text
+from assayline.llm.workers import SLICE_ROWS, prepare_workers, slices, whole_text
 from assayline.operators.skew import broadcast_if_small
 from assayline.runtime import cut_lineage
 
 _WRAPPERS = "host string, wrapper string, pages bigint, pattern string"
 _SALTS = 64
+# A task hands its wrappers on after this many pages of one host, which bounds their size in memory.
+_PAGES_AT_ONCE = 4096
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -32,7 +34,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
     Pages whose URL is null or has no host share the empty host. A null page counts as an empty one.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select(url_host(url).alias("host"), whole_text(html).alias("html"))
     wrappers = hosted.mapInArrow(_generalise_pages, _WRAPPERS)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
@@ -50,7 +52,7 @@ def extract_main_text(
     and elements that call themselves menus, adverts, comments and the like. A null or empty page
     gives an empty text. A page whose host has no wrapper is judged by its own structure.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     named = F.col(key).alias("page_id"), F.col(url).alias("url")
     rows = pages.select(*named, url_host(url).alias("host"), whole_text(html).alias("html"))
     by_host = broadcast_if_small(wrappers.select("host", "wrapper"), F.octet_length(F.concat("host", "wrapper")) + 32)
@@ -59,16 +61,16 @@ def extract_main_text(
 
 
 def _generalise_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wrappers: dict[str, Node] = {}
     for batch in batches:
-        wrappers: dict[str, Node] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page, _ = read_page(html.as_py())
             if wrappers.setdefault(host, page) is not page:
                 wrappers[host].absorb(page)
-            if len(wrappers) == SLICE_ROWS:
+            if len(wrappers) == SLICE_ROWS or wrappers[host].pages == _PAGES_AT_ONCE:
                 yield from _as_batches(iter(wrappers.items()))
                 wrappers = {}
-        yield from _as_batches(iter(wrappers.items()))
+    yield from _as_batches(iter(wrappers.items()))
 
 
 def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from assayline.llm.workers import ship_library, whole_text
+from assayline.llm.workers import prepare_workers, whole_text
 
 _GEARS = np.frombuffer(shake_128(b"gears").digest(256 * 4), "<u4")
 _HASH_BITS = 32
@@ -64,7 +64,7 @@ class Chunking:
 
 def fingerprint(text: Column | str, chunking: Chunking = Chunking()) -> Column:
     """The whole text's fingerprint as ``array<bigint>``. Null and empty texts give an empty one."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("array<bigint>")
     def chunk_sets(contents: pa.Array) -> pa.Array:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.errors import AssaylineError
-from assayline.llm.workers import map_texts, ship_library, slices, whole_text
+from assayline.llm.workers import map_texts, prepare_workers, slices, whole_text
 
 UNDETERMINED = "und"
 # Prototypes are sent to every task, so a label column with more values than this is refused.
@@ -134,7 +134,7 @@ def fit_languages(
     Examples with a null language or without a letter add nothing, and repeated ones count each
     time. Without examples the model has no languages.
     """
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     labelled = examples.select(F.col(lang).alias("lang"), whole_text(text).alias("text")).dropna(subset="lang")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise AssaylineError(f"column {lang} has over {MAX_LANGUAGES} values, so it does not hold languages")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from assayline.llm.workers import ship_library
+from assayline.llm.workers import prepare_workers
 from assayline.operators.skew import lookup
 from assayline.runtime import cut_lineage
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     smallest, which halves chains, and hands its other links over to that neighbour. The number of
     links never grows, and every pass is stored in the shared folder.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.workers import ship_library
+from assayline.llm.workers import prepare_workers
 from assayline.operators.skew import first_per_group, spread
 from assayline.runtime import cut_lineage
 
@@ -48,7 +48,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asking, offered = _usable(queries, key, vector), _usable(candidates, key, vector)
     query_blocks, candidate_blocks = (max(ceil(side.count() / block_rows), 1) for side in (asking, offered))
 

@@ -20,13 +20,18 @@ from assayline.sources.files import Files
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library to executors, once per application, and have the session send them small batches.
+
+    A batch is held by the JVM and by Python at once, outside the heap. A size that the session has set stays.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(4 * SLICE_BYTES)))
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
@@ -59,7 +64,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply ``work`` to slices of whole texts, so that its memory does not depend on Spark's batch size."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
