@@ -14,6 +14,7 @@ from assayline.llm.sharding import build_directory, write_shards
 from assayline.llm.top_k import quantise, top_k
 from assayline.llm.toxicity import fit_toxicity
 from assayline.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_verdicts, mine_rules, rule_list
+from assayline.llm.workers import on_all_cores
 from assayline.operators.skew import broadcast_if_small
 from assayline.runtime import cut_lineage, scratch_folder
 from assayline.sources.table_folder import TableFolder
@@ -31,7 +32,7 @@ def held_out(key: str = "doc_id") -> Column:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out."""
-    documents = TableFolder(spark, folder).read("documents")
+    documents = _texts(spark, folder)
     model = fit_languages(documents.where(~held_out()))
     identified = documents.select("doc_id", held_out().alias("held_out"), model.identify("text").alias("found"))
     return identified.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
@@ -50,19 +51,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of its near duplicates, and whether it is the one to ``keep``."""
-    classes = near_duplicate_classes(TableFolder(spark, folder).read("documents"))
+    classes = near_duplicate_classes(_texts(spark, folder))
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("keep"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, by wrappers inferred from all pages of its host."""
-    pages = TableFolder(spark, folder).read("pages")
+    pages = _texts(spark, folder, "pages")
     return extract_main_text(pages, infer_wrappers(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes decoded from them."""
-    documents = TableFolder(spark, folder).read("documents")
+    documents = _texts(spark, folder)
     return documents.select("doc_id", Tokenizer(spark).round_trip("text").alias("tokens")).select(
         "doc_id",
         F.size("tokens.ids").cast("bigint").alias("n_tokens"),
@@ -79,9 +80,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learned from the labels that are not held out."""
-    tables = TableFolder(spark, folder)
-    documents = tables.read("documents").select("doc_id", "text")
-    model = fit_toxicity(documents, tables.read("labels").where(~held_out()))
+    documents = _texts(spark, folder).select("doc_id", "text")
+    model = fit_toxicity(documents, TableFolder(spark, folder).read("labels").where(~held_out()))
     return model.score(documents).select(
         "row.doc_id",
         held_out("row.doc_id").alias("held_out"),
@@ -105,3 +105,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = F.col("size") * F.size("positions")
     mix = placed.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "row.source", "positions")
     return mix.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+
+
+def _texts(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    return on_all_cores(TableFolder(spark, folder).read(table))

@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.runtime import scratch_folder
@@ -21,6 +21,7 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTES_PER_CORE = 16 << 20
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -46,6 +47,14 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """A stored table, dealt over all cores if its files are too few and small to occupy them."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_small = stored_bytes < cores * _BYTES_PER_CORE and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_small else table
+
+
 def whole_text(text: Column | str) -> Column:
     """The text as operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
