@@ -16,6 +16,7 @@ from assayline.llm.mixing import curriculum, cycle_schedules, place_documents, w
 from assayline.llm.near_duplicates import drop_near_duplicates
 from assayline.llm.queries import SOURCE_SCHEDULES, TOXIC_FROM, held_out
 from assayline.llm.toxicity import fit_toxicity
+from assayline.llm.workers import on_all_cores
 from assayline.runtime import scratch_folder
 from assayline.sources.table_folder import TableFolder
 
@@ -80,7 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
-    docs, folder = TableFolder(spark, sf_dir).read("documents"), scratch_folder(spark, "corpus")
+    docs, folder = on_all_cores(TableFolder(spark, sf_dir).read("documents")), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
