@@ -75,6 +75,8 @@ class Agreement:
         Numbers fall into steps one tolerance wide. A silver number is explained by any bronze number
         of its own step, or by the nearest one of the step ``below`` or ``above`` if that is close enough.
         """
+        if not rules:
+            return []
 
         def entry(number: int, step: str, **numbers: str) -> str:
             fields = [f"double({numbers.get(name, 'NULL')}) AS {name}" for name in ("own", "below", "above")]

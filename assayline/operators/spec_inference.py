@@ -1,8 +1,8 @@
 """A draft spec worked out from the contents of an existing bronze and silver table.
 
 Column names are not used as evidence, since silver usually renames them. Sketches find the key and
-each column's source. The variants of those few rules are then scored exactly, over all rows, and
-only the scores leave the cluster.
+each column's source, and shortlist its variants. Those few rules are then scored exactly, over all
+rows, and only the scores leave the cluster.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ KEY_TIE = 0.05
 MIN_AGREEMENT = 0.5
 # A transform, normalizer or tolerance is suggested only if it reconciles this share more.
 MIN_GAIN = 0.005
+# A variant that sketches put this far behind the best is not scored exactly.
+SKETCH_MARGIN = 0.03
 
 # Candidates, from the plainest to the most forgiving.
 TEXT_TRANSFORMS = ["TRIM({})", "UPPER({})", "LOWER({})", "UPPER(TRIM({}))", "LOWER(TRIM({}))"]
@@ -66,11 +68,11 @@ def infer_spec(bronze: DataFrame, silver: DataFrame) -> DraftSpec:
     overlap = _likeliest_key(bronze, silver)
     key = KeyPair(overlap.source.name, overlap.target.name)
     evidence = _Evidence(Agreement(bronze, silver, key), bronze.schema, silver.schema)
-    transformed = list(evidence.refined(evidence.best_sources(), evidence.transforms))
+    transformed = evidence.transformed(evidence.best_sources())
     mapped = map_columns(bronze, [*transformed, ColumnRule(key.source, KEY)])
     scores, (drop_rules, overall) = run_together(
         bronze.sparkSession,
-        lambda: evidence.refined(transformed, evidence.comparisons),
+        lambda: evidence.decided(evidence.shortlists(transformed, evidence.comparisons)),
         lambda: infer_drop_rules(mapped, silver.select(named(key.target).alias(KEY))),
     )
 
@@ -134,16 +136,30 @@ class _Evidence:
                     best.setdefault(rule.target, rule)
         return [best[name] for name in self.silver.names if name in best]
 
-    def refined(
+    def shortlists(
         self, rules: Sequence[ColumnRule], variants: Callable[[ColumnRule], Iterator[ColumnRule]]
-    ) -> dict[ColumnRule, float]:
-        """Each rule, or the plainest of its variants that does clearly better, with its agreement."""
+    ) -> list[list[ColumnRule]]:
+        """Per rule, itself and those of its variants that sketches leave in contention, the plainest first."""
         options = [[rule, *variants(rule)] for rule in rules]
-        everything = [option for per_column in options for option in per_column]
+        # A sketch cannot tell tolerances apart, so those all stay.
+        contested = [each for each in options if len(each) > 1 and each[-1].tolerance is None]
+        sketched = [option for each in contested for option in each]
+        scores = dict(zip(sketched, self.agreement.estimated(sketched)))
+        return [_in_contention(each, scores) if each in contested else each for each in options]
+
+    def decided(self, shortlists: Sequence[Sequence[ColumnRule]]) -> dict[ColumnRule, float]:
+        """Of each shortlist, the plainest rule that no other clearly beats, with its exact agreement."""
+        everything = [option for options in shortlists for option in options]
         scores = dict(zip(everything, self.agreement.exact(everything)))
-        chosen = [_plainest_good(per_column, scores) for per_column in options]
+        chosen = [_plainest_good(options, scores) for options in shortlists]
         return {rule: scores[rule] for rule in chosen}
 
+    def transformed(self, rules: Sequence[ColumnRule]) -> list[ColumnRule]:
+        """Each rule with its best transform. Only close calls are scored exactly."""
+        shortlists = self.shortlists(rules, self.transforms)
+        close_calls = {rule.target: rule for rule in self.decided([each for each in shortlists if len(each) > 1])}
+        return [close_calls.get(first.target, first) for first, *_ in shortlists]
+
     def transforms(self, rule: ColumnRule) -> Iterator[ColumnRule]:
         if self.bronze[rule.name].dataType == self.silver[rule.target].dataType == T.StringType():
             yield from (replace(rule, transform=template.format(rule.sql)) for template in TEXT_TRANSFORMS)
@@ -180,6 +196,13 @@ def _is_parsable(source: T.DataType, target: T.DataType) -> bool:
     return isinstance(source, T.StringType) and isinstance(target, (T.NumericType, T.BooleanType, *_TIMES))
 
 
+def _in_contention(options: Sequence[ColumnRule], scores: Mapping[ColumnRule, float]) -> list[ColumnRule]:
+    """The options near the best. Of those with the very same estimate, only the plainest."""
+    bar = max(scores[option] for option in options) - SKETCH_MARGIN
+    plainest = {scores[option]: option for option in reversed(options)}
+    return [option for option in options if scores[option] >= bar and plainest[scores[option]] == option]
+
+
 def _plainest_good(options: Sequence[ColumnRule], scores: Mapping[ColumnRule, float]) -> ColumnRule:
     chosen = options[0]
     for option in options[1:]:
