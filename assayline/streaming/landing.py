@@ -79,10 +79,10 @@ def learnt_kinds(warehouse: Warehouse, table: str) -> dict[str, str]:
 
 def _land_growing_json(warehouse: Warehouse, feed: Feed, table: BronzeTable, stamps: Mapping[str, Column]) -> None:
     """Each record also lands as written, in ``RECORD``, from which a column that widens is read afresh."""
-    roots = [name.partition(".")[0] for name in table.select_columns]
+    roots = {name.partition(".")[0]: "object" if "." in name else "null" for name in table.select_columns}
     keys = {*table.select_columns, *roots}
     kinds = learnt_kinds(warehouse, table.name)
-    kinds |= {key: "null" for key in roots if key not in kinds}
+    kinds |= {key: kind for key, kind in roots.items() if kinds.get(key, "null") == "null"}
     table = _also_selecting(table, *stamps, RECORD)
 
     def declared(lines: DataFrame) -> DataFrame:
@@ -103,9 +103,7 @@ def _land_growing_json(warehouse: Warehouse, feed: Feed, table: BronzeTable, sta
         _append_batch(warehouse, table, declared(batch), name, is_parsed=True)
 
     stream = feed.lines(warehouse.spark, stamps)
-    # A path into an object can only be selected once the object has been seen.
-    if keys <= kinds.keys():
-        declared(stream)
+    declared(stream)
     catch_up(warehouse, table.name, stream, store)
 
 

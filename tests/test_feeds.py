@@ -246,10 +246,10 @@ def test_a_feed_may_have_any_number_of_fields(spark):
 
 def test_fields_that_nobody_selected_are_not_stored(warehouse, folder):
     feed, table = Feed(str(folder)), BronzeTable("bronze", ["n", "place.city"])
-    deliver(folder / "a.json", '{"n": 1.50, "private": "x", "place": {"city": "Ulm"}}')
+    deliver(folder / "a.json", '{"n": 1.50, "private": "x"}')
     land_feed(warehouse, feed, table)
-    deliver(folder / "b.json", '{"n": "x"}')
-    assert_same_rows(landed(warehouse, feed, table).selectExpr("n", "string(city)"), [("1.50", "Ulm"), ("x", None)])
+    deliver(folder / "b.json", '{"n": "x", "place": {"city": "Ulm"}}')
+    assert_same_rows(landed(warehouse, feed, table).selectExpr("n", "string(city)"), [("1.50", None), ("x", "Ulm")])
     assert warehouse.read("bronze").where(F.col(RECORD).contains("private")).isEmpty()
 
 
