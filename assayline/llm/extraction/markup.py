@@ -123,8 +123,10 @@ class _Page:
         self._end_block()
         while len(self._tags) > 1:
             self._end_element()
-        self._witness.append(self._nodes[0].digest)
-        return self._nodes[0]
+        [root] = self._nodes
+        root.groups = shortened(root.groups)
+        self._witness.append(root.digest)
+        return root
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
