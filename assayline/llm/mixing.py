@@ -75,10 +75,9 @@ def place_documents(
         F.shiftright(draw, 62 - shuffle_partitions(documents).bit_length()).alias("stretch"),
     )
     sizes = cut_lineage(rows.drop("row"))
-    stretches = _per_source_side(_stretch_offsets(sizes))
-    targets = _per_source_side(_targets(sizes, _integrated(schedules), budget))
-    closers = _per_source_side(_closers(_queued(sizes, stretches).join(targets, "source")))
-    queued = _queued(rows, stretches).join(targets, "source").join(closers, "source", "left")
+    # What holds for a source is joined to its stretches, so that documents are never joined on the source alone.
+    stretches = cut_lineage(_stretch_offsets(sizes).join(_targets(sizes, _integrated(schedules), budget), "source"))
+    queued = _queued(rows, _with_closers(stretches, sizes))
 
     whole_epochs = F.transform(
         F.array_repeat("offset", F.col("epochs")), lambda offset, epoch: epoch * F.col("source_size") + offset
@@ -159,22 +158,21 @@ def _stretch_offsets(sizes: DataFrame) -> DataFrame:
 
 
 def _queued(rows: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Add ``offset``, the tokens ahead of each document in its source's queue."""
+    """Add the columns of each document's stretch, and ``offset``, the tokens ahead of it in its source's queue."""
     within = rows.withColumn("offset", _ahead(["source", "stretch"], ["draw", "size"]))
-    return within.join(stretches, ["source", "stretch"]).withColumn("offset", F.col("offset") + F.col("stretch_offset"))
+    joined = within.join(broadcast_if_small(stretches, F.octet_length(F.to_json(F.struct("*")))), ["source", "stretch"])
+    return joined.withColumn("offset", F.col("offset") + F.col("stretch_offset"))
 
 
-def _closers(queued: DataFrame) -> DataFrame:
-    """Per source, the tokens ``filled`` by the last epoch's documents, and the ``closer`` that best fills the gap."""
-    filled = queued.groupBy("source").agg(F.sum(F.when(_fits(), F.col("size")).otherwise(0)).alias("filled"))
+def _with_closers(stretches: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add the tokens ``filled`` in a source's last epoch, and the offset of the ``closer`` that best fills the gap."""
+    filled = F.sum(F.when(_fits(), F.col("size")).otherwise(0)).alias("filled")
+    stretches = cut_lineage(stretches.join(_queued(sizes, stretches).groupBy("source").agg(filled), "source"))
     gap = F.col("remainder") - F.col("filled")
     miss = F.abs(F.col("size") - gap)
-    return (
-        queued.join(_per_source_side(filled), "source")
-        .where(~_fits() & (miss < gap))
-        .groupBy("source", "filled")
-        .agg(F.min(F.struct(miss, "offset"))["offset"].alias("closer"))
-    )
+    candidates = _queued(sizes, stretches).where(~_fits() & (miss < gap))
+    closers = candidates.groupBy("source").agg(F.min(F.struct(miss, "offset"))["offset"].alias("closer"))
+    return cut_lineage(stretches.join(closers, "source", "left"))
 
 
 def _fits() -> Column:
@@ -189,7 +187,3 @@ def _ahead(group: list[str], order: list[str]) -> Column:
 def _source_key(source: str) -> Column:
     """Inside a struct, a null source equals itself in joins."""
     return F.struct(F.col(source).cast("string").alias("name")).alias("source")
-
-
-def _per_source_side(table: DataFrame) -> DataFrame:
-    return broadcast_if_small(cut_lineage(table), F.octet_length(F.to_json(F.struct("*"))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from assayline.errors import AssaylineError
 from assayline.llm.mixing import MixBudget, curriculum, cycle_schedules, place_documents, word_count
 from assayline.llm.queries import source_mix
+from assayline.operators import skew
 from tests.llm.corpus import column, documents, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, frame, settings
 
@@ -70,6 +71,14 @@ def test_odd_rows_are_placed_alike_under_any_partitioning(spark):
     assert curriculum(placed(spark, [], schedules)).isEmpty()
 
 
+def test_a_source_with_most_rows_is_spread_even_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rows = [(number, "hot" if number % 4 else "cold", 5) for number in range(20_000)]
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        tasks = placed(spark, rows, {"hot": [1], "cold": [1]}).groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in tasks.collect()) < len(rows) / 10
+
+
 @pytest.mark.parametrize("weights", [None, [], [1, -1], [None], [float("nan")]])
 def test_unusable_schedules_are_refused(spark, weights):
     with pytest.raises(AssaylineError, match="source a needs"):
