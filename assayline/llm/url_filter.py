@@ -160,7 +160,7 @@ def judge_urls(
     rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"))
     by_list = listed_verdicts(rows, listed).withColumnRenamed("verdict", "listed")
     unlisted = F.col("rule").isNull()
-    return lookup(lookup(rows, by_list, "url"), mined_verdicts(rows, mined), "url").select(
+    return lookup(rows, by_list.join(mined_verdicts(rows, mined), "url", "full"), "url").select(
         "page_id",
         url_host("url").alias("host"),
         url_path("url").alias("path"),
