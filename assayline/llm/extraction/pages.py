@@ -37,8 +37,9 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     prepare_workers(pages.sparkSession)
     hosted = pages.select(url_host(url).alias("host"), whole_text(html).alias("html"))
     wrappers = hosted.mapInArrow(_generalise_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
-        gathered = wrappers.select("host", "wrapper").repartition(*keys).sortWithinPartitions("host", "wrapper")
+    for salts in (_SALTS, 1):
+        salted = wrappers.select("host", "wrapper", (F.spark_partition_id() % salts).alias("salt"))
+        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "wrapper")
         wrappers = gathered.mapInArrow(_merge_wrappers, _WRAPPERS)
     return cut_lineage(wrappers)
 

@@ -4,12 +4,14 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from assayline.llm import workers
 from assayline.runtime import cut_lineage
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 CLEAN, UNKNOWN, TOXIC, COPIES = range(60), range(60, 64), range(100, 130), range(200, 202)
@@ -48,6 +50,19 @@ def test_a_run_gives_the_tokens_of_the_mix(spark, folder):
     assert all(row.doc_id in CLEAN and row.decodes_to_text and row.n_tokens == len(row.token_ids) > 0 for row in rows)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:4])
+def test_tasks_that_die_halfway_change_no_stage(spark, folder, name, stage):
+    @F.udf("string")
+    def lost_at_first(text):
+        if text == "12 34" and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+        return text
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    failing = docs.withColumn("text", lost_at_first("text"))
+    assert_same_rows(stage(spark, failing, folder), stage(spark, docs, folder).collect())
+
+
 def test_the_order_of_the_stored_mix_survives_encoding(spark, folder, tmp_path):
     # Later files are larger, so Spark reads them first.
     mix = spark.range(0, 400, 1, 20).selectExpr(
