@@ -16,7 +16,7 @@ from assayline.functions.json_text import is_well_formed, written_fields
 from assayline.operators.layout import cluster_columns, clustered
 from assayline.operators.mapping import select_columns
 from assayline.operators.skew import stack
-from assayline.runtime import empty_frame
+from assayline.runtime import cut_lineage, empty_frame
 from assayline.sources.feed_schema import schema_of, widened_kinds
 from assayline.sources.feeds import JSON, LINE, RECORD, Feed, column_names, json_record, json_records
 from assayline.sources.warehouse import Warehouse
@@ -156,14 +156,8 @@ def _only_fields(line: Column, keys: Collection[str]) -> Column:
 
 def _append_batch(warehouse: Warehouse, table: BronzeTable, rows: DataFrame, name: str, is_parsed: bool) -> None:
     # Clustering reads its input once to choose the ranges of the files, and again to fill them.
-    keep = is_parsed and table.cluster_by
-    if keep:
-        rows.persist()
-    try:
-        warehouse.append(table.name, table.arranged(rows), once_as=name)
-    finally:
-        if keep:
-            rows.unpersist()
+    stored = cut_lineage(rows) if is_parsed and table.cluster_by else rows
+    warehouse.append(table.name, table.arranged(stored), once_as=name)
 
 
 def _also_selecting(table: BronzeTable, *names: str) -> BronzeTable:

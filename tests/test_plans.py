@@ -11,6 +11,8 @@ from assayline.operators.causes import mismatches_by_version
 from assayline.operators.map_entries import entry_mismatches
 from assayline.operators.mapping import map_columns
 from assayline.operators.pairing.key_load import LoadLimits
+from assayline.operators.pairing.sides import Sides
+from assayline.operators.risk import score_recent_pairs
 from assayline.plans.replay import changed_since_watermark
 from assayline.spec import DROP
 from tests.support import AS_IF_LARGE, executed_plan, frame, settings
@@ -93,3 +95,12 @@ def test_causes_and_map_entries_come_from_one_join(spark, lines):
             entry_mismatches(mapped, mapped, KEY, KeyPair("extras", "extras"), ["a", "b"]),
         ):
             assert executed_plan(rows).count("Join") == 1
+
+
+def test_risks_are_learnt_and_scored_from_one_stored_join(lines, monkeypatch):
+    joins, joined = [], Sides.joined
+    monkeypatch.setattr(Sides, "joined", lambda sides: joins.append(sides) or joined(sides))
+    bronze = lines.withColumn("early", F.col("id") < 100)
+    comparison = Comparison(bronze, lines, KEY, [ColumnRule("sku", "sku")], carry=["qty", "early"])
+    assert "FileScan" not in executed_plan(score_recent_pairs(comparison, ["qty"], "early", "id"))
+    assert len(joins) == 1

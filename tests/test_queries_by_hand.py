@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
-from assayline.queries import comparisons, coverage, drift, landing, quality, reconciliation, runs, specs
+from assayline.queries import comparisons, coverage, drift, landing, quality, reconciliation, runs, specs, streams
 from tests.support import assert_same_rows, spec_row, table_folder
 
 JANUARY, APRIL, JUNE = (datetime(2025, month, 1) for month in (1, 4, 6))
@@ -67,6 +67,15 @@ def test_what_a_missing_column_breaks(spark, tmp_path):
     assert_same_rows(found, [("s.a", "id", ["a", "b"], True, False, False), ("s.a", "time", [], False, True, True)])
 
 
+def test_text_after_a_closed_object_describes_nothing(spark, tmp_path):
+    # The broken text is made up for the test.
+    broken = '{"fields": [{"name": "id"}]},"k":1'
+    calls = [dict(fetch_id=1, connection_name="c", object_name="A", fetched_at=JUNE, http_status=200, body=broken)]
+    lines = records("file_path folder line_text", ("a", "landing/usage", broken))
+    folder = table_folder(tmp_path, source_describes=calls, feed_lines=lines)
+    assert drift.discover_source_fields(spark, folder).isEmpty() and streams.stream_feed_drift(spark, folder).isEmpty()
+
+
 def test_lines_without_a_known_account(spark, tmp_path):
     accounts = records("account_id is_deleted", (1, True), (1, False), (2, True), (2, None), (None, False))
     lines = records("line_id account_id", (10, 1), (20, 2), (20, 2), (30, 3), (40, None))
