@@ -62,8 +62,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, where they outlive any executor, and read on from there."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if estimated_bytes(stored) < 2**63:
+        return stored
+    # A checkpoint inherits Spark's size estimate, whose digits every pass of a self-join doubles, until
+    # planning stalls on the arithmetic. The same rows without an estimate count as simply large.
+    files = stored._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(files, stored._jdf.schema(), False), spark)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Spark's planner takes the size of ``rows`` to be. For a plain table, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from assayline import ColumnRule, EntitySpec, Expectation, KeyPair, ingest_entity
 from assayline.errors import AssaylineError
 from assayline.plans.reconcile import reconcile_entity
-from assayline.runtime import run_each, run_when_ready, scratch_folder, shared_folder
+from assayline.runtime import cut_lineage, estimated_bytes, run_each, run_when_ready, scratch_folder, shared_folder
 from assayline.spec import DROP
 from tests.support import assert_same_rows
 
@@ -67,3 +67,11 @@ def test_a_job_starts_when_its_own_needs_are_met(spark):
     jobs = {"slow": lambda: follower_ran.wait(30), "quick": lambda: True, "follower": follower_ran.set}
     results = run_when_ready(spark, lambda name: jobs[name](), {"slow": [], "quick": [], "follower": ["quick"]})
     assert results["slow"]
+
+
+def test_size_estimates_do_not_compound_over_many_passes(spark):
+    rows = spark.range(3)
+    for _ in range(30):
+        rows = cut_lineage(rows.join(rows.distinct(), "id"))
+    assert estimated_bytes(rows) < 2**63
+    assert_same_rows(rows, [(0,), (1,), (2,)])
