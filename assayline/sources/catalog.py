@@ -79,7 +79,8 @@ def repoint_table(
     With the same columns the switch is one catalog update. A Parquet table cannot swap its columns
     in place, so for other columns its entry is made anew, which touches no files.
     """
-    if spark.table(table).schema.simpleString() != schema.simpleString():
+    is_view = spark.catalog.getTable(table).tableType == "VIEW"
+    if is_view or spark.table(table).schema.simpleString() != schema.simpleString():
         unregister(spark, table)
         create_table(spark, table, path, schema, properties)
         return
