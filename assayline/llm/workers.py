@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.runtime import scratch_folder
+from assayline.runtime import estimated_bytes, scratch_folder
 from assayline.sources.files import Files
 
 SLICE_BYTES = 1 << 20
@@ -50,8 +50,7 @@ def prepare_workers(spark: SparkSession) -> None:
 def on_all_cores(table: DataFrame) -> DataFrame:
     """A stored table, dealt over all cores if its files are too few and small to occupy them."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_small = stored_bytes < cores * _BYTES_PER_CORE and len(table.inputFiles()) < cores
+    is_small = estimated_bytes(table) < cores * _BYTES_PER_CORE and len(table.inputFiles()) < cores
     return table.repartition(cores) if is_small else table
 
 
