@@ -9,33 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.operators.skew import broadcast_if_small, first_per_group, lookup, shuffle_partitions
+from assayline.operators.skew import broadcast_if_small, lookup, shuffle_partitions
 from assayline.runtime import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
 
 # Groups: the host, the path and the query of a URL, after its first "://".
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
+# FP-growth lists every subset of a frequent set, which is affordable up to this many items.
+_WIDEST_FREQUENT_SET = 14
 
 
 @dataclass(frozen=True)
 class Mining:
     """A rule needs ``min_support`` of the examples, at least ``min_examples``, and ``min_confidence``.
 
-    The subsets of a basket double with every token, so an example enters FP-growth with the
-    ``basket_tokens`` frequent tokens that say most about verdicts. Matching uses all tokens.
+    It combines up to ``rule_tokens`` tokens, and is counted over all tokens of all examples.
     """
 
     min_support: float = 0.01
     min_examples: int = 3
     min_confidence: float = 0.9
-    basket_tokens: int = 12
+    rule_tokens: int = 3
 
 
 def url_host(url: Column | str) -> Column:
@@ -98,31 +100,17 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     known = examples.select("url", "verdict").dropna().where(F.col("verdict").isin(ALLOW, BLOCK))
     known = cut_lineage(known.distinct())
-    total, blocked = known.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    least = max(mining.min_support * total, mining.min_examples)
+    total = known.count()
+    least = max(ceil(mining.min_support * total), mining.min_examples, 1)
     uses = known.select("url", "verdict", F.explode(url_tokens("url")).alias("token"))
-    lean = F.abs(F.count_if(F.col("verdict") == BLOCK) - F.count("*") * (blocked / max(total, 1)))
-    frequent = uses.groupBy("token").agg(F.count("*").alias("uses"), lean.alias("lean")).where(F.col("uses") >= least)
+    frequent = uses.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= least)
     frequent = broadcast_if_small(cut_lineage(frequent), F.octet_length("token") + 64)
 
-    telling = first_per_group(
-        uses.join(frequent, "token"), ["url", "verdict"], [F.desc("lean"), "token"], mining.basket_tokens
-    )
-    baskets = (
-        known.join(telling, ["url", "verdict"], "left")
-        .groupBy("url", "verdict")
-        .agg(F.array_append(F.collect_list("token"), F.col("verdict")).alias("items"))
-    )
-    growth = FPGrowth(
-        minSupport=min(least / max(total, 1), 1.0),
-        minConfidence=mining.min_confidence,
-        numPartitions=shuffle_partitions(examples),
-    )
-    rules = growth.fit(cut_lineage(baskets.select("items"))).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    )
+    items = F.array_append(F.collect_list("token"), F.col("verdict")).alias("items")
+    baskets = cut_lineage(uses.join(frequent, "token").groupBy("url", "verdict").agg(items).select("items"))
+    rules = _verdict_rules(cut_lineage(_frequent_sets(baskets, least, mining.rule_tokens + 1)), total)
     return (
-        _without_redundant(cut_lineage(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
+        _without_redundant(cut_lineage(rules.where(F.col("confidence") >= mining.min_confidence)))
         .withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy(*rules.columns)
@@ -171,6 +159,39 @@ def judge_urls(
     )
 
 
+def _frequent_sets(baskets: DataFrame, least: int, longest: int) -> DataFrame:
+    """(items, freq) of every set of up to ``longest`` items that at least ``least`` baskets hold.
+
+    FP-growth cannot stop at a length. Where enough wide baskets could share a set whose subsets are
+    too many to list, Spark's other pattern-growth miner, which can, finds the same sets.
+    """
+    total, wide = baskets.agg(F.count("*"), F.count_if(F.size("items") > _WIDEST_FREQUENT_SET)).first()
+    if total < least:
+        return baskets.withColumn("freq", F.lit(0).cast("bigint")).limit(0)
+    # Both miners round the count up, so half a basket less is safe from floating-point error.
+    support = (least - 0.5) / total
+    if wide < least:
+        found = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
+    else:
+        miner = PrefixSpan(minSupport=support, maxPatternLength=longest)
+        patterns = miner.findFrequentSequentialPatterns(baskets.select(F.array("items").alias("sequence")))
+        found = patterns.select(F.flatten("sequence").alias("items"), "freq")
+    return found.where(F.size("items") <= longest).select(F.sort_array("items").alias("items"), "freq")
+
+
+def _verdict_rules(sets: DataFrame, examples: int) -> DataFrame:
+    """(tokens, verdict, confidence, support) for each frequent set of tokens and a verdict."""
+    verdicts = F.lit([ALLOW, BLOCK])
+    decided = sets.select(
+        F.array_except("items", verdicts).alias("tokens"),
+        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
+        F.col("freq").alias("hits"),
+    )
+    confidence, support = F.col("hits") / F.col("freq"), F.col("hits") / examples
+    counted = decided.join(sets.toDF("tokens", "freq"), "tokens")
+    return counted.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"))
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
     general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("known"))
