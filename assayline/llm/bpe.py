@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 import struct
+import sys
 from array import array
 from base64 import b64decode
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
 _CACHED_PRE_TOKENS = 1 << 17
+_SYMBOL = "\ufffd"
 
 
 class Vocabulary:
@@ -46,6 +48,7 @@ class Vocabulary:
             raise AssaylineError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.model = serialise_model(tokens)
         self.pattern = pattern
+        self.too_new = _too_new_characters()
 
     @classmethod
     def from_rank_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -59,8 +62,7 @@ class Vocabulary:
         return cls([tokens[rank] for rank in range(len(tokens))], pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.pattern).findall
-        packed = [b"".join(map(self._packed_ids, split(text))) for text in texts.to_pylist()]
+        packed = [b"".join(map(self._packed_ids, pre_tokens)) for pre_tokens in self._pre_tokens(texts)]
         return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -71,7 +73,17 @@ class Vocabulary:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
     def __getstate__(self) -> dict:
-        return {"model": self.model, "pattern": self.pattern}
+        return {"model": self.model, "pattern": self.pattern, "too_new": self.too_new}
+
+    def _pre_tokens(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's matches of the pattern, which sees a symbol in place of every character that is too new."""
+        pattern = regex.compile(self.pattern)
+        masked_texts = pc.replace_substring_regex(texts, self.too_new, _SYMBOL)
+        for text, masked in zip(texts.to_pylist(), masked_texts.to_pylist()):
+            if masked == text:
+                yield pattern.findall(text)
+            else:
+                yield [text[slice(*match.span())] for match in pattern.finditer(masked)]
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -139,6 +151,19 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     return listed + _field(2, bpe_trainer) + _field(3, identity_normaliser)
 
 
+@cache
+def _too_new_characters() -> str:
+    """A character class of the letters and numbers that ``regex`` knows ahead of tiktoken.
+
+    tiktoken splits those as symbols. Arrow's tables, like its own, are those of Unicode 16, and so tell them apart.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    newest = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    points = np.array(sorted(map(ord, [_SYMBOL, *newest.filter(pc.invert(pc.utf8_is_alnum(newest))).to_pylist()])))
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return f"[{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs)}]"
+
+
 def _as_letters(content: bytes) -> str:
     return content.decode("latin-1").translate(_BYTE_TO_LETTER)
 

@@ -4,6 +4,7 @@ import os
 import random
 from base64 import b64decode
 from hashlib import sha256
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,15 +42,22 @@ def expected_ids():
 
 
 @settings(deadline=None)
-@given(
-    texts=st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" 'sthe\n")), min_size=1)
-)
+@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" 'sthe\n")), min_size=1))
 def test_any_text_gets_the_expected_ids_and_comes_back(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_the_first_four_planes_are_split_as_expected_whether_assigned_or_not(vocabulary, expected_ids):
+    # A symbol takes the apostrophe with it, while a letter or number leaves it to the contraction.
+    characters = (chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
+    texts = ["'s".join(some) for some in batched(characters, 256)]
+    ids = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(expected_ids, texts))
+    assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
+
+
 def test_columns_of_odd_and_long_texts_are_encoded_whole(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, None, prose(random.Random(1), 250_000, "bb")]
     tokenizer, rows = Tokenizer(spark, vocabulary), documents(spark, texts)
