@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from assayline.llm.extraction.markup import PROSE, holds, read_page, tag_of
+from assayline.llm.extraction.markup import HEADINGS, PROSE, holds, read_page, tag_of
 from assayline.llm.extraction.wrappers import TEXT, Node
 
 # The share of its siblings' weight from which a container alone is taken to hold the article.
@@ -24,29 +24,45 @@ def _article_blocks(node: Node, known: Node) -> Iterator[int]:
     pairs = list(known.counterparts(node))
     weights = [_weight(*pair) for pair in pairs]
     if not any(weights) or tag_of(node) == "article":
-        yield from _content_blocks(pairs, keep_fixed=not any(weights))
+        # Where nothing varies but headlines, the pages are copies and the fixed text is their article.
+        varies = any(_slot_chars(child) for child in known.children() if tag_of(child) not in HEADINGS)
+        yield from _content_blocks(pairs, keep_fixed=not (varies and any(weights)))
         return
     child, counterpart = heaviest = pairs[weights.index(max(weights))]
     one_of_many = any(group.repeated and counterpart in group.members.values() for group in known.groups)
+    pairs = [pair for pair in pairs if not _is_menu(pair[1])]
     if max(weights) < _DOMINANT * sum(weights) or _is_prose(child) or one_of_many and not holds(child, "h1"):
         yield from _content_blocks(pairs)
         return
     yield from _article_blocks(child, counterpart)
     if not holds(child, "article", "main", "h1"):
-        # The headline and the opening paragraphs often stand beside the body's container.
-        beside = [pair for pair in pairs if pair is not heaviest and (_is_prose(pair[0]) or holds(pair[0], "h1"))]
-        yield from _content_blocks(beside)
+        yield from _content_blocks([pair for pair in pairs if pair is not heaviest and _continues(pair[0], child)])
 
 
-def _content_blocks(pairs: list[tuple[Node, Node]], keep_fixed: bool = False, in_prose: bool = False) -> Iterator[int]:
-    """All blocks under these nodes, except fixed texts, boxes of links, and boxes of records beside the paragraphs."""
+def _content_blocks(pairs: list[tuple[Node, Node]], keep_fixed: bool = False, in_prose: bool = False) -> list[int]:
+    """All blocks under these nodes, except fixed texts, boxes of links, and boxes of records beside the paragraphs.
+
+    A fixed heading stays with the text under it, and a list or table that varies anywhere stays whole.
+    """
     paragraph_chars = sum(_slot_chars(known) / known.pages for node, known in pairs if tag_of(node) == "p")
-    for node, known in pairs:
-        prose = in_prose or _is_prose(node)
-        keep = keep_fixed or tag_of(node) == "h1"
+    blocks, following = [], []
+    for node, known in reversed(pairs):
+        tag, prose = tag_of(node), in_prose or _is_prose(node)
+        keep = keep_fixed or in_prose or tag == "h1" or tag in HEADINGS and bool(following)
+        following = []
         if (keep or not known.fixed) and (prose or not _is_box(known, paragraph_chars)):
-            yield from node.blocks
-            yield from _content_blocks(list(known.counterparts(node)), keep, prose or tag_of(node) == "table")
+            following = node.blocks + _content_blocks(list(known.counterparts(node)), keep, prose or tag == "table")
+            blocks += following
+    return blocks
+
+
+def _continues(sibling: Node, body: Node) -> bool:
+    """The headline, the opening paragraphs and further sections often stand beside the body's container."""
+    return _is_prose(sibling) or holds(sibling, "h1") or tag_of(sibling) == tag_of(body) == "section"
+
+
+def _is_menu(known: Node) -> bool:
+    return tag_of(known) in ("ul", "ol") and known.mostly_links
 
 
 def _is_box(known: Node, paragraph_chars: float) -> bool:
@@ -59,7 +75,8 @@ def _is_box(known: Node, paragraph_chars: float) -> bool:
 def _weight(node: Node, known: Node) -> float:
     """The unlinked text per page in the slots under a node. Markup that announces an article multiplies it."""
     announced = 100 if holds(node, "main") else 10 if holds(node, "article") else 1
-    return _slot_chars(known) / known.pages * announced * (3 if holds(node, "h1") else 1)
+    headlined = 1 if not holds(node, "h1") else 3 if announced == 1 else 9
+    return _slot_chars(known) / known.pages * announced * headlined
 
 
 def _slot_chars(node: Node, record_weight: float = _RECORD_WEIGHT) -> float:

@@ -17,8 +17,8 @@ FURNITURE = "!"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output picture q rp rt ruby "
+    "s samp small span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset("html head body".split())
@@ -28,12 +28,14 @@ _ENDED_BY |= {"tr": {"tr"}, "option": {"option"}}
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header iframe menu nav noscript select svg template".split()
+    "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template "
+    "video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertisements advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies footer header masthead menu modal nav "
+    "navbar navigation newsletter notice notices pagination popup promo related replies share sharing sidebar social "
+    "sponsor sponsored sponsors subscribe".split()
 )
 
 # A comment or declaration, an element of raw text, or a tag with its slash, name and attributes.
@@ -45,8 +47,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class such as "has-comments" describes an element and does not name its role.
-_STATE_NAME = re.compile(r"(has|no|with|without)[-_A-Z]")
+# A class such as "has-comments" or "tag-social" describes an element and does not name its role.
+_STATE_NAME = re.compile(r"(has|no|with|without|category|tag)[-_A-Z]")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Deeper elements only end a block of text. Their content is kept.
 _DEEPEST = 100
@@ -86,7 +89,7 @@ class _Page:
         self.blocks: list[str] = []
         self._tags, self._nodes = [""], [Node("page", digest=0)]
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._in_article_body = 0, False, False
         # Shared by all nodes, and filled with the page's digest once that is known.
         self._witness: list[int] = []
 
@@ -101,8 +104,13 @@ class _Page:
         if tag in _VOID or tag in _IMPLIED or attributes.endswith("/") and tag in _FURNITURE_TAGS:
             return
         label = _label(tag, attributes)
-        if tag in _INLINE and not label.startswith(FURNITURE) and tag not in self._tags:
+        # In a listing, a class such as "comment" only colours the code.
+        if tag in _INLINE and (not label.startswith(FURNITURE) or "pre" in self._tags) and tag not in self._tags:
             return
+        # An article within the body of another is a comment on it or a teaser.
+        self._in_article_body = "article" in self._tags and (self._in_article_body or tag == "p")
+        if tag == "article" and self._in_article_body:
+            label = FURNITURE + label.removeprefix(FURNITURE)
         self._end_block()
         while tag not in _INLINE and (self._tags[-1] == "p" or tag in _ENDED_BY.get(self._tags[-1], ())):
             self._end_element()
@@ -148,6 +156,8 @@ class _Page:
 
     def _encloses_article(self, tag: str, node: Node) -> bool:
         """A form or a class such as "sidebar-left" can hold the whole article, and its own header the headline."""
+        if "article" in self._tags and _FURNITURE_WORDS.intersection(node.label.lower().split(".")) == {"header"}:
+            return holds(node, *HEADINGS)
         has_body = tag != "header" and holds(node, "p") and node.plain_chars > _SHORTEST_BODY
         return holds(node, "main") or holds(node, "h1") and (has_body or "article" in self._tags)
 
@@ -167,8 +177,11 @@ class _Page:
 def _label(tag: str, attributes: str) -> str:
     """The tag and the words of its first class or its id. Digits are left out, as they vary between pages."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
+    # The id of a heading, such as "related-work", repeats its text.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(given.get(name, "") for name in naming).split()
     roles = [name for name in names if not _STATE_NAME.match(name)]
     worded = not _FURNITURE_WORDS.isdisjoint(word.lower() for name in roles for word in _NAME_WORD.findall(name))
-    furniture = tag in _FURNITURE_TAGS or "hidden" in given or worded and tag != "main"
+    hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+    furniture = tag in _FURNITURE_TAGS or hidden or worded and tag != "main"
     return FURNITURE * furniture + ".".join([tag, *_NAME_WORD.findall(names[0] if names else "")[:4]])

@@ -20,6 +20,48 @@ from tests.support import assert_same_rows, data_folder, frame
 PAGES = "page_id bigint, url string, html string"
 TAGS = "<div>,</div>,<p>,</p>,<li>,<td>,<h1>,<a href=x>,</a>,<nav>,<article>,<script>".split(",")
 PIECES = [*TAGS, "<!--", "-->", "<", ">", "&amp;", "word", " ", "='"]
+LAYOUTS = {
+    "fixed subheadings": (
+        "<article><h1>{title}</h1><h2>Method</h2><p>{long}<h2>More</h2><div><a href=x>{short}</a></div></article>",
+        "{title} Method {long}",
+    ),
+    "fixed table head": (
+        "<article><p>{long}<table><thead><tr><th>Name<th>Price</thead><tr><td>{title}<td>{short}</table></article>",
+        "{long} Name Price {title} {short}",
+    ),
+    "copies under new headlines": ("<article><h1>{title}</h1><p>One story.</article>", "{title} One story."),
+    "uneven sections": (
+        "<main><h1>{title}</h1><section id=a><p>{short}</section><section id=b><p>{long}</section></main>",
+        "{title} {short} {long}",
+    ),
+    "comments as inner articles": (
+        "<article><h1>{title}</h1><p>{short}<section><article><p>{long}</article></section><p>{short}</article>",
+        "{title} {short} {short}",
+    ),
+    "comments as further articles": (
+        "<main><article><h1>{title}</h1><p>{short}</article><section><article><p>{long}</article></section></main>",
+        "{title} {short}",
+    ),
+    "body as an inner article": ("<article><h1>{title}</h1><article><p>{long}</article></article>", "{title} {long}"),
+    "hidden by style": ("<article><p>{long}</p><div style='DISPLAY: none'>{short}</div></article>", "{long}"),
+    "lesser headline in a header": (
+        "<article><header><h2>{title}</h2></header><p>{long}<h3 class=comments-header>{short}</h3></article>",
+        "{title} {long}",
+    ),
+    "named headings": (
+        "<article><h2 id=related-work>{title}</h2><p>{long}<h2 class=section-header>{short}</h2></article>",
+        "{title} {long} {short}",
+    ),
+    "coloured code": ("<article><pre>x = 1 <span class=comment># {short}</span></pre></article>", "x = 1 # {short}"),
+    "tagged article": ("<div>Site</div><article class='post category-social tag-ads'><p>{long}</article>", "{long}"),
+    "rare inline elements": ("<p>un<acronym>bro</acronym>ken {long}<video>{short}</video></p>", "unbroken {long}"),
+    "unmarked menu": ("<ul><li><a href=x>{short}</a></ul><h1>{title}</h1><p>{long}", "{title} {long}"),
+    "links of the article": ("<article><p>{long}<ol><li><a href=x>{short}</a></ol></article>", "{long} {short}"),
+    "layout table": (
+        "<table><tr><td><a href=x>{short}</a><td><h1>{title}</h1><p>{long}<tr><td>Imprint</table>",
+        "{title} {long}",
+    ),
+}
 
 
 def generalised(*pages):
@@ -112,6 +154,15 @@ def test_unmarked_comments_are_left_out_even_where_they_outweigh_the_article(lay
     assert [main_text(page, wrapper) for page in pages] == articles
 
 
+@pytest.mark.parametrize(("layout", "article"), LAYOUTS.values(), ids=LAYOUTS)
+def test_common_layouts_give_the_whole_article_and_no_more(layout, article):
+    chance = random.Random(3)
+    slots = [dict(title=prose(chance, 5), short=prose(chance, 8), long=prose(chance, 60)) for _ in range(8)]
+    pages = [layout.format(**texts) for texts in slots]
+    wrapper = generalised(*pages)
+    assert [main_text(page, wrapper) for page in pages] == [article.format(**texts) for texts in slots]
+
+
 def test_odd_rows_each_give_a_row(spark):
     rows = [(1, None, "<p>a"), (2, "no host", None), (None, "http://x/", ""), *[(3, "http://x/", "<p>b")] * 4]
     for given_rows, texts in ((rows, ["a", "", "", *"bbbb"]), ([], [])):
