@@ -8,19 +8,20 @@ No bucket is ever expanded into its pairs, and none is cut short:
 3. A bucket that still spans several classes may hide links that pass its pivot by. Its texts are
    indexed by their rare k-mers, which clears those that only share boilerplate without pairing them.
    The others are aligned with the most central text under each k-mer, again in linear work.
-4. Whatever could still link two classes under that exact index is aligned as well.
+4. Whatever could still link two classes under that exact index is aligned as well, unless short
+   bitmaps of the two texts already prove that they differ too much.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.llm.near_duplicates.alignment import ROUNDING, aligned_pairs
 from assayline.llm.near_duplicates.components import connected_components
 from assayline.llm.near_duplicates.sketches import OrderMinHash
 from assayline.llm.workers import whole_text
-from assayline.operators.skew import broadcast_if_small, first_per_group, lookup, stack
+from assayline.operators.skew import broadcast_if_small, first_per_group, lookup, spread, stack
 from assayline.runtime import cut_lineage
 
 SIMILARITY = 0.8
@@ -61,11 +62,14 @@ def near_duplicate_classes(
     to_pivots = members.where(F.col("id") != F.col("pivot"))
     stars = connected_components(aligned_pairs(to_pivots, texts, method, threshold))
     unsettled = texts.join(_in_mixed_buckets(members, stars), "id")
-    entries = cut_lineage(_rare_kmers(unsettled, method, threshold))
+    hashed = unsettled.withColumn("hashes", method.kmers("text")).select("id", "version", "class_id", "hashes.*")
+    hashed = cut_lineage(hashed.withColumn("size", F.size("kmers")))
+    entries = cut_lineage(_rare_kmers(hashed, threshold))
     to_centres = aligned_pairs(_pairs_with_centres(entries, threshold), texts, method, threshold)
     stars = connected_components(stack(stars, to_centres))
     reclassed = cut_lineage(_classed(entries.drop("class_id"), stars))
-    bypasses = aligned_pairs(_pairs_across_classes(reclassed, threshold), texts, method, threshold)
+    across = _with_close_parities(_pairs_across_classes(reclassed, threshold), hashed, threshold)
+    bypasses = aligned_pairs(across, texts, method, threshold)
 
     classes = connected_components(stack(stars, bypasses, _copies(sketches)))
     counted = sketches.groupBy("id").agg(F.count("*").alias("n_rows"))
@@ -135,44 +139,73 @@ def _pairs_across_classes(entries: DataFrame, threshold: float) -> DataFrame:
     """(pivot, id) for every two texts of different classes that could reach the threshold.
 
     Texts of the class that is commonest on a k-mer do not look for partners there, so a large group
-    of copies is never paired with itself. Frequent k-mers are salted.
+    of copies is never paired with itself. Nor does a text take part where it could not even match
+    the shortest one. Frequent k-mers are salted.
     """
     loads = (
         entries.groupBy("kmer", "class_id")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("kmer")
         .agg(
             F.max(F.struct("count", "class_id"))["class_id"].alias("commonest"),
             F.ceil(F.sum("count") / _TEXTS_PER_SALT).alias("salts"),
+            F.min("size").alias("shortest"),
         )
     )
-    loaded = lookup(entries, loads, "kmer", "inner")
+    loaded = lookup(entries, loads, "kmer", "inner").where(F.col("rank") >= _needed("size", "shortest", threshold))
     entry = F.struct(*_ENTRY)
     seekers = loaded.where(F.col("class_id") != F.col("commonest")).select(
         "kmer", entry.alias("seeker"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     )
     holders = loaded.select("kmer", entry.alias("holder"), F.pmod(F.xxhash64("id"), F.col("salts")).alias("salt"))
-    return _possible_pairs(seekers.join(holders, ["kmer", "salt"]), threshold)
+    met = spread(seekers, "kmer", "salt").join(spread(holders, "kmer", "salt"), ["kmer", "salt"])
+    return _possible_pairs(met, threshold)
 
 
 def _possible_pairs(met: DataFrame, threshold: float) -> DataFrame:
     """(pivot, id) of the index entries that met across classes, with enough commoner k-mers to be similar."""
-    needed = (F.col("seeker.size") + F.col("holder.size")) * (threshold / (1 + threshold)) - ROUNDING
     return (
         met.where(F.col("seeker.class_id") != F.col("holder.class_id"))
-        .where(F.least("seeker.rank", "holder.rank") >= needed)
+        .where(F.least("seeker.rank", "holder.rank") >= _needed("seeker.size", "holder.size", threshold))
         .select(F.least("seeker.id", "holder.id").alias("pivot"), F.greatest("seeker.id", "holder.id").alias("id"))
     )
 
 
-def _rare_kmers(texts: DataFrame, method: OrderMinHash, threshold: float) -> DataFrame:
+def _with_close_parities(pairs: DataFrame, hashed: DataFrame, threshold: float) -> DataFrame:
+    """Those ``pairs`` (pivot, id) whose bitmaps leave room for enough shared k-mers. No similar pair is lost."""
+    bitmaps = hashed.select("id", F.struct("size", "parities"))
+    both = lookup(lookup(pairs.distinct(), bitmaps.toDF("pivot", "one"), "pivot"), bitmaps.toDF("id", "other"), "id")
+    differing = _differing_bits(F.col("one.parities"), F.col("other.parities"))
+    most_shared = (F.col("one.size") + F.col("other.size") - differing) / 2
+    return both.where(most_shared >= _needed("one.size", "other.size", threshold)).select("pivot", "id")
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """The Hamming distance of two bitmaps, once the wider is folded to the width of the other."""
+    width = F.least(F.size(one), F.size(other))
+
+    def folded(words: Column, first: Column) -> Column:
+        places = F.sequence(first, F.size(words) - 1, width)
+        return F.aggregate(places, F.lit(0).cast("bigint"), lambda word, place: word.bitwiseXOR(words[place]))
+
+    def add_word(bits: Column, place: Column) -> Column:
+        return bits + F.bit_count(folded(one, place).bitwiseXOR(folded(other, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add_word)
+
+
+def _needed(size: str, other_size: str, threshold: float) -> Column:
+    """The number of k-mers that similar texts of these sizes share at least."""
+    return (F.col(size) + F.col(other_size)) * (threshold / (1 + threshold)) - ROUNDING
+
+
+def _rare_kmers(hashed: DataFrame, threshold: float) -> DataFrame:
     """The k-mers of each text under which it is sure to meet every similar text of another class.
 
     A text shares ``threshold`` of its k-mers with any similar one. With the k-mers that occur in
     several classes ranked from the commonest, the rarest shared one has at least that ``rank``.
     """
-    hashed = cut_lineage(texts.select("id", "version", "class_id", method.kmers("text").alias("kmers")))
-    kmers = hashed.select("id", "version", "class_id", F.size("kmers").alias("size"), F.explode("kmers").alias("kmer"))
+    kmers = hashed.select("id", "version", "class_id", "size", F.explode("kmers").alias("kmer"))
     crossing = (
         kmers.groupBy("kmer")
         .agg(F.count("*").alias("frequency"), (F.min("class_id") != F.max("class_id")).alias("crosses"))

@@ -48,13 +48,14 @@ class OrderMinHash:
         return map_texts(text, sketches, "digest binary, buckets array<bigint>")
 
     def kmers(self, text: Column | str) -> Column:
-        """The hashes of all the text's k-mers."""
+        """A struct of the hashes of all the text's ``kmers``, and their :func:`parities`."""
 
         def labelled(texts: pa.Array) -> pa.Array:
             hashes = [label_occurrences(sequence).view(np.int64) for sequence in self.shingles(texts)]
-            return pa.array(hashes, pa.list_(pa.int64()))
+            fields = [pa.array(lists, pa.list_(pa.int64())) for lists in (hashes, list(map(parities, hashes)))]
+            return pa.StructArray.from_arrays(fields, ["kmers", "parities"])
 
-        return map_texts(text, labelled, "array<bigint>")
+        return map_texts(text, labelled, "kmers array<bigint>, parities array<bigint>")
 
     def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's shingle hashes in order. A text with too few words, or none, is a single shingle.
@@ -102,3 +103,14 @@ def label_occurrences(sequence: np.ndarray) -> np.ndarray:
     earlier[order] = np.arange(len(sequence)) - np.searchsorted(ordered, ordered)
     labelled = sequence + earlier * _STEP
     return (labelled ^ labelled >> np.uint64(29)) * _STEP
+
+
+def parities(kmers: np.ndarray) -> np.ndarray:
+    """A bitmap in which each k-mer flips one bit (Sandes et al., 2020), as 64-bit words.
+
+    Two bitmaps differ in no more bits than their texts do in k-mers. The width is a power of two that
+    grows with the text, and a wider bitmap folds into a narrower one by exclusive or.
+    """
+    width = max(1 << len(kmers).bit_length(), 64)
+    flips = np.bincount((kmers >> 32) % width, minlength=width)
+    return np.packbits(flips & 1).view("<i8")

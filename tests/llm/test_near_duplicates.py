@@ -73,6 +73,19 @@ def families(seed):
     return [" ".join(text) for text in texts]
 
 
+@pytest.fixture
+def aligned(monkeypatch):
+    """The number of pairs that each step has sent to be aligned."""
+    counts = []
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.select("pivot", "id").distinct().count())
+        return aligned_pairs(pairs, *arguments)
+
+    monkeypatch.setattr(classes, "aligned_pairs", counting)
+    return counts
+
+
 @given(SEQUENCES, SEQUENCES, st.data())
 def test_the_band_holds_every_alignment_that_is_good_enough(rows, columns, data):
     needed, best = data.draw(st.integers(1, min(len(rows), len(columns)))), most_matches(rows, columns)
@@ -101,22 +114,31 @@ def test_no_link_within_a_bucket_is_lost(spark):
     assert column(found, "class_id") == classes_from_all_pairs(texts)
 
 
-def test_large_groups_and_boilerplate_cost_few_alignments(spark, monkeypatch):
-    chance, aligned = random.Random(4), []
+def test_large_groups_and_boilerplate_cost_few_alignments(spark, aligned):
+    chance = random.Random(4)
     original, passage = words(chance, 150), words(chance, 100)
     copies = [" ".join(edited(chance, original, 1)) for _ in range(600)]
     unrelated = [" ".join(passage + words(chance, 40)) for _ in range(600)]
-
-    def counting(pairs, *arguments):
-        aligned.append(pairs.select("pivot", "id").distinct().count())
-        return aligned_pairs(pairs, *arguments)
-
-    monkeypatch.setattr(classes, "aligned_pairs", counting)
     found = column(near_duplicate_classes(documents(spark, copies + unrelated + copies[:1] * 600)), "class_id")
     assert found == [0] * 600 + list(range(600, 1200)) + [0] * 600
     assert sum(aligned) < 10 * len(found)
 
 
+def test_form_letters_keep_every_link_and_cost_few_alignments(spark, aligned):
+    # Their lengths lie on both sides of 128 shingles, where the bitmaps double in width.
+    chance, texts = random.Random(7), []
+    for _ in range(500):
+        filled = chance.sample(range(128), 4)
+        texts.append(" ".join(f"{'ab'[place in filled]}{place}" for place in range(chance.randint(128, 136))))
+    # No shingle repeats or moves, so all that two texts share can be aligned.
+    shingles = [set(zip(*(text.split()[start:] for start in range(5)))) for text in texts]
+    pairs = combinations(enumerate(shingles), 2)
+    links = [(one, other) for (one, left), (other, right) in pairs if 5 * len(left & right) >= 4 * len(left | right)]
+    found = column(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert links and found == smallest_connected(len(texts), links)
+    assert aligned[-1] < 10 * len(texts)
+
+
 def test_odd_rows_have_defined_classes(spark):
     chance = random.Random(5)
     long = words(chance, 30_000)
