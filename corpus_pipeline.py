@@ -20,8 +20,10 @@ from assayline.llm.workers import on_all_cores
 from assayline.runtime import scratch_folder
 from assayline.sources.table_folder import TableFolder
 
-# Over twice the cosine that unrelated profiles of 2,048 dimensions typically reach by chance.
-MIN_LANGUAGE_SCORE = 0.05
+# Long runs of random letters reach a cosine of about 0.1 with any language of their alphabet. A short text
+# cannot score high in its own language either, so less is asked of it, by the square root of its length.
+MIN_LANGUAGE_SCORE = 0.15
+LONG_TEXT_CHARS = 1000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    evidence = F.sqrt(F.least(F.length("text") / LONG_TEXT_CHARS, F.lit(1.0)))
+    return docs.where(model.identify("text")["score"] > MIN_LANGUAGE_SCORE * evidence)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
