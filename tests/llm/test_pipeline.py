@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and from end to end. The insults are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -44,6 +45,15 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     assert docs.count() == len(CLEAN) and mixed.dtypes == docs.dtypes
 
 
+def test_long_gibberish_in_a_known_alphabet_goes_and_single_words_stay(spark, folder):
+    chance = random.Random(2)
+    gibberish = " ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(300))
+    unlabelled = [(300 + place, text, None, None) for place, text in enumerate([gibberish, "ta", "ein"])]
+    known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
+    kept = corpus_pipeline.keep_known_languages(spark, known.union(frame(spark, DOCUMENTS, unlabelled)), folder)
+    assert_same_rows(kept.where("doc_id >= 300"), unlabelled[1:])
+
+
 def test_a_run_gives_the_tokens_of_the_mix(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert len(rows) == pytest.approx(1.5 * len(CLEAN), abs=1)
