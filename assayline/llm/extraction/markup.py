@@ -8,7 +8,7 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
-from assayline.llm.extraction.wrappers import TEXT, Group, Node, shortened
+from assayline.llm.extraction.wrappers import TEXT, Group, Node
 
 # Leads the label of an element whose markup says that it is not main text.
 FURNITURE = "!"
@@ -132,7 +132,6 @@ class _Page:
         while len(self._tags) > 1:
             self._end_element()
         [root] = self._nodes
-        root.groups = shortened(root.groups)
         self._witness.append(root.digest)
         return root
 
@@ -150,7 +149,6 @@ class _Page:
             node.label = marked.removeprefix(FURNITURE)
             if not self._encloses_article(tag, node):
                 node = Node(marked)
-        node.groups = shortened(node.groups)
         self._attach(node)
         return tag
 

@@ -10,16 +10,24 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import count
+from functools import reduce
+from itertools import accumulate, batched, combinations, count, pairwise
+from math import isqrt
+
+import numpy as np
 
 TEXT = "#text"
 # A text is part of the template once this many different pages, and no page otherwise, have shown it.
 WITNESSES = 3
 
-_LONGEST_SEQUENCE = 32
 _LONGEST_SQUARE = 4
+# The likeness of two groups with the same structure and text.
+_IDENTICAL = 3
+# So many rows of an alignment's table are held in memory rather than worked out again.
+_ROWS_AT_ONCE = 128
 _MOST_NODES = 1000
 
 
@@ -107,7 +115,7 @@ class Node:
         return decode(*json.loads(text))
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Group:
     """A run of sibling nodes with distinct labels, which may be absent or repeat as a whole."""
 
@@ -137,81 +145,118 @@ class Group:
                 self.members[label].absorb(node, same_page)
 
 
-def shortened(groups: list[Group]) -> list[Group]:
-    """A sequence that is too long and irregular to align, as one repeated group of optional members."""
-    if len(groups) <= _LONGEST_SEQUENCE:
-        return groups
-    for group in groups[1:]:
-        groups[0].repeat(group)
-    for node in groups[0].members.values():
-        node.optional = len(groups[0].members) > 1
-    return groups[:1]
-
-
 def _generalise(left: list[Group], right: list[Group], same_page: bool) -> list[Group]:
-    merged, mismatches = [], []
+    merged, mismatches = [], set()
     one_sided = set(_labels(left)) ^ set(_labels(right))
     for one, other in _align(left, right):
         if one and other:
             one.absorb(other, same_page)
         else:
             (one or other).optional = True
-            mismatches.append(one or other)
+            mismatches.add(one or other)
         merged.append(one or other)
-    for group in mismatches:
-        _fold_square(merged, group)
+    at = 0
+    while mismatches and at < len(merged):
+        if merged[at] in mismatches:
+            mismatches.remove(merged[at])
+            at = _fold_square(merged, at)
+        else:
+            at += 1
     for group in merged:
         for label in group.members.keys() & one_sided if len(group.members) > 1 else ():
             group.members[label].optional = True
-    return shortened(merged)
+    return merged
 
 
 def _labels(groups: list[Group]) -> list[str]:
     return [label for group in groups for label in group.members]
 
 
-def _fold_square(groups: list[Group], mismatch: Group) -> None:
-    """If the mismatch lies in a run that its neighbours mirror, turn all those runs into one repeated group."""
-    at = next((place for place, group in enumerate(groups) if group is mismatch), None)
-    if at is None:
-        return
+def _fold_square(groups: list[Group], at: int) -> int:
+    """If the mismatch lies in a run that its neighbours mirror, turn all those runs into one repeated group.
+
+    A run with unlike siblings of one label stays as it is, since a group has one node per label.
+    Returns a place that is not after any of the groups that followed the mismatch.
+    """
     for place in (at - 1, at + 1):
-        if 0 <= place < len(groups) and groups[place].repeated and _likeness(groups[place], mismatch) > 1:
+        if 0 <= place < len(groups) and groups[place].repeated and _likeness(groups[place], groups[at]) > 1:
             groups[place].repeat(groups.pop(at))
-            return
+            return at
 
     def mirrored(place: int, width: int) -> bool:
         return 0 <= place < len(groups) - width and _likeness(groups[place], groups[place + width]) > 1.5
 
     for width in range(1, _LONGEST_SQUARE + 1):
         for anchor in (place for place in (at - width, at) if mirrored(place, width)):
+            if any(_likeness(*pair) == 1 for pair in combinations(groups[anchor : anchor + width], 2)):
+                continue
             first = next(place for place in count(anchor, -1) if not mirrored(place - 1, width))
             last = next(place for place in count(anchor) if not mirrored(place + 1, width)) + width
             if last - first + 1 >= 2 * width:
-                for _ in range(first, last):
-                    groups[first].repeat(groups.pop(first + 1))
-                return
+                for group in groups[first + 1 : last + 1]:
+                    groups[first].repeat(group)
+                del groups[first + 1 : last + 1]
+                return first
+    return at
 
 
 def _align(left: list[Group], right: list[Group]) -> list[tuple[Group | None, Group | None]]:
-    """The alignment of greatest likeness, with None opposite each mismatch."""
+    """The alignment of greatest likeness, for sequences of any length, with None opposite each mismatch."""
     if len(left) == len(right) and all(one.members.keys() & other.members.keys() for one, other in zip(left, right)):
         if left is right or len(labels := _labels(left)) == len(set(labels)):
             return list(zip(left, right))
-    likeness = [[_likeness(one, other) for other in right] for one in left]
-    best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for row in reversed(range(len(left))):
-        for column in reversed(range(len(right))):
-            paired = best[row + 1][column + 1] + likeness[row][column]
-            best[row][column] = max(paired, best[row + 1][column], best[row][column + 1])
-    pairs, row, column = [], 0, 0
-    while row < len(left) and column < len(right):
-        paired = likeness[row][column] > 0 and best[row][column] == best[row + 1][column + 1] + likeness[row][column]
-        from_left = paired or best[row][column] == best[row + 1][column]
-        from_right = paired or not from_left
-        pairs.append((left[row] if from_left else None, right[column] if from_right else None))
-        row, column = row + from_left, column + from_right
-    return pairs + [(group, None) for group in left[row:]] + [(None, group) for group in right[column:]]
+    # No alignment gains by parting identical groups at the start.
+    start, shorter = 0, min(len(left), len(right))
+    while start < shorter and _likeness(left[start], right[start]) == _IDENTICAL:
+        start += 1
+    pairs, left, right, column = list(zip(left[:start], right)), left[start:], right[start:], 0
+    for one, (best, below) in zip(left, _best_rows(left, right)):
+        partner = None
+        while partner is None and column < len(right):
+            if (likeness := _likeness(one, right[column])) and best[column] == below[column + 1] + likeness:
+                partner = right[column]
+            elif best[column] == below[column]:
+                break
+            else:
+                pairs.append((None, right[column]))
+            column += 1
+        pairs.append((one, partner))
+    return pairs + [(None, group) for group in right[column:]]
+
+
+def _best_rows(left: list[Group], right: list[Group]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tail of ``left`` and for the next one, the greatest total likeness with every tail of ``right``.
+
+    Only the rows between stretches are stored, so a long table is worked out twice and never held whole.
+    """
+    columns, same_text, scores = defaultdict(list), defaultdict(list), {}
+    for column, group in enumerate(right):
+        for label, node in group.members.items():
+            columns[label].append(column)
+            if node.digest is not None:
+                same_text[label, node.digest].append(column)
+
+    def above(below: np.ndarray, group: Group) -> np.ndarray:
+        if not (shared := [node for label, node in group.members.items() if label in columns]):
+            return below
+        row = np.zeros(len(below))
+        for node in reversed(shared):
+            if (kind := (node.label, _traits(node))) not in scores:
+                if len(scores) == _ROWS_AT_ONCE:
+                    scores.clear()
+                alike = [1 + _overlap(node, right[column].members[node.label]) for column in columns[node.label]]
+                scores[kind] = np.array(columns[node.label]), np.array(alike)
+            row.put(*scores[kind])
+            if equal := same_text.get((node.label, node.digest)):
+                row[equal] += 1
+        row[:-1] += below[1:]
+        return np.maximum.accumulate(np.maximum(row, below)[::-1])[::-1]
+
+    stretches, ends = list(batched(left, max(_ROWS_AT_ONCE, isqrt(len(left))))), [np.zeros(len(right) + 1)]
+    for stretch in reversed(stretches[1:]):
+        ends.append(reduce(above, reversed(stretch), ends[-1]))
+    for stretch in stretches:
+        yield from pairwise(list(accumulate(reversed(stretch), above, initial=ends.pop()))[::-1])
 
 
 def _likeness(one: Group, other: Group) -> float:
@@ -220,10 +265,15 @@ def _likeness(one: Group, other: Group) -> float:
     if label is None:
         return 0.0
     ours, theirs = one.members[label], other.members[label]
-    our_traits, their_traits = _traits(ours), _traits(theirs)
     same_text = ours.digest is not None and ours.digest == theirs.digest
-    return 1 + len(our_traits & their_traits) / len(our_traits | their_traits) + same_text
+    return 1 + _overlap(ours, theirs) + same_text
+
+
+def _overlap(ours: Node, theirs: Node) -> float:
+    our_traits, their_traits = _traits(ours), _traits(theirs)
+    common = len(our_traits & their_traits)
+    return common / (len(our_traits) + len(their_traits) - common)
 
 
-def _traits(node: Node) -> set[tuple[str, bool]]:
-    return {(child.label, child.mostly_links) for child in node.children() or [node]}
+def _traits(node: Node) -> frozenset[tuple[str, bool]]:
+    return frozenset((child.label, child.mostly_links) for child in node.children() or [node])

@@ -180,3 +180,30 @@ def test_the_delivered_pages_give_their_articles(spark):
     pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
     expected = [(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages]
     assert_same_rows(page_texts(spark, folder), expected)
+
+
+def sectioned_page(chance, sections, link_words):
+    """An article that ends in a note of its own, a box of links and a fixed notice, all of one label."""
+    title, note = prose(chance, 5), prose(chance, 10)
+    parts = [(prose(chance, 3), prose(chance, 30)) for _ in range(sections)]
+    body = "".join(f"<h2>{heading}</h2><p>{paragraph}</p>" for heading, paragraph in parts)
+    boxes = f"<div>{note}</div><div><a href=x>{prose(chance, link_words)}</a></div><div>Tell your friends!</div>"
+    return f"<article><h1>{title}</h1>{body}{boxes}</article>", " ".join([title, *map(" ".join, parts), note])
+
+
+@pytest.mark.parametrize("link_words", [5, 80])
+@pytest.mark.parametrize("lengths", [[10] * 4, [16] * 4, [100] * 4, [8, 9, 10, 11], [3, 4, 5, 100, 6, 130]], ids=str)
+def test_a_layout_gives_the_same_decisions_with_any_number_of_sections(lengths, link_words):
+    chance = random.Random(4)
+    made = [sectioned_page(chance, sections, link_words) for sections in lengths]
+    wrapper = generalised(*(page for page, _ in made))
+    assert [main_text(page, wrapper) for page, _ in made] == [text for _, text in made]
+
+
+def test_unlike_siblings_stay_apart_where_they_repeat_together():
+    chance = random.Random(5)
+    articles = [[prose(chance, 20) for _ in range(sections)] for sections in (2, 5, 3, 60)]
+    section = "<div>{}</div><div><a href=x>Back to the top</a></div>"
+    pages = [f"<article>{''.join(map(section.format, notes))}</article>" for notes in articles]
+    wrapper = generalised(*pages)
+    assert [main_text(page, wrapper) for page in pages] == [" ".join(notes) for notes in articles]
