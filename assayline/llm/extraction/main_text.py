@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from assayline.llm.extraction.markup import HEADINGS, PROSE, holds, read_page, tag_of
-from assayline.llm.extraction.wrappers import TEXT, Node
+from assayline.llm.extraction.wrappers import TEXT, Node, once_per_node
 
 # The share of its siblings' weight from which a container alone is taken to hold the article.
 _DOMINANT = 0.6
@@ -25,11 +25,10 @@ def _article_blocks(node: Node, known: Node) -> Iterator[int]:
     weights = [_weight(*pair) for pair in pairs]
     if not any(weights) or tag_of(node) == "article":
         # Where nothing varies but headlines, the pages are copies and the fixed text is their article.
-        varies = any(_slot_chars(child) for child in known.children() if tag_of(child) not in HEADINGS)
-        yield from _content_blocks(pairs, keep_fixed=not (varies and any(weights)))
+        yield from _content_blocks(pairs, keep_fixed=not (_body_varies(known) and any(weights)))
         return
     child, counterpart = heaviest = pairs[weights.index(max(weights))]
-    one_of_many = any(group.repeated and counterpart in group.members.values() for group in known.groups)
+    one_of_many = counterpart in _repeated_children(known)
     pairs = [pair for pair in pairs if not _is_menu(pair[1])]
     if max(weights) < _DOMINANT * sum(weights) or _is_prose(child) or one_of_many and not holds(child, "h1"):
         yield from _content_blocks(pairs)
@@ -56,6 +55,16 @@ def _content_blocks(pairs: list[tuple[Node, Node]], keep_fixed: bool = False, in
     return blocks
 
 
+@once_per_node
+def _body_varies(known: Node) -> bool:
+    return any(_slot_chars(child) for child in known.children() if tag_of(child) not in HEADINGS)
+
+
+@once_per_node
+def _repeated_children(known: Node) -> set[Node]:
+    return {child for group in known.groups if group.repeated for child in group.members.values()}
+
+
 def _continues(sibling: Node, body: Node) -> bool:
     """The headline, the opening paragraphs and further sections often stand beside the body's container."""
     return _is_prose(sibling) or holds(sibling, "h1") or tag_of(sibling) == tag_of(body) == "section"
@@ -68,7 +77,7 @@ def _is_menu(known: Node) -> bool:
 def _is_box(known: Node, paragraph_chars: float) -> bool:
     if known.mostly_links:
         return True
-    running, weighted = _slot_chars(known, record_weight=0), _slot_chars(known)
+    running, weighted = _slot_chars(known, 0), _slot_chars(known)
     return running < weighted / 2 and weighted / known.pages < paragraph_chars
 
 
@@ -79,6 +88,7 @@ def _weight(node: Node, known: Node) -> float:
     return _slot_chars(known) / known.pages * announced * headlined
 
 
+@once_per_node
 def _slot_chars(node: Node, record_weight: float = _RECORD_WEIGHT) -> float:
     if node.fixed:
         return 0

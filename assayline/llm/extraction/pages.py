@@ -1,14 +1,16 @@
 """The Spark jobs: inferring one wrapper per host from all its pages, and applying the wrappers.
 
-Inference shuffles no page. Each task generalises its own pages into partial wrappers of bounded size,
-which are merged first by host and salt and then by host, so a host of any size is spread over tasks.
+Inference shuffles no page. Each task generalises its own pages into partial wrappers, which are merged
+first by host and salt and then by host, so the pages of a large host are spread over tasks. A wrapper is
+stored whole, in as many rows as it needs, and is sent to the tasks that apply it, not along with each page.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,29 +19,32 @@ from pyspark.sql import functions as F
 
 from assayline.llm.extraction.main_text import main_text
 from assayline.llm.extraction.markup import read_page
-from assayline.llm.extraction.wrappers import Node
+from assayline.llm.extraction.wrappers import Generaliser, Node
 from assayline.llm.url_filter import url_host
-from assayline.llm.workers import SLICE_ROWS, prepare_workers, slices, whole_text
-from assayline.operators.skew import broadcast_if_small
+from assayline.llm.workers import SLICE_BYTES, SLICE_ROWS, prepare_workers, slices, whole_text
+from assayline.operators.skew import fits_broadcast, lookup, shuffle_partitions, stack
 from assayline.runtime import cut_lineage
 
-_WRAPPERS = "host string, wrapper string, pages bigint, pattern string"
+_WRAPPERS = "host string, part bigint, wrapper string, pages bigint, pattern string"
+_PART_CHARS = 1 << 16
 _SALTS = 64
 # A task hands its wrappers on after this many pages of one host, which bounds their size in memory.
 _PAGES_AT_ONCE = 4096
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per ``host`` with its ``wrapper``, its number of ``pages`` and the readable ``pattern``.
+    """Each ``host`` with its ``wrapper``, its number of ``pages`` and the readable ``pattern``.
 
+    A long wrapper and its pattern continue over several rows, numbered by ``part`` from 0.
     Pages whose URL is null or has no host share the empty host. A null page counts as an empty one.
     """
     prepare_workers(pages.sparkSession)
     hosted = pages.select(url_host(url).alias("host"), whole_text(html).alias("html"))
     wrappers = hosted.mapInArrow(_generalise_pages, _WRAPPERS)
     for salts in (_SALTS, 1):
-        salted = wrappers.select("host", "wrapper", (F.spark_partition_id() % salts).alias("salt"))
-        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "wrapper")
+        origin = (F.spark_partition_id() % salts).alias("salt"), F.monotonically_increasing_id().alias("written")
+        salted = wrappers.select("host", "part", "wrapper", *origin)
+        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "written")
         wrappers = gathered.mapInArrow(_merge_wrappers, _WRAPPERS)
     return cut_lineage(wrappers)
 
@@ -56,44 +61,94 @@ def extract_main_text(
     prepare_workers(pages.sparkSession)
     named = F.col(key).alias("page_id"), F.col(url).alias("url")
     rows = pages.select(*named, url_host(url).alias("host"), whole_text(html).alias("html"))
-    by_host = broadcast_if_small(wrappers.select("host", "wrapper"), F.octet_length(F.concat("host", "wrapper")) + 32)
+    parts = wrappers.select("host", "part", "wrapper")
     result = rows.select("page_id", "url", F.col("html").alias("text")).schema
-    return rows.join(by_host, "host", "left").mapInArrow(_apply_wrappers, result)
+    if fits_broadcast(parts, F.octet_length(F.concat("host", "wrapper")) + 128):
+        by_host = groupby(sorted(parts.collect()), itemgetter("host"))
+        shared = pages.sparkSession.sparkContext.broadcast({host: next(_rejoined(own)) for host, own in by_host})
+        return rows.mapInArrow(lambda batches: _apply_shared(batches, shared.value), result)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(shuffle_partitions(rows))))
+    copies = lookup(salted.select("host", "salt").distinct(), parts, "host", "inner")
+    dealt = stack(salted, copies).repartition("host", "salt")
+    return dealt.sortWithinPartitions("host", "salt", F.asc_nulls_last("part")).mapInArrow(_apply_leading, result)
 
 
 def _generalise_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wrappers: dict[str, Node] = {}
+    hosts: dict[str, Generaliser] = defaultdict(Generaliser)
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page, _ = read_page(html.as_py())
-            if wrappers.setdefault(host, page) is not page:
-                wrappers[host].absorb(page)
-            if len(wrappers) == SLICE_ROWS or wrappers[host].pages == _PAGES_AT_ONCE:
-                yield from _as_batches(iter(wrappers.items()))
-                wrappers = {}
-    yield from _as_batches(iter(wrappers.items()))
+            hosts[host].add(page)
+            if len(hosts) == SLICE_ROWS or hosts[host].pages == _PAGES_AT_ONCE:
+                yield from _as_batches(iter(hosts.items()))
+                hosts.clear()
+    yield from _as_batches(iter(hosts.items()))
 
 
 def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged() -> Iterator[tuple[str, Node]]:
+    def merged() -> Iterator[tuple[str, Generaliser]]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for host, parts in groupby(rows, itemgetter("host")):
-            wrapper = Node.loads(next(parts)["wrapper"])
-            for part in parts:
-                wrapper.absorb(Node.loads(part["wrapper"]))
-            yield host, wrapper
+            generaliser = Generaliser()
+            for wrapper in _rejoined(parts):
+                generaliser.add(Node.loads(wrapper))
+            yield host, generaliser
 
     return _as_batches(merged())
 
 
-def _as_batches(wrappers: Iterator[tuple[str, Node]]) -> Iterator[pa.RecordBatch]:
-    rows = (dict(host=host, wrapper=node.dumps(), pages=node.pages, pattern=node.pattern()) for host, node in wrappers)
-    return (pa.RecordBatch.from_pylist(some) for some in batched(rows, SLICE_ROWS))
-
-
-def _apply_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    load = lru_cache(SLICE_ROWS)(Node.loads)
-    for rows in (batch[part] for batch in batches for part in slices(batch["html"])):
-        pages = zip(rows["html"].to_pylist(), rows["wrapper"].to_pylist())
-        texts = [main_text(html, wrapper and load(wrapper)) for html, wrapper in pages]
-        yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _as_batches(hosts: Iterator[tuple[str, Generaliser]]) -> Iterator[pa.RecordBatch]:
+    rows, chars = [], 0
+    for host, generaliser in hosts:
+        node = generaliser.finish()
+        texts = node.dumps(), node.pattern()
+        for part, start in enumerate(range(0, max(map(len, texts)), _PART_CHARS)):
+            wrapper, pattern = (text[start : start + _PART_CHARS] for text in texts)
+            rows.append(dict(host=host, part=part, wrapper=wrapper, pages=node.pages, pattern=pattern))
+            chars += len(wrapper) + len(pattern)
+            if chars >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, chars = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _rejoined(parts: Iterator) -> Iterator[str]:
+    """The wrappers whose parts follow each other in these rows."""
+    pieces = []
+    for row in parts:
+        if pieces and row["part"] == 0:
+            yield "".join(pieces)
+            pieces = []
+        pieces.append(row["wrapper"])
+    yield "".join(pieces)
+
+
+def _apply_shared(batches: Iterator[pa.RecordBatch], wrappers: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    load = lru_cache(SLICE_ROWS)(lambda host: Node.loads(wrappers[host]) if host in wrappers else None)
+    return _with_texts(batches, lambda rows: [main_text(row["html"], load(row["host"])) for row in rows])
+
+
+def _apply_leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Extract from pages that come right after the parts of their host's wrapper, if it has one."""
+    host, pieces, wrapper = None, [], None
+
+    def texts(rows: list[dict]) -> Iterator[str]:
+        nonlocal host, pieces, wrapper
+        for row in rows:
+            if row["host"] != host or row["part"] == 0:
+                host, pieces, wrapper = row["host"], [], None
+            if row["html"] is None:
+                pieces.append(row["wrapper"])
+                continue
+            if pieces:
+                pieces, wrapper = [], Node.loads("".join(pieces))
+            yield main_text(row["html"], wrapper)
+
+    return _with_texts(batches, texts)
+
+
+def _with_texts(batches: Iterator[pa.RecordBatch], extract: Callable) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[some] for batch in batches for some in slices(batch["html"].fill_null(""))):
+        texts = pa.array(list(extract(rows.drop_columns(["page_id", "url"]).to_pylist())), pa.string())
+        yield rows.select(["page_id", "url"]).filter(rows["html"].is_valid()).append_column("text", texts)

@@ -8,12 +8,11 @@ each other as they do with pages, so each task can generalise its own pages firs
 
 from __future__ import annotations
 
-import heapq
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import reduce, wraps
 from itertools import accumulate, batched, combinations, count, pairwise
 from math import isqrt
 
@@ -28,7 +27,8 @@ _LONGEST_SQUARE = 4
 _IDENTICAL = 3
 # So many rows of an alignment's table are held in memory rather than worked out again.
 _ROWS_AT_ONCE = 128
-_MOST_NODES = 1000
+# A wrapper waits for more pages while the one that it would join has over this many times as many.
+_MOST_UNEVEN = 16
 
 
 @dataclass(slots=True, eq=False)
@@ -44,6 +44,7 @@ class Node:
     digest: int | None = None
     witnesses: list[int] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
+    derived: dict | None = None
 
     @property
     def fixed(self) -> bool:
@@ -60,6 +61,7 @@ class Node:
         """Generalise to match ``other`` too, which stands on other pages or repeats this node on the same ones."""
         if self.groups or other.groups:
             self.groups = _generalise(self.groups, other.groups, same_page)
+        self.derived = None
         self.optional |= other.optional
         self.plain_chars += other.plain_chars
         self.link_chars += other.link_chars
@@ -75,8 +77,13 @@ class Node:
 
     def counterparts(self, page: Node) -> Iterator[tuple[Node, Node]]:
         """Each child of the page's node with the child of this one that matches it, or with itself if none does."""
-        repeats = {label: node for group in self.groups if group.repeated for label, node in group.members.items()}
-        for known, found in _align(self.groups, page.groups):
+        if not page.groups:
+            return
+        places = _places(self)
+        shared = {place for label in set(_labels(page.groups)) for place in places.get(label, ())}
+        groups = [self.groups[place] for place in sorted(shared)] if len(shared) < len(self.groups) else self.groups
+        repeats = {label: node for group in groups if group.repeated for label, node in group.members.items()}
+        for known, found in _match(groups, page.groups):
             for label, node in found.members.items() if found else ():
                 yield node, (known and known.members.get(label)) or repeats.get(label, node)
 
@@ -87,19 +94,12 @@ class Node:
         return f"({whole})?" if self.optional else whole
 
     def dumps(self) -> str:
-        """The wrapper as JSON of bounded size. Its rarest nodes may be left out: pages then speak for those parts."""
-        kept, serial = set(), count()
-        frontier = [(0, next(serial), self)]
-        while frontier and len(kept) < _MOST_NODES:
-            kept.add(node := heapq.heappop(frontier)[-1])
-            for child in node.children():
-                heapq.heappush(frontier, (-child.pages, next(serial), child))
+        """The whole wrapper as JSON."""
 
         def encode(node: Node) -> list:
             groups = [
-                [members, group.optional, group.repeated]
+                [[encode(child) for child in group.members.values()], group.optional, group.repeated]
                 for group in node.groups
-                if (members := [encode(child) for child in group.members.values() if child in kept])
             ]
             tallies = node.pages, node.plain_chars, node.link_chars, node.digest, node.witnesses
             return [node.label, groups, node.optional, *tallies]
@@ -145,10 +145,59 @@ class Group:
                 self.members[label].absorb(node, same_page)
 
 
+class Generaliser:
+    """Makes one wrapper of many pages or wrappers.
+
+    Aligning costs as much as the larger side, so few pages are gathered among themselves before they meet many.
+    """
+
+    def __init__(self) -> None:
+        self.pages = 0
+        self._pile: list[Node] = []
+
+    def add(self, wrapper: Node) -> None:
+        self.pages += wrapper.pages
+        self._pile.append(wrapper)
+        while len(self._pile) > 1 and self._pile[-2].pages <= _MOST_UNEVEN * self._pile[-1].pages:
+            self._merge_last()
+
+    def finish(self) -> Node:
+        while len(self._pile) > 1:
+            self._merge_last()
+        return self._pile[0]
+
+    def _merge_last(self) -> None:
+        last = self._pile.pop()
+        self._pile[-1].absorb(last)
+
+
+def once_per_node[Result](derive: Callable[..., Result]) -> Callable[..., Result]:
+    """Keep a result until its node absorbs another, so that a page does not pay for the size of its host's wrapper."""
+
+    @wraps(derive)
+    def remembered(node: Node, *arguments) -> Result:
+        if node.derived is None:
+            node.derived = {}
+        if (key := (derive, arguments)) not in node.derived:
+            node.derived[key] = derive(node, *arguments)
+        return node.derived[key]
+
+    return remembered
+
+
+@once_per_node
+def _places(node: Node) -> dict[str, list[int]]:
+    places = defaultdict(list)
+    for place, group in enumerate(node.groups):
+        for label in group.members:
+            places[label].append(place)
+    return places
+
+
 def _generalise(left: list[Group], right: list[Group], same_page: bool) -> list[Group]:
     merged, mismatches = [], set()
     one_sided = set(_labels(left)) ^ set(_labels(right))
-    for one, other in _align(left, right):
+    for one, other in _match(left, right):
         if one and other:
             one.absorb(other, same_page)
         else:
@@ -200,6 +249,25 @@ def _fold_square(groups: list[Group], at: int) -> int:
     return at
 
 
+def _match(left: list[Group], right: list[Group]) -> list[tuple[Group | None, Group | None]]:
+    """The alignment, with optional groups also paired where only their order kept all of a label apart.
+
+    Alternatives, such as a host's layouts, stand in whatever order the pages showed them.
+    """
+    pairs = _align(left, right)
+    if len(pairs) == max(len(left), len(right)):
+        return pairs
+    placed = {label for one, other in pairs if one and other for label in _labels([one, other])}
+    ours, theirs = defaultdict(list), defaultdict(list)
+    for one, other in pairs:
+        if (label := next(iter((one or other).members))) not in placed:
+            (ours if one else theirs)[label].append(one or other)
+    across = (pair for label in ours if label in theirs for pair in _align(ours[label], theirs[label]))
+    moved = {one: other for one, other in across if one and other and (one.optional or other.optional)}
+    taken = set(moved.values())
+    return [(one, moved.get(one, other)) for one, other in pairs if other not in taken]
+
+
 def _align(left: list[Group], right: list[Group]) -> list[tuple[Group | None, Group | None]]:
     """The alignment of greatest likeness, for sequences of any length, with None opposite each mismatch."""
     if len(left) == len(right) and all(one.members.keys() & other.members.keys() for one, other in zip(left, right)):
@@ -275,5 +343,6 @@ def _overlap(ours: Node, theirs: Node) -> float:
     return common / (len(our_traits) + len(their_traits) - common)
 
 
+@once_per_node
 def _traits(node: Node) -> frozenset[tuple[str, bool]]:
     return frozenset((child.label, child.mostly_links) for child in node.children() or [node])

@@ -207,3 +207,24 @@ def test_unlike_siblings_stay_apart_where_they_repeat_together():
     pages = [f"<article>{''.join(map(section.format, notes))}</article>" for notes in articles]
     wrapper = generalised(*pages)
     assert [main_text(page, wrapper) for page in pages] == [" ".join(notes) for notes in articles]
+
+
+def templated_page(chance, template):
+    """A page of one of several unmarked templates, each with 150 nodes of fixed notices, and its article."""
+    title, paragraph = prose(chance, 5), prose(chance, 40)
+    notices = "".join(f"<div>Term {number} of template {template} applies to you.</div>" for number in range(75))
+    page = f"<div class={template}><h2>{title}</h2><p>{paragraph}</p>{notices}</div>"
+    return page, f"{title} {paragraph}"
+
+
+@pytest.mark.parametrize(("partitions", "broadcast_bytes"), [(1, skew.BROADCAST_BYTES), (7, 0)])
+def test_a_host_keeps_the_evidence_of_all_its_templates(spark, monkeypatch, partitions, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    chance = random.Random(6)
+    made = [(host, *templated_page(chance, name)) for host in ("a", "b") for name in "abcdefghijklmnopqrst" * 3]
+    rows = [(number, f"https://{host}.example/{number}", page) for number, (host, page, _) in enumerate(made)]
+    wrappers = infer_wrappers(frame(spark, PAGES, rows).repartition(partitions))
+    pages = frame(spark, PAGES, [*rows, (len(rows), "https://unknown.example/", "<p>On its own")])
+    expected = [*(text for *_, text in made), "On its own"]
+    assert column(extract_main_text(pages, wrappers), "text", "page_id") == expected
+    assert wrappers.count() > 2 and wrappers.where("length(wrapper) > 65536 OR length(pattern) > 65536").isEmpty()
