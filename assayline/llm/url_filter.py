@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.operators.skew import broadcast_if_small, lookup, shuffle_partitions
+from assayline.operators.skew import broadcast_if_small, lookup, shuffle_partitions, stack
 from assayline.runtime import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
@@ -25,19 +25,20 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 # FP-growth lists every subset of a frequent set, which is affordable up to this many items.
 _WIDEST_FREQUENT_SET = 14
+# Rules of up to this many tokens are grown even if shorter ones already decide every example.
+_ALWAYS_GROWN = 3
 
 
 @dataclass(frozen=True)
 class Mining:
     """A rule needs ``min_support`` of the examples, at least ``min_examples``, and ``min_confidence``.
 
-    It combines up to ``rule_tokens`` tokens, and is counted over all tokens of all examples.
+    It combines any number of tokens, and is counted over all tokens of all examples.
     """
 
     min_support: float = 0.01
     min_examples: int = 3
     min_confidence: float = 0.9
-    rule_tokens: int = 3
 
 
 def url_host(url: Column | str) -> Column:
@@ -108,7 +109,12 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     items = F.array_append(F.collect_list("token"), F.col("verdict")).alias("items")
     baskets = cut_lineage(uses.join(frequent, "token").groupBy("url", "verdict").agg(items).select("items"))
-    rules = _verdict_rules(cut_lineage(_frequent_sets(baskets, least, mining.rule_tokens + 1)), total)
+    if baskets.where(F.size("items") > _WIDEST_FREQUENT_SET).count() < least:
+        counted = _verdict_counts(cut_lineage(_frequent_sets(baskets, least)))
+    else:
+        counted = _grown_counts(baskets, least)
+    confidence, support = F.col("hits") / F.col("freq"), F.col("hits") / total
+    rules = counted.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"))
     return (
         _without_redundant(cut_lineage(rules.where(F.col("confidence") >= mining.min_confidence)))
         .withColumn("token", F.explode("tokens"))
@@ -159,43 +165,69 @@ def judge_urls(
     )
 
 
-def _frequent_sets(baskets: DataFrame, least: int, longest: int) -> DataFrame:
-    """(items, freq) of every set of up to ``longest`` items that at least ``least`` baskets hold.
-
-    FP-growth cannot stop at a length. Where enough wide baskets could share a set whose subsets are
-    too many to list, Spark's other pattern-growth miner, which can, finds the same sets.
-    """
-    total, wide = baskets.agg(F.count("*"), F.count_if(F.size("items") > _WIDEST_FREQUENT_SET)).first()
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """(items, freq) of every set of items that at least ``least`` baskets hold."""
+    total = baskets.count()
     if total < least:
         return baskets.withColumn("freq", F.lit(0).cast("bigint")).limit(0)
-    # Both miners round the count up, so half a basket less is safe from floating-point error.
-    support = (least - 0.5) / total
-    if wide < least:
-        found = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
-    else:
-        miner = PrefixSpan(minSupport=support, maxPatternLength=longest)
-        patterns = miner.findFrequentSequentialPatterns(baskets.select(F.array("items").alias("sequence")))
-        found = patterns.select(F.flatten("sequence").alias("items"), "freq")
-    return found.where(F.size("items") <= longest).select(F.sort_array("items").alias("items"), "freq")
+    # The miner rounds the count up, so half a basket less is safe from floating-point error.
+    miner = FPGrowth(minSupport=(least - 0.5) / total, numPartitions=shuffle_partitions(baskets))
+    return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq")
 
 
-def _verdict_rules(sets: DataFrame, examples: int) -> DataFrame:
-    """(tokens, verdict, confidence, support) for each frequent set of tokens and a verdict."""
+def _verdict_counts(sets: DataFrame) -> DataFrame:
+    """(tokens, verdict, hits, freq) for each frequent set of tokens and a verdict."""
     verdicts = F.lit([ALLOW, BLOCK])
     decided = sets.select(
         F.array_except("items", verdicts).alias("tokens"),
         F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
         F.col("freq").alias("hits"),
     )
-    confidence, support = F.col("hits") / F.col("freq"), F.col("hits") / examples
-    counted = decided.join(sets.toDF("tokens", "freq"), "tokens")
-    return counted.select("tokens", "verdict", confidence.alias("confidence"), support.alias("support"))
+    return decided.join(sets.toDF("tokens", "freq"), "tokens")
+
+
+def _grown_counts(baskets: DataFrame, least: int) -> DataFrame:
+    """(tokens, verdict, hits, freq), grown a token at a time, for baskets whose subsets are too many to list.
+
+    Each token of a set must rule out a counterexample, or the set and all its extensions are redundant.
+    Growth ends when no set is left, or when every example fits a rule without counterexamples. In the
+    latter case longer rules may exist, but none could be more confident about any example.
+    """
+    present = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("present")
+    uncertain = cut_lineage(baskets.groupBy(present, F.element_at("items", -1).alias("label")).count())
+    fitting = uncertain.withColumn("tokens", F.array().cast("array<string>"))
+    later = F.filter("present", lambda token: token > F.coalesce(F.array_max("tokens"), F.lit("")))
+    extended = F.explode(F.transform(later, lambda token: F.array_append("tokens", token)))
+    sums = (F.sum(F.when(F.col("label") == verdict, F.col("count"))) for verdict in (ALLOW, BLOCK))
+    by_verdict = F.map_from_arrays(F.lit([ALLOW, BLOCK]), F.array(*sums)).alias("by_verdict")
+    misses, levels = F.col("freq") - F.col("hits"), []
+    while True:
+        fitting = fitting.withColumn("tokens", extended)
+        sets = fitting.groupBy("tokens").agg(by_verdict, F.sum("count").alias("freq"))
+        sets = sets.select("tokens", F.explode("by_verdict").alias("verdict", "hits"), "freq")
+        sets = sets.where(F.col("hits") >= least)
+        if levels:
+            general = levels[-1].select(F.col("tokens").alias("shorter"), "verdict", misses.alias("known"))
+            compared = lookup(sets.withColumn("shorter", _one_token_less()), general, ["shorter", "verdict"], "inner")
+            telling = compared.where(misses < F.col("known")).groupBy(*sets.columns).count()
+            sets = telling.where(F.col("count") == F.size("tokens")).drop("count")
+        levels.append(cut_lineage(sets))
+        kept = levels[-1].groupBy("tokens").agg((F.min(misses) == 0).alias("certain"))
+        fitting = fitting.join(broadcast_if_small(kept, 2 * F.octet_length(F.to_json("tokens")) + 64), "tokens")
+        decided = fitting.where("certain").select("present").distinct()
+        uncertain = cut_lineage(uncertain.join(decided, "present", "left_anti"))
+        if kept.where("NOT certain").isEmpty() or len(levels) >= _ALWAYS_GROWN and uncertain.isEmpty():
+            return stack(*levels)
+        fitting = fitting.where("NOT certain").drop("certain")
+
+
+def _one_token_less() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
     general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("known"))
-    implied = lookup(rules.withColumn("shorter", shorter), general, ["shorter", "verdict"], "inner")
+    implied = lookup(rules.withColumn("shorter", _one_token_less()), general, ["shorter", "verdict"], "inner")
     redundant = implied.where(F.col("known") >= F.col("confidence")).select("tokens", "verdict")
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")
 
