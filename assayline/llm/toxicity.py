@@ -5,22 +5,24 @@ which carries what was learned over to unseen inflections and compounds. A text
 difference of its two log-likelihoods per word.
 
 Both models interpolate with the same lower orders, made of continuation counts over all examples.
-An expression too rare or too evenly spread to tell the classes apart also takes its count from the
-shared pool. Noise in the smaller class therefore cancels instead of adding up over a long text.
+The rarer or the more evenly spread an expression is, the further its counts shrink towards the shared
+pool. Noise in the smaller class therefore fades instead of adding up over a long text.
 All counting is done by Spark over all examples.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from assayline.llm.workers import map_texts, whole_text
 from assayline.operators.skew import broadcast_if_small, fits_broadcast, lookup, stack
@@ -32,14 +34,18 @@ _START, _END, _UNSEEN = "^", "$", "?"
 _CLASSES = ("toxic", "ordinary")
 _CODE_POINTS = 0x110000
 _CACHED_WORDS = 1 << 18
+_SPARK_HASH_SEED = 42
+# Grams are dealt into buckets by this many last characters of their context.
+_STEM, _BUCKETS = 3, 1024
 
 
 @dataclass(frozen=True)
 class Smoothing:
     """N-grams of up to ``order`` characters, with an absolute ``discount``.
 
-    An n-gram keeps separate counts per class if it is ``min_ratio`` times as frequent in toxic texts
-    and its G statistic reaches ``min_evidence``; 15 corresponds to a chance of one in 10,000. Those
+    An n-gram keeps its counts per class in full if it is ``min_ratio`` times as frequent in toxic texts
+    and its G statistic reaches ``min_evidence``; 15 corresponds to a chance of one in 10,000. Short of
+    that, their weight is the product of its progress towards both, to the power of ``shrinkage``. Those
     typical of ordinary texts stay shared, so that harmless padding cannot excuse an insult.
     """
 
@@ -47,6 +53,7 @@ class Smoothing:
     discount: float = 0.75
     min_evidence: float = 15.0
     min_ratio: float = 20.0
+    shrinkage: float = 4.0
 
 
 @dataclass(frozen=True)
@@ -62,15 +69,15 @@ class ToxicityModel:
         """Every input row as the struct ``row``, with the ``log_ratio`` per word and a ``score`` from 0 to 1.
 
         Null and empty texts, and others without a word, have log ratio 0 like any text without evidence.
-        A model of measured small size is broadcast. A larger one is joined, with the same result.
+        A model of measured small size is broadcast. A larger one is joined, with the same result in single precision.
         """
-        small = fits_broadcast(self.ratios, F.octet_length("gram") + 128)
+        small = fits_broadcast(self.ratios, _RatioTable.ROW_BYTES)
         rated = (self._rate_in_place if small else self._rate_by_join)(documents, text)
         logit = self.slope * _evidence(F.col("log_ratio")) + self.intercept
         return rated.withColumn("score", 1 / (1 + F.exp(-logit)))
 
     def _rate_in_place(self, documents: DataFrame, text: str) -> DataFrame:
-        shared = documents.sparkSession.sparkContext.broadcast(_RatioTable(dict(self.ratios.collect()), self.order))
+        shared = documents.sparkSession.sparkContext.broadcast(_RatioTable.collect(self.ratios, self.order))
         log_ratio = map_texts(text, lambda texts: shared.value.per_word(texts), "double")
         return documents.select(F.struct("*").alias("row"), log_ratio.alias("log_ratio"))
 
@@ -118,31 +125,50 @@ def fit_toxicity(
 
 @dataclass
 class _RatioTable:
-    """The ratios in a worker's memory."""
+    """The ratios in a worker's memory, sorted by the 64-bit digests of their grams."""
 
-    ratios: dict[str, float]
-    order: int
-
-    def per_word(self, texts: pa.Array) -> pa.Array:
-        means = [sum(map(self._of_word, words)) / max(len(words), 1) for words in _split(texts)]
-        return pa.array(means, pa.float64())
+    ROW_BYTES = 12
 
-    @cached_property
-    def _of_word(self) -> Callable[[str], float]:
-        backoffs = {gram[:-1]: ratio for gram, ratio in self.ratios.items() if gram.endswith(_UNSEEN)}
-        ratios, reach = self.ratios, self.order - 1
+    digests: np.ndarray
+    ratios: np.ndarray
+    order: int
+    by_word: dict[str, float] = field(default_factory=dict)
 
-        @lru_cache(_CACHED_WORDS)
-        def of_word(word: str) -> float:
-            total, context = 0.0, _START
-            for character in word + _END:
-                gram = context + character
-                if context in backoffs:
-                    total += ratios.get(gram, backoffs[context])
-                context = gram[-reach:]
-            return total
+    @classmethod
+    def collect(cls, ratios: DataFrame, order: int) -> _RatioTable:
+        table = ratios.select(F.xxhash64("gram"), F.col("log_ratio").cast("float")).toArrow()
+        # A neutral last entry gives every search a place to end.
+        digests = np.append(table[0].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
+        by_digest = np.argsort(digests)
+        return cls(digests[by_digest], np.append(table[1].to_numpy(), np.float32(0))[by_digest], order)
 
-        return of_word
+    def per_word(self, texts: pa.Array) -> pa.Array:
+        if len(self.by_word) > _CACHED_WORDS:
+            self.by_word.clear()
+        split = list(_split(texts))
+        if new := list(set().union(*split).difference(self.by_word)):
+            self.by_word.update(zip(new, self._of_words(new)))
+        return pa.array([sum(map(self.by_word.get, words)) / max(len(words), 1) for words in split], pa.float64())
+
+    def _of_words(self, words: list[str]) -> list[float]:
+        def grams() -> Iterator[str]:
+            reach = self.order - 1
+            for word in words:
+                gram = _START
+                for character in word + _END:
+                    yield (gram := gram[-reach:] + character)
+
+        ratios, unseen = self._find(grams())
+        ratios[unseen], _ = self._find(gram[:-1] + _UNSEEN for gram in compress(grams(), unseen.tolist()))
+        starts = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
+        return np.add.reduceat(ratios, starts, dtype=np.float64).tolist()
+
+    def _find(self, grams: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each gram, 0 where it has none, and which grams have none."""
+        wanted = np.fromiter((xxh64_intdigest(gram.encode(), _SPARK_HASH_SEED) for gram in grams), np.uint64)
+        places = np.searchsorted(self.digests, wanted)
+        missing = self.digests[places] != wanted
+        return np.where(missing, 0, self.ratios[places]), missing
 
 
 def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
@@ -169,7 +195,7 @@ def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
     )
     grams = cut_lineage(grams)
     toxic, ordinary = (F.col(name)["own"] + F.col(name)["spare"] * F.col("shared") for name in _CLASSES)
-    seen = grams.join(_shared_backoff(grams, counts, smoothing), "gram").select("gram", F.log(toxic / ordinary))
+    seen = _shared_backoff(grams, counts, smoothing).select("gram", F.log(toxic / ordinary))
     unseen = grams.groupBy(_unseen_after(F.col("context"))).agg(
         F.log(F.max("toxic.spare") / F.max("ordinary.spare"))
     )
@@ -177,27 +203,61 @@ def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
 
 
 def _class_counts(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """Each class's counts scaled to the size of the pool, or the pooled count unless the gram is ``distinctive``."""
+    """Each class's counts scaled to the size of the pool, and shrunk towards it. ``distinctive`` if they differ."""
     totals = counts.agg(*(F.sum(name) for name in _CLASSES)).first()
     if not all(totals):
         return counts.withColumn("distinctive", F.lit(False))
     pooled = F.col("toxic") + F.col("ordinary")
     scaled = {name: F.col(name) * (sum(totals) / total) for name, total in zip(_CLASSES, totals)}
     evidence = 2 * sum(F.coalesce(F.col(name) * F.log(scaled[name] / pooled), F.lit(0.0)) for name in _CLASSES)
-    distinctive = (scaled["toxic"] >= smoothing.min_ratio * scaled["ordinary"]) & (evidence >= smoothing.min_evidence)
-    separate = [F.when(distinctive, scaled[name]).otherwise(pooled).alias(name) for name in _CLASSES]
-    return counts.select("gram", distinctive.alias("distinctive"), *separate)
+    excess = scaled["toxic"] - scaled["ordinary"]
+    lopsided = F.least(F.try_divide(excess, max(smoothing.min_ratio - 1, 0) * scaled["ordinary"]), F.lit(1.0))
+    attested = F.least(F.try_divide(F.abs(evidence), F.lit(smoothing.min_evidence)), F.lit(1.0))
+    weight = F.when(excess > 0, (lopsided * attested) ** smoothing.shrinkage).otherwise(0)
+    weighted = counts.withColumn("weight", weight)
+    separate = [(pooled + F.col("weight") * (scaled[name] - pooled)).alias(name) for name in _CLASSES]
+    return weighted.select("gram", (F.col("weight") > 0).alias("distinctive"), *separate)
 
 
 def _shared_backoff(wanted: DataFrame, counts: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """(gram, shared): the interpolated probability of a wanted gram's last character under all lower orders.
+    """The ``wanted`` grams with ``shared``: the interpolated probability of the last character under all lower orders.
 
-    A lower-order gram counts the distinct characters that precede it in any example.
+    A lower-order gram counts the distinct characters that precede it in any example. The long endings
+    of a gram have its stem, as do their siblings, so they are counted in its bucket without being shuffled.
     """
-    extensions = counts.select(F.explode(_endings("gram", 1)).alias("ending")).where(F.length("ending") > 1).distinct()
+    tail = F.right("gram", F.lit(_STEM + 1))
+    short = _short_orders(cut_lineage(counts.select(tail.alias("gram")).distinct()), smoothing).toDF("tail", "lower")
+    buckets = counts.select("gram", F.pmod(F.xxhash64(F.left(tail, F.lit(_STEM))), F.lit(_BUCKETS)).alias("bucket"))
+    long = buckets.groupBy("bucket").applyInArrow(
+        lambda rows: _long_orders(rows["gram"].combine_chunks(), smoothing), "gram string, own double, spare double"
+    )
+    both = lookup(wanted.join(long, "gram").withColumn("tail", tail), short, "tail", "inner")
+    return both.select(*wanted.columns, (F.col("own") + F.col("spare") * F.col("lower")).alias("shared"))
+
+
+def _long_orders(grams: pa.Array, smoothing: Smoothing) -> pa.Table:
+    """Each gram's ``own`` probability under the lower orders above the stem's length, and the ``spare`` mass left."""
+    own, spare, lengths = np.zeros(len(grams)), np.ones(len(grams)), pc.utf8_length(grams).to_numpy()
+    for length in range(_STEM + 1, lengths.max()):
+        longer = lengths > length
+        extensions = pc.utf8_slice_codeunits(grams.filter(longer), -length - 1).dictionary_encode()
+        endings = pc.utf8_slice_codeunits(extensions.dictionary, 1).dictionary_encode()
+        contexts = pc.utf8_slice_codeunits(endings.dictionary, 0, length - 1).dictionary_encode().indices.to_numpy()
+        continuations = np.bincount(endings.indices.to_numpy())
+        ending = endings.indices.take(extensions.indices).to_numpy()
+        total = np.bincount(contexts, continuations)[contexts[ending]]
+        left = smoothing.discount * np.bincount(contexts)[contexts[ending]] / total
+        own[longer] = np.maximum(continuations[ending] - smoothing.discount, 0) / total + left * own[longer]
+        spare[longer] *= left
+    return pa.table({"gram": grams, "own": own, "spare": spare})
+
+
+def _short_orders(tails: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """(gram, shared) for the last few characters of all grams, whose endings cross the buckets."""
+    extensions = tails.select(F.explode(_endings("gram", 1)).alias("ending")).where(F.length("ending") > 1).distinct()
     continuations = extensions.groupBy(F.substring("ending", 2, smoothing.order).alias("ending")).count()
     level = _discounted("count", Window.partitionBy(_context("ending")), smoothing)
-    steps = wanted.select("gram", F.explode(_endings("gram", 2)).alias("ending"))
+    steps = tails.select("gram", F.explode(_endings("gram", 2)).alias("ending"))
     shortest_first = F.sort_array(F.collect_list(F.struct(F.length("ending"), "level")))["level"]
     shared = F.aggregate(shortest_first, F.lit(1 / _CODE_POINTS), lambda lower, at: at["own"] + at["spare"] * lower)
     levels = continuations.select("ending", level.alias("level"))
@@ -208,7 +268,7 @@ def _discounted(count: str, siblings: Window, smoothing: Smoothing) -> Column:
     """A gram's ``own`` discounted probability, and the ``spare`` mass that its context leaves to lower orders."""
     total = F.sum(count).over(siblings)
     own = F.try_divide(F.greatest(F.col(count) - smoothing.discount, F.lit(0.0)), total)
-    spare = F.try_divide(smoothing.discount * F.count_if(F.col(count) > 0).over(siblings), total)
+    spare = F.try_divide(F.sum(F.least(F.col(count), F.lit(smoothing.discount))).over(siblings), total)
     return F.struct(F.coalesce(own, F.lit(0.0)).alias("own"), F.coalesce(spare, F.lit(1.0)).alias("spare"))
 
 

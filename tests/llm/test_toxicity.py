@@ -49,14 +49,17 @@ def plain_model(examples):
     for gram, total in pooled.items():
         scaled = [own[gram] * pooled.total() / own.total() for own in counts]
         evidence = 2 * sum(own[gram] * math.log(size / total) for own, size in zip(counts, scaled) if size)
-        if evidence >= SMOOTHING.min_evidence and scaled[1] >= SMOOTHING.min_ratio * scaled[0]:
-            by_class[0][gram], by_class[1][gram] = scaled
+        if scaled[1] > scaled[0]:
+            lopsided = min((scaled[1] / scaled[0] - 1) / (SMOOTHING.min_ratio - 1), 1) if scaled[0] else 1
+            weight = (lopsided * min(evidence / SMOOTHING.min_evidence, 1)) ** SMOOTHING.shrinkage
+            by_class[0][gram], by_class[1][gram] = (weight * size + (1 - weight) * total for size in scaled)
 
     def chance(gram, table):
         lower = chance(gram[1:], continuations) if len(gram) > 1 else 1 / 0x110000
         siblings = [count for other, count in table.items() if other[:-1] == gram[:-1] and count]
         own = max(table.get(gram, 0) - SMOOTHING.discount, 0)
-        return (own + SMOOTHING.discount * len(siblings) * lower) / sum(siblings) if siblings else lower
+        spare = sum(min(count, SMOOTHING.discount) for count in siblings)
+        return (own + spare * lower) / sum(siblings) if siblings else lower
 
     return lambda gram, label: chance(gram, by_class[label])
 
@@ -97,3 +100,23 @@ def test_held_out_documents_are_classified(spark):
     )
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+
+
+def test_a_rare_insult_gains_evidence_with_every_example(spark):
+    chance, insults = random.Random(3), ["qjx", "wvq", "xfj"]
+    texts = [f"{prose(chance, 60)} {' '.join(insults[number:])}" for number in range(75)]
+    labels = frame(spark, LABELS, [(number, int(number < 15)) for number in range(75)])
+    scored = fit_toxicity(documents(spark, texts), labels).score(documents(spark, insults))
+    once, twice, thrice = column(scored, "log_ratio", "row.doc_id")
+    assert 0 < once < twice < thrice and thrice > 1
+
+
+def test_long_grams_equal_the_recursive_definition(spark, examples, monkeypatch):
+    monkeypatch.setitem(globals(), "SMOOTHING", Smoothing())
+    examples = [*examples, ("größtako 𐐨𐐩takomi", 1), ("größtami", 0)]
+    labels = frame(spark, LABELS, list(enumerate(label for _, label in examples)))
+    fitted = fit_toxicity(documents(spark, [text for text, _ in examples]), labels)
+    chance, texts = plain_model(examples), [*examples[0][0].split()[::5], "größtako", "größtami", "𐐨𐐩takomi"]
+    expected = [sum(math.log(chance(gram, 1) / chance(gram, 0)) for gram in grams_of(word)) for word in texts]
+    found = column(fitted.score(documents(spark, texts)), "log_ratio", "row.doc_id")
+    assert found == pytest.approx(expected)
