@@ -13,19 +13,19 @@ All counting is done by Spark over all examples.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from itertools import compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from assayline.llm.bloom import BloomFilter, likely_matches
 from assayline.llm.workers import map_texts, whole_text
-from assayline.operators.skew import broadcast_if_small, fits_broadcast, lookup, stack
+from assayline.operators.skew import broadcast_rows, fits_broadcast, lookup, stack
 from assayline.runtime import cut_lineage
 
 _WORD = re.compile(r"\w+")
@@ -34,7 +34,10 @@ _START, _END, _UNSEEN = "^", "$", "?"
 _CLASSES = ("toxic", "ordinary")
 _CODE_POINTS = 0x110000
 _CACHED_WORDS = 1 << 18
-_SPARK_HASH_SEED = 42
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# A gram as it is looked up: the digest of its context, and the code point of its last character.
+_GRAM_KEY = "struct<context: bigint, character: bigint>"
+_ARROW_GRAM_KEY = pa.struct({"context": pa.int64(), "character": pa.int64()})
 # Grams are dealt into buckets by this many last characters of their context.
 _STEM, _BUCKETS = 3, 1024
 
@@ -58,7 +61,10 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``ratios`` holds (gram, log_ratio) wherever the two models differ; a logistic curve makes scores of them."""
+    """``ratios`` holds (gram, log_ratio, uses) wherever the two models differ; a logistic curve makes scores of them.
+
+    ``uses`` tells how common the gram's context is. It decides where a ratio is looked up, and changes no score.
+    """
 
     ratios: DataFrame
     order: int
@@ -69,33 +75,21 @@ class ToxicityModel:
         """Every input row as the struct ``row``, with the ``log_ratio`` per word and a ``score`` from 0 to 1.
 
         Null and empty texts, and others without a word, have log ratio 0 like any text without evidence.
-        A model of measured small size is broadcast. A larger one is joined, with the same result in single precision.
+        The commonest contexts are broadcast, as many as fit. Any others are joined, with the same result.
         """
-        small = fits_broadcast(self.ratios, _RatioTable.ROW_BYTES)
-        rated = (self._rate_in_place if small else self._rate_by_join)(documents, text)
+        common, rare = _common_and_rare(self.ratios)
+        table = documents.sparkSession.sparkContext.broadcast(_RatioTable.collect(common, rare, self.order))
+        sums = map_texts(text, lambda texts: table.value.sums(texts), _RatioTable.SUMS)
+        if rare is None:
+            summed = documents.select(F.struct("*").alias("row"), sums.alias("sums")).select("row", "sums.*")
+        else:
+            digest = F.unhex(F.md5(whole_text(text))).alias("digest")
+            totals = _with_rare_grams(documents.select(digest, sums.alias("sums")), rare)
+            summed = _beside_rows(totals, documents, digest)
+        rated = summed.select("row", (F.col("total") / F.greatest("words", F.lit(1))).alias("log_ratio"))
         logit = self.slope * _evidence(F.col("log_ratio")) + self.intercept
         return rated.withColumn("score", 1 / (1 + F.exp(-logit)))
 
-    def _rate_in_place(self, documents: DataFrame, text: str) -> DataFrame:
-        shared = documents.sparkSession.sparkContext.broadcast(_RatioTable.collect(self.ratios, self.order))
-        log_ratio = map_texts(text, lambda texts: shared.value.per_word(texts), "double")
-        return documents.select(F.struct("*").alias("row"), log_ratio.alias("log_ratio"))
-
-    def _rate_by_join(self, documents: DataFrame, text: str) -> DataFrame:
-        rows = documents.select(F.struct("*").alias("row"), F.unhex(F.md5(whole_text(text))).alias("digest"))
-        texts = rows.select("digest", F.col("row")[text].alias("text")).dropDuplicates(["digest"])
-        uses = texts.select("digest", F.explode(_words("text", list)).alias("word")).groupBy("digest", "word").count()
-        grams = uses.select("word").distinct().select("word", F.explode(_grams("word", self.order)).alias("gram"))
-        seen = lookup(grams, self.ratios, "gram").withColumn("unseen", _unseen_after(_context("gram")))
-        words = (
-            lookup(seen, self.ratios.toDF("unseen", "backoff_ratio"), "unseen")
-            .groupBy("word")
-            .agg(F.sum(F.coalesce("log_ratio", "backoff_ratio")).alias("log_ratio"))
-        )
-        per_word = F.sum(F.col("count") * F.col("log_ratio")) / F.sum("count")
-        means = lookup(uses, words.dropna(), "word").groupBy("digest").agg(per_word.alias("log_ratio"))
-        return lookup(rows, means, "digest").select("row", F.coalesce("log_ratio", F.lit(0.0)).alias("log_ratio"))
-
 
 def fit_toxicity(
     documents: DataFrame,
@@ -112,65 +106,157 @@ def fit_toxicity(
     """
     marks = labels.select(F.col(key).alias("id"), F.col(label).cast("boolean").alias("toxic")).dropna()
     marks = cut_lineage(marks.groupBy("id").agg(F.max("toxic").alias("toxic")))
-    examples = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(broadcast_if_small(marks), "id")
-    counts = cut_lineage(_gram_counts(examples, smoothing.order))
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    if fits_broadcast(marks):
+        marks = F.broadcast(marks)
+        texts = texts.join(marks, "id", "left_semi")
+    else:
+        texts = likely_matches(texts, marks, "id")
+    counts = cut_lineage(_gram_counts(texts.join(marks, "id"), smoothing.order))
     model = ToxicityModel(cut_lineage(_log_ratios(counts, smoothing)), smoothing.order)
 
     # The evidence is logarithmic, so its rounded values are a few hundred however many examples there are.
     evidence = F.round(_evidence(F.col("log_ratio")), 1)
-    histogram = model.score(examples).groupBy(evidence).agg(F.count_if("row.toxic"), F.count("*"))
+    examples = model.score(texts).select("row.id", "log_ratio").join(marks, "id")
+    histogram = examples.groupBy(evidence).agg(F.count_if("toxic"), F.count("*"))
     slope, intercept = _logistic_curve(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
     return replace(model, slope=slope, intercept=intercept)
 
 
 @dataclass
 class _RatioTable:
-    """The ratios in a worker's memory, sorted by the 64-bit digests of their grams."""
+    """The common ratios in a worker's memory, sorted by the 64-bit digests of their grams.
+
+    ``rare_contexts`` tells which of the other grams are worth looking up in the rest of the model.
+    """
 
     ROW_BYTES = 12
+    SUMS = f"struct<total: double, words: bigint, rare: array<{_GRAM_KEY}>>"
 
     digests: np.ndarray
     ratios: np.ndarray
+    rare_contexts: BloomFilter | None
     order: int
     by_word: dict[str, float] = field(default_factory=dict)
+    rare_by_word: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
 
     @classmethod
-    def collect(cls, ratios: DataFrame, order: int) -> _RatioTable:
-        table = ratios.select(F.xxhash64("gram"), F.col("log_ratio").cast("float")).toArrow()
+    def collect(cls, common: DataFrame, rare: DataFrame | None, order: int) -> _RatioTable:
+        table = common.select(F.col("context").bitwiseXOR(F.col("character")), "log_ratio").toArrow()
         # A neutral last entry gives every search a place to end.
-        digests = np.append(table[0].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
-        by_digest = np.argsort(digests)
-        return cls(digests[by_digest], np.append(table[1].to_numpy(), np.float32(0))[by_digest], order)
+        digests = np.append(table[0].to_numpy(), np.iinfo(np.int64).max)
+        ratios, by_digest = np.append(table[1].to_numpy(), np.float32(0)), np.argsort(digests)
+        rare_contexts = None if rare is None else BloomFilter.collect(rare, F.col("context"))
+        return cls(digests[by_digest], ratios[by_digest], rare_contexts, order)
 
-    def per_word(self, texts: pa.Array) -> pa.Array:
+    def sums(self, texts: pa.Array) -> pa.Array:
+        """Per text, the ``total`` of its common grams' ratios, its number of ``words``, and its ``rare`` grams."""
         if len(self.by_word) > _CACHED_WORDS:
             self.by_word.clear()
-        split = list(_split(texts))
+            self.rare_by_word.clear()
+        split, pending = list(_split(texts)), self.rare_by_word
         if new := list(set().union(*split).difference(self.by_word)):
-            self.by_word.update(zip(new, self._of_words(new)))
-        return pa.array([sum(map(self.by_word.get, words)) / max(len(words), 1) for words in split], pa.float64())
-
-    def _of_words(self, words: list[str]) -> list[float]:
-        def grams() -> Iterator[str]:
-            reach = self.order - 1
-            for word in words:
-                gram = _START
-                for character in word + _END:
-                    yield (gram := gram[-reach:] + character)
-
-        ratios, unseen = self._find(grams())
-        ratios[unseen], _ = self._find(gram[:-1] + _UNSEEN for gram in compress(grams(), unseen.tolist()))
-        starts = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
-        return np.add.reduceat(ratios, starts, dtype=np.float64).tolist()
-
-    def _find(self, grams: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+            self._rate_words(new)
+        totals = pa.array([sum(map(self.by_word.get, words)) for words in split], pa.float64())
+        rare = [list(chain(*filter(None, map(pending.get, words)))) if pending else [] for words in split]
+        columns = [totals, pa.array(map(len, split), pa.int64()), pa.array(rare, pa.list_(_ARROW_GRAM_KEY))]
+        return pa.StructArray.from_arrays(columns, ["total", "words", "rare"])
+
+    def _rate_words(self, words: list[str]) -> None:
+        codes = _code_points(_START + (_END + _START).join(words) + _END)
+        is_start = codes == ord(_START)
+        starts, places = np.flatnonzero(is_start), np.flatnonzero(~is_start)
+        owners = np.cumsum(is_start)[places] - 1
+        contexts = _context_digests(codes, places, np.minimum(places - starts[owners], self.order - 1))
+        characters = codes[places]
+        ratios, missing = self._find(contexts ^ characters)
+        unseen = np.flatnonzero(missing)
+        ratios[unseen], missing = self._find(contexts[unseen] ^ ord(_UNSEEN))
+        if self.rare_contexts is not None:
+            unknown, pending = unseen[missing], {}
+            rare = unknown[self.rare_contexts.may_hold(contexts[unknown])]
+            for owner, gram in zip(owners[rare].tolist(), zip(contexts[rare].tolist(), characters[rare].tolist())):
+                pending.setdefault(words[owner], []).append(gram)
+            self.rare_by_word.update(pending)
+        self.by_word.update(zip(words, np.bincount(owners, ratios).tolist()))
+
+    def _find(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ratio of each gram, 0 where it has none, and which grams have none."""
-        wanted = np.fromiter((xxh64_intdigest(gram.encode(), _SPARK_HASH_SEED) for gram in grams), np.uint64)
-        places = np.searchsorted(self.digests, wanted)
-        missing = self.digests[places] != wanted
+        distinct, positions = np.unique(digests, return_inverse=True)
+        places = np.searchsorted(self.digests, distinct)[positions]
+        missing = self.digests[places] != digests
         return np.where(missing, 0, self.ratios[places]), missing
 
 
+def _common_and_rare(ratios: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(context, character, log_ratio) for the commonest contexts that fit a broadcast, and for the rest if any."""
+    # The bands are logarithmic, so they are a few hundred however large the model is.
+    band = F.floor(8 * F.log1p("uses")).alias("band")
+    key = map_texts("gram", _gram_keys, _GRAM_KEY).alias("key")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select(key, F.col("log_ratio").cast("float")).select("key.*", "log_ratio")
+
+    room = broadcast_rows(_RatioTable.ROW_BYTES)
+    for number, size in sorted(ratios.groupBy(band).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return keyed(ratios.where(band > number)), keyed(ratios.where(band <= number))
+    return keyed(ratios), None
+
+
+def _with_rare_grams(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """(digest, total, words): the ``sums`` of the texts, completed by the ``rare`` ratios.
+
+    Only the keys of rare grams are shuffled. Copies of a text add up in both sums, which leaves their quotient alone.
+    """
+    grams = texts.select("digest", "sums.total", "sums.words", F.posexplode_outer("sums.rare").alias("place", "gram"))
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    wanted = grams.select(
+        "digest",
+        # Texts without rare grams would otherwise all meet under a null key.
+        F.coalesce("gram.context", F.xxhash64("digest")).alias("context"),
+        "gram.character",
+        *(F.when(is_first, F.col(name)).alias(name) for name in ("total", "words")),
+    )
+    followers = F.map_from_entries(F.collect_list(F.struct("character", "log_ratio"))).alias("followers")
+    seen, unseen = (F.try_element_at("followers", last) for last in ("character", F.lit(ord(_UNSEEN)).cast("bigint")))
+    ratio = F.when(F.col("character").isNotNull(), F.coalesce(seen, unseen))
+    total = F.sum("total") + F.coalesce(F.sum(ratio), F.lit(0.0))
+    found = lookup(wanted, rare.groupBy("context").agg(followers), "context")
+    return found.groupBy("digest").agg(total.alias("total"), F.sum("words").alias("words"))
+
+
+def _beside_rows(totals: DataFrame, documents: DataFrame, digest: Column) -> DataFrame:
+    """(row, total, words). The struct is built after the join, which thus shuffles only the columns that are read."""
+    names = {f"column{place}": name for place, name in enumerate(documents.columns)}
+    row = F.struct(*(F.col(numbered).alias(name) for numbered, name in names.items())).alias("row")
+    return lookup(documents.select(digest, "*").toDF("digest", *names), totals, "digest").select(row, "total", "words")
+
+
+def _gram_keys(grams: pa.Array) -> pa.Array:
+    codes, lengths = _code_points("".join(grams.to_pylist())), pc.utf8_length(grams).to_numpy()
+    lasts = np.cumsum(lengths) - 1
+    contexts = _context_digests(codes, lasts, lengths - 1)
+    return pa.StructArray.from_arrays([contexts, codes[lasts]], _ARROW_GRAM_KEY.names)
+
+
+def _context_digests(codes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each place, a 64-bit digest of as many code points before it as ``lengths`` says."""
+    # A digest stays 0 until its context begins, so it does not depend on the lengths of the others.
+    digests = np.zeros(len(places), np.uint64)
+    for back in range(lengths.max(), 0, -1):
+        digests ^= (codes.take(places - back, mode="clip") * (back <= lengths)).view(np.uint64)
+        for shift in (32, 29):
+            digests *= _MIXER
+            digests ^= digests >> shift
+    return digests.view(np.int64)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+
+
 def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     """(gram, toxic, ordinary). A word counts once per example, so that one ranting text cannot make it toxic."""
     words = (
@@ -186,28 +272,29 @@ def _log_ratios(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
     """log P(toxic) - log P(ordinary) for each character after a context in which the two models differ."""
     # A context has at most one row per character, so these windows are bounded by the alphabet.
     siblings = Window.partitionBy("context")
+    uses = F.sum("pooled").over(siblings).alias("uses")
     grams = (
         _class_counts(counts, smoothing)
         .withColumn("context", _context("gram"))
         .withColumn("differs", F.max("distinctive").over(siblings))
         .where("differs")
-        .select("gram", "context", *(_discounted(name, siblings, smoothing).alias(name) for name in _CLASSES))
+        .select("gram", "context", uses, *(_discounted(name, siblings, smoothing).alias(name) for name in _CLASSES))
     )
     grams = cut_lineage(grams)
     toxic, ordinary = (F.col(name)["own"] + F.col(name)["spare"] * F.col("shared") for name in _CLASSES)
-    seen = _shared_backoff(grams, counts, smoothing).select("gram", F.log(toxic / ordinary))
+    seen = _shared_backoff(grams, counts, smoothing).select("gram", F.log(toxic / ordinary), "uses")
     unseen = grams.groupBy(_unseen_after(F.col("context"))).agg(
-        F.log(F.max("toxic.spare") / F.max("ordinary.spare"))
+        F.log(F.max("toxic.spare") / F.max("ordinary.spare")), F.max("uses")
     )
-    return stack(seen.toDF("gram", "log_ratio"), unseen.toDF("gram", "log_ratio"))
+    return stack(seen.toDF("gram", "log_ratio", "uses"), unseen.toDF("gram", "log_ratio", "uses"))
 
 
 def _class_counts(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
     """Each class's counts scaled to the size of the pool, and shrunk towards it. ``distinctive`` if they differ."""
     totals = counts.agg(*(F.sum(name) for name in _CLASSES)).first()
-    if not all(totals):
-        return counts.withColumn("distinctive", F.lit(False))
     pooled = F.col("toxic") + F.col("ordinary")
+    if not all(totals):
+        return counts.withColumns({"distinctive": F.lit(False), "pooled": pooled})
     scaled = {name: F.col(name) * (sum(totals) / total) for name, total in zip(_CLASSES, totals)}
     evidence = 2 * sum(F.coalesce(F.col(name) * F.log(scaled[name] / pooled), F.lit(0.0)) for name in _CLASSES)
     excess = scaled["toxic"] - scaled["ordinary"]
@@ -216,7 +303,7 @@ def _class_counts(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
     weight = F.when(excess > 0, (lopsided * attested) ** smoothing.shrinkage).otherwise(0)
     weighted = counts.withColumn("weight", weight)
     separate = [(pooled + F.col("weight") * (scaled[name] - pooled)).alias(name) for name in _CLASSES]
-    return weighted.select("gram", (F.col("weight") > 0).alias("distinctive"), *separate)
+    return weighted.select("gram", (F.col("weight") > 0).alias("distinctive"), pooled.alias("pooled"), *separate)
 
 
 def _shared_backoff(wanted: DataFrame, counts: DataFrame, smoothing: Smoothing) -> DataFrame:

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from assayline.llm import workers
+from assayline.llm.queries import held_out
+from assayline.llm.toxicity import fit_toxicity
+from assayline.operators import skew
 from assayline.runtime import cut_lineage
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings, shuffled_bytes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 CLEAN, UNKNOWN, TOXIC, COPIES = range(60), range(60, 64), range(100, 130), range(200, 202)
@@ -95,3 +98,21 @@ def test_slices_cover_all_texts_within_their_bounds(monkeypatch):
     monkeypatch.setattr(workers, "SLICE_ROWS", 3)
     texts = pa.array(["", "", "", "", "12345", "123456", "x" * 50, "é"])
     assert [(part.start, part.stop) for part in workers.slices(texts)] == [(0, 3), (3, 5), (5, 6), (6, 7), (7, 8)]
+
+
+def test_a_toxicity_model_beyond_a_broadcast_shuffles_little_more_than_the_texts(spark, folder, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    unlabelled = [(1000 + key, prose(chance, 300), None, None) for key in range(4000)]
+    known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
+    known.union(frame(spark, DOCUMENTS, unlabelled)).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+
+    def kept():
+        return corpus_pipeline.drop_toxic(spark, docs, folder).collect()
+
+    expected = kept()
+    model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 12 * model.ratios.count() - 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_bytes(spark, lambda: assert_same_rows(kept(), expected))
+    assert shuffled < 1.5 * sum(len(text) for _, text, *_ in unlabelled)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -119,6 +120,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much the jobs that ``work`` runs write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(scala.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     """Both hold the same rows equally often, in any order. Doubles may differ by rounding alone."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
