@@ -10,7 +10,7 @@ from assayline.llm.queries import document_toxicity
 from assayline.llm.toxicity import Smoothing, fit_toxicity
 from assayline.operators import skew
 from tests.llm.corpus import column, documents, prose, words
-from tests.support import assert_same_rows, data_folder, frame
+from tests.support import assert_same_rows, data_folder, frame, settings, shuffled_bytes
 
 LABELS = "doc_id bigint, toxic int"
 SMOOTHING = Smoothing(order=4)
@@ -120,3 +120,33 @@ def test_long_grams_equal_the_recursive_definition(spark, examples, monkeypatch)
     expected = [sum(math.log(chance(gram, 1) / chance(gram, 0)) for gram in grams_of(word)) for word in texts]
     found = column(fitted.score(documents(spark, texts)), "log_ratio", "row.doc_id")
     assert found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 600, 1500])
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, model, monkeypatch, broadcast_bytes):
+    chance = random.Random(4)
+    texts = [insulting(chance, 30) for _ in range(20)]
+    rows = documents(spark, [*texts, *texts[:3], "grokxyz é", None, "", "?!"])
+    expected = model.score(rows).collect()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    assert model.ratios.count() * 12 > broadcast_bytes
+    assert_same_rows(model.score(rows), expected)
+
+
+def test_unlabelled_texts_are_not_shuffled_when_labels_and_model_outgrow_a_broadcast(
+    spark, examples, tmp_path, monkeypatch
+):
+    chance = random.Random(5)
+    filler = ["".join(chance.choices("!#%&()*+,-./:;<=>@", k=20_000)) for _ in range(200)]
+    texts = [*(text for text, _ in examples), *(f"{insulting(chance, 5)} {signs}" for signs in filler)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents"))
+    rows = spark.read.parquet(str(tmp_path / "documents"))
+    labels = frame(spark, "doc_id int, toxic int", enumerate(label for _, label in examples))
+
+    def scores():
+        return fit_toxicity(rows, labels, smoothing=SMOOTHING).score(rows).select("row.doc_id", "score").collect()
+
+    expected = scores()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1500)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: assert_same_rows(scores(), expected)) < sum(map(len, texts)) / 4
