@@ -82,9 +82,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learned from the labels that are not held out."""
     documents = _texts(spark, folder).select("doc_id", "text")
     model = fit_toxicity(documents, TableFolder(spark, folder).read("labels").where(~held_out()))
-    return model.score(documents).select(
-        "row.doc_id",
-        held_out("row.doc_id").alias("held_out"),
+    # Selecting each column once, ahead of any other use, lets Spark drop the texts as soon as they are scored.
+    scored = model.score(documents).select("row.doc_id", "score", "log_ratio")
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "log_ratio",

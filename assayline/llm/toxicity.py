@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from assayline.llm.bloom import BloomFilter, likely_matches
 from assayline.llm.workers import map_texts, whole_text
-from assayline.operators.skew import broadcast_rows, fits_broadcast, lookup, stack
-from assayline.runtime import cut_lineage
+from assayline.operators.skew import broadcast_rows, fits_broadcast, lookup, row_salt, stack
+from assayline.runtime import cut_lineage, short_lived_shuffles
 
 _WORD = re.compile(r"\w+")
 # Marks for the start and end of a word, and for any character not seen after a context. Words hold none.
@@ -38,6 +39,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # A gram as it is looked up: the digest of its context, and the code point of its last character.
 _GRAM_KEY = "struct<context: bigint, character: bigint>"
 _ARROW_GRAM_KEY = pa.struct({"context": pa.int64(), "character": pa.int64()})
+_PACKED_GRAM_KEY = np.dtype([("context", "<i8"), ("character", "<i4")])
+# What is not broadcast is cut into shards of about this many ratios, of which a task holds one.
+_SHARD_ROWS = 1 << 21
 # Grams are dealt into buckets by this many last characters of their context.
 _STEM, _BUCKETS = 3, 1024
 
@@ -75,20 +79,23 @@ class ToxicityModel:
         """Every input row as the struct ``row``, with the ``log_ratio`` per word and a ``score`` from 0 to 1.
 
         Null and empty texts, and others without a word, have log ratio 0 like any text without evidence.
-        The commonest contexts are broadcast, as many as fit. Any others are joined, with the same result.
+        The commonest contexts are broadcast, as many as fit. Any others are looked up in shards, with the same result.
         """
-        common, rare = _common_and_rare(self.ratios)
-        table = documents.sparkSession.sparkContext.broadcast(_RatioTable.collect(common, rare, self.order))
-        sums = map_texts(text, lambda texts: table.value.sums(texts), _RatioTable.SUMS)
-        if rare is None:
-            summed = documents.select(F.struct("*").alias("row"), sums.alias("sums")).select("row", "sums.*")
-        else:
+        common, rare, shards = _common_and_rare(self.ratios)
+        table = documents.sparkSession.sparkContext.broadcast(_RatioTable.collect(common, rare, shards, self.order))
+        sums = map_texts(text, lambda texts: table.value.sums(texts), _RatioTable.SUMS).alias("sums")
+        names = {f"column{place}": name for place, name in enumerate(documents.columns)}
+        if shards:
             digest = F.unhex(F.md5(whole_text(text))).alias("digest")
-            totals = _with_rare_grams(documents.select(digest, sums.alias("sums")), rare)
-            summed = _beside_rows(totals, documents, digest)
-        rated = summed.select("row", (F.col("total") / F.greatest("words", F.lit(1))).alias("log_ratio"))
+            totals = _with_rare_grams(documents.select(digest, sums), rare, shards)
+            summed = lookup(documents.select(digest, "*").toDF("digest", *names), totals, "digest")
+        else:
+            summed = documents.select(sums, "*").toDF("sums", *names).select(*names, "sums.*")
+        rated = summed.select(*names, (F.col("total") / F.greatest("words", F.lit(1))).alias("log_ratio"))
         logit = self.slope * _evidence(F.col("log_ratio")) + self.intercept
-        return rated.withColumn("score", 1 / (1 + F.exp(-logit)))
+        # The struct is built last, so that Spark can keep the columns that nobody selects out of the join.
+        row = F.struct(*(F.col(numbered).alias(name) for numbered, name in names.items()))
+        return rated.select(row.alias("row"), "log_ratio", (1 / (1 + F.exp(-logit))).alias("score"))
 
 
 def fit_toxicity(
@@ -112,42 +119,67 @@ def fit_toxicity(
         texts = texts.join(marks, "id", "left_semi")
     else:
         texts = likely_matches(texts, marks, "id")
-    counts = cut_lineage(_gram_counts(texts.join(marks, "id"), smoothing.order))
-    model = ToxicityModel(cut_lineage(_log_ratios(counts, smoothing)), smoothing.order)
-
-    # The evidence is logarithmic, so its rounded values are a few hundred however many examples there are.
-    evidence = F.round(_evidence(F.col("log_ratio")), 1)
-    examples = model.score(texts).select("row.id", "log_ratio").join(marks, "id")
-    histogram = examples.groupBy(evidence).agg(F.count_if("toxic"), F.count("*"))
-    slope, intercept = _logistic_curve(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
+    with short_lived_shuffles(documents.sparkSession):
+        counts = cut_lineage(_gram_counts(texts.join(marks, "id"), smoothing.order))
+        model = ToxicityModel(cut_lineage(_log_ratios(counts, smoothing)), smoothing.order)
+
+        # The evidence is logarithmic, so its rounded values are a few hundred however many examples there are.
+        evidence = F.round(_evidence(F.col("log_ratio")), 1)
+        examples = model.score(texts).select("row.id", "log_ratio").join(marks, "id")
+        histogram = examples.groupBy(evidence).agg(F.count_if("toxic"), F.count("*")).collect()
+    slope, intercept = _logistic_curve(np.array(sorted(histogram), float).reshape(-1, 3))
     return replace(model, slope=slope, intercept=intercept)
 
 
+class _Ratios:
+    """Ratios in a worker's memory, sorted by the 64-bit digests of their grams."""
+
+    def __init__(self, rows: pa.Table):
+        # A neutral last entry gives every search a place to end.
+        digests = np.append(rows["key"].to_numpy(), np.iinfo(np.int64).max)
+        ratios, by_digest = np.append(rows["log_ratio"].to_numpy(), np.float32(0)), np.argsort(digests)
+        self.digests, self.ratios = digests[by_digest], ratios[by_digest]
+
+    @staticmethod
+    def columns() -> list[Column]:
+        return [F.col("context").bitwiseXOR(F.col("character")).alias("key"), F.col("log_ratio")]
+
+    def rate(self, contexts: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each character after its context, and the places of unknown contexts, where it is 0."""
+        ratios, missing = self._find(contexts ^ characters)
+        unseen = np.flatnonzero(missing)
+        ratios[unseen], missing = self._find(contexts[unseen] ^ ord(_UNSEEN))
+        return ratios, unseen[missing]
+
+    def _find(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each gram, 0 where it has none, and which grams have none."""
+        distinct, positions = np.unique(digests, return_inverse=True)
+        places = np.searchsorted(self.digests, distinct)[positions]
+        missing = self.digests[places] != digests
+        return np.where(missing, 0, self.ratios[places]), missing
+
+
 @dataclass
 class _RatioTable:
-    """The common ratios in a worker's memory, sorted by the 64-bit digests of their grams.
+    """What every worker holds of a model: the ``common`` ratios, and the words that it has rated lately.
 
-    ``rare_contexts`` tells which of the other grams are worth looking up in the rest of the model.
+    ``rare_contexts`` tells which of the other grams are worth looking up in the ``shards``.
     """
 
     ROW_BYTES = 12
-    SUMS = f"struct<total: double, words: bigint, rare: array<{_GRAM_KEY}>>"
+    SUMS = "struct<total: double, words: bigint, rare: array<binary>>"
 
-    digests: np.ndarray
-    ratios: np.ndarray
+    common: _Ratios
     rare_contexts: BloomFilter | None
+    shards: int
     order: int
     by_word: dict[str, float] = field(default_factory=dict)
-    rare_by_word: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
+    rare_by_word: dict[str, bytes] = field(default_factory=dict)
 
     @classmethod
-    def collect(cls, common: DataFrame, rare: DataFrame | None, order: int) -> _RatioTable:
-        table = common.select(F.col("context").bitwiseXOR(F.col("character")), "log_ratio").toArrow()
-        # A neutral last entry gives every search a place to end.
-        digests = np.append(table[0].to_numpy(), np.iinfo(np.int64).max)
-        ratios, by_digest = np.append(table[1].to_numpy(), np.float32(0)), np.argsort(digests)
-        rare_contexts = None if rare is None else BloomFilter.collect(rare, F.col("context"))
-        return cls(digests[by_digest], ratios[by_digest], rare_contexts, order)
+    def collect(cls, common: DataFrame, rare: DataFrame, shards: int, order: int) -> _RatioTable:
+        rare_contexts = BloomFilter.collect(rare, F.col("context")) if shards else None
+        return cls(_Ratios(common.select(_Ratios.columns()).toArrow()), rare_contexts, shards, order)
 
     def sums(self, texts: pa.Array) -> pa.Array:
         """Per text, the ``total`` of its common grams' ratios, its number of ``words``, and its ``rare`` grams."""
@@ -158,10 +190,18 @@ class _RatioTable:
         if new := list(set().union(*split).difference(self.by_word)):
             self._rate_words(new)
         totals = pa.array([sum(map(self.by_word.get, words)) for words in split], pa.float64())
-        rare = [list(chain(*filter(None, map(pending.get, words)))) if pending else [] for words in split]
-        columns = [totals, pa.array(map(len, split), pa.int64()), pa.array(rare, pa.list_(_ARROW_GRAM_KEY))]
+        rare = [b"".join(filter(None, map(pending.get, words))) if pending else b"" for words in split]
+        columns = [totals, pa.array(map(len, split), pa.int64()), self._by_shard(rare)]
         return pa.StructArray.from_arrays(columns, ["total", "words", "rare"])
 
+    def _by_shard(self, rare: list[bytes]) -> pa.Array:
+        """Each text's packed grams, as one parcel for each shard."""
+        grams = np.frombuffer(b"".join(rare), _PACKED_GRAM_KEY)
+        owners = np.repeat(np.arange(len(rare)), [len(packed) // grams.itemsize for packed in rare])
+        numbers = owners * self.shards + grams["context"] % self.shards
+        parcels = _parcels(grams, numbers, len(rare) * self.shards)
+        return pa.ListArray.from_arrays(np.arange(len(rare) + 1) * self.shards, pa.array(parcels, pa.binary()))
+
     def _rate_words(self, words: list[str]) -> None:
         codes = _code_points(_START + (_END + _START).join(words) + _END)
         is_start = codes == ord(_START)
@@ -169,27 +209,25 @@ class _RatioTable:
         owners = np.cumsum(is_start)[places] - 1
         contexts = _context_digests(codes, places, np.minimum(places - starts[owners], self.order - 1))
         characters = codes[places]
-        ratios, missing = self._find(contexts ^ characters)
-        unseen = np.flatnonzero(missing)
-        ratios[unseen], missing = self._find(contexts[unseen] ^ ord(_UNSEEN))
+        ratios, unknown = self.common.rate(contexts, characters)
         if self.rare_contexts is not None:
-            unknown, pending = unseen[missing], {}
             rare = unknown[self.rare_contexts.may_hold(contexts[unknown])]
-            for owner, gram in zip(owners[rare].tolist(), zip(contexts[rare].tolist(), characters[rare].tolist())):
-                pending.setdefault(words[owner], []).append(gram)
-            self.rare_by_word.update(pending)
+            grams = np.empty(len(rare), _PACKED_GRAM_KEY)
+            grams["context"], grams["character"] = contexts[rare], characters[rare]
+            parcels = zip(words, _parcels(grams, owners[rare], len(words)))
+            self.rare_by_word.update((word, parcel) for word, parcel in parcels if parcel)
         self.by_word.update(zip(words, np.bincount(owners, ratios).tolist()))
 
-    def _find(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ratio of each gram, 0 where it has none, and which grams have none."""
-        distinct, positions = np.unique(digests, return_inverse=True)
-        places = np.searchsorted(self.digests, distinct)[positions]
-        missing = self.digests[places] != digests
-        return np.where(missing, 0, self.ratios[places]), missing
 
+def _parcels(grams: np.ndarray, numbers: np.ndarray, count: int) -> list[bytes]:
+    """``count`` parcels, each with the bytes of the grams that have its number."""
+    packed = grams[np.argsort(numbers, kind="stable")].tobytes()
+    ends = (np.cumsum(np.bincount(numbers, minlength=count)) * grams.itemsize).tolist()
+    return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
-def _common_and_rare(ratios: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """(context, character, log_ratio) for the commonest contexts that fit a broadcast, and for the rest if any."""
+
+def _common_and_rare(ratios: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """(context, character, log_ratio) for the commonest contexts that fit a broadcast; the rest, and its shards."""
     # The bands are logarithmic, so they are a few hundred however large the model is.
     band = F.floor(8 * F.log1p("uses")).alias("band")
     key = map_texts("gram", _gram_keys, _GRAM_KEY).alias("key")
@@ -197,41 +235,63 @@ def _common_and_rare(ratios: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.select(key, F.col("log_ratio").cast("float")).select("key.*", "log_ratio")
 
-    room = broadcast_rows(_RatioTable.ROW_BYTES)
-    for number, size in sorted(ratios.groupBy(band).count().collect(), reverse=True):
-        room -= size
-        if room < 0:
-            return keyed(ratios.where(band > number)), keyed(ratios.where(band <= number))
-    return keyed(ratios), None
+    sizes = sorted(ratios.groupBy(band).count().collect(), reverse=True)
+    room, left = broadcast_rows(_RatioTable.ROW_BYTES), sum(size for _, size in sizes)
+    for number, size in sizes:
+        if size > room:
+            return keyed(ratios.where(band > number)), keyed(ratios.where(band <= number)), ceil(left / _SHARD_ROWS)
+        room, left = room - size, left - size
+    return keyed(ratios), keyed(ratios.limit(0)), 0
 
 
-def _with_rare_grams(texts: DataFrame, rare: DataFrame) -> DataFrame:
+def _with_rare_grams(texts: DataFrame, rare: DataFrame, shards: int) -> DataFrame:
     """(digest, total, words): the ``sums`` of the texts, completed by the ``rare`` ratios.
 
-    Only the keys of rare grams are shuffled. Copies of a text add up in both sums, which leaves their quotient alone.
+    A text sends each shard at most one parcel of keys and gets one number back. Shards are repeated until they
+    occupy all cores. Copies of a text add up in both sums, which leaves their quotient alone.
     """
-    grams = texts.select("digest", "sums.total", "sums.words", F.posexplode_outer("sums.rare").alias("place", "gram"))
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    wanted = grams.select(
+    replicas = ceil(texts.sparkSession.sparkContext.defaultParallelism / shards)
+    is_first = F.col("shard") == 0
+    parcels = texts.select("digest", "sums.total", "sums.words", F.posexplode("sums.rare").alias("shard", "grams"))
+    wanted = parcels.where(is_first | (F.length("grams") > 0)).select(
+        "shard",
+        F.pmod(row_salt(["digest"]), F.lit(replicas)).alias("replica"),
         "digest",
-        # Texts without rare grams would otherwise all meet under a null key.
-        F.coalesce("gram.context", F.xxhash64("digest")).alias("context"),
-        "gram.character",
-        *(F.when(is_first, F.col(name)).alias(name) for name in ("total", "words")),
+        "grams",
+        *(F.when(is_first, F.col(name)).otherwise(0).alias(name) for name in ("total", "words")),
+    )
+    offered = rare.select(
+        F.pmod("context", F.lit(shards)).alias("shard"),
+        F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))).alias("replica"),
+        *_Ratios.columns(),
     )
-    followers = F.map_from_entries(F.collect_list(F.struct("character", "log_ratio"))).alias("followers")
-    seen, unseen = (F.try_element_at("followers", last) for last in ("character", F.lit(ord(_UNSEEN)).cast("bigint")))
-    ratio = F.when(F.col("character").isNotNull(), F.coalesce(seen, unseen))
-    total = F.sum("total") + F.coalesce(F.sum(ratio), F.lit(0.0))
-    found = lookup(wanted, rare.groupBy("context").agg(followers), "context")
-    return found.groupBy("digest").agg(total.alias("total"), F.sum("words").alias("words"))
-
-
-def _beside_rows(totals: DataFrame, documents: DataFrame, digest: Column) -> DataFrame:
-    """(row, total, words). The struct is built after the join, which thus shuffles only the columns that are read."""
-    names = {f"column{place}": name for place, name in enumerate(documents.columns)}
-    row = F.struct(*(F.col(numbered).alias(name) for numbered, name in names.items())).alias("row")
-    return lookup(documents.select(digest, "*").toDF("digest", *names), totals, "digest").select(row, "total", "words")
+    answers = (
+        stack(wanted, offered)
+        .repartitionById(shards * replicas, (F.col("shard") * replicas + F.col("replica")).cast("int"))
+        .drop("shard", "replica")
+        .sortWithinPartitions(F.col("key").isNull())
+        .mapInArrow(_answer_parcels, "digest binary, total double, words bigint")
+    )
+    return answers.groupBy("digest").agg(*(F.sum(name).alias(name) for name in ("total", "words")))
+
+
+def _answer_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read a shard's ratios, which come first, and add them to the totals of the parcels that stream past."""
+    offered = []
+    for batch in batches:
+        offered.append(batch.select(["key", "log_ratio"]).drop_null())
+        if batch["key"].null_count:
+            break
+    else:
+        return
+    shard = _Ratios(pa.Table.from_batches(offered))
+    offered.clear()
+    for rows in chain([batch.filter(batch["key"].is_null())], batches):
+        grams = np.frombuffer(b"".join(rows["grams"].to_pylist()), _PACKED_GRAM_KEY)
+        owners = np.repeat(np.arange(len(rows)), pc.binary_length(rows["grams"]).to_numpy() // grams.itemsize)
+        ratios, _ = shard.rate(grams["context"], grams["character"])
+        totals = rows["total"].to_numpy() + np.bincount(owners, ratios, len(rows))
+        yield pa.record_batch({"digest": rows["digest"], "total": totals, "words": rows["words"]})
 
 
 def _gram_keys(grams: pa.Array) -> pa.Array:

@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from assayline.llm import toxicity
 from assayline.llm.queries import document_toxicity
 from assayline.llm.toxicity import Smoothing, fit_toxicity
 from assayline.operators import skew
@@ -150,3 +152,53 @@ def test_unlabelled_texts_are_not_shuffled_when_labels_and_model_outgrow_a_broad
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 1500)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffled_bytes(spark, lambda: assert_same_rows(scores(), expected)) < sum(map(len, texts)) / 4
+
+
+@pytest.mark.parametrize("shard_rows", [20, 100])
+def test_scores_do_not_depend_on_shards_or_batches(spark, model, monkeypatch, shard_rows):
+    chance = random.Random(6)
+    texts = [insulting(chance, 30) for _ in range(20)]
+    rows = documents(spark, [*texts, *texts[:3], "grokxyz é 𐐨", None, "", "?!"])
+    expected = model.score(rows).collect()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 600)
+    monkeypatch.setattr(toxicity, "_SHARD_ROWS", shard_rows)
+    assert model.ratios.count() > 50 + shard_rows
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(model.score(rows), expected)
+
+
+def test_rare_grams_travel_in_parcels(spark, model, monkeypatch):
+    chance = random.Random(7)
+    texts = [f"{insulting(chance, 30)} " * 20 for _ in range(300)]
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = model.score(documents(spark, texts)).select("row.doc_id", "score")
+        assert shuffled_bytes(spark, scored.collect) < sum(map(len, texts))
+
+
+def test_the_job_shuffles_no_text_when_the_model_outgrows_a_broadcast(spark, examples, tmp_path, monkeypatch):
+    chance = random.Random(8)
+    filler = ["".join(chance.choices("!#%&()*+,-./:;<=>@", k=60_000)) for _ in range(200)]
+    texts = [*(text for text, _ in examples), *(f"{insulting(chance, 5)} {signs}" for signs in filler)]
+    stored = documents(spark, texts).repartition(spark.sparkContext.defaultParallelism)
+    stored.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, LABELS, enumerate(label for _, label in examples)).write.parquet(f"{tmp_path}/labels.parquet")
+    expected = document_toxicity(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1500)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_bytes(spark, lambda: assert_same_rows(document_toxicity(spark, str(tmp_path)), expected))
+    assert shuffled < sum(map(len, texts)) / 4
+
+
+def test_fitting_frees_its_shuffle_files(spark, examples):
+    rows = documents(spark, [text for text, _ in examples])
+    labels = frame(spark, LABELS, enumerate(label for _, label in examples))
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, setting = files(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    written = shuffled_bytes(spark, lambda: fit_toxicity(rows, labels))
+    assert sum(path.stat().st_size for path in files() - before if path.exists()) < written / 20
+    assert spark.conf.get(setting) == "false"
