@@ -1,11 +1,12 @@
 """How much of a silver column a candidate rule explains, over all rows and without pairing them.
 
 A silver row is explained if any bronze row of its key gives its value, so keys may have any number
-of versions. Both tables are reduced to hashes of key and value, and no value is shuffled or stored.
+of versions. Rows are reduced to their key and to hashes or numbers, and no pair of rows is shuffled or stored.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,9 +17,13 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 from assayline.functions.comparable import as_number, normalized, orderable
 from assayline.functions.expressions import quoted
 from assayline.operators.estimates import COLUMN_SKETCH_SIZE
-from assayline.operators.skew import lookup, stack
+from assayline.operators.skew import broadcast_if_small, lookup, stack
+from assayline.runtime import cut_lineage
 from assayline.spec import BRONZE_ALIAS, ColumnRule, KeyPair
 
+# The rows of a key are gathered and compared in one place if both tables together have no more than this many.
+GATHERED_ROWS = 64
+
 # The number under which silver rows are counted that have any bronze row at all.
 _ANY_ROW = -1
 _NEAREST_OFFERS = ("count(own) > 0 AS inside", "max(below) AS below", "min(above) AS above")
@@ -72,11 +77,54 @@ class Agreement:
     def exact(self, rules: Sequence[ColumnRule]) -> list[float]:
         """Per rule, the share of silver's rows that it explains.
 
-        Numbers fall into steps one tolerance wide. A silver number is explained by any bronze number
-        of its own step, or by the nearest one of the step ``below`` or ``above`` if that is close enough.
+        A row is shuffled once, however many rules there are. Only crowded keys are counted value by value.
         """
         if not rules:
             return []
+        tables = self._keyed_tables()
+        sizes = stack(*(rows.select(F.xxhash64("__key").alias("__crowded")) for rows in tables)).groupBy("__crowded")
+        crowded = cut_lineage(sizes.count().where(F.col("count") > GATHERED_ROWS).drop("count"))
+        if crowded.isEmpty():
+            explained = self._explained_by_key(rules, *tables)
+        else:
+            crowded, is_listed = broadcast_if_small(crowded), F.xxhash64("__key") == F.col("__crowded")
+            few, many = ([rows.join(crowded, is_listed, how) for rows in tables] for how in ("left_anti", "left_semi"))
+            explained = self._explained_by_key(rules, *few) + self._explained_by_value(rules, *many)
+        return [explained[number] / (explained[_ANY_ROW] or 1) for number in range(len(rules))]
+
+    def _explained_by_key(self, rules: Sequence[ColumnRule], source: DataFrame, target: DataFrame) -> Counter[int]:
+        """Explained silver rows per rule number, from comparing each with the few bronze versions of its key."""
+        made: dict[str, str] = {}
+        held: dict[str, str] = {}
+
+        def field(fields: dict[str, str], rule: ColumnRule, value: str) -> str:
+            form = self._form(rule, value)
+            return fields.setdefault(f"xxhash64({form})" if rule.tolerance is None else form, f"form{len(fields)}")
+
+        def agrees(rule: ColumnRule) -> str:
+            offer, wanted = f"version.{field(made, rule, rule.sql)}", f"held.{field(held, rule, quoted(rule.target))}"
+            if rule.tolerance is None:
+                return f"{offer} = {wanted}"
+            one, other = (f"rint({form} / {rule.tolerance}D)" for form in (offer, wanted))
+            return f"{one} = {other} OR abs({one} - {other}) = 1 AND abs({offer} - {wanted}) <= {rule.tolerance}D"
+
+        def reduced(rows: DataFrame, fields: dict[str, str], name: str) -> DataFrame:
+            forms = ", ".join(f"{form} AS {alias}" for form, alias in fields.items())
+            return rows.selectExpr("__key", f"struct({forms}) AS {name}")
+
+        tallies = [f"count_if(exists(versions, version -> {agrees(rule)}))" for rule in rules]
+        # Lists begun before the shuffle would save nothing, and sorting a whole input split for them spills.
+        rows = stack(reduced(source, made, "made"), reduced(target, held, "held")).repartition("__key")
+        keys = rows.groupBy("__key").agg(F.collect_list("made").alias("versions"), F.collect_list("held").alias("held"))
+        met = keys.where("size(versions) > 0").selectExpr("versions", "explode(held) AS held")
+        return Counter(dict(zip([_ANY_ROW, *range(len(rules))], met.selectExpr("count(*)", *tallies).first())))
+
+    def _explained_by_value(self, rules: Sequence[ColumnRule], source: DataFrame, target: DataFrame) -> Counter[int]:
+        """The same counts from a row per key, rule and distinct value, which spreads a key over all tasks.
+
+        Numbers fall into steps one tolerance wide. A silver number is explained by any bronze number
+        of its own step, or by the nearest one of the step ``below`` or ``above`` if that is close enough.
+        """
 
         def entry(number: int, step: str, **numbers: str) -> str:
             fields = [f"double({numbers.get(name, 'NULL')}) AS {name}" for name in ("own", "below", "above")]
@@ -96,14 +144,13 @@ class Agreement:
 
         source, target = (
             rows.selectExpr(f"inline(array({', '.join(entries)}))")
-            for rows, entries in zip(self._keyed_tables(), (offered, wanted))
+            for rows, entries in ((source, offered), (target, wanted))
         )
         slots = source.groupBy("rule", "slot").agg(*map(F.expr, _NEAREST_OFFERS))
         tolerance = F.get(F.lit([rule.tolerance or 0.0 for rule in rules]).cast("array<double>"), "rule")
         is_close = F.least(F.col("own") - F.col("below"), F.col("above") - F.col("own")) <= tolerance
         met = lookup(target.groupBy("rule", "slot", "own").count(), slots, ["rule", "slot"], "inner")
-        explained = dict(met.where(F.col("inside") | is_close).groupBy("rule").agg(F.sum("count")).collect())
-        return [explained.get(number, 0) / explained.get(_ANY_ROW, 1) for number in range(len(rules))]
+        return Counter(dict(met.where(F.col("inside") | is_close).groupBy("rule").agg(F.sum("count")).collect()))
 
     def _keyed_tables(self) -> list[DataFrame]:
         return [

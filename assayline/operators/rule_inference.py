@@ -20,6 +20,8 @@ KEY = "__business_key"
 MIN_DROPPED_KEYS = 5
 MAX_RELATIVE_SURVIVAL = 0.25
 
+_FLAGS_PER_WORD = 63
+
 
 @dataclass(frozen=True)
 class Fate:
@@ -85,12 +87,18 @@ def _without_echoes(
 def _fates(
     mapped: DataFrame, published: DataFrame, rules: Sequence[Expectation]
 ) -> tuple[Fate, dict[Expectation, Fate]]:
-    """What became of all keys, and of those whose rows all fail each rule. Only keys and flags are shuffled."""
-    flags = [f"fails{index}" for index in range(len(rules))]
-    fails = [f"({rule.predicate}) IS NOT TRUE AS {flag}" for rule, flag in zip(rules, flags)]
+    """What became of all keys, and of those whose rows all fail each rule. Only keys and bits are shuffled."""
+    bits: dict[str, list[str]] = {}
+    flags = []
+    for index, rule in enumerate(rules):
+        word, bit = f"fails{index // _FLAGS_PER_WORD}", 1 << index % _FLAGS_PER_WORD
+        bits.setdefault(word, []).append(f"if({rule.predicate}, 0L, {bit}L)")
+        flags.append(F.col(word).bitwiseAND(bit) != 0)
+    fails = [f"{' | '.join(each)} AS {word}" for word, each in bits.items()]
     key = f"string({KEY}) AS key"
     rows = stack(mapped.selectExpr(key, "true AS landed", *fails), published.selectExpr(key, "true AS published"))
-    keys = rows.dropna(subset="key").groupBy("key").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))
+    sides = [F.min(name).alias(name) for name in ("landed", "published")]
+    keys = rows.dropna(subset="key").groupBy("key").agg(*sides, *(F.bit_and(word).alias(word) for word in bits))
     tallies = F.count("*").alias("rows_in"), F.array(*map(F.count_if, flags)).alias("failures")
     counts = keys.where("landed").groupBy("published").agg(*tallies).collect()
 
