reconcile_rate_trend: bring each short history together once

Symptom: reconcile_rate_trend shuffled 192 MB for 0.02 GB of input.
Evidence: Each result became three rows before it was grouped (951,679 rows out of the join), and those were shuffled again for the latest point and the median, in steps meant for huge histories: 23 exchanges in all.
Fix: An entity with up to 4,096 results now meets in one task, with its metrics in one row, and weighted_quantiles sorts groups of that size in one pass. Longer histories are still spread over tasks and narrowed. A distinct ahead of a min is gone. The tests' shuffle counter reads executor totals, so that it also works in a long session.
Effect: at 1 GB of input CPU 456 -> 410 s, shuffle 1.88 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 422 -> 208 MB; at 6 GB of input CPU 1553 -> 767 s, shuffle 13.38 -> 3.96 GB, spill 0.32 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 2156 -> 705 MB; with hot keys, at 1 GB of input CPU 469 -> 354 s, shuffle 1.83 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 413 -> 193 MB.

@@ -1,4 +1,4 @@
-"""Exact quantiles of groups of any size, without sorting a group in one task."""
+"""Exact quantiles of groups of any size, without sorting a large group in one task."""
 
 from __future__ import annotations
 
@@ -16,10 +16,43 @@ _SLICES = 4096
 def weighted_quantiles(rows: DataFrame, shares: Sequence[float]) -> DataFrame:
     """Per ``group`` of ``rows`` (group, value, weight): the lowest value at which each share of the weight is reached.
 
-    The result has ``group`` and ``quantiles``, a list in the order of ``shares``. Each pass cuts the
-    range that holds a quantile into slices and keeps the one in which it lies, until that is one value.
+    The result has ``group`` and ``quantiles``, a list in the order of ``shares``. A group with no more
+    rows than there are slices gains nothing from narrowing, and is sorted in a single pass.
+    """
+    totals = rows.groupBy("group").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight"), F.count("*").alias("size")
+    )
+    large = cut_lineage(totals.where(F.col("size") > _SLICES))
+    if large.isEmpty():
+        return _by_sorting(rows, shares)
+    small = rows.join(_join_side(large.select("group")), "group", "left_anti")
+    return stack(_by_sorting(small, shares), _by_narrowing(rows, large, shares))
+
+
+def _by_sorting(rows: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """The quantiles from each group's running weight. All windows share one shuffle and one sort."""
+    ascending = Window.partitionBy("group").orderBy(F.asc_nulls_last("value"))
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.select(
+        "group",
+        "value",
+        F.row_number().over(ascending).alias("position"),
+        F.sum("weight").over(ascending).alias("reached"),
+        F.sum("weight").over(whole).alias("total"),
+        F.max("value").over(whole).alias("high"),
+    )
+    value, reached, total, high = map(F.col, ("value", "reached", "total", "high"))
+    quantiles = [F.min(F.when(reached >= share * total, value).otherwise(high)).over(whole) for share in shares]
+    found = ranked.withColumn("quantiles", F.array(*quantiles))
+    return found.where((F.col("position") == 1) & value.isNotNull()).select("group", "quantiles")
+
+
+def _by_narrowing(rows: DataFrame, totals: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """The quantiles of the groups in ``totals``.
+
+    Each pass cuts the range that holds a quantile into slices and keeps the one in which it lies,
+    until that is one value.
     """
-    totals = rows.groupBy("group").agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight"))
     wanted = totals.select("*", F.posexplode(F.lit(list(shares))).alias("place", "share"))
     ranges = wanted.select("group", "place", "low", "high", (F.col("share") * F.col("sum(weight)")).alias("rank"))
     is_found, value, low, high = F.col("low") == F.col("high"), F.col("value"), F.col("low"), F.col("high")
@@ -36,7 +69,7 @@ def weighted_quantiles(rows: DataFrame, shares: Sequence[float]) -> DataFrame:
             in_order = F.sort_array(F.collect_list(F.struct("place", "low")))["low"]
             return stack(*found).groupBy("group").agg(in_order.alias("quantiles"))
         ranges = (
-            rows.join(broadcast_if_small(unsettled, F.octet_length(F.to_json(F.struct("*")))), "group")
+            rows.join(_join_side(unsettled), "group")
             .where(value.between(low, high))
             .groupBy("group", "place", "rank", own_slice.alias("slice"))
             .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("weight"))
@@ -47,3 +80,7 @@ def weighted_quantiles(rows: DataFrame, shares: Sequence[float]) -> DataFrame:
             .agg(F.min(F.struct("low", "high", "rank")).alias("first"))
             .select("group", "place", "first.*")
         )
+
+
+def _join_side(groups: DataFrame) -> DataFrame:
+    return broadcast_if_small(groups, F.octet_length(F.to_json(F.struct("*"))))

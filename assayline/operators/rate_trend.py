@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import is_true
 from assayline.operators.quantiles import weighted_quantiles
-from assayline.operators.skew import lookup
+from assayline.operators.skew import broadcast_if_small, lookup, stack
 from assayline.runtime import cut_lineage
 
 METRICS = ["key_match_rate", "row_match_rate", "attr_match_rate"]
 NOTABLE_FALL = 0.01
 
+# The most results of one source and entity that are brought together in one task.
+SHORT_HISTORY = 4096
+
 
 def rate_trends(results: DataFrame, runs: DataFrame, specs: DataFrame, fall: float = NOTABLE_FALL) -> DataFrame:
     """Per source, entity and metric: the latest rate, the one before it, and the median of all earlier ones.
@@ -22,23 +25,54 @@ def rate_trends(results: DataFrame, runs: DataFrame, specs: DataFrame, fall: flo
     finite are skipped, and of several at one time the lowest counts.
     """
     groups = specs.select(F.col("dataflow_id").alias("spec_id"), "dataflow_group")
-    sources = lookup(runs.select("recon_id", "spec_id").distinct(), groups, "spec_id", "inner").groupBy("recon_id")
-    points = cut_lineage(
-        lookup(results, sources.agg(F.min("dataflow_group").alias("source")), "recon_id", "inner")
-        .unpivot(["source", "entity", "created_at"], METRICS, "metric", "value")
-        .where(F.abs("value") < float("inf"))
-        .groupBy(F.struct("source", "entity", "metric").alias("group"), "created_at")
-        .agg(F.min("value").alias("value"))
-    )
+    sources = lookup(runs.select("recon_id", "spec_id"), groups, "spec_id", "inner").groupBy("recon_id")
+    rates = lookup(results, sources.agg(F.min("dataflow_group").alias("source")), "recon_id", "inner")
+    finite = [F.when(F.abs(name) < float("inf"), F.col(name)).alias(name) for name in METRICS]
+    rates = cut_lineage(rates.select(F.struct("source", "entity").alias("history"), "created_at", *finite))
+    points = cut_lineage(_points(rates))
     latest = points.groupBy("group").agg(
         F.max("created_at").alias("latest_at"),
         F.max_by("value", "created_at").alias("latest_rate"),
         (F.count("*") - 1).alias("earlier_points"),
+        F.max_by("value", F.when(F.col("is_earlier"), F.col("created_at"))).alias("previous_rate"),
     )
-    earlier = lookup(points, latest, "group").where(F.col("created_at") < F.col("latest_at"))
-    earlier = cut_lineage(earlier.select("group", "created_at", "value", F.lit(1).alias("weight")))
-    previous = earlier.groupBy("group").agg(F.max_by("value", "created_at").alias("previous_rate"))
+    earlier = points.where("is_earlier").select("group", "value", F.lit(1).alias("weight"))
     baselines = weighted_quantiles(earlier, [0.5]).select("group", F.col("quantiles")[0].alias("baseline_rate"))
-    trends = latest.join(previous.join(baselines, "group"), "group", "left")
+    trends = latest.join(baselines, "group", "left")
     fell = is_true(F.col("baseline_rate") - F.col("latest_rate") > fall)
     return trends.select("group.*", *trends.columns[1:], fell.alias("fell"))
+
+
+def _points(rates: DataFrame) -> DataFrame:
+    """The lowest ``value`` per ``group`` and time, and whether it ``is_earlier`` than the group's latest.
+
+    A group is one metric of a ``history``. The metrics share a row until the shuffles are over. A short
+    history takes one shuffle and ends up in one task, so later aggregates shrink it before theirs.
+    A long one is spread over tasks and looks up its latest times.
+    """
+    sizes = rates.groupBy("history").count()
+    long_histories = _join_side(sizes.where(F.col("count") > SHORT_HISTORY).select("history"))
+    short = rates.join(long_histories, "history", "left_anti").repartition("history")
+    long = rates.join(long_histories, "history", "left_semi")
+
+    latest = {f"{name}_at": F.max(F.when(F.isnotnull(name), F.col("created_at"))) for name in METRICS}
+    long_latest = _join_side(long.groupBy("history").agg(*[time.alias(name) for name, time in latest.items()]))
+    timed = stack(
+        _lowest(short).withColumns({name: time.over(Window.partitionBy("history")) for name, time in latest.items()}),
+        _lowest(long).join(long_latest, "history"),
+    )
+    per_metric = [f"struct('{name}' AS metric, {name} AS value, {name}_at AS latest_at)" for name in METRICS]
+    is_earlier = (F.col("created_at") < F.col("latest_at")).alias("is_earlier")
+    return (
+        timed.selectExpr("history.*", "created_at", f"inline(array({', '.join(per_metric)}))")
+        .where(F.isnotnull("value"))
+        .select(F.struct("source", "entity", "metric").alias("group"), "created_at", "value", is_earlier)
+    )
+
+
+def _lowest(rates: DataFrame) -> DataFrame:
+    return rates.groupBy("history", "created_at").agg(*[F.min(name).alias(name) for name in METRICS])
+
+
+def _join_side(histories: DataFrame) -> DataFrame:
+    return broadcast_if_small(cut_lineage(histories), F.octet_length(F.to_json(F.struct("*"))))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 import os
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -121,18 +120,20 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How much the jobs that ``work`` runs write to shuffles."""
-    context, tag = spark.sparkContext, uuid.uuid4().hex
-    context.addJobTag(tag)
-    try:
-        work()
-    finally:
-        context.removeJobTag(tag)
-    scala = context._jsc.sc()
-    scala.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(scala.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    """How much is written to shuffles while ``work`` runs.
+
+    This reads the executors' totals, as a long session drops the records of single stages.
+    """
+    scala = spark.sparkContext._jsc.sc()
+
+    def written() -> int:
+        scala.listenerBus().waitUntilEmpty()
+        executors = scala.statusStore().executorList(False)
+        return sum(executors.apply(index).totalShuffleWrite() for index in range(executors.size()))
+
+    before = written()
+    work()
+    return written() - before
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:

@@ -109,6 +109,21 @@ def test_weighted_quantiles_are_exact(spark):
     assert dict(found.collect()) == expected
 
 
+def test_weighted_quantiles_of_large_and_small_groups_together(spark):
+    chance, shares = random.Random(4), [0.0, 0.25, 0.5, 1.0]
+    rows = [
+        (group, chance.random() * 10.0 ** chance.randint(-9, 9), chance.randint(1, 5))
+        for group, size in enumerate([6000, 4096, 4096, 2])
+        for _ in range(size)
+    ]
+    rows += [(0, math.inf, 1), (1, -math.inf, 1)]
+    values = [sorted(value for own, value, weight in rows if own == group for _ in range(weight)) for group in range(4)]
+    expected = [[each[max(math.ceil(share * len(each)), 1) - 1] for share in shares] for each in values]
+    with_nulls = [(4, None, 3), (4, 1.0, 1), (4, 2.0, 1), (5, None, 1)]
+    found = weighted_quantiles(frame(spark, "group int, value double, weight int", rows + with_nulls), shares)
+    assert sorted(found.collect()) == [*enumerate(expected), (4, [1.0, 2.0, 2.0, 2.0])]
+
+
 def test_no_task_builds_the_whole_product_of_a_key(spark):
     left, right = (spark.range(603).selectExpr("greatest(id - 599, 0) AS k", f"id AS {name}") for name in "ab")
     with settings(spark, AS_IF_LARGE):
