@@ -28,12 +28,30 @@ class Side:
 
     A value is what a person should see: bronze after its transform, silver as stored. A form is
     what is compared: the value after its normalizer, and as a double if there is a tolerance.
+    ``derived`` has the SQL of each form that is not just its value. Cells may have the same value:
+    for each value's column, ``originals`` names the first one that holds it.
     """
 
     role: str
     rows: DataFrame
     values: list[str]
     forms: list[str]
+    derived: Mapping[str, str]
+    originals: Mapping[str, str]
+
+    def rederived(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with this side's redundant columns computed anew, so that Spark prunes them from the shuffle.
+
+        These are the repeats of a value, and the forms of a value that some cell compares as it stands.
+        """
+        shuffled = {self.originals[value] for value in self.values if value in self.forms}
+        repeats = {value: original for value, original in self.originals.items() if value != original}
+        forms = {
+            form: self.derived[form]
+            for value, form in zip(self.values, self.forms)
+            if form != value and self.originals[value] in shuffled
+        }
+        return _with_columns(_with_columns(pairs, repeats), forms)
 
     def salted(self, keys: Sequence[str], blocks: DataFrame) -> DataFrame:
         """The rows, each put in one block of its own side and repeated for every block of the other.
@@ -87,7 +105,7 @@ class Sides:
     def joined(self) -> DataFrame:
         """One row per pair."""
         source, target, on = self._join_inputs()
-        return self._with_pair_forms(source.join(target, on))
+        return self._with_pair_forms(self.target.rederived(self.source.rederived(source.join(target, on))))
 
     def left_joined(self) -> DataFrame:
         """The pairs, in which ``paired`` is 1, and each bronze row that has a key but no pair.
@@ -137,9 +155,7 @@ class Sides:
         return Sides(replace(self.source, rows=source), replace(self.target, rows=target), keys, self.cells)
 
     def _with_pair_forms(self, pairs: DataFrame) -> DataFrame:
-        if not self.pair_forms:
-            return pairs
-        return pairs.alias(BRONZE_ALIAS).withColumns({name: F.expr(sql) for name, sql in self.pair_forms.items()})
+        return _with_columns(pairs, self.pair_forms)
 
     def _join_inputs(self) -> tuple[DataFrame, DataFrame, list[str]]:
         if self.blocks is None:
@@ -169,15 +185,16 @@ def prepare_sides(
     target_keys = [f"{quoted(key.target)} AS {name}" for key, name in zip(keys, names)]
     reads = {rule: mentioned_columns(rule.normalize, bronze.columns) for rule in cells}
     context = list(dict.fromkeys(name for rule in cells for name in reads[rule]))
+    source_values, target_values = [rule.sql for rule in cells], [quoted(rule.target) for rule in cells]
     try:
         kept = [*source_keys, *map(quoted, dict.fromkeys([*carry, *context]))]
-        source_rows = _with_values("source", bronze.alias(BRONZE_ALIAS), kept, [rule.sql for rule in cells])
-        target_rows = _with_values("target", silver, target_keys, [quoted(rule.target) for rule in cells])
+        source_rows = _with_values("source", bronze.alias(BRONZE_ALIAS), kept, source_values)
+        target_rows = _with_values("target", silver, target_keys, target_values)
         blank_context = {name: F.lit(None).cast(bronze.schema[name].dataType) for name in context}
         target_forms = _forms("target", target_rows.withColumns(blank_context), cells)
         deferred = {value: sql for (value, sql), rule in zip(target_forms.items(), cells) if reads[rule]}
-        source = _side("source", source_rows, _forms("source", source_rows, cells))
-        target = _side("target", target_rows, target_forms | dict.fromkeys(deferred, "0"))
+        source = _side("source", source_rows, source_values, _forms("source", source_rows, cells))
+        target = _side("target", target_rows, target_values, target_forms | dict.fromkeys(deferred, "0"))
     except AnalysisException as error:
         raise SpecError(f"cannot compare bronze with silver: {error.getMessage()}") from error
     pair_forms = {f"{value}_form": sql for value, sql in deferred.items()}
@@ -199,11 +216,20 @@ def _forms(role: str, rows: DataFrame, cells: Sequence[ColumnRule]) -> dict[str,
     }
 
 
-def _side(role: str, rows: DataFrame, forms: Mapping[str, str]) -> Side:
+def _side(role: str, rows: DataFrame, values: Sequence[str], forms: Mapping[str, str]) -> Side:
     # A form that is just the value shares its column, so it is not shuffled twice.
     derived = {f"{name}_form": sql for name, sql in forms.items() if sql != name}
     form_names = [name if sql == name else f"{name}_form" for name, sql in forms.items()]
-    return Side(role, rows.alias(BRONZE_ALIAS).selectExpr("*", *_aliased(derived)), list(forms), form_names)
+    names = list(forms)
+    originals = {name: names[values.index(sql)] for name, sql in zip(names, values)}
+    prepared = rows.alias(BRONZE_ALIAS).selectExpr("*", *_aliased(derived))
+    return Side(role, prepared, names, form_names, derived, originals)
+
+
+def _with_columns(pairs: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    if not expressions:
+        return pairs
+    return pairs.alias(BRONZE_ALIAS).withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:

@@ -48,6 +48,29 @@ def test_normalizers_read_the_bronze_row_of_each_pair(tables, plan):
     assert samples.count() == 10 and set(samples.where("column_name = 'word'").collect()) <= words
 
 
+@pytest.mark.parametrize("plan", PLANS)
+def test_one_column_is_compared_in_several_ways(tables, plan):
+    rules = [
+        ColumnRule("word", "word", normalize="lower(value)"),
+        ColumnRule("word", "word", normalize="if(src.team = 'red', coalesce(value, ''), value)"),
+        ColumnRule("word", "word"),
+        ColumnRule("word", "word", "upper(src.word)"),
+        ColumnRule("weight", "weight"),
+        ColumnRule("weight", "weight", tolerance=0.5),
+    ]
+
+    def flags(source, target, lenient):
+        words = [(word or "") if source[1] == "red" else word for word in (source[2], target[2])]
+        strict = source[2] != target[2], (source[2] and source[2].upper()) != target[2], source[5] != target[5]
+        return lenient[0], words[0] != words[1], *strict, lenient[3]
+
+    expected = [sum(column) for column in zip(*(flags(*pair) for pair in PAIRS))]
+    summary = Comparison(*tables, KEY, rules, limits=PLANS[plan][0]).summary().first()
+    assert (summary.pairs, summary.mismatches) == (len(PAIRS), expected)
+    unpaired = Comparison(tables[0], tables[1].limit(0), KEY, rules).summary().first()
+    assert (unpaired.pairs, unpaired.mismatches) == (0, [0] * len(rules))
+
+
 @pytest.mark.parametrize("plan", ["joined", "mixed"])
 def test_mismatches_are_split_by_version(tables, plan):
     def counts(index):

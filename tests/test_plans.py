@@ -15,9 +15,11 @@ from assayline.operators.pairing.sides import Sides
 from assayline.operators.risk import score_recent_pairs
 from assayline.plans.replay import changed_since_watermark
 from assayline.spec import DROP
-from tests.support import AS_IF_LARGE, executed_plan, frame, settings
+from tests.support import AS_IF_LARGE, executed_plan, frame, settings, shuffled_bytes
 
 KEY = [KeyPair("id", "id")]
+STRICT = [ColumnRule("sku", "sku"), ColumnRule("qty", "qty")]
+LENIENT = [ColumnRule("sku", "sku", normalize="lower(value)"), ColumnRule("qty", "qty", tolerance=1)]
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,14 @@ def test_a_column_that_is_not_compared_is_not_read(lines):
     assert columns_read(executed_plan(Comparison(lines, lines, KEY, rules).summary())) == {"id", "qty"}
 
 
+def test_a_column_that_is_compared_in_two_ways_is_shuffled_once(spark, lines):
+    def shuffled(rules):
+        return shuffled_bytes(spark, Comparison(lines, lines, KEY, rules).summary().select("differing_pairs").collect)
+
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < shuffled([*LENIENT, *STRICT]) == shuffled(STRICT)
+
+
 def test_samples_are_read_from_the_lowest_keys_of_the_columns_that_differ(lines):
     silver = lines.selectExpr("id", "sku", "qty + 1 AS qty")
     _, samples = Comparison(lines, silver, KEY, [ColumnRule("sku", "sku"), ColumnRule("qty", "qty")]).report()
