@@ -126,13 +126,18 @@ class Comparison:
             "target_value",
         )
 
-    def pairs(self, columns: Sequence[Column | str], where: Column | None = None) -> DataFrame:
-        """``columns`` of every pair, or of the pairs that meet ``where``."""
+    def pairs(
+        self, columns: Sequence[Column | str], where: Column | None = None, shows_values: bool = False
+    ) -> DataFrame:
+        """``columns`` of every pair, or of the pairs that meet ``where``.
+
+        ``shows_values`` says that the columns hold the cells' values. It narrows the shuffle and changes no result.
+        """
 
         def shown(pairs: DataFrame, *further: str) -> DataFrame:
             return (pairs if where is None else pairs.where(where)).select(*columns, *further)
 
-        listed = shown(self.split.ordinary.joined())
+        listed = shown(self.split.ordinary.joined(shows_values))
         if not self.split.crowded:
             return listed
         return listed.union(crowded_keys.repeated(shown(crowded_keys.weighted_pairs(self.split.crowded), "copies")))
@@ -147,7 +152,7 @@ class Comparison:
                 F.expr(f"string({source})").alias(f"srcv_{cell.target}"),
                 F.expr(f"string({target})").alias(f"tgtv_{cell.target}"),
             ]
-        return self.pairs(columns)
+        return self.pairs(columns, shows_values=True)
 
     def _tally_sums(self, weight: str) -> list[str]:
         conditions = ["true", self.sides.any_differs, *self.sides.differs]

@@ -39,12 +39,12 @@ class Side:
     derived: Mapping[str, str]
     originals: Mapping[str, str]
 
-    def rederived(self, pairs: DataFrame) -> DataFrame:
+    def rederived(self, pairs: DataFrame, shows_values: bool) -> DataFrame:
         """``pairs`` with this side's redundant columns computed anew, so that Spark prunes them from the shuffle.
 
-        These are the repeats of a value, and the forms of a value that some cell compares as it stands.
+        These are the repeats of a value, and the forms of a value that is shown or is compared as it stands.
         """
-        shuffled = {self.originals[value] for value in self.values if value in self.forms}
+        shuffled = {self.originals[value] for value in self.values if shows_values or value in self.forms}
         repeats = {value: original for value, original in self.originals.items() if value != original}
         forms = {
             form: self.derived[form]
@@ -102,10 +102,13 @@ class Sides:
     def has_key(self) -> str:
         return " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
 
-    def joined(self) -> DataFrame:
-        """One row per pair."""
+    def joined(self, shows_values: bool = False) -> DataFrame:
+        """One row per pair. For a result that ``shows_values``, no form is shuffled beside its value."""
         source, target, on = self._join_inputs()
-        return self._with_pair_forms(self.target.rederived(self.source.rederived(source.join(target, on))))
+        pairs = source.join(target, on)
+        for side in (self.source, self.target):
+            pairs = side.rederived(pairs, shows_values)
+        return self._with_pair_forms(pairs)
 
     def left_joined(self) -> DataFrame:
         """The pairs, in which ``paired`` is 1, and each bronze row that has a key but no pair.

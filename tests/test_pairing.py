@@ -121,6 +121,13 @@ def test_listed_pairs(comparison):
     assert_same_rows(listed, [(s[0], s[1], *flags) for s, _, flags in PAIRS if any(flags)])
 
 
+def test_every_pair_is_listed_with_its_flags_and_values(comparison):
+    def cells(source, target, flags):
+        return [cell for flag, *values in zip(flags, source[2:], target[2:]) for cell in (flag, *map(as_text, values))]
+
+    assert_same_rows(comparison.diff_relation("k"), [(pair[0][0], *cells(*pair)) for pair in PAIRS])
+
+
 def test_commonest_differences(comparison):
     counts = Counter(cell[1:] for cell in DIFFERENCES.elements())
 

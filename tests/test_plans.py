@@ -65,6 +65,14 @@ def test_a_column_that_is_compared_in_two_ways_is_shuffled_once(spark, lines):
         assert 0 < shuffled([*LENIENT, *STRICT]) == shuffled(STRICT)
 
 
+def test_listed_values_are_shuffled_without_their_compared_forms(spark, lines):
+    def shuffled(rules):
+        return shuffled_bytes(spark, Comparison(lines, lines, KEY, rules).diff_relation("id").collect)
+
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < shuffled(LENIENT) == shuffled(STRICT)
+
+
 def test_samples_are_read_from_the_lowest_keys_of_the_columns_that_differ(lines):
     silver = lines.selectExpr("id", "sku", "qty + 1 AS qty")
     _, samples = Comparison(lines, silver, KEY, [ColumnRule("sku", "sku"), ColumnRule("qty", "qty")]).report()
